@@ -1,0 +1,167 @@
+"""Reports that show what is wrong with the inputs and results, and how much it matters."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playtrail.functions.aggregates import heaviest, sum_if
+from playtrail.functions.text import empty_to_null, has_text
+from playtrail.operators.joins import lookup
+from playtrail.operators.longest import top_session_listens
+from playtrail.operators.ranking import top_rows
+from playtrail.operators.songs import SONG, chart_order
+from playtrail.quality.checks import enforce
+from playtrail.quality.quarantine import listen_faults
+from playtrail.quality.suites import check_chart, check_top_sessions
+from playtrail.settings import DEFAULT_RULES, TOP_SONGS, ChartRules
+from playtrail.sources.line_archive import HEADER_LINE, header_line
+from playtrail.sources.listens import read_listens
+from playtrail.sources.profiles import read_profiles
+from playtrail.sources.schemas import LISTEN_LINES, LISTENS
+from playtrail.sources.scratch import materialize
+from playtrail.sources.tables import read_table
+
+# The text that each check on values looks at.
+_CHECKED_TEXT = {
+    "bad_time": "timestamp",
+    "time_out_of_range": "timestamp",
+    "long_track_name": "track_name",
+}
+
+_BLANK_LINE = r"^[ \t]*\z"
+# A quote that opens a field, where the field does not go on to end in a second one.
+_OPEN_QUOTE = r'(?:^|\t)"(?![^\t]*"(?:\t|\z))'
+
+
+def top_session_quality_report(
+    spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES, strict: bool = False
+) -> DataFrame:
+    """The checks on the listens of the longest sessions. Strict mode raises on a failed error."""
+    listens = top_session_listens(read_listens(spark, data_dir), rules)
+    report = materialize(check_top_sessions(listens, rules.top_sessions))
+    enforce(report, strict)
+    return report.drop("suite")
+
+
+def results_quality_report(
+    spark: SparkSession, data_dir: str, *, top_songs: int = TOP_SONGS
+) -> DataFrame:
+    """The result checks on the all-time chart (scope ``all``) and on its head (scope ``top``)."""
+    listens = read_listens(spark, data_dir, ("user_id", *SONG))
+    songs = materialize(
+        listens.groupBy(*SONG).agg(
+            F.count("*").alias("plays"), F.count_distinct("user_id").alias("distinct_users")
+        )
+    )
+    whole = check_chart(songs, None, "all")
+    head = check_chart(top_rows(songs, chart_order(), top_songs), top_songs, "top")
+    return whole.unionByName(head).withColumnRenamed("suite", "scope").drop("severity")
+
+
+def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived listen lines that a lenient read skips, pads, cuts or swallows, and why."""
+    text = F.col("line_text")
+    field_count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\t"))) + 1
+    expected = len(LISTENS.columns)
+    reason = (
+        F.when(text.rlike(_BLANK_LINE), "blank")
+        .when(text == header_line(LISTENS), "repeated_header")
+        .when(field_count < expected, "too_few_fields")
+        .when(field_count > expected, "too_many_fields")
+        .when(text.contains('"') & text.rlike(_OPEN_QUOTE), "open_quote")
+    )
+    return (
+        read_table(spark, data_dir, LISTEN_LINES)
+        .where((F.col("line_no") != HEADER_LINE) & reason.isNotNull())
+        .select(
+            "line_id",
+            "file_name",
+            "line_no",
+            field_count.alias("field_count"),
+            reason.alias("reason"),
+        )
+    )
+
+
+def unexpected_value_summary(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
+    """The most frequent offending values of each check on values, beside the check's totals."""
+    faults = listen_faults()
+    verdicts = [
+        F.struct(
+            F.lit(check).alias("check_name"),
+            has_text(text).alias("is_checked"),
+            F.when(faults[check], F.col(text)).alias("bad_value"),
+        )
+        for check, text in _CHECKED_TEXT.items()
+    ]
+    # All sound values of a check fall into its one group without a bad value.
+    values = materialize(
+        read_listens(spark, data_dir, ("timestamp", "start_time", "track_name"), having=())
+        .select(F.inline(F.array(*verdicts)))
+        .where("is_checked")
+        .groupBy("check_name", "bad_value")
+        .agg(F.count("*").alias("occurrences"))
+    )
+    offends = F.col("bad_value").isNotNull()
+    unexpected = sum_if(offends, "occurrences")
+    totals = values.groupBy("check_name").agg(
+        unexpected.alias("unexpected_count"),
+        (100.0 * unexpected / F.sum("occurrences")).alias("unexpected_percent"),
+    )
+    order = [F.desc("occurrences"), "bad_value"]
+    commonest = top_rows(values.where(offends), order, count, ["check_name"], "value_rank")
+    return lookup(commonest, totals, ["check_name"])
+
+
+def profile_text_columns(rows: DataFrame) -> DataFrame:
+    """Nulls, empty strings, cardinality, lengths and the heaviest value of each text column."""
+    values = rows.unpivot([], rows.columns, "column_name", "raw").groupBy("column_name", "raw")
+    counts = values.agg(F.count("*").alias("rows"))
+    # A row of no weight for each column keeps it in the profile of an empty table.
+    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("rows")
+    )
+    return (
+        counts.unionByName(placeholders, allowMissingColumns=True)
+        .withColumn("value", empty_to_null("raw"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_if(F.col("raw").isNull(), "rows").alias("null_count"),
+            sum_if(F.col("raw") == "", "rows").alias("empty_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(F.char_length("value")).alias("min_length"),
+            F.max(F.char_length("value")).alias("max_length"),
+            heaviest("value", "rows").alias("top_value"),
+            F.max(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("top_count"),
+        )
+    )
+
+
+def listen_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of the six raw listen columns, to look at before trusting a new export."""
+    return profile_text_columns(read_table(spark, data_dir, LISTENS))
+
+
+def profile_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, whether attaching profiles loses the country or multiplies plays."""
+    listens = read_listens(spark, data_dir, ("user_id",), having=("user_id", "track_id"))
+    listeners = listens.groupBy("user_id").agg(F.count("*").alias("plays"))
+    accounts = (
+        read_profiles(spark, data_dir)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count("*").alias("profile_rows"), F.count_distinct("country").alias("country_count"))
+    )
+    rows, countries = F.col("profile_rows"), F.col("country_count")
+    status = (
+        F.when(rows == 0, "no_profile")
+        .when(countries > 1, "conflicting")
+        .when(rows > 1, "repeated")
+        .when(countries == 0, "no_country")
+        .otherwise("ok")
+    )
+    extra_plays = F.col("plays") * F.greatest(rows - 1, F.lit(0))
+    users = listeners.join(accounts, "user_id", "full").fillna(0)
+    return users.withColumns({"extra_plays": extra_plays, "status": status})

@@ -1,0 +1,77 @@
+"""Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def beside(folder: str, suffix: str) -> str:
+    """A path in the same parent as ``folder``, named like it plus ``suffix``."""
+    return str(folder).rstrip("/") + suffix
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's direct children; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist before and have it removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short bookkeeping file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short bookkeeping file, or None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when the file or folder is replaced, gains files or changes in size."""
+    file_system, location = _resolve(spark, path)
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return f"{content.getFileCount()}:{content.getLength()}:{modified}"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,76 @@
+"""Declared schemas of the input tables. Nothing is inferred from the data."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+
+@dataclass(frozen=True)
+class Table:
+    """An input: its name in a data folder, its columns, and those an export may leave out."""
+
+    name: str
+    schema: StructType
+    optional: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+def _text(*names: str) -> dict[str, DataType]:
+    return dict.fromkeys(names, StringType())
+
+
+_LISTEN_FIELDS = _text("userid", "timestamp", "artid", "artname", "traid", "traname")
+_PROFILE_FIELDS = _text("userid", "gender", "age", "country", "registered")
+_ARTIST_DETAILS = ("artid", "artname")
+_PROFILE_DETAILS = ("gender", "age", "registered")
+_LINES = _schema(
+    line_id=LongType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
+)
+
+LISTENS = Table("listens", _schema(**_LISTEN_FIELDS), _ARTIST_DETAILS)
+USER_PROFILES = Table("user_profiles", _schema(**_PROFILE_FIELDS), _PROFILE_DETAILS)
+
+# The service stores UTC times without a zone. Declaring them as instants reads them as UTC.
+LISTEN_FEED = Table(
+    "listen_feed",
+    _schema(delivery_id=LongType(), received_at=TimestampType(), **_LISTEN_FIELDS),
+    _ARTIST_DETAILS,
+)
+PROFILE_UPDATES = Table(
+    "profile_updates",
+    _schema(
+        update_id=LongType(),
+        changed_at=TimestampType(),
+        is_deleted=BooleanType(),
+        **_PROFILE_FIELDS,
+    ),
+    _PROFILE_DETAILS,
+)
+
+LISTEN_LINES = Table("listen_lines", _LINES)
+PROFILE_LINES = Table("profile_lines", _LINES)
+APP_EVENTS = Table(
+    "events", _schema(event_id=LongType(), user_id=LongType(), ts=TimestampNTZType())
+)

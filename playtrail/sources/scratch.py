@@ -1,0 +1,42 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtrail.sources import folders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    path = folders.child(_shared_folder(spark), f"playtrail-{label}-{uuid.uuid4().hex}")
+    folders.make_temporary_folder(spark, path)
+    return path
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read it, in their own session or ``spark``.
+
+    This cuts the lineage, so a lost executor costs one task and not the whole history of the
+    frame. Later plans also see the table's real size and read only the columns they need.
+    """
+    spark = spark or rows.sparkSession
+    path = folders.child(scratch_folder(spark, "table"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtrail-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,148 @@
+"""Partitioned Parquet tables that one job keeps up to date, batch after batch.
+
+They are plain folders that ``spark.read.parquet`` can read. A change touches only the partitions
+it concerns, and a job that dies in the middle of one loses nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from playtrail.functions.times import month_start, utc_date
+from playtrail.sources import folders
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The name of a table's partition column and how it follows from a row."""
+
+    name: str
+    value: Column
+
+
+def by_day(time: str) -> Partitioning:
+    return Partitioning("day", utc_date(time).cast("string"))
+
+
+def by_month(time: str) -> Partitioning:
+    return Partitioning("month", month_start(time).cast("string"))
+
+
+def by_hash(key: str, shards: int) -> Partitioning:
+    return Partitioning("shard", F.pmod(F.xxhash64(key), shards).cast("string"))
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """What logs and stored tables share. ``schema`` leaves out the partition column."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partitioning: Partitioning
+
+    def partitions(self) -> list[str]:
+        """The partitions that the table has."""
+        return self._partitions_in(self.path)
+
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` belong to, with the number of rows for each."""
+        return dict(rows.groupBy(self.partitioning.value).count().collect())
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. The other partitions are not even listed."""
+        stored = set(self.partitions())
+        chosen = stored if partitions is None else stored.intersection(partitions)
+        if not chosen:
+            return self._no_rows()
+        reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder_of, sorted(chosen))).drop(self.partitioning.name)
+
+    @property
+    def _full_schema(self) -> str:
+        return f"{self.schema}, {self.partitioning.name} string"
+
+    def _folder_of(self, partition: str) -> str:
+        return folders.child(self.path, f"{self.partitioning.name}={partition}")
+
+    def _partitions_in(self, path: str) -> list[str]:
+        prefix = f"{self.partitioning.name}="
+        names = folders.names_in(self.spark, path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _writer(self, rows: DataFrame, *subpartitions: str) -> DataFrameWriter:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        name = self.partitioning.name
+        placed = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
+        return placed.write.partitionBy(name, *subpartitions).mode("overwrite")
+
+
+class BatchLog(PartitionedTable):
+    """A table that only grows. Its schema ends in ``batch string``, the name of a row's batch."""
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Store a batch in folders of its own. Adding it again replaces the earlier attempt."""
+        writer = self._writer(rows.withColumn("batch", F.lit(batch)), "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+class StoredTable(PartitionedTable):
+    """A table whose partitions are rewritten, often from their own earlier content.
+
+    Spark swaps partitions one by one, so new content is first written in full beside the table.
+    If the swap is interrupted, the next use of the table completes it from there.
+    """
+
+    def partitions(self) -> list[str]:
+        self._publish_pending()
+        return super().partitions()
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table's first content."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+
+    def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``."""
+        self._publish_pending()
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._pending_rows)
+        folders.write_note(self.spark, self._pending_note, " ".join(partitions) + "\n")
+        self._publish_pending()
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
+        """Insert ``rows`` in place of those with the same key; return the partitions touched.
+
+        The key's columns are never null and determine the partition.
+        """
+        touched = list(self.partition_sizes(rows))
+        if touched:
+            kept = self.read(touched).join(rows, list(key), "left_anti")
+            self.replace(touched, rows.unionByName(kept))
+        return touched
+
+    @property
+    def _pending_rows(self) -> str:
+        return folders.child(folders.beside(self.path, ".pending"), "rows")
+
+    @property
+    def _pending_note(self) -> str:
+        return folders.child(folders.beside(self.path, ".pending"), "partitions")
+
+    def _publish_pending(self) -> None:
+        note = folders.read_note(self.spark, self._pending_note) or ""
+        # The line end shows that the note was written in full.
+        if not note.endswith("\n"):
+            return
+        pending = self.spark.read.schema(self._full_schema).parquet(self._pending_rows)
+        writer = pending.write.partitionBy(self.partitioning.name).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for emptied in set(note.split()).difference(self._partitions_in(self._pending_rows)):
+            if folders.exists(self.spark, self._folder_of(emptied)):
+                self._no_rows().write.mode("overwrite").parquet(self._folder_of(emptied))
+        folders.write_note(self.spark, self._pending_note)

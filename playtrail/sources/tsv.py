@@ -1,0 +1,73 @@
+"""Tab-separated text in two dialects: raw exports, and the lossless files that jobs write."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
+
+_LAYOUT = {
+    "sep": "\t",
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Doubling quotes leaves backslashes ordinary, and a fixed line end keeps carriage returns intact.
+_LOSSLESS = {
+    **_LAYOUT,
+    "escape": '"',
+    "lineSep": "\n",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# Files whose values may hold line breaks cannot be split, so they are kept to one task's worth.
+_ROWS_PER_FILE = 2_000_000
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, *, quoting: bool = True
+) -> DataFrame:
+    """Read a raw export file, or a folder of them, into the columns of ``schema`` by position.
+
+    Each file's header and all blank lines are skipped, and no line affects the next. Missing and
+    empty fields are null and surplus ones are dropped. A field that opens with a double quote runs
+    to its closing quote or else to the line's end, and ``\\"`` inside it stands for a quote.
+    Without ``quoting``, quotes are ordinary characters and every tab separates.
+    """
+    return _export_reader(spark, quoting).schema(schema).csv(path)
+
+
+def export_header(spark: SparkSession, path: str, *, quoting: bool = True) -> list[str]:
+    """The column names in the first line of an export; none if it has no lines."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    return [] if lines.isEmpty() else _export_reader(spark, quoting).csv(path).columns
+
+
+def write_tsv(rows: DataFrame, path: str) -> None:
+    """Overwrite a folder with files from which :func:`read_tsv` returns the same rows.
+
+    Empty text comes back as null. All fields are quoted, since a row of nulls would otherwise be
+    a blank line.
+    """
+    writer = rows.write.options(**_LOSSLESS, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.mode("overwrite").csv(path)
+
+
+def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+    """Overwrite a folder with one sorted file. Meant for a top list or a similarly short report."""
+    single = rows.repartition(1).sortWithinPartitions(*order)
+    single.write.options(**_LOSSLESS).mode("overwrite").csv(path)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a folder that a job wrote. Fails on a header or value that does not fit ``schema``."""
+    reader = spark.read.options(**_LOSSLESS, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.option("recursiveFileLookup", True).schema(schema).csv(path)
+
+
+def _export_reader(spark: SparkSession, quoting: bool) -> DataFrameReader:
+    return spark.read.options(**_LAYOUT, quote='"' if quoting else "", recursiveFileLookup=True)
