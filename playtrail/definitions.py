@@ -19,8 +19,12 @@ def defined_queries() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """A query's definition as one statement, led by the tables that all definitions share."""
-    query = _definition_files()[name].read_text(encoding="utf-8")
+    """A query's definition as one complete statement."""
+    return with_shared_tables(_definition_files()[name].read_text(encoding="utf-8"))
+
+
+def with_shared_tables(query: str) -> str:
+    """``query`` led by the intermediate tables that all definitions share."""
     return f"{_SHARED_TABLES.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
 
 

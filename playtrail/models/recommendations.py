@@ -93,7 +93,7 @@ def _taste_groups(ratings: DataFrame, group_count: int, seed: int) -> DataFrame:
     tastes = Normalizer(inputCol="taste", outputCol="features").transform(
         factors.withColumn("taste", array_to_vector(F.col("taste")))
     )
-    kmeans = KMeans(k=group_count, maxIter=10, seed=seed, predictionCol="group")
+    kmeans = KMeans(k=group_count, maxIter=10, seed=seed, solver="row", predictionCol="group")
     return kmeans.fit(tastes).transform(tastes).select("user_no", "group")
 
 

@@ -36,7 +36,8 @@ def segment_listeners(habits: DataFrame, segments: int = 5, attempts: int = 3) -
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    # Only the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

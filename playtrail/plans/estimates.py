@@ -115,9 +115,12 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str, *, share: float = 0.
     sketch = F.call_function("approx_top_k_accumulate", F.col("track_id"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     heaviest_tracks = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
+    listens = read_listens(spark, data_dir, ("track_id",))
+    if listens.isEmpty():
+        # Spark cannot merge zero sketches.
+        return spark.createDataFrame([], "track_id string, approx_plays bigint, total_plays bigint")
     return (
-        read_listens(spark, data_dir, ("track_id",))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        listens.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("plays"))
         .agg(merged.alias("sketch"), F.sum("plays").alias("total_plays"))

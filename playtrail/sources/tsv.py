@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_LAYOUT = {
-    "sep": "\t",
-    "header": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from playtrail.functions.columns import evaluated_once
+
+# No line holds a carriage return, so with that as the separator each line is one field.
+_WHOLE_LINES = {"sep": "\r", "quote": "", "header": True, "recursiveFileLookup": True}
+
+# A tab and then a field: quoted text without its closing quote, or plain text up to the next tab.
+_TAB_AND_FIELD = r'\t("(?:\\"|[^"])*+|[^\t]*)'
 
 # Doubling quotes leaves backslashes ordinary, and a fixed line end keeps carriage returns intact.
 _LOSSLESS = {
-    **_LAYOUT,
+    "sep": "\t",
+    "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -37,14 +43,26 @@ def read_export(
     empty fields are null and surplus ones are dropped. A field that opens with a double quote runs
     to its closing quote or else to the line's end, and ``\\"`` inside it stands for a quote.
     Without ``quoting``, quotes are ordinary characters and every tab separates.
+
+    The CSV reader only finds the lines here. Left to split them, it keeps a quote that opens at
+    the very end of a line and fails the whole job on a line with very many tabs.
     """
-    return _export_reader(spark, quoting).schema(schema).csv(path)
+    lines = spark.read.options(**_WHOLE_LINES).schema("value string").csv(path)
+    fields = lines.select(evaluated_once(_fields(F.col("value"), quoting)).alias("fields"))
+    return fields.select(
+        *(
+            F.nullif(F.get("fields", position), F.lit("")).cast(field.dataType).alias(field.name)
+            for position, field in enumerate(schema)
+        )
+    )
 
 
 def export_header(spark: SparkSession, path: str, *, quoting: bool = True) -> list[str]:
     """The column names in the first line of an export; none if it has no lines."""
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    return [] if lines.isEmpty() else _export_reader(spark, quoting).csv(path).columns
+    file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
+    header = file_starts.select(_fields(F.col("value"), quoting)).first()
+    return header[0] if header else []
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:
@@ -69,5 +87,14 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.option("recursiveFileLookup", True).schema(schema).csv(path)
 
 
-def _export_reader(spark: SparkSession, quoting: bool) -> DataFrameReader:
-    return spark.read.options(**_LAYOUT, quote='"' if quoting else "", recursiveFileLookup=True)
+def _fields(line: Column, quoting: bool) -> Column:
+    at_every_tab = F.split(line, "\t")
+    if not quoting:
+        return at_every_tab
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2)), F.lit(r'\"'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    matched = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_TAB_AND_FIELD))
+    return F.when(line.contains('"'), F.transform(matched, unquoted)).otherwise(at_every_tab)
