@@ -16,8 +16,8 @@ from playtrail.operators.songs import HEADLINE_SONGS, chart_summary
 from playtrail.quality.checks import QualityError
 from playtrail.session import build_session
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources import folders
 from playtrail.sources.tables import write_table
+from playtrail.storage import folders
 
 logger = logging.getLogger(__name__)
 

@@ -1,7 +1,9 @@
-"""Control over when an expensive expression is computed."""
+"""Expressions that shape a scan: what it computes only once, and what it can skip."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,16 @@ def evaluated_once(value: Column) -> Column:
     time that doubles the cost of the scan.
     """
     return F.explode(F.array(value))
+
+
+def is_one_of(name: str, values: Collection[object]) -> Column:
+    """Whether a column holds one of the values, in a form that file scans can apply. Never null.
+
+    Null and empty text both mean a missing value, so naming either one matches both.
+    """
+    column = F.col(name)
+    present = [value for value in values if value not in (None, "")]
+    is_listed = column.isNotNull() & column.isin(present)
+    if len(present) == len(values):
+        return is_listed
+    return is_listed | column.isNull() | (column.cast("string") == "")

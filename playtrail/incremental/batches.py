@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from playtrail.sources import folders
-from playtrail.sources.scratch import scratch_folder
-from playtrail.sources.stored import Partitioning, StoredTable
+from playtrail.storage import folders
+from playtrail.storage.partitioned import PartitionedTable, Partitioning
+from playtrail.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -32,15 +32,20 @@ class Progress:
         folders.write_note(self.spark, marker)
 
     def run_batches(
-        self, apply: Callable[[DataFrame], None], changes: DataFrame, batch_of: Column
+        self,
+        apply: Callable[[DataFrame], None],
+        changes: DataFrame,
+        batch_of: Column,
+        sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Call ``apply`` on each unfinished batch of ``changes``, in the order of their names.
 
         A batch is known by its name and size, so one that has gained rows is applied again. The
-        open batches are split off in one pass instead of scanning ``changes`` for each.
+        open batches are split off in one pass instead of scanning ``changes`` for each, and
+        ``sift`` can drop the rows among them that would change nothing.
         """
         name = batch_of.cast("string")
-        split = StoredTable(
+        split = PartitionedTable(
             self.spark,
             folders.child(scratch_folder(self.spark, "batches"), "rows"),
             changes.schema.toDDL(),
@@ -53,6 +58,6 @@ class Progress:
             if (step := f"batch-{batch}-of-{size}") not in finished
         }
         if steps:
-            split.create(changes.where(name.isin(*steps)))
+            split.create(sift(changes.where(name.isin(*steps))))
         for batch, step in steps.items():
             self.run_once(step, apply, split.read([batch]))

@@ -3,41 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import midnight, week_start
+from playtrail.functions.times import week_start
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.longest import find_longest
-from playtrail.operators.sessions import find_sessions, fuse_spans, join_few_sessions
-from playtrail.operators.songs import plays_per_listener, song_chart
+from playtrail.operators.joins import lookup
+from playtrail.operators.ranking import top_rows
+from playtrail.operators.sessions import session_table
+from playtrail.operators.songs import song_chart
+from playtrail.operators.spans import SPAN, cell_spans, fuse_spans, join_sessions
+from playtrail.operators.timelines import Timelines
+from playtrail.plans.longest import length_order
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources import folders, tsv
-from playtrail.sources.listens import read_complete_feed, read_complete_listens
-from playtrail.sources.schemas import LISTEN_FEED
-from playtrail.sources.scratch import materialize, scratch_folder
+from playtrail.sources.listens import read_complete_feed, read_timelines
 from playtrail.sources.tables import read_table
+from playtrail.storage import folders, tsv
+from playtrail.storage.scratch import materialize, scratch_folder
 
 EDITION_SCHEMA = (
     "week_start date, track_id string, track_name string, plays bigint, distinct_users bigint, "
     "song_rank int"
 )
+_EDITION = ["week_start"]
 
 
-def edition_chart(
-    history: DataFrame, history_sessions: DataFrame, delivered: DataFrame, rules: ChartRules
+def edition_charts(
+    history: Timelines, feed: DataFrame, weeks: Sequence[date], rules: ChartRules
 ) -> DataFrame:
-    """The chart of the history and the ``delivered`` listens, with each listen counted once.
+    """For each ``week_start``, the chart of the history and the deliveries up to that week's end.
 
-    The history is not split again: its sessions are fused with those of the deliveries.
+    The history is split into sessions once, whatever the number of weeks. Only the listens of
+    sessions that could be among an edition's longest are fetched, and each counts once.
     """
-    spans = history_sessions.unionByName(find_sessions(delivered, rules.gap_seconds))
-    listens = history.unionByName(delivered)
-    longest = find_longest(listens, fuse_spans(spans, rules.gap_seconds), rules.top_sessions)
-    heard = collapse_repeats(join_few_sessions(listens, longest.sessions))
-    return song_chart(plays_per_listener(heard), rules.top_songs)
+    delivered = feed.select(*LISTEN_COLUMNS, week_start("received_at").alias("known_from"))
+    is_known = F.coalesce(F.col("known_from") <= F.col("week_start"), F.lit(True))
+    spans = (
+        session_table(history.select(*LISTEN_KEY), rules.gap_seconds)
+        .unionByName(
+            cell_spans(delivered, rules.gap_seconds, ["known_from"]), allowMissingColumns=True
+        )
+        .withColumn("week_start", F.explode(F.lit(sorted(set(weeks)))))
+        .where(is_known)
+    )
+    listens = history.union().unionByName(delivered, allowMissingColumns=True)
+    heard = join_sessions(listens, _contenders(spans, rules)).where(is_known)
+    session = [*_EDITION, "session_id"]
+    distinct = materialize(collapse_repeats(heard, session).drop("copies"))
+    lengths = distinct.groupBy(*session).agg(F.count_distinct("track_id").alias("tracks_count"))
+    winners = top_rows(lengths, length_order(), rules.top_sessions, _EDITION)
+    return song_chart(lookup(distinct, winners, session), rules.top_songs, _EDITION)
 
 
 def refresh_top_songs(
@@ -68,13 +86,11 @@ def refresh_top_songs(
     if weeks is None:
         weeks = [week for week in sorted(weekly_deliveries) if not is_published(week)]
     if weeks:
+        history = read_timelines(spark, data_dir, "track_name")
         feed = read_complete_feed(spark, data_dir)
-        history = read_complete_listens(spark, data_dir, "track_name")
-        history_sessions = materialize(find_sessions(history, rules.gap_seconds))
+        charts = materialize(edition_charts(history, feed, weeks, rules))
     for week in weeks:
-        delivered = feed.where(F.col("received_at") < midnight(week + timedelta(weeks=1)))
-        chart = edition_chart(history, history_sessions, delivered.drop("received_at"), rules)
-        edition = chart.select(F.lit(week).alias("week_start"), "*")
+        edition = charts.where(F.col("week_start") == week)
         note = folders.child(notes, str(week))
         folders.write_note(spark, note)
         tsv.write_report(edition, folders.child(folder, str(week)), ["song_rank"])
@@ -82,3 +98,26 @@ def refresh_top_songs(
 
     folders.make_folder(spark, folder)
     return tsv.read_tsv(spark, folder, EDITION_SCHEMA)
+
+
+def _contenders(spans: DataFrame, rules: ChartRules) -> DataFrame:
+    """Fuse each edition's spans into sessions, and keep those that could be among its longest.
+
+    A session has at least as many distinct tracks as its richest part, and at most as many as all
+    its parts together. For a span of deliveries, only its plays are known.
+    """
+    sessions = materialize(
+        fuse_spans(
+            spans,
+            rules.gap_seconds,
+            _EDITION,
+            at_least=F.coalesce(F.max("tracks_count"), F.lit(1)),
+            at_most=F.sum(F.coalesce("tracks_count", "plays")),
+        ).drop("session_no", "plays")
+    )
+    surest = top_rows(sessions, [F.desc("at_least")], rules.top_sessions, _EDITION)
+    bars = surest.groupBy(*_EDITION).agg(F.min("at_least").alias("bar"))
+    # There is one bar for each of the weeks asked for.
+    compared = sessions.join(F.broadcast(bars), _EDITION)
+    contenders = compared.where(F.col("at_most") >= F.col("bar"))
+    return materialize(contenders.select(*_EDITION, "session_id", *SPAN))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,47 +10,57 @@ from pyspark.sql import functions as F
 from playtrail.functions.times import utc_date
 from playtrail.incremental.batches import Progress
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.joins import MAX_BROADCAST_ROWS
-from playtrail.sources import folders
-from playtrail.sources.listens import LISTEN_KEY, read_complete_feed, read_complete_listens
-from playtrail.sources.scratch import scratch_folder
-from playtrail.sources.stored import BatchLog, by_month
+from playtrail.operators.joins import max_broadcast_rows
+from playtrail.schemas import LISTEN_KEY
+from playtrail.sources.listens import read_complete_feed, read_complete_listens
+from playtrail.storage import folders
+from playtrail.storage.partitioned import PartitionedTable, by_month
+from playtrail.storage.scratch import scratch_folder
 
-_SCHEMA = "user_id string, start_time timestamp, track_id string, track_name string, batch string"
-_EXPORT_BATCH = "export"
+_SCHEMA = (
+    "user_id string, start_time timestamp, track_id string, track_name string, "
+    "received_at timestamp"
+)
 
 
 class ListenHistory:
-    """One row per user, time and track. Batches only add files and never rewrite any.
+    """One row per user, time and track, with the ``received_at`` of its first delivery.
 
+    Listens of the initial export have none. Batches only add files and never rewrite any.
     Partitions are months: late deliveries reach most dates, so finer ones would only multiply
     small files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.log = BatchLog(spark, path, _SCHEMA, by_month("start_time"))
+        self.table = PartitionedTable(spark, path, _SCHEMA, by_month("start_time"))
 
     def load(self, listens: DataFrame) -> None:
         """Start the history with an export."""
-        self.log.add(collapse_repeats(listens).drop("copies"), _EXPORT_BATCH)
+        distinct = collapse_repeats(listens).drop("copies")
+        self.table.create(distinct.withColumn("received_at", F.lit(None).cast("timestamp")))
 
-    def merge(self, listens: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
-        """Add those of ``listens`` that are not stored yet.
+    def unseen(self, deliveries: DataFrame) -> DataFrame:
+        """The first delivery of each listen that is not stored yet.
 
         Old months get few deliveries. As far as they fit in a broadcast, these are looked up
         during the months' scan, and only the busy months' keys are shuffled.
         """
         key = list(LISTEN_KEY)
-        sizes = self.log.partition_sizes(listens)
+        sizes, limit = self.table.partition_sizes(deliveries), max_broadcast_rows(deliveries)
         months = sorted(sizes, key=sizes.get)
-        fitting = sum(rows <= max_broadcast_rows for rows in accumulate(map(sizes.get, months)))
+        fitting = sum(rows <= limit for rows in accumulate(sizes[month] for month in months))
         quiet, busy = months[:fitting], months[fitting:]
 
-        stragglers = listens.where(self.log.partitioning.value.isin(quiet)).select(*key)
-        resent = self.log.read(quiet).join(F.broadcast(stragglers), key, "left_semi")
-        stored = resent.unionByName(self.log.read(busy))
-        missing = collapse_repeats(listens).drop("copies").join(stored, key, "left_anti")
-        self.log.add(missing, f"feed-{uuid.uuid4().hex}")
+        stragglers = deliveries.where(self.table.partitioning.value.isin(quiet)).select(*key)
+        resent = self.table.read(quiet).join(F.broadcast(stragglers), key, "left_semi")
+        stored = resent.unionByName(self.table.read(busy))
+        first = F.min(F.struct("received_at", "track_name")).alias("first")
+        listens = deliveries.groupBy(*key).agg(first).select(*key, "first.*")
+        return listens.join(stored.hint("merge"), key, "left_anti")
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Add the listens that are not stored yet. Merging them again changes nothing."""
+        self.table.append(self.unseen(deliveries))
 
 
 def merge_feed_into_history(
@@ -67,18 +76,20 @@ def merge_feed_into_history(
 
     progress = Progress(spark, folders.child(output_dir, "history.progress"))
     progress.run_once("export", history.load, read_complete_listens(spark, data_dir, "track_name"))
-    progress.run_batches(history.merge, feed, utc_date("received_at"))
+    # A backlog of many days is compared with the history once, and then added day by day.
+    progress.run_batches(history.table.append, feed, utc_date("received_at"), history.unseen)
 
-    is_exported = F.col("batch") == _EXPORT_BATCH
-    added = F.count_if(~is_exported)
+    is_stored, is_delivered = F.col("is_stored"), F.col("received_at").isNotNull()
+    added = F.count_if(is_stored & is_delivered)
     return (
-        history.log.read()
-        .unionByName(feed, allowMissingColumns=True)
+        history.table.read()
+        .withColumn("is_stored", F.lit(True))
+        .unionByName(feed.withColumn("is_stored", F.lit(False)))
         .groupBy(utc_date("start_time").alias("listen_date"))
         .agg(
-            F.count_if(is_exported).alias("history_plays"),
+            F.count_if(~is_delivered).alias("history_plays"),
             added.alias("added_plays"),
-            F.count("batch").alias("total_plays"),
-            (F.count("received_at") - added).alias("ignored_deliveries"),
+            F.count_if(is_stored).alias("total_plays"),
+            (F.count_if(~is_stored) - added).alias("ignored_deliveries"),
         )
     )

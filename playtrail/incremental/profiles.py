@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import month_start
 from playtrail.incremental.batches import Progress
-from playtrail.operators.joins import as_of_join, lookup
-from playtrail.operators.sequences import with_neighbours
-from playtrail.sources import folders
-from playtrail.sources.listens import read_complete_listens
+from playtrail.operators.joins import with_country
+from playtrail.operators.sequences import with_latest, with_neighbours
+from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_KEY, LISTENS
+from playtrail.sources.listens import typed_listens
 from playtrail.sources.profiles import read_profile_updates, read_user_countries
-from playtrail.sources.scratch import materialize, scratch_folder
-from playtrail.sources.stored import StoredTable, by_hash
-from playtrail.sources.tables import write_table
+from playtrail.sources.tables import read_table, write_table
+from playtrail.storage import folders
+from playtrail.storage.partitioned import StoredTable, by_hash
+from playtrail.storage.scratch import scratch_folder
 
 _SCHEMA = (
     "user_id string, changed_at timestamp, update_id bigint, is_deleted boolean, country string"
@@ -79,15 +81,14 @@ def country_periods(countries: DataFrame, updates: DataFrame) -> DataFrame:
     period that still lasts.
     """
     state = ["is_deleted", "country"]
+    order = ["changed_at", *state]
     versions = _first_versions(countries).drop("update_id").unionByName(_effective(updates))
     is_unchanged = F.struct(*state) == F.struct(*(f"previous.{name}" for name in state))
-    changes = materialize(
-        with_neighbours(versions, ["changed_at", *state])
-        .where(~is_unchanged)
-        .select(*versions.columns)
-    )
+    timelines = Timelines.split(versions, counted=updates)
+    changes = with_neighbours(timelines, order).where(~is_unchanged).select(*versions.columns)
     return (
-        with_neighbours(changes, ["changed_at", *state])
+        with_neighbours(changes, order)
+        .union()
         .where(~F.col("is_deleted"))
         .select(
             "user_id",
@@ -112,26 +113,23 @@ def profile_country_history(
 
 def plays_by_country_at_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly plays and listeners by the country that each user had at the moment of listening."""
-    moments = (
-        read_complete_listens(spark, data_dir)
-        .groupBy("user_id", "start_time")
-        .agg(F.count("*").alias("plays"))
+    updates = read_profile_updates(spark, data_dir)
+    edits = _effective(updates).select(
+        "user_id", F.col("changed_at").alias("start_time"), F.struct("country").alias("edit")
     )
-    edits = _effective(read_profile_updates(spark, data_dir))
-    user_months = (
-        as_of_join(moments, edits, "user_id", "start_time", "changed_at")
-        .groupBy(
-            "user_id",
-            month_start("start_time").alias("month_start"),
-            F.col("is_deleted").isNotNull().alias("is_edited"),
-            "country",
-        )
-        .agg(F.sum("plays").alias("plays"))
+    raw = read_table(spark, data_dir, LISTENS)
+    listens = typed_listens(raw, ["user_id", "start_time"], having=LISTEN_KEY)
+    events = Timelines.split(
+        listens.unionByName(edits, allowMissingColumns=True),
+        counted=typed_listens(raw, ["user_id"]).union(updates.select("user_id")),
+    )
+    month, plays = month_start("start_time").alias("month_start"), F.sum("copies").alias("plays")
+    user_months = with_latest(events.with_copies(), "edit").transform(
+        lambda rows: rows.groupBy("user_id", month, "edit").agg(plays)
     )
-    first_countries = read_user_countries(spark, data_dir).toDF("user_id", "first_country")
-    country = F.when(F.col("is_edited"), F.col("country")).otherwise(F.col("first_country"))
+    country = F.coalesce("edit", F.struct("country"))["country"]
     return (
-        lookup(user_months, first_countries, ["user_id"], "left")
+        with_country(user_months.union(), read_user_countries(spark, data_dir))
         .groupBy("month_start", country.alias("country"))
         .agg(F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("distinct_users"))
     )

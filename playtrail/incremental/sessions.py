@@ -10,23 +10,21 @@ from pyspark.sql import functions as F
 from playtrail.functions.times import DAY, time_slice, week_start
 from playtrail.incremental.batches import Progress
 from playtrail.incremental.history import ListenHistory
-from playtrail.operators.sessions import (
-    find_sessions,
-    fuse_spans,
-    join_few_sessions,
-    with_tracks_count,
-)
+from playtrail.operators.sessions import session_table
+from playtrail.operators.songs import count_plays
+from playtrail.operators.spans import SPAN, cell_spans, fuse_spans, join_sessions
+from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources import folders
 from playtrail.sources.listens import read_complete_feed, read_complete_listens
-from playtrail.sources.scratch import materialize, scratch_folder
-from playtrail.sources.stored import BatchLog, Partitioning, StoredTable, by_month
+from playtrail.storage import folders
+from playtrail.storage.partitioned import PartitionedTable, Partitioning, StoredTable, by_month
+from playtrail.storage.scratch import materialize, scratch_folder
 
 _SCHEMA = (
     "user_id string, session_start timestamp, session_end timestamp, plays bigint, "
     "tracks_count bigint, history_sessions bigint"
 )
-_BOUNDS = ("user_id", "session_start", "session_end")
 _COUNTS = ("plays", "tracks_count", "history_sessions")
 
 
@@ -34,14 +32,14 @@ class SessionTable:
     """The sessions of the listens in ``log``, partitioned by the ``period`` in which they end.
 
     The log is partitioned by the same period of its ``start_time``. Each of its rows stands for
-    one listen, or for ``plays`` listens if it has such a column. ``history_sessions`` counts the
+    one listen, or for ``copies`` listens if it has such a column. ``history_sessions`` counts the
     sessions of the first build that a session contains.
     """
 
     def __init__(
         self,
         path: str,
-        log: BatchLog,
+        log: PartitionedTable,
         period: Callable[[str], Partitioning],
         gap_seconds: int = SESSION_GAP_SECONDS,
     ) -> None:
@@ -49,11 +47,12 @@ class SessionTable:
         self.log = log
         self.gap_seconds = gap_seconds
 
-    def build(self, listens: DataFrame) -> None:
-        """Write the sessions of the log's first listens."""
-        sessions = with_tracks_count(listens, find_sessions(listens, self.gap_seconds))
+    def build(self) -> None:
+        """Write the sessions of the listens that the log starts with, one to a row."""
+        listens = Timelines.split(self.log.read().select(*LISTEN_KEY))
+        sessions = session_table(listens, self.gap_seconds)
         initial = sessions.withColumn("history_sessions", F.lit(1).cast("long"))
-        self.table.create(initial.select(*_BOUNDS, *_COUNTS))
+        self.table.create(initial.select(*SPAN, *_COUNTS))
 
     def absorb(self, arrivals: DataFrame) -> None:
         """Bring the table up to date with listens that have been added to the log.
@@ -62,34 +61,33 @@ class SessionTable:
         that take in an arrival are counted afresh from the log, which is why absorbing the same
         listens twice is harmless. Only the periods that those sessions cover are rewritten.
         """
-        spans = find_sessions(arrivals, self.gap_seconds).select(
-            *_BOUNDS, F.lit(0).alias("history_sessions"), F.lit(1).alias("arrivals")
-        )
+        spans = cell_spans(arrivals, self.gap_seconds)
         within_reach = self.table.read(self._periods_within_reach(arrivals))
         fused = materialize(
             fuse_spans(
                 within_reach.unionByName(spans, allowMissingColumns=True),
                 self.gap_seconds,
-                totals=[*_COUNTS, "arrivals"],
-            ).select(*_BOUNDS, *_COUNTS, F.col("arrivals").isNotNull().alias("is_changed"))
+                tracks_count=F.sum("tracks_count"),
+                history_sessions=F.coalesce(F.sum("history_sessions"), F.lit(0)),
+                is_changed=F.count("cell") > 0,
+            ).select(*SPAN, *_COUNTS, "is_changed")
         )
-        changed = fused.where("is_changed").select(*_BOUNDS, "history_sessions")
+        changed = fused.where("is_changed").select(*SPAN, "history_sessions")
         periods = self._periods_covered(changed)
         if not periods:
             return
 
-        listens = join_few_sessions(self.log.read(periods), changed)
-        plays = F.sum("plays") if "plays" in listens.columns else F.count("*")
+        listens = join_sessions(self.log.read(periods), changed)
         recounted = listens.groupBy(*changed.columns).agg(
-            plays.alias("plays"), F.count_distinct("track_id").alias("tracks_count")
+            count_plays(listens), F.count_distinct("track_id").alias("tracks_count")
         )
         unchanged = fused.where(~F.col("is_changed") & self.table.partitioning.value.isin(periods))
         self.table.replace(periods, unchanged.drop("is_changed").unionByName(recounted))
 
     def listens_of(self, sessions: DataFrame) -> DataFrame:
         """The log's rows that belong to some of the sessions."""
-        bounds = sessions.select(*_BOUNDS)
-        return join_few_sessions(self.log.read(self._periods_covered(bounds)), bounds)
+        bounds = sessions.select(*SPAN)
+        return join_sessions(self.log.read(self._periods_covered(bounds)), bounds)
 
     def _periods_within_reach(self, arrivals: DataFrame) -> list[str]:
         """The stored periods whose sessions end late enough to take in an arrival."""
@@ -120,12 +118,12 @@ def incremental_sessions(
     output_dir = output_dir or scratch_folder(spark, "sessions")
     history = ListenHistory(spark, folders.child(output_dir, "session_listens"))
     sessions = SessionTable(
-        folders.child(output_dir, "sessions"), history.log, by_month, gap_seconds
+        folders.child(output_dir, "sessions"), history.table, by_month, gap_seconds
     )
 
     def start(listens: DataFrame) -> None:
         history.load(listens)
-        sessions.build(history.log.read())
+        sessions.build()
 
     def apply(deliveries: DataFrame) -> None:
         history.merge(deliveries)

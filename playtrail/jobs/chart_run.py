@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.jobs import stages
 from playtrail.jobs.stages import PROFILES_SCHEMA, TOP_SESSIONS_SCHEMA, Inputs, Outputs
 from playtrail.operators.songs import chart_summary
+from playtrail.schemas import LISTEN_LINES, LISTENS, PROFILE_LINES, USER_PROFILES
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources import folders, tsv
 from playtrail.sources.line_archive import restored_folder
-from playtrail.sources.schemas import LISTEN_LINES, LISTENS, PROFILE_LINES, USER_PROFILES
-from playtrail.sources.scratch import scratch_folder
+from playtrail.storage import folders, tsv
+from playtrail.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.longest import find_longest
-from playtrail.operators.sessions import find_sessions, join_few_sessions
+from playtrail.operators.sessions import session_table
 from playtrail.operators.songs import chart_order, top_songs
+from playtrail.operators.spans import join_sessions
+from playtrail.operators.timelines import Timelines
+from playtrail.plans.longest import longest
 from playtrail.quality.checks import enforce
-from playtrail.quality.quarantine import split_listens
+from playtrail.quality.quarantine import accepted_listens, rejected_listens
 from playtrail.quality.suites import check_listens
+from playtrail.schemas import LISTEN_KEY, LISTENS
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources import folders, tsv
-from playtrail.sources.listens import read_complete_listens, read_listens
+from playtrail.sources.listens import RAW_NAMES, read_complete_listens, read_listens
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.schemas import LISTENS
-from playtrail.sources.scratch import materialize, scratch_folder
 from playtrail.sources.tables import read_table, write_table
+from playtrail.storage import folders, tsv
+from playtrail.storage.scratch import materialize, scratch_folder
 
 _EXPORTED_COLUMNS = ("user_id", "start_time", "artist_name", "track_id", "track_name")
 
@@ -57,14 +59,15 @@ def top_songs_after_cleaning(
     Writes the folders ``quarantine`` and ``top_songs``.
     """
     output_dir = output_dir or scratch_folder(spark, "clean-chart")
-    accepted, rejected = split_listens(read_table(spark, data_dir, LISTENS))
-    write_table(rejected, folders.child(output_dir, "quarantine"))
+    raw = read_table(spark, data_dir, LISTENS)
+    write_table(rejected_listens(raw), folders.child(output_dir, "quarantine"))
+    accepted = accepted_listens(raw)
     enforce(check_listens(accepted), strict=True)
 
     # Repeats change neither sessions nor their distinct tracks, so only the winners' are removed.
-    sessions = find_sessions(accepted, rules.gap_seconds)
-    longest = find_longest(accepted, sessions, rules.top_sessions).sessions
-    listens = collapse_repeats(join_few_sessions(accepted, longest))
+    timelines = Timelines.split(raw, RAW_NAMES["user_id"]).transform(accepted_listens)
+    sessions = session_table(timelines.select(*LISTEN_KEY), rules.gap_seconds)
+    listens = collapse_repeats(join_sessions(accepted, longest(sessions, rules.top_sessions)))
 
     chart = materialize(top_songs(listens, read_user_countries(spark, data_dir), rules.top_songs))
     tsv.write_report(chart, folders.child(output_dir, "top_songs"), chart_order())

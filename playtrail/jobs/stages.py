@@ -11,17 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.operators.longest import top_session_listens
 from playtrail.operators.songs import chart_order, top_songs
+from playtrail.plans.longest import top_session_listens
 from playtrail.quality import suites
 from playtrail.quality.checks import enforce
+from playtrail.schemas import LISTENS, USER_PROFILES, Table
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources import folders, tsv
 from playtrail.sources.listens import typed_listens
 from playtrail.sources.profiles import typed_profiles
-from playtrail.sources.schemas import LISTENS, USER_PROFILES, Table
-from playtrail.sources.scratch import materialize
 from playtrail.sources.tables import is_parquet, locate, read_path
+from playtrail.storage import folders, tsv
+from playtrail.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -115,7 +115,7 @@ def compute_top_sessions(
         raw = materialize(raw.select(*LISTENS.required))
     if check_input:
         enforce(suites.check_listens(typed_listens(raw)), strict)
-    listens = materialize(top_session_listens(typed_listens(raw, having=["track_id"]), rules))
+    listens = materialize(top_session_listens(raw, rules))
     enforce(suites.check_top_sessions(listens, rules.top_sessions), strict)
     tsv.write_tsv(listens, folder)
     logger.info("Wrote the listens of the longest sessions to %s", folder)

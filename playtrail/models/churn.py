@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.times import utc_date
 from playtrail.settings import TRAINING_CUTOFF
 from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 
 def churn_probabilities(

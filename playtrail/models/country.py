@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.times import HOUR, time_slice
 from playtrail.operators.joins import lookup, with_country
-from playtrail.operators.sessions import find_sessions
+from playtrail.operators.spans import find_sessions
 from playtrail.sources.listens import read_complete_listens
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 # Clues of a kind are far from independent, so each counts for less than a full observation.
 CLUE_WEIGHTS = {"hour": 0.7, "artist": 0.2}

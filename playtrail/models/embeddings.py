@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from playtrail.functions.columns import evaluated_once
 from playtrail.operators.graphs import both_directions
 from playtrail.operators.sequences import track_moves
+from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.sources.listens import read_timelines
+from playtrail.storage.scratch import materialize
 
 
 def track_embeddings(
-    listens: DataFrame,
+    listens: Timelines,
     dimensions: int = 32,
     min_plays: int = 20,
     iterations: int = 3,
@@ -27,7 +28,8 @@ def track_embeddings(
 ) -> DataFrame:
     """``plays`` and a unit-length ``embedding`` of each track with at least ``min_plays``."""
     tracks = materialize(
-        listens.groupBy("track_id")
+        listens.union()
+        .groupBy("track_id")
         .agg(F.count("*").alias("plays"))
         .where(F.col("plays") >= min_plays)
     )
@@ -53,16 +55,17 @@ def track_embeddings(
 
 def learn_track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers for each track with 20 listens or more, for finding similar tracks."""
-    return track_embeddings(read_complete_listens(spark, data_dir))
+    return track_embeddings(read_timelines(spark, data_dir))
 
 
-def _pulls(listens: DataFrame, tracks: DataFrame, gap_seconds: int) -> DataFrame:
+def _pulls(listens: Timelines, tracks: DataFrame, gap_seconds: int) -> DataFrame:
     """How strongly a ``source`` track pulls a ``target``: their moves, relative to their plays.
 
     Every track also holds on to its own position, which is all that an isolated one has.
     """
     moves = (
         track_moves(listens, gap_seconds)
+        .union()
         .where(F.col("from_track_id") != F.col("to_track_id"))
         .groupBy(
             F.least("from_track_id", "to_track_id").alias("source"),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import sum_if
 from playtrail.functions.times import midnight, utc_date
 from playtrail.operators.joins import lookup, with_country
-from playtrail.operators.sessions import find_sessions
+from playtrail.operators.spans import find_sessions
 from playtrail.settings import TRAINING_CUTOFF
 from playtrail.sources.listens import read_complete_listens
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 WEEK = 7
 

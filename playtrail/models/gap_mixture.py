@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import DAY, seconds_between
 from playtrail.operators.sequences import with_neighbours
-from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.operators.timelines import Timelines
+from playtrail.sources.listens import read_timelines
+from playtrail.storage.scratch import materialize
 
 MIN_VARIANCE = 0.0001
 
@@ -38,14 +39,19 @@ FIRST_GUESS = (
 )
 
 
-def pause_histogram(listens: DataFrame) -> DataFrame:
+def pause_histogram(listens: Timelines) -> DataFrame:
     """How often each positive pause lies between two consecutive listens of a user."""
-    moments = with_neighbours(listens.select("user_id", "start_time").distinct(), ["start_time"])
-    pauses = moments.select(seconds_between("previous.start_time", "start_time").alias("seconds"))
-    return pauses.dropna().groupBy("seconds").agg(F.count("*").alias("pauses"))
+    moments = listens.select("user_id", "start_time").with_copies()
+    return (
+        with_neighbours(moments, ["start_time"])
+        .union()
+        .groupBy(seconds_between("previous.start_time", "start_time").alias("seconds"))
+        .agg(F.count("*").alias("pauses"))
+        .where(F.col("seconds") > 0)
+    )
 
 
-def fit_gap_mixture(listens: DataFrame, iterations: int = 20) -> DataFrame:
+def fit_gap_mixture(listens: Timelines, iterations: int = 20) -> DataFrame:
     """Fit the two components by expectation maximisation. Without pauses there are no rows.
 
     The listens are read once; each iteration is one aggregation over the histogram of pauses.
@@ -71,7 +77,7 @@ def fit_gap_mixture(listens: DataFrame, iterations: int = 20) -> DataFrame:
 
 def fit_session_gap_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, log mean and log deviation of the pauses ``within`` and ``between`` sessions."""
-    return fit_gap_mixture(read_complete_listens(spark, data_dir))
+    return fit_gap_mixture(read_timelines(spark, data_dir))
 
 
 def _improve(

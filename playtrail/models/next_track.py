@@ -11,9 +11,10 @@ from playtrail.functions.times import midnight
 from playtrail.operators.joins import lookup
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.sequences import track_moves
+from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS, TRAINING_CUTOFF
-from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.sources.listens import read_timelines
+from playtrail.storage.scratch import materialize
 
 # What heading the artist's or the overall chart is worth, in observed moves.
 ARTIST_HIT_WEIGHT = 0.5
@@ -21,7 +22,7 @@ OVERALL_HIT_WEIGHT = 0.01
 
 
 def next_track_guesses(
-    listens: DataFrame, count: int = 5, gap_seconds: int = SESSION_GAP_SECONDS
+    listens: Timelines, count: int = 5, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """The ``count`` likeliest successors of every track in ``listens``.
 
@@ -30,12 +31,14 @@ def next_track_guesses(
     heard tracks. ``score`` is the evidence per play of the track.
     """
     tracks = materialize(
-        listens.groupBy("track_id", "artist_id")
+        listens.union()
+        .groupBy("track_id", "artist_id")
         .count()
         .groupBy("track_id")
         .agg(F.sum("count").alias("plays"), F.min("artist_id").alias("artist_id"))
     )
-    observed = track_moves(listens, gap_seconds).select(
+    moves = track_moves(listens, gap_seconds).union()
+    observed = moves.select(
         F.col("from_track_id").alias("track_id"),
         F.col("to_track_id").alias("next_track_id"),
         F.col("moves").alias("evidence"),
@@ -60,7 +63,7 @@ def predict_next_track(
     spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Five guesses at the next track for each track heard before the cutoff."""
-    listens = read_complete_listens(spark, data_dir, "artist_id")
+    listens = read_timelines(spark, data_dir, "artist_id")
     return next_track_guesses(listens.where(F.col("start_time") < midnight(cutoff)))
 
 

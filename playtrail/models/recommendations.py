@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import midnight
 from playtrail.operators.copies import repeat_rows, shuffle_partitions
-from playtrail.operators.ranking import top_rows, with_global_rank
+from playtrail.operators.ranking import top_rows, with_row_number
+from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TRAINING_CUTOFF
-from playtrail.sources.listens import LISTEN_KEY, read_listens
-from playtrail.sources.scratch import materialize
+from playtrail.sources.listens import read_listens
+from playtrail.storage.scratch import materialize
 
 MAX_TASTE_GROUPS = 64
 # The users that each group borrows from the whole audience, to steady the chart of a small group.
@@ -70,7 +71,7 @@ def recommend_artists(
 
 def _numbered(heard: DataFrame, key: str, size: str, number: str) -> DataFrame:
     sizes = heard.groupBy(key).agg(F.count("*").alias(size))
-    return materialize(with_global_rank(sizes, [key], number))
+    return materialize(with_row_number(sizes, [key], number))
 
 
 def _taste_groups(ratings: DataFrame, group_count: int, seed: int) -> DataFrame:
@@ -114,6 +115,4 @@ def _group_charts(
         .join(fans, ["group", "artist_id"], "left")
         .select("group", "artist_id", score.alias("score"))
     )
-    ranked = with_global_rank(scored, ["group", F.desc("score"), "artist_id"], "place")
-    # Each group ranks every artist, so places start again after that many rows.
-    return ranked.withColumn("place", (F.col("place") - 1) % artists.count() + 1)
+    return with_row_number(scored, [F.desc("score"), "artist_id"], "place", per=["group"])

@@ -9,19 +9,22 @@ from playtrail.functions.aggregates import heaviest
 from playtrail.operators.communities import attachment, find_communities
 from playtrail.operators.joins import lookup
 from playtrail.operators.sequences import listening_steps
+from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.sources.listens import read_timelines
+from playtrail.storage.scratch import materialize
 
 
-def artist_links(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def artist_links(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Undirected edges between artists, weighted by the users who went from one to the other.
 
     Counting users and not moves keeps an account that loops a playlist from making a scene.
     """
     here, there = F.col("artist_id"), F.col("next.artist_id")
     return (
-        listening_steps(listens, gap_seconds, details=["artist_id"])
+        listening_steps(listens.select(*LISTEN_KEY, "artist_id"), gap_seconds, ["artist_id"])
+        .union()
         .where(here != there)
         .groupBy(F.least(here, there).alias("source"), F.greatest(here, there).alias("target"))
         .agg(F.count_distinct("user_id").alias("weight"))
@@ -35,11 +38,12 @@ def artist_communities(spark: SparkSession, data_dir: str, *, resolution: float
     of artists. ``inside_share`` is the part of an artist's links that stays in the scene. An artist
     whom nobody moves to or from is a scene alone, with a null share.
     """
-    listens = read_complete_listens(spark, data_dir, "artist_id", "artist_name")
+    listens = read_timelines(spark, data_dir, "artist_id", "artist_name")
     links = materialize(artist_links(listens))
     members = attachment(links, materialize(find_communities(links, resolution)))
     artists = materialize(
-        listens.where(F.col("artist_id").isNotNull())
+        listens.union()
+        .where(F.col("artist_id").isNotNull())
         .groupBy("artist_id", "artist_name")
         .count()
         .groupBy("artist_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.plans.audience import listening_volume
 from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 _HABITS = ("user_id", "sessions", "plays", "distinct_tracks")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import sum_if
 from playtrail.operators.graphs import both_directions
 from playtrail.operators.joins import lookup
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 # A level ends once at most this share of its nodes would still rather be elsewhere.
 _SETTLED_SHARE = 0.05

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.sources.listens import LISTEN_KEY
+from playtrail.schemas import LISTEN_KEY
 
 COPIES_PER_CHUNK = 100_000
 
@@ -15,9 +17,9 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def collapse_repeats(listens: DataFrame) -> DataFrame:
+def collapse_repeats(listens: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per user, time and track, with its smallest name and its number of ``copies``."""
-    return listens.groupBy(*LISTEN_KEY).agg(
+    return listens.groupBy(*per, *LISTEN_KEY).agg(
         F.min("track_name").alias("track_name"), F.count("*").alias("copies")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.copies import spread
 from playtrail.operators.joins import lookup
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import DAY, time_slice
-
 # The most rows of ids and numbers that any operator sends to every executor.
 MAX_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "spark.playtrail.maxBroadcastRows"
+
+
+def max_broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count one side of a join and mark it for a broadcast, or else for a sort-merge join."""
+    return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows) else rows.hint("merge")
 
 
 def lookup(
@@ -37,51 +45,3 @@ def with_country(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     A row without a user matches no profile.
     """
     return lookup(rows, profiles.where(F.col("user_id").isNotNull()), ["user_id"], "left")
-
-
-def as_of_join(
-    facts: DataFrame, changes: DataFrame, key: str, fact_time: str, change_time: str
-) -> DataFrame:
-    """Attach to each fact the other columns of its key's latest change at or before its time.
-
-    ``changes`` holds at most one row per key and time. Facts and changes are sorted into one
-    timeline and the last change is carried forward, so no fact is compared with every change.
-    The timeline is cut into days: only one summary per day passes through a per-key window.
-    """
-    values = [name for name in changes.columns if name not in (key, change_time)]
-    fact_rows = facts.select(
-        key,
-        time_slice(fact_time, DAY).alias("day"),
-        F.col(fact_time).alias("time"),
-        F.struct(*facts.drop(key).columns).alias("fact"),
-    )
-    change_rows = changes.select(
-        key,
-        time_slice(change_time, DAY).alias("day"),
-        F.col(change_time).alias("time"),
-        F.struct(*values).alias("state"),
-    )
-
-    earlier_days = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    closing_states = change_rows.groupBy(key, "day").agg(F.max_by("state", "time").alias("state"))
-    opening_states = (
-        fact_rows.select(key, "day")
-        .distinct()
-        .unionByName(closing_states, allowMissingColumns=True)
-        .withColumn("state", F.last("state", ignorenulls=True).over(earlier_days))
-        .where(F.col("state").isNotNull())
-    )
-
-    # Opening states have no time and sort first; a change precedes the facts of its own instant.
-    day_so_far = (
-        Window.partitionBy("day", key)
-        .orderBy("time", F.col("fact").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        fact_rows.unionByName(change_rows, allowMissingColumns=True)
-        .unionByName(opening_states, allowMissingColumns=True)
-        .withColumn("state", F.last("state", ignorenulls=True).over(day_so_far))
-        .where(F.col("fact").isNotNull())
-        .select(key, "fact.*", "state.*")
-    )

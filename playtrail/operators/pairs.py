@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.copies import spread
 from playtrail.operators.joins import lookup
-from playtrail.operators.ranking import top_rows, with_global_rank
-from playtrail.sources.scratch import materialize
+from playtrail.operators.ranking import top_rows, with_row_number
+from playtrail.storage.scratch import materialize
 
 TILE_SIDE = 256
 
@@ -48,7 +48,6 @@ def frequent_pairs(
     """
     if min_together < 2:
         raise ValueError("min_together must be at least 2")
-    memberships = materialize(memberships)
     supports = materialize(
         memberships.groupBy("item")
         .agg(F.count("*").alias("baskets"))
@@ -65,7 +64,7 @@ def frequent_pairs(
         .agg(F.collect_list("basket").alias("set_aside"), F.min(basket_order).alias("border"))
     )
     items = materialize(
-        with_global_rank(set_aside.join(supports, "item"), [F.desc("border"), "item"], "item_no")
+        with_row_number(set_aside.join(supports, "item"), [F.desc("border"), "item"], "item_no")
     )
 
     members = lookup(sized, items.select("item", "item_no", "border"), ["item"])

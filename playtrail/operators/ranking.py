@@ -1,4 +1,4 @@
-"""Top lists and global ranks that never sort everything in one task."""
+"""Top lists and row numbers that never sort everything in one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.sources.scratch import materialize
+from playtrail.operators.joins import lookup
+from playtrail.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -31,23 +32,26 @@ def top_rows(
     return numbered.where(F.col(position) <= count).drop("top_position")
 
 
-def with_global_rank(rows: DataFrame, order: Order, rank: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which must leave no ties.
+def with_row_number(rows: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in ``order``, overall or ``per`` group, however large the groups are.
 
     Rows are sorted in ranges and numbered within each; the sizes of the earlier ranges are then
-    added. The ranges are stored in between because Spark draws their borders from a sample.
+    added. Tied rows are numbered in any order and may fill several ranges. The rows are stored
+    before and after the sort, because Spark draws the ranges' borders from a sample.
     """
+    stored = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    whole_order = [*per, *order, "place"]
     placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        stored.repartitionByRange(*whole_order)
+        .sortWithinPartitions(*whole_order)
         .withColumns({"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    ranges = placed.groupBy("range_no").agg(
-        F.count("*").alias("size"), F.max("place").alias("last_place")
-    )
-    last_rank = F.sum("size").over(Window.orderBy("range_no"))
-    shifts = ranges.select("range_no", (last_rank - F.col("last_place")).alias("shift"))
-    return placed.join(F.broadcast(shifts), "range_no").select(
-        *rows.columns, (F.col("place") + F.col("shift")).alias(rank)
-    )
+    key = [*per, "range_no"]
+    ranges = placed.groupBy(*key).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy(*per).orderBy("range_no"))
+    shifts = ranges.select(*key, (rows_so_far - F.col("last")).alias("shift"))
+    # Without groups there is one shift per shuffle partition. With groups, storing the shifts
+    # shows Spark their size.
+    shifts = materialize(shifts) if per else F.broadcast(shifts)
+    number = (F.col("place") + F.col("shift")).alias(name)
+    return lookup(placed, shifts, key).select(*rows.columns, number)

@@ -1,158 +1,161 @@
-"""What comes before and after each row, without sorting a whole user in one task."""
+"""What comes before and after each of a user's events.
+
+An ordinary user's events are sorted in one window. A hot user's are sorted hour by hour, and only
+a row or two of each hour passes through a per-user window to connect the hours.
+"""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtrail.functions.text import empty_to_null
 from playtrail.functions.times import HOUR, seconds_between, time_slice
 from playtrail.operators.copies import count_copies, repeat_rows
-from playtrail.operators.sessions import (
-    CELL_KEY,
-    cell_number,
-    cell_spans,
-    number_spans,
-    session_id,
-)
+from playtrail.operators.sessions import with_session_no
+from playtrail.operators.spans import session_id
+from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY, SONG
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.listens import LISTEN_COLUMNS
-
-_BEFORE_ALL_TIMES = -(2**62)
-_CODE_POINTS = sys.maxunicode + 1
 
 
-def with_neighbours(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_neighbours(events: Timelines, order: Sequence[str]) -> Timelines:
     """Add ``previous`` and ``next``: the ``order`` columns of the same user's adjacent rows.
 
-    ``order`` starts with a time, of which nulls come first; the user may not be null. Rows are
-    sorted within each hour of a user. Only the first and last row of each hour pass through a
-    per-user window, to supply the neighbours across hours.
+    ``order`` starts with a time, of which nulls come first, and must leave no ties among a hot
+    user's rows.
     """
-    key = ["hour", "user_id"]
-    row = F.struct(*order)
-    hour = F.coalesce(time_slice(order[0], HOUR), F.lit(_BEFORE_ALL_TIMES))
-    hourly = rows.withColumn("hour", hour).repartition(*key)
-
-    hours_of_user = Window.partitionBy("user_id").orderBy("hour")
-    borders = (
-        hourly.groupBy(*key)
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            *key,
-            F.lag("last").over(hours_of_user).alias("before_hour"),
-            F.lead("first").over(hours_of_user).alias("after_hour"),
-        )
+    return events.transform(
+        lambda rows: _neighbours(rows, Window.partitionBy("user_id"), order),
+        lambda rows: _neighbours_by_hour(rows, order),
     )
-    in_hour = Window.partitionBy(*key).orderBy(*order)
-    return (
-        hourly.withColumns(
-            {"previous": F.lag(row).over(in_hour), "next": F.lead(row).over(in_hour)}
-        )
-        .join(borders.hint("merge"), key)
-        .select(
-            *rows.columns,
-            F.coalesce("previous", "before_hour").alias("previous"),
-            F.coalesce("next", "after_hour").alias("next"),
-        )
+
+
+def with_latest(events: Timelines, column: str) -> Timelines:
+    """The events whose ``column`` is null, given the user's latest value at or before their time.
+
+    This is an as-of join between two kinds of rows in one timeline, so no event is compared with
+    every value. A user has at most one value for each ``start_time``.
+    """
+    return events.transform(
+        lambda rows: _carry_forward(rows, Window.partitionBy("user_id"), column),
+        lambda rows: _carry_forward_by_hour(rows, column),
     )
 
 
 def listening_steps(
-    listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, details: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct listens in order of time and track, each with its place in its session.
+    listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS, details: Sequence[str] = ()
+) -> Timelines:
+    """Complete listens in order of time, track and ``details``, each with its place in its session.
 
-    ``copies`` says how often the listen was logged and ``opens_session`` whether it is the first
-    of a session. ``next`` holds time, track and ``details`` of the following listen, or is null at
-    the session's end. All listens must have a user, a time and a track.
+    A row stands for ``copies`` identical listens in a row. ``opens_session`` says whether it is
+    the first of a session. ``next`` holds time, track and ``details`` of the following row, or is
+    null at the session's end.
     """
-    columns = ["start_time", "track_id", *details]
-    distinct = count_copies(listens.select("user_id", *columns))
     pause_before = seconds_between("previous.start_time", "start_time")
     pause_after = seconds_between("start_time", "next.start_time")
-    return with_neighbours(distinct, [*columns, "copies"]).select(
-        *distinct.columns,
-        F.coalesce(pause_before > gap_seconds, F.lit(True)).alias("opens_session"),
-        F.when(pause_after <= gap_seconds, F.col("next")).alias("next"),
-    )
+    place = {
+        "opens_session": F.coalesce(pause_before > gap_seconds, F.lit(True)),
+        "next": F.when(pause_after <= gap_seconds, F.col("next")),
+    }
+    steps = with_neighbours(listens.with_copies(), ["start_time", "track_id", *details])
+    return steps.transform(lambda rows: rows.withColumns(place).drop("previous"))
 
 
-def track_moves(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def track_moves(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> Timelines:
     """Moves of ``user_id`` from one track to the next within a session, weighted by ``moves``.
 
     Copies of a listen follow one another, so they are moves from a track to itself.
     """
     onward = F.struct(F.col("next.track_id").alias("to_track_id"), F.lit(1).alias("moves"))
     again = F.struct(F.col("track_id").alias("to_track_id"), (F.col("copies") - 1).alias("moves"))
+    origin = F.col("track_id").alias("from_track_id")
     return (
-        listening_steps(listens, gap_seconds)
-        .select(
-            "user_id", F.col("track_id").alias("from_track_id"), F.inline(F.array(onward, again))
-        )
+        listening_steps(listens.select(*LISTEN_KEY), gap_seconds)
+        .select("user_id", origin, F.inline(F.array(onward, again)))
         .where(F.col("to_track_id").isNotNull() & (F.col("moves") > 0))
     )
 
 
-def label_listens(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def label_listens(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each listen with ``prev_start``, ``gap_seconds``, ``is_new_session`` and ``session_id``.
 
-    A user's listens are ordered by time, track id and name. Copies of a listen travel as one
-    counted row, and rows are only ever sorted within a cell.
+    A user's listens are ordered by time, track id and name.
     """
-    # Plain equality on the cell key lets the window and the join share one shuffle.
-    keyed = listens.select(*LISTEN_COLUMNS).withColumns(
-        {
-            "user_id": F.coalesce("user_id", F.lit("")),
-            "cell": F.coalesce(cell_number(gap_seconds), _untimed_cell()),
-        }
+    order = ["start_time", *SONG]
+    prev_start = F.lag("start_time").over(Window.partitionBy("user_id").orderBy(*order))
+    followed = with_session_no(listens, gap_seconds, ties=SONG).transform(
+        lambda rows: rows.withColumn("prev_start", prev_start),
+        lambda rows: _prev_start_by_hour(rows, order),
+    )
+    pause = seconds_between("prev_start", "start_time")
+    return followed.union().select(
+        *LISTEN_COLUMNS,
+        "prev_start",
+        pause.alias("gap_seconds"),
+        F.coalesce(pause > gap_seconds, F.lit(True)).alias("is_new_session"),
+        session_id().alias("session_id"),
     )
-    cells = number_spans(cell_spans(keyed), gap_seconds, order="cell")
-
-    in_cell = Window.partitionBy(*CELL_KEY).orderBy("start_time", "track_id", "track_name")
-    copies_so_far = F.sum("copies").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    is_untimed = F.col("start_time").isNull()
-    later_in_cell = F.when(is_untimed, F.col("plays") - F.col("copies_so_far")).otherwise(0)
-    placed = (
-        count_copies(keyed)
-        .withColumns(
-            {"prev_start": F.lag("start_time").over(in_cell), "copies_so_far": copies_so_far}
-        )
-        .join(cells.hint("merge"), CELL_KEY)
-        .select(
-            *LISTEN_COLUMNS,
-            "copies",
-            F.coalesce("prev_start", "previous_end").alias("prev_start"),
-            (F.col("session_no") - later_in_cell).alias("session_no"),
-        )
+
+
+def _neighbours(rows: DataFrame, group: WindowSpec, order: Sequence[str]) -> DataFrame:
+    row, ordered = F.struct(*order), group.orderBy(*order)
+    return rows.withColumns(
+        {"previous": F.lag(row).over(ordered), "next": F.lead(row).over(ordered)}
     )
 
-    later_copies = F.when(is_untimed, F.col("copies") - F.col("copy")).otherwise(0)
+
+def _neighbours_by_hour(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    hourly = rows.withColumn("hour", time_slice(order[0], HOUR))
+    placed = _neighbours(hourly, Window.partitionBy("hour", "user_id"), order).drop("hour")
+    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    row, timeline = F.struct(*order), Window.partitionBy("user_id").orderBy(*order)
+    across_hours = {
+        "previous": F.coalesce("previous", F.lag(row).over(timeline)),
+        "next": F.coalesce("next", F.lead(row).over(timeline)),
+    }
+    return placed.where(is_inner).unionByName(placed.where(~is_inner).withColumns(across_hours))
+
+
+def _prev_start_by_hour(listens: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Copies of a listen travel as one row; all but the first of them follow their own time."""
+    is_timed = F.col("start_time").isNotNull()
+    distinct = _neighbours_by_hour(count_copies(listens.where(is_timed)), order).select(
+        *listens.columns, "copies", F.col("previous.start_time").alias("prev_start")
+    )
     prev_start = F.when(F.col("copy") == 1, F.col("prev_start")).otherwise(F.col("start_time"))
-    pause = seconds_between("prev_start", "start_time")
+    timed = repeat_rows(distinct, "copies", "copy").select(
+        *listens.columns, prev_start.alias("prev_start")
+    )
+    return timed.unionByName(listens.where(~is_timed), allowMissingColumns=True)
+
+
+def _carry_forward(rows: DataFrame, group: WindowSpec, column: str) -> DataFrame:
+    """A value precedes the events of its own instant."""
+    so_far = group.orderBy("start_time", "is_event").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        repeat_rows(placed, "copies", "copy")
-        .withColumns(
-            {
-                "user_id": empty_to_null("user_id"),
-                "prev_start": prev_start,
-                "session_no": F.col("session_no") - later_copies,
-            }
-        )
-        .select(
-            *LISTEN_COLUMNS,
-            "prev_start",
-            pause.alias("gap_seconds"),
-            F.coalesce(pause > gap_seconds, F.lit(True)).alias("is_new_session"),
-            session_id().alias("session_id"),
-        )
+        rows.withColumn("is_event", F.col(column).isNull())
+        .withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+        .where("is_event")
+        .drop("is_event")
     )
 
 
-def _untimed_cell() -> Column:
-    """Cells before all others that split a user's untimed listens and keep their track order."""
-    first, second = (F.ascii(F.substring("track_id", at, 1)).cast("long") for at in (1, 2))
-    return first * _CODE_POINTS + second + _BEFORE_ALL_TIMES
+def _carry_forward_by_hour(rows: DataFrame, column: str) -> DataFrame:
+    """Each hour opens with a row that has no time and holds the last value of earlier hours."""
+    key = ["hour", "user_id"]
+    hourly = rows.withColumn("hour", time_slice("start_time", HOUR))
+    has_value = F.col(column).isNotNull()
+    closing = hourly.where(has_value).groupBy(*key).agg(F.max_by(column, "start_time").alias(column))
+    hours_of_user = Window.partitionBy("user_id").orderBy("hour")
+    earlier_hours = hours_of_user.rangeBetween(Window.unboundedPreceding, -1)
+    opening = (
+        hourly.select(*key)
+        .distinct()
+        .unionByName(closing, allowMissingColumns=True)
+        .withColumn(column, F.last(column, ignorenulls=True).over(earlier_hours))
+        .where(has_value)
+    )
+    opened = hourly.unionByName(opening, allowMissingColumns=True)
+    return _carry_forward(opened, Window.partitionBy(*key), column).drop("hour")

@@ -1,143 +1,69 @@
 """Splitting each user's events into sessions at pauses longer than a gap.
 
-Sorting a user's events in one window would leave the busiest account to a single task. Instead,
-time is cut into *cells* one second wider than the gap. Events of one user in one cell always
-share a session, so a partial aggregation reduces them to the cell's first time, last time and
-count. Only these summaries pass through a per-user window, and the calendar bounds their number:
-72 a day for a gap of 20 minutes, however much the user listens.
-
-A *span* is a row of ``user_id``, ``session_start``, ``session_end`` and ``plays``. Sessions are
-spans with a ``session_no``, counted from 1 per user, and a ``session_id``. Events without a user
-belong to one shared user. An event without a time is a session of its own; such sessions take
-their user's first numbers.
+Events have a ``user_id`` and a ``start_time``. Those without a user belong to one shared user. An
+event without a time is a session of its own, and such sessions take their user's first numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from playtrail.functions.times import HOUR, seconds_between, time_slice, wall_clock_as_utc
-from playtrail.operators.copies import repeat_rows
-from playtrail.operators.joins import MAX_BROADCAST_ROWS, lookup
+from playtrail.functions.times import seconds_between, wall_clock_as_utc
+from playtrail.operators.joins import broadcast_if_small, lookup
+from playtrail.operators.ranking import with_row_number
+from playtrail.operators.spans import (
+    CELL_KEY,
+    cell_number,
+    cell_spans,
+    number_spans,
+    session_id,
+    span_measures,
+)
+from playtrail.operators.timelines import Plan, Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
-CELL_KEY = ["cell", "user_id"]
+SESSION_KEY = ("user_id", "session_no")
 
 
-def session_id() -> Column:
-    """``user:n``, or ``n`` alone for the sessions without a user."""
-    return F.concat_ws(":", F.col("user_id").cast("string"), F.col("session_no").cast("string"))
-
-
-def session_duration() -> Column:
-    return seconds_between("session_start", "session_end")
-
-
-def cell_number(gap_seconds: int) -> Column:
-    """The cell that holds an event's ``start_time``."""
-    return time_slice("start_time", gap_seconds + 1)
-
-
-def cell_spans(events: DataFrame) -> DataFrame:
-    """One span for each ``cell`` of a user."""
-    return events.groupBy(*CELL_KEY).agg(
-        F.min("start_time").alias("session_start"),
-        F.max("start_time").alias("session_end"),
-        F.count("*").alias("plays"),
+def with_session_no(
+    events: Timelines, gap_seconds: int = SESSION_GAP_SECONDS, ties: Sequence[str] = ()
+) -> Timelines:
+    """Add each event's ``session_no``. The ``ties`` columns order the events without a time."""
+    return events.transform(
+        lambda rows: _number_in_order(rows, gap_seconds, ties),
+        lambda rows: _number_by_cell(rows, gap_seconds, ties),
     )
 
 
-def number_spans(
-    spans: DataFrame,
-    gap_seconds: int | Column,
-    per: Sequence[str] = (),
-    order: str = "session_start",
+def session_table(
+    listens: Timelines,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    distinct: Mapping[str, Column | str] | None = None,
+    **measures: Column,
 ) -> DataFrame:
-    """Add each span's ``session_no``, and ``previous_end``, the latest time in earlier spans.
+    """One row per session with its id, bounds, ``plays`` and any further ``measures``.
 
-    A span without times stands for ``plays`` sessions and gets the number of the last of them.
+    ``distinct`` names the values to count once per session: by default the track ids, as
+    ``tracks_count``.
     """
-    timeline = Window.partitionBy(*per, "user_id").orderBy(order)
-    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions_opened = (
-        F.when(F.col("session_start").isNull(), F.col("plays"))
-        .when(seconds_between("previous_end", "session_start") <= gap_seconds, 0)
-        .otherwise(1)
-    )
-    followed = spans.withColumn("previous_end", F.max("session_end").over(before))
-    return followed.withColumn("session_no", F.sum(sessions_opened).over(so_far))
-
+    distinct = distinct or {"tracks_count": "track_id"}
 
-def fuse_spans(
-    spans: DataFrame,
-    gap_seconds: int | Column,
-    per: Sequence[str] = (),
-    totals: Sequence[str] = ("plays",),
-) -> DataFrame:
-    """Fuse spans that overlap or lie within the gap into sessions, summing their ``totals``."""
-    return (
-        number_spans(spans, gap_seconds, per)
-        .where(F.col("session_start").isNotNull())
-        .groupBy(*per, "user_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in totals),
+    def summarize(count_distinct: Callable[[Column | str], Column]) -> Plan:
+        return lambda rows: rows.groupBy(*SESSION_KEY).agg(
+            *span_measures(),
+            *(count_distinct(value).alias(name) for name, value in distinct.items()),
+            *(measure.alias(name) for name, measure in measures.items()),
         )
-        .withColumn("session_id", session_id())
-    )
-
-
-def find_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The sessions of the events that have a time. The events themselves are not shuffled."""
-    return fuse_spans(cell_spans(events.withColumn("cell", cell_number(gap_seconds))), gap_seconds)
-
 
-def untimed_sessions(listens: DataFrame) -> DataFrame:
-    """``session_id`` and ``tracks_count`` of the sessions that are one listen without a time."""
-    untimed = listens.where(F.col("start_time").isNull()).groupBy("user_id").count()
-    return repeat_rows(untimed, "count", "session_no").select(
-        session_id().alias("session_id"), F.lit(1).cast("long").alias("tracks_count")
-    )
-
-
-def join_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The events that lie in one of ``sessions``, with that session's columns.
-
-    The join is on user and hour, which spreads a busy account over thousands of keys and leaves
-    each event only the sessions of its own hour to choose from.
-    """
-    return _join_by_hour(events, _by_hour(sessions).hint("merge"))
-
-
-def join_few_sessions(
-    events: DataFrame, sessions: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """:func:`join_sessions` for a selection that is likely to be small.
-
-    If a count shows that it is, the events are picked during their scan and never shuffled.
-    """
-    hours = materialize(_by_hour(sessions))
-    if hours.count() > max_broadcast_rows:
-        return _join_by_hour(events, hours.hint("merge"))
-    # Dropping other users' events first spares parsing their times.
-    candidates = lookup(events, F.broadcast(hours.select("user_id")), ["user_id"], "left_semi")
-    return _join_by_hour(candidates, F.broadcast(hours))
-
-
-def with_tracks_count(listens: DataFrame, sessions: DataFrame) -> DataFrame:
-    """``sessions`` with the number of distinct tracks in each."""
-    return (
-        join_sessions(listens, sessions)
-        .groupBy(*sessions.columns)
-        .agg(F.count_distinct("track_id").alias("tracks_count"))
-    )
+    # A set is faster than a distinct count, but only an ordinary user's is known to be small.
+    by_set = summarize(lambda value: F.size(F.collect_set(value)).cast("long"))
+    sessions = with_session_no(listens, gap_seconds).transform(by_set, summarize(F.count_distinct))
+    return sessions.union().withColumn("session_id", session_id())
 
 
 def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int) -> DataFrame:
@@ -151,19 +77,28 @@ def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int) -> Dat
         (wall_clock_as_utc(time) if is_zoneless else F.col(time)).alias("start_time"),
         F.struct("*").alias("event"),
     )
-    sessions = find_sessions(wrapped, gap_seconds)
-    return join_sessions(wrapped, sessions).select("event.*", "session_id")
+    numbered = with_session_no(Timelines.split(wrapped), gap_seconds).union()
+    return numbered.select("event.*", session_id().alias("session_id"))
 
 
-def _by_hour(sessions: DataFrame) -> DataFrame:
-    hours = F.sequence(time_slice("session_start", HOUR), time_slice("session_end", HOUR))
-    return sessions.withColumn("hour", F.explode(hours))
+def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str]) -> DataFrame:
+    """Sort each user's events and count the long pauses so far."""
+    timeline = Window.partitionBy("user_id").orderBy("start_time", *ties)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = seconds_between(F.lag("start_time").over(timeline), "start_time")
+    return events.withColumn("session_no", F.when(pause <= gap_seconds, 0).otherwise(1)).withColumn(
+        "session_no", F.sum("session_no").over(so_far)
+    )
 
 
-def _join_by_hour(events: DataFrame, session_hours: DataFrame) -> DataFrame:
-    event_hours = events.withColumn("hour", time_slice("start_time", HOUR))
-    return (
-        lookup(event_hours, session_hours, ["hour", "user_id"])
-        .where(F.col("start_time").between(F.col("session_start"), F.col("session_end")))
-        .drop("hour")
-    )
+def _number_by_cell(events: DataFrame, gap_seconds: int, ties: Sequence[str]) -> DataFrame:
+    """Number the users' cells, and let each event look up its cell instead of being sorted."""
+    spans = number_spans(cell_spans(events, gap_seconds), gap_seconds)
+    cells = materialize(spans.select(*CELL_KEY, "session_no"))
+    is_timed = F.col("start_time").isNotNull()
+    placed = events.where(is_timed).select("*", cell_number(gap_seconds))
+    timed = lookup(placed, broadcast_if_small(cells), CELL_KEY).drop("cell")
+    if cells.where(F.col("cell").isNull()).isEmpty():
+        return timed
+    untimed = with_row_number(events.where(~is_timed), ties, "session_no", per=["user_id"])
+    return timed.unionByName(untimed)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import sum_if
 from playtrail.operators.joins import lookup
 from playtrail.operators.ranking import top_rows
+from playtrail.schemas import SONG
 
-SONG = ("track_id", "track_name")
 HEADLINE_SONGS = 5
 
 
@@ -20,11 +20,6 @@ def chart_order(identifier: str = "track_id") -> list[Column]:
     return [F.desc("plays"), F.asc("track_name"), F.asc(identifier)]
 
 
-def plays_per_listener(listens: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The ``plays`` of each song by each user."""
-    return listens.groupBy(*per, *SONG, "user_id").agg(F.count("*").alias("plays"))
-
-
 def song_audience(listens: DataFrame, profiles: DataFrame) -> DataFrame:
     """``plays``, ``distinct_users`` and the sorted, comma-separated ``countries`` of each song.
 
@@ -36,7 +31,8 @@ def song_audience(listens: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("profile_rows"), F.collect_set("country").alias("countries"))
     )
-    by_country = lookup(plays_per_listener(listens), listeners, ["user_id"], "left").select(
+    plays = listens.groupBy(*SONG, "user_id").agg(F.count("*").alias("plays"))
+    by_country = lookup(plays, listeners, ["user_id"], "left").select(
         *SONG,
         "user_id",
         (F.col("plays") * F.coalesce("profile_rows", F.lit(1))).alias("plays"),
@@ -55,12 +51,17 @@ def top_songs(listens: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
     return top_rows(song_audience(listens, profiles), chart_order(), count)
 
 
+def count_plays(listens: DataFrame) -> Column:
+    """Aggregate listens into ``plays``. A row with ``copies`` stands for that many listens."""
+    return (F.sum("copies") if "copies" in listens.columns else F.count("*")).alias("plays")
+
+
 def song_chart(
-    song_plays: DataFrame, count: int, per: Sequence[str] = (), identifier: str = "track_id"
+    listens: DataFrame, count: int, per: Sequence[str] = (), identifier: str = "track_id"
 ) -> DataFrame:
-    """Sum rows of user, song and ``plays`` into a top list with a ``song_rank``."""
-    totals = song_plays.groupBy(*per, identifier, "track_name").agg(
-        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("distinct_users")
+    """The most played songs, overall or ``per`` group, with their listeners and ``song_rank``."""
+    totals = listens.groupBy(*per, identifier, "track_name").agg(
+        count_plays(listens), F.count_distinct("user_id").alias("distinct_users")
     )
     return top_rows(totals, chart_order(identifier), count, per, rank="song_rank")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.times import DAY, HOUR, utc_date, week_start
-from playtrail.operators.sessions import find_sessions
+from playtrail.operators.spans import find_sessions
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.listens import read_complete_listens
+from playtrail.sources.listens import read_complete_listens, read_timelines
 
 
 def listening_volume(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -126,21 +126,23 @@ def implausible_listening_rates(
 ) -> DataFrame:
     """Each user's densest hour of listening; shared and automated accounts are flagged.
 
-    Plays are summed by second and swept one day at a time, with the previous day's last hour
-    copied in. The count for the hour up to a second is the difference of two running totals.
+    Users are swept one day at a time, with the previous day's last hour copied in, and a hot
+    user's plays are summed by second first. The count for the hour up to a second is the
+    difference of two running totals.
     """
     second = F.col("second")
     own_day = F.floor(second / DAY)
     day_so_far = Window.partitionBy("day", "user_id").orderBy("second")
     through_now, through_an_hour_ago = (
-        F.sum("plays").over(day_so_far.rangeBetween(Window.unboundedPreceding, -seconds))
+        F.sum("copies").over(day_so_far.rangeBetween(Window.unboundedPreceding, -seconds))
         for seconds in (0, HOUR)
     )
-    dense_plays = sum_if(F.col("hour_plays") > max_plays_per_hour, "plays")
+    dense_plays = sum_if(F.col("hour_plays") > max_plays_per_hour, "copies")
     return (
-        read_complete_listens(spark, data_dir)
-        .groupBy("user_id", F.unix_seconds("start_time").alias("second"))
-        .agg(F.count("*").alias("plays"))
+        read_timelines(spark, data_dir)
+        .select("user_id", F.unix_seconds("start_time").alias("second"))
+        .with_copies()
+        .union()
         .withColumn("day", F.explode(F.sequence(own_day, F.floor((second + HOUR - 1) / DAY))))
         .withColumn("hour_plays", through_now - F.coalesce(through_an_hour_ago, F.lit(0)))
         .where(F.col("day") == own_day)

@@ -12,9 +12,9 @@ from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.text import match_key
 from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import lookup
-from playtrail.operators.songs import SONG
+from playtrail.schemas import SONG
 from playtrail.sources.listens import read_listens
-from playtrail.sources.scratch import materialize
+from playtrail.storage.scratch import materialize
 
 _NAMED_TRACK = ("artist_name", "track_name", "track_id")
 _LABEL = ["artist_key", "name_key"]

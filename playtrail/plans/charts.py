@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,25 +11,23 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import month_start, week_start
 from playtrail.operators.joins import with_country
-from playtrail.operators.longest import find_longest, length_order
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import (
-    find_sessions,
-    fuse_spans,
-    join_few_sessions,
-    session_duration,
-)
-from playtrail.operators.songs import (
-    SONG,
-    plays_per_listener,
-    ranked_track_ids,
-    song_audience,
-    song_chart,
-)
+from playtrail.operators.sessions import session_table
+from playtrail.operators.songs import ranked_track_ids, song_audience, song_chart
+from playtrail.operators.spans import SPAN, join_sessions, session_duration
+from playtrail.plans.longest import longest
+from playtrail.schemas import LISTENS, SONG
 from playtrail.settings import DEFAULT_RULES, TOP_SESSIONS, TOP_SONGS, ChartRules
-from playtrail.sources.listens import read_complete_listens, read_listens
+from playtrail.sources.listens import (
+    read_complete_listens,
+    read_listens,
+    read_timelines,
+    typed_listens,
+    typed_timelines,
+)
 from playtrail.sources.profiles import read_profiles, read_user_countries
-from playtrail.sources.scratch import materialize
+from playtrail.sources.tables import read_table
+from playtrail.storage.scratch import materialize
 
 
 def listens_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,54 +45,46 @@ def top_songs_by_name(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The main chart with songs told apart by artist and title, so that no track id is needed."""
-    song = ("artist_name", "track_name")
-    columns = ("user_id", "start_time", *song)
-    listens = read_listens(spark, data_dir, columns, having=columns)
-    sessions = find_sessions(listens, rules.gap_seconds)
-    longest = find_longest(listens, sessions, rules.top_sessions, song=song)
-    return song_chart(longest.song_plays, rules.top_songs, identifier="artist_name")
+    raw = read_table(spark, data_dir, LISTENS)
+    columns = ("user_id", "start_time", "artist_name", "track_name")
+    sessions = session_table(
+        typed_timelines(raw, columns, having=columns),
+        rules.gap_seconds,
+        distinct={"tracks_count": F.struct("artist_name", "track_name")},
+    )
+    listens = typed_listens(raw, columns, having=columns)
+    heard = join_sessions(listens, longest(sessions, rules.top_sessions))
+    return song_chart(heard, rules.top_songs, identifier="artist_name")
 
 
 def top_songs_per_country(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of each country's longest sessions. An unknown country counts as one."""
-    listens = read_complete_listens(spark, data_dir, "track_name")
-    sessions = find_sessions(listens, rules.gap_seconds)
+    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
     located = with_country(sessions, read_user_countries(spark, data_dir))
-    return _charts_per("country", listens, located, rules)
+    return _chart_per("country", spark, data_dir, located, rules)
 
 
 def top_songs_per_month(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of the longest sessions begun in each month."""
-    listens = read_complete_listens(spark, data_dir, "track_name")
-    sessions = find_sessions(listens, rules.gap_seconds)
+    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
     dated = sessions.withColumn("month_start", month_start("session_start"))
-    return _charts_per("month_start", listens, dated, rules)
+    return _chart_per("month_start", spark, data_dir, dated, rules)
 
 
 def top_songs_by_length_measure(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """Three charts, from the sessions longest by distinct tracks, by plays and by duration."""
-    listens = read_complete_listens(spark, data_dir, "track_name")
-    sessions = materialize(
-        find_sessions(listens, rules.gap_seconds).withColumn("duration", session_duration())
-    )
-    winners = {
-        "tracks": find_longest(listens, sessions, rules.top_sessions).sessions,
-        "plays": top_rows(sessions, length_order("plays"), rules.top_sessions),
-        "duration": top_rows(sessions, length_order("duration"), rules.top_sessions),
-    }
-    by_tracks, by_plays, by_duration = (
-        top.select(F.lit(name).alias("length_measure"), "user_id", "session_start", "session_end")
-        for name, top in winners.items()
+    lengths = (
+        session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+        .withColumns({"tracks": F.col("tracks_count"), "duration": session_duration()})
+        .unpivot(["session_id", *SPAN], ["tracks", "plays", "duration"], "length_measure", "length")
     )
-    heard = join_few_sessions(listens, by_tracks.union(by_plays).union(by_duration))
-    per = ["length_measure"]
-    return song_chart(plays_per_listener(heard, per), rules.top_songs, per)
+    return _chart_per("length_measure", spark, data_dir, lengths, rules, length="length")
 
 
 def top_artists_in_longest_sessions(
@@ -103,10 +94,14 @@ def top_artists_in_longest_sessions(
 
     ``lift`` is an artist's share of those sessions' listens over their share of all listens.
     """
-    listens = read_complete_listens(spark, data_dir, "artist_id", "artist_name")
-    sessions = find_sessions(listens, rules.gap_seconds)
     artist = ["artist_id", "artist_name"]
-    heard = find_longest(listens, sessions, rules.top_sessions, details=artist).song_plays
+    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+    listens = read_complete_listens(spark, data_dir, *artist)
+    heard = materialize(
+        join_sessions(listens, longest(sessions, rules.top_sessions))
+        .groupBy(*artist, "session_id")
+        .agg(F.count("*").alias("plays"))
+    )
 
     totals = heard.groupBy("artist_id").agg(
         F.sum("plays").alias("plays"), F.count_distinct("session_id").alias("sessions")
@@ -137,25 +132,24 @@ def session_gap_sweep(
 ) -> DataFrame:
     """How the sessions and the final chart change with the pause that ends a session.
 
-    A longer gap only fuses sessions, so the listens are split once, at the shortest gap.
+    All gaps are part of one plan, in which Spark shares the shuffle of the listens between them.
     """
-    listens = read_complete_listens(spark, data_dir, "track_name")
     per = ["gap_minutes"]
-    pieces = find_sessions(listens, 60 * min(gaps_minutes)).withColumn(
-        "gap_minutes", F.explode(F.lit(sorted(set(gaps_minutes))))
+    listens = read_timelines(spark, data_dir)
+    tables = (
+        session_table(listens, 60 * minutes).withColumn("gap_minutes", F.lit(minutes))
+        for minutes in sorted(set(gaps_minutes))
     )
-    sessions = materialize(fuse_spans(pieces, 60 * F.col("gap_minutes"), per))
-    longest = find_longest(listens, sessions, top_sessions, per=per, details=["track_name"])
-
+    sessions = materialize(reduce(DataFrame.unionByName, tables))
     counts = sessions.groupBy(*per).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("plays") == 1).alias("single_play_sessions"),
         F.avg("plays").alias("avg_plays"),
+        F.max("tracks_count").alias("max_tracks_count"),
     )
-    records = longest.sessions.groupBy(*per).agg(F.max("tracks_count").alias("max_tracks_count"))
-    charts = song_chart(longest.song_plays, top_songs, per)
-    track_ids = charts.groupBy(*per).agg(ranked_track_ids().alias("top_track_ids"))
-    return counts.join(records, per).join(track_ids, per)
+    rules = ChartRules(top_sessions=top_sessions, top_songs=top_songs)
+    charts = _chart_per("gap_minutes", spark, data_dir, sessions, rules)
+    return counts.join(charts.groupBy(*per).agg(ranked_track_ids().alias("top_track_ids")), per)
 
 
 def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
@@ -179,10 +173,15 @@ def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -
     )
 
 
-def _charts_per(
-    group: str, listens: DataFrame, sessions: DataFrame, rules: ChartRules
+def _chart_per(
+    group: str,
+    spark: SparkSession,
+    data_dir: str,
+    sessions: DataFrame,
+    rules: ChartRules,
+    length: str = "tracks_count",
 ) -> DataFrame:
-    longest = find_longest(
-        listens, sessions, rules.top_sessions, per=[group], details=["track_name"]
-    )
-    return song_chart(longest.song_plays, rules.top_songs, [group])
+    """The top songs of the longest ``sessions`` for each value of their ``group`` column."""
+    winners = longest(sessions, rules.top_sessions, [group], length)
+    heard = join_sessions(read_complete_listens(spark, data_dir, "track_name"), winners)
+    return song_chart(heard, rules.top_songs, [group])

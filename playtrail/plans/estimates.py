@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import utc_date
 from playtrail.operators.joins import with_country
-from playtrail.operators.sessions import find_sessions, session_duration
 from playtrail.operators.similarity import similar_sets
+from playtrail.operators.spans import find_sessions, session_duration
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources import folders
 from playtrail.sources.listens import read_complete_listens, read_listens
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.scratch import scratch_folder
 from playtrail.sources.tables import write_table
+from playtrail.storage import folders
+from playtrail.storage.scratch import scratch_folder
 
 # HyperLogLog sizes as powers of two. Their standard errors are 1.6% and 0.8%.
 TRACK_SKETCH_BITS = 12

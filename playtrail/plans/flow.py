@@ -17,10 +17,12 @@ from playtrail.operators.graphs import pagerank
 from playtrail.operators.joins import lookup
 from playtrail.operators.pairs import frequent_pairs
 from playtrail.operators.sequences import listening_steps, track_moves
-from playtrail.operators.sessions import find_sessions, join_sessions
+from playtrail.operators.sessions import SESSION_KEY, with_session_no
+from playtrail.operators.spans import session_id
+from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
-from playtrail.sources.listens import read_complete_listens
-from playtrail.sources.scratch import materialize
+from playtrail.sources.listens import read_timelines
+from playtrail.storage.scratch import materialize
 
 
 def track_session_roles(
@@ -34,27 +36,24 @@ def track_session_roles(
 
     A listen is skipped when another track follows it in less than ``skip_seconds``.
     """
-    listens = read_complete_listens(spark, data_dir)
     is_replayed = F.col("next.track_id") == F.col("track_id")
     is_cut_short = seconds_between("start_time", "next.start_time") < skip_seconds
-    roles = (
+    in_one_session = {
+        "plays": F.sum("copies"),
+        "sessions": F.lit(1),
+        "opens": F.count_if("opens_session"),
+        "closes": F.count_if(F.col("next").isNull()),
+        "skips": F.count_if(~is_replayed & is_cut_short),
+        "replays": F.sum(F.col("copies") - 1) + F.count_if(is_replayed),
+    }
+    roles = [count.alias(name) for name, count in in_one_session.items()]
+    listens = with_session_no(read_timelines(spark, data_dir), gap_seconds, ties=["track_id"])
+    return (
         listening_steps(listens, gap_seconds)
+        .transform(lambda steps: steps.groupBy(*SESSION_KEY, "track_id").agg(*roles))
+        .union()
         .groupBy("track_id")
-        .agg(
-            F.sum("copies").alias("plays"),
-            F.count_if("opens_session").alias("opens"),
-            F.count_if(F.col("next").isNull()).alias("closes"),
-            F.count_if(~is_replayed & is_cut_short).alias("skips"),
-            (F.sum(F.col("copies") - 1) + F.count_if(is_replayed)).alias("replays"),
-        )
-    )
-    reach = (
-        join_sessions(listens, find_sessions(listens, gap_seconds))
-        .groupBy("track_id")
-        .agg(F.count_distinct("user_id", "session_no").alias("sessions"))
-    )
-    return roles.join(reach, "track_id").select(
-        "track_id", "plays", "sessions", "opens", "closes", "skips", "replays"
+        .agg(*(F.sum(name).alias(name) for name in in_one_session))
     )
 
 
@@ -62,12 +61,13 @@ def track_transitions(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Which track follows which within sessions: how often, for how many users, how likely."""
+    pair = ["from_track_id", "to_track_id"]
     pairs = materialize(
-        track_moves(read_complete_listens(spark, data_dir), gap_seconds)
-        .groupBy("from_track_id", "to_track_id")
-        .agg(
-            F.sum("moves").alias("transitions"), F.count_distinct("user_id").alias("distinct_users")
-        )
+        track_moves(read_timelines(spark, data_dir), gap_seconds)
+        .transform(lambda moves: moves.groupBy("user_id", *pair).agg(F.sum("moves").alias("moves")))
+        .union()
+        .groupBy(*pair)
+        .agg(F.sum("moves").alias("transitions"), F.count("*").alias("distinct_users"))
     )
     departures = pairs.groupBy("from_track_id").agg(F.sum("transitions").alias("departures"))
     probability = (F.col("transitions") / F.col("departures")).alias("probability")
@@ -83,15 +83,17 @@ def track_pagerank(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """How central each track is in the moves from one track to another. Scores sum to 1."""
-    listens = read_complete_listens(spark, data_dir)
-    edges = materialize(
-        track_moves(listens, gap_seconds)
-        .where(F.col("from_track_id") != F.col("to_track_id"))
-        .groupBy(F.col("from_track_id").alias("source"), F.col("to_track_id").alias("target"))
-        .agg(F.sum("moves").alias("weight"))
+    here, there = F.col("track_id"), F.col("next.track_id")
+    # Steps that lead to no other track have no target. They keep their track among the nodes.
+    steps = materialize(
+        listening_steps(read_timelines(spark, data_dir), gap_seconds)
+        .union()
+        .groupBy(here.alias("source"), F.when(there != here, there).alias("target"))
+        .agg(F.count("*").alias("weight"))
     )
-    tracks = listens.select(F.col("track_id").alias("node")).distinct()
-    return pagerank(tracks, edges, damping, iterations).withColumnRenamed("node", "track_id")
+    tracks = steps.select(F.col("source").alias("node")).distinct()
+    scores = pagerank(tracks, steps.dropna(subset="target"), damping, iterations)
+    return scores.withColumnRenamed("node", "track_id")
 
 
 def tracks_heard_together(
@@ -105,12 +107,11 @@ def tracks_heard_together(
 
     ``lift`` compares their shared sessions with what chance would give.
     """
-    listens = read_complete_listens(spark, data_dir)
-    sessions = materialize(find_sessions(listens, gap_seconds))
-    pairs = frequent_pairs(_session_items(listens, sessions, "track_id"), min_sessions).toDF(
+    heard, session_count = _session_items(read_timelines(spark, data_dir), "track_id", gap_seconds)
+    pairs = frequent_pairs(heard, min_sessions).toDF(
         "track_a", "track_b", "sessions_together", "sessions_a", "sessions_b"
     )
-    by_chance = F.col("sessions_a") / sessions.count() * F.col("sessions_b")
+    by_chance = F.col("sessions_a") / session_count * F.col("sessions_b")
     return pairs.withColumn("lift", F.col("sessions_together") / by_chance)
 
 
@@ -127,12 +128,10 @@ def frequent_artist_sets(
     Enough is at least ``min_sessions``, and at least one session in ``one_session_in``. That
     share also bounds the artists that can be in any set, and only those enter a session's basket.
     """
-    listens = read_complete_listens(spark, data_dir, "artist_id")
-    sessions = materialize(find_sessions(listens, gap_seconds))
-    session_count = sessions.count()
+    listens = read_timelines(spark, data_dir, "artist_id")
+    heard, session_count = _session_items(listens, "artist_id", gap_seconds)
     needed = max(min_sessions, math.ceil(session_count / one_session_in))
 
-    heard = materialize(_session_items(listens, sessions, "artist_id"))
     frequent = heard.groupBy("item").count().where(F.col("count") >= needed)
     baskets = materialize(
         lookup(heard, frequent.select("item"), ["item"], "left_semi")
@@ -157,7 +156,14 @@ def frequent_artist_sets(
     )
 
 
-def _session_items(listens: DataFrame, sessions: DataFrame, item: str) -> DataFrame:
-    """The distinct non-null values of a listen column, as ``item``, with sessions as ``basket``."""
-    heard = join_sessions(listens.where(F.col(item).isNotNull()), sessions)
-    return heard.select(F.col("session_id").alias("basket"), F.col(item).alias("item")).distinct()
+def _session_items(listens: Timelines, column: str, gap_seconds: int) -> tuple[DataFrame, int]:
+    """Sessions as ``basket`` with each distinct ``item`` of a column, and the sessions' number."""
+    items = materialize(
+        with_session_no(listens, gap_seconds)
+        .transform(lambda rows: rows.select(*SESSION_KEY, column).distinct())
+        .union()
+    )
+    last_numbers = items.groupBy("user_id").agg(F.max("session_no").alias("sessions"))
+    session_count = last_numbers.agg(F.sum("sessions")).first()[0] or 0
+    baskets = items.select(session_id().alias("basket"), F.col(column).alias("item"))
+    return baskets.where(F.col("item").isNotNull()), session_count

@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import DAY, month_start, time_slice
 from playtrail.operators.joins import with_country
-from playtrail.operators.longest import length_order, top_sessions
-from playtrail.operators.ranking import top_rows, with_global_rank
+from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.operators.sequences import label_listens
-from playtrail.operators.sessions import (
+from playtrail.operators.sessions import SESSION_KEY, session_table, sessionize, with_session_no
+from playtrail.operators.spans import (
+    SPAN,
     find_sessions,
-    join_sessions,
     session_duration,
     session_id,
-    sessionize,
-    untimed_sessions,
-    with_tracks_count,
+    span_measures,
 )
+from playtrail.plans.longest import length_order
+from playtrail.schemas import APP_EVENTS, LISTEN_COLUMNS
 from playtrail.settings import DEFAULT_RULES, SESSION_GAP_SECONDS, ChartRules
-from playtrail.sources.listens import read_complete_listens, read_listens
+from playtrail.sources.listens import read_complete_listens, read_timelines
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.schemas import APP_EVENTS
-from playtrail.sources.scratch import materialize
 from playtrail.sources.tables import read_table
+from playtrail.storage.scratch import materialize
 
 APP_SESSION_GAP_SECONDS = 6 * 60 * 60
 
@@ -34,7 +33,8 @@ def sessionize_listens(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Every listen with a track id, labelled with its session and the pause before it."""
-    return label_listens(read_listens(spark, data_dir), gap_seconds)
+    listens = read_timelines(spark, data_dir, "track_name", having=["track_id"])
+    return label_listens(listens, gap_seconds)
 
 
 def sessionize_app_events(
@@ -48,8 +48,7 @@ def longest_sessions(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The sessions with most distinct tracks and their ranks, over all listens with a track id."""
-    winners = top_sessions(read_listens(spark, data_dir), rules)
-    lengths = winners.select("session_id", "tracks_count")
+    lengths = _session_lengths(spark, data_dir, rules.gap_seconds)
     return top_rows(lengths, length_order(), rules.top_sessions, rank="session_rank")
 
 
@@ -57,47 +56,31 @@ def rank_all_sessions(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Every session's place in the ranking by distinct tracks, over all listens with a track id."""
-    listens = read_listens(spark, data_dir)
-    timed = with_tracks_count(listens, find_sessions(listens, gap_seconds))
-    lengths = timed.select("session_id", "tracks_count").unionByName(untimed_sessions(listens))
-    return with_global_rank(lengths, length_order(), "session_rank")
+    lengths = _session_lengths(spark, data_dir, gap_seconds)
+    return with_row_number(lengths, length_order(), "session_rank")
 
 
 def session_summaries(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """The session table: bounds, plays, distinct tracks and artists, first and last track."""
-    listens = read_complete_listens(spark, data_dir, "artist_id")
-    session = ["user_id", "session_no", "session_start", "session_end", "plays"]
-    # Tracks and artists are made distinct in the same shuffle.
-    items = (
-        join_sessions(listens, find_sessions(listens, gap_seconds))
-        .select("*", F.posexplode(F.array("track_id", "artist_id")).alias("kind", "item"))
-        .groupBy(*session, (F.col("kind") == 0).alias("is_track"), "item")
-        .agg(
-            F.bool_or(F.col("start_time") == F.col("session_start")).alias("opens"),
-            F.bool_or(F.col("start_time") == F.col("session_end")).alias("closes"),
-        )
+    in_order = F.struct("start_time", "track_id")
+    sessions = session_table(
+        read_timelines(spark, data_dir, "artist_id"),
+        gap_seconds,
+        distinct={"tracks_count": "track_id", "artists_count": "artist_id"},
+        first_track_id=F.min(in_order)["track_id"],
+        last_track_id=F.max(in_order)["track_id"],
     )
-    is_track, item = F.col("is_track"), F.col("item")
-    measures = {
-        "tracks_count": F.count_if(is_track),
-        "artists_count": F.count_if(~is_track & item.isNotNull()),
-        "first_track_id": F.min(F.when(is_track & F.col("opens"), item)),
-        "last_track_id": F.max(F.when(is_track & F.col("closes"), item)),
-    }
-    return (
-        items.groupBy(*session)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select(
-            session_id().alias("session_id"),
-            "user_id",
-            "session_start",
-            "session_end",
-            session_duration().alias("duration_seconds"),
-            "plays",
-            *measures,
-        )
+    return sessions.select(
+        "session_id",
+        *SPAN,
+        session_duration().alias("duration_seconds"),
+        "plays",
+        "tracks_count",
+        "artists_count",
+        "first_track_id",
+        "last_track_id",
     )
 
 
@@ -105,19 +88,23 @@ def longest_sessions_per_user(
     spark: SparkSession, data_dir: str, *, count: int = 3, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Each user's sessions with most distinct tracks, and the track played most in each."""
-    listens = read_complete_listens(spark, data_dir)
-    session = ["user_id", "session_no", "session_start"]
-    sessions = (
-        join_sessions(listens, find_sessions(listens, gap_seconds))
-        .groupBy(*session, "track_id")
-        .count()
-        .groupBy(*session)
-        .agg(
-            F.count("*").alias("tracks_count"), heaviest("track_id", "count").alias("top_track_id")
+
+    def rank_sessions(listens: DataFrame) -> DataFrame:
+        sessions = (
+            listens.groupBy(*SESSION_KEY, "track_id")
+            .agg(*span_measures())
+            .groupBy(*SESSION_KEY)
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.count("*").alias("tracks_count"),
+                heaviest("track_id", "plays").alias("top_track_id"),
+            )
+            .withColumn("session_id", session_id())
         )
-        .withColumn("session_id", session_id())
-    )
-    return top_rows(sessions, length_order(), count, ["user_id"], "session_rank").select(
+        return top_rows(sessions, length_order(), count, ["user_id"], "session_rank")
+
+    ranked = with_session_no(read_timelines(spark, data_dir), gap_seconds).transform(rank_sessions)
+    return ranked.union().select(
         "user_id", "session_rank", "session_id", "session_start", "tracks_count", "top_track_id"
     )
 
@@ -126,9 +113,8 @@ def session_length_distribution(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Sessions, plays, users and the exact median duration for each number of distinct tracks."""
-    listens = read_complete_listens(spark, data_dir)
     sessions = materialize(
-        with_tracks_count(listens, find_sessions(listens, gap_seconds)).select(
+        session_table(read_timelines(spark, data_dir), gap_seconds).select(
             "tracks_count", "user_id", "plays", session_duration().alias("duration")
         )
     )
@@ -149,9 +135,8 @@ def country_month_session_totals(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Session figures by country and starting month, with subtotals and a grand total."""
-    listens = read_complete_listens(spark, data_dir)
     user_months = (
-        with_tracks_count(listens, find_sessions(listens, gap_seconds))
+        session_table(read_timelines(spark, data_dir), gap_seconds)
         .groupBy("user_id", month_start("session_start").alias("month_start"))
         .agg(
             F.count("*").alias("sessions"),
@@ -225,10 +210,14 @@ def sample_whole_sessions(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """All listens of a sample of sessions. A hash of the id decides, so reruns agree."""
-    listens = read_complete_listens(spark, data_dir, "track_name")
+    listens = with_session_no(read_timelines(spark, data_dir, "track_name"), gap_seconds).union()
     draw = F.xxhash64(F.lit(seed), "session_id") / 2.0**64 + 0.5
-    chosen = find_sessions(listens, gap_seconds).where(draw < fraction)
-    return join_sessions(listens, chosen).select("session_id", *listens.columns)
+    return listens.select(session_id().alias("session_id"), *LISTEN_COLUMNS).where(draw < fraction)
+
+
+def _session_lengths(spark: SparkSession, data_dir: str, gap_seconds: int) -> DataFrame:
+    listens = read_timelines(spark, data_dir, having=["track_id"])
+    return session_table(listens, gap_seconds).select("session_id", "tracks_count")
 
 
 def _median_durations(sessions: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.text import has_text
 from playtrail.functions.times import midnight
+from playtrail.schemas import LISTEN_COLUMNS, LISTENS
 from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN, MAX_TRACK_NAME_LENGTH
-from playtrail.sources import folders
-from playtrail.sources.listens import LISTEN_COLUMNS, typed_listens
-from playtrail.sources.schemas import LISTENS
-from playtrail.sources.scratch import scratch_folder
+from playtrail.sources.listens import typed_listens
 from playtrail.sources.tables import read_table, write_table
+from playtrail.storage import folders
+from playtrail.storage.scratch import scratch_folder
 
 _STORED_COLUMNS = ("userid", "timestamp", "traid", "traname")
 
@@ -46,13 +46,17 @@ def has_fault(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(fault, True) for fault in faults.values()), F.lit(False))
 
 
-def split_listens(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted listens, typed, and the rejected ones as stored, with their ``reasons``."""
-    listens = typed_listens(raw, (*LISTEN_COLUMNS, *_STORED_COLUMNS))
+def accepted_listens(raw: DataFrame) -> DataFrame:
+    """The typed listens that have no fault."""
+    complete = typed_listens(raw, (*LISTEN_COLUMNS, "timestamp"), having=LISTEN_COLUMNS)
+    return complete.where(~has_fault(listen_faults())).select(*LISTEN_COLUMNS)
+
+
+def rejected_listens(raw: DataFrame) -> DataFrame:
+    """All other listens, exactly as stored, with their faults as ``reasons``."""
     faults = listen_faults()
-    accepted = listens.where(~has_fault(faults)).select(*LISTEN_COLUMNS)
-    rejected = listens.where(has_fault(faults))
-    return accepted, rejected.select(*_STORED_COLUMNS, fault_names(faults).alias("reasons"))
+    rejected = typed_listens(raw, (*LISTEN_COLUMNS, *_STORED_COLUMNS)).where(has_fault(faults))
+    return rejected.select(*_STORED_COLUMNS, fault_names(faults).alias("reasons"))
 
 
 def quarantine_listens(
@@ -60,6 +64,6 @@ def quarantine_listens(
 ) -> DataFrame:
     """Write the tables ``accepted`` and ``quarantine``, and return the latter."""
     output_dir = output_dir or scratch_folder(spark, "quarantine")
-    accepted, rejected = split_listens(read_table(spark, data_dir, LISTENS))
-    write_table(accepted, folders.child(output_dir, "accepted"))
-    return write_table(rejected, folders.child(output_dir, "quarantine"))
+    raw = read_table(spark, data_dir, LISTENS)
+    write_table(accepted_listens(raw), folders.child(output_dir, "accepted"))
+    return write_table(rejected_listens(raw), folders.child(output_dir, "quarantine"))

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.text import empty_to_null, has_text
 from playtrail.operators.joins import lookup
-from playtrail.operators.longest import top_session_listens
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.songs import SONG, chart_order
+from playtrail.operators.songs import chart_order
+from playtrail.plans.longest import top_session_listens
 from playtrail.quality.checks import enforce
 from playtrail.quality.quarantine import listen_faults
 from playtrail.quality.suites import check_chart, check_top_sessions
+from playtrail.schemas import LISTEN_LINES, LISTENS, SONG
 from playtrail.settings import DEFAULT_RULES, TOP_SONGS, ChartRules
 from playtrail.sources.line_archive import HEADER_LINE, header_line
 from playtrail.sources.listens import read_listens
 from playtrail.sources.profiles import read_profiles
-from playtrail.sources.schemas import LISTEN_LINES, LISTENS
-from playtrail.sources.scratch import materialize
 from playtrail.sources.tables import read_table
+from playtrail.storage.scratch import materialize
 
 # The text that each check on values looks at.
 _CHECKED_TEXT = {
@@ -38,7 +38,7 @@ def top_session_quality_report(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
     """The checks on the listens of the longest sessions. Strict mode raises on a failed error."""
-    listens = top_session_listens(read_listens(spark, data_dir), rules)
+    listens = top_session_listens(read_table(spark, data_dir, LISTENS), rules)
     report = materialize(check_top_sessions(listens, rules.top_sessions))
     enforce(report, strict)
     return report.drop("suite")

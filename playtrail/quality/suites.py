@@ -8,8 +8,8 @@ from pyspark.sql.types import LongType, TimestampType
 from playtrail.functions.times import midnight
 from playtrail.quality import checks
 from playtrail.quality.checks import Check, evaluate
+from playtrail.schemas import LISTEN_COLUMNS
 from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN, MAX_TRACK_NAME_LENGTH
-from playtrail.sources.listens import LISTEN_COLUMNS
 
 # A track id is one line of at least one character.
 TRACK_ID_PATTERN = r"^.{1,}$"

@@ -15,6 +15,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# Typed listens that agree in these columns describe the same listen.
+LISTEN_KEY = ("user_id", "start_time", "track_id")
+LISTEN_COLUMNS = (*LISTEN_KEY, "track_name")
+SONG = ("track_id", "track_name")
+
 
 @dataclass(frozen=True)
 class Table:

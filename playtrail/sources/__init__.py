@@ -1 +1 @@
-"""Reading inputs and writing outputs: declared schemas, Parquet and tab-separated text."""
+"""Finding the raw inputs and reading them as typed rows."""

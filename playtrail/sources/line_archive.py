@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.sources import folders, tsv
-from playtrail.sources.schemas import LISTEN_LINES, LISTENS, PROFILE_LINES, USER_PROFILES, Table
-from playtrail.sources.scratch import scratch_folder
+from playtrail.schemas import LISTEN_LINES, LISTENS, PROFILE_LINES, USER_PROFILES, Table
 from playtrail.sources.tables import read_table
+from playtrail.storage import folders, tsv
+from playtrail.storage.scratch import scratch_folder
 
 HEADER_LINE = 1
 LINES_PER_PIECE = 1_000_000

@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from playtrail.functions.columns import evaluated_once
 from playtrail.functions.text import empty_to_null, has_text
 from playtrail.functions.times import parse_export_time
-from playtrail.sources.schemas import LISTEN_FEED, LISTENS
+from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY, LISTENS
 from playtrail.sources.tables import read_table
 
-# Rows that agree in these columns describe the same listen.
-LISTEN_KEY = ("user_id", "start_time", "track_id")
-LISTEN_COLUMNS = (*LISTEN_KEY, "track_name")
-
 # The export's name for each typed column.
-_RAW_NAMES = {
+RAW_NAMES = {
     "user_id": "userid",
     "start_time": "timestamp",
     "artist_id": "artid",
@@ -37,11 +34,21 @@ def typed_listens(
     ``received_at``, are passed through.
     """
     for name in having:
-        raw = raw.where(has_text(_RAW_NAMES[name]))
+        raw = raw.where(has_text(RAW_NAMES[name]))
     listens = raw.select(*(_typed(name, name in having).alias(name) for name in columns))
     return listens.where(F.col("start_time").isNotNull()) if "start_time" in having else listens
 
 
+def typed_timelines(raw: DataFrame, columns: Sequence[str], having: Sequence[str]) -> Timelines:
+    """:func:`typed_listens`, split for per-user work.
+
+    The raw rows are split, so counting users parses no times and each side's scan can skip the
+    other side's row groups.
+    """
+    sides = Timelines.split(raw, RAW_NAMES["user_id"])
+    return sides.transform(lambda rows: typed_listens(rows, columns, having))
+
+
 def read_listens(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +64,13 @@ def read_complete_listens(spark: SparkSession, data_dir: str, *details: str) ->
     return read_listens(spark, data_dir, (*LISTEN_KEY, *details), having=LISTEN_KEY)
 
 
+def read_timelines(
+    spark: SparkSession, data_dir: str, *details: str, having: Sequence[str] = LISTEN_KEY
+) -> Timelines:
+    """:func:`read_complete_listens` split for per-user work, or the listens ``having`` less."""
+    return typed_timelines(read_table(spark, data_dir, LISTENS), (*LISTEN_KEY, *details), having)
+
+
 def read_complete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered listens that have a user, a time and a track, with their ``received_at``."""
     raw = read_table(spark, data_dir, LISTEN_FEED)
@@ -64,8 +78,8 @@ def read_complete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed(name: str, is_filled: bool) -> Column:
-    if name not in _RAW_NAMES:
+    if name not in RAW_NAMES:
         return F.col(name)
     if name == "start_time":
-        return evaluated_once(parse_export_time(_RAW_NAMES[name]))
-    return F.col(_RAW_NAMES[name]) if is_filled else empty_to_null(_RAW_NAMES[name])
+        return evaluated_once(parse_export_time(RAW_NAMES[name]))
+    return F.col(RAW_NAMES[name]) if is_filled else empty_to_null(RAW_NAMES[name])

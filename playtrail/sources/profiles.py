@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.text import empty_to_null, has_text
-from playtrail.sources.schemas import PROFILE_UPDATES, USER_PROFILES
+from playtrail.schemas import PROFILE_UPDATES, USER_PROFILES
 from playtrail.sources.tables import read_table
 
 

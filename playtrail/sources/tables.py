@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from playtrail.sources import folders, tsv
-from playtrail.sources.schemas import Table
+from playtrail.schemas import Table
+from playtrail.storage import folders, tsv
 
 _PARQUET_SUFFIX = ".parquet"
 

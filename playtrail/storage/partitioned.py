@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtrail.functions.times import month_start, utc_date
-from playtrail.sources import folders
+from playtrail.storage import folders
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def by_hash(key: str, shards: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """What logs and stored tables share. ``schema`` leaves out the partition column."""
+    """A table that is created and then only grows. ``schema`` leaves out the partition column."""
 
     spark: SparkSession
     path: str
@@ -62,6 +63,14 @@ class PartitionedTable:
         reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder_of, sorted(chosen))).drop(self.partitioning.name)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the table's first content."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. If that is interrupted, some of them may have been added."""
+        self._writer(rows).mode("append").parquet(self.path)
+
     @property
     def _full_schema(self) -> str:
         return f"{self.schema}, {self.partitioning.name} string"
@@ -75,7 +84,7 @@ class PartitionedTable:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.range(1).limit(0).to(StructType.fromDDL(self.schema))
 
     def _writer(self, rows: DataFrame, *subpartitions: str) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -85,7 +94,7 @@ class PartitionedTable:
 
 
 class BatchLog(PartitionedTable):
-    """A table that only grows. Its schema ends in ``batch string``, the name of a row's batch."""
+    """A table that grows by named batches. Its schema ends in ``batch string``."""
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Store a batch in folders of its own. Adding it again replaces the earlier attempt."""
@@ -104,10 +113,6 @@ class StoredTable(PartitionedTable):
         self._publish_pending()
         return super().partitions()
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first content."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
-
     def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
         self._publish_pending()

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.sources import folders
+from playtrail.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

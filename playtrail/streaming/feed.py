@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
 from playtrail.settings import MAX_DELAY_SECONDS
-from playtrail.sources import folders
-from playtrail.sources.listens import LISTEN_COLUMNS, LISTEN_KEY, typed_listens
-from playtrail.sources.schemas import LISTEN_FEED
-from playtrail.sources.scratch import materialize, scratch_folder
+from playtrail.sources.listens import typed_listens
 from playtrail.sources.tables import read_table
+from playtrail.storage import folders
+from playtrail.storage.scratch import materialize, scratch_folder
 
 REPLAY_BATCHES = 3
 

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playtrail.functions.times import utc_date
 from playtrail.quality.quarantine import fault_names, has_fault, listen_faults
-from playtrail.sources import folders
-from playtrail.sources.listens import LISTEN_COLUMNS, LISTEN_KEY, typed_listens
-from playtrail.sources.stored import StoredTable, by_day
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY
+from playtrail.sources.listens import typed_listens
+from playtrail.storage import folders
+from playtrail.storage.partitioned import StoredTable, by_day
 from playtrail.streaming.feed import (
     LISTEN_WATERMARK,
     REPLAY_BATCHES,

@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtrail.incremental.sessions import SessionTable
-from playtrail.operators.longest import length_order
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import cell_number, number_spans, session_id
-from playtrail.operators.songs import SONG, song_chart
+from playtrail.operators.songs import song_chart
+from playtrail.operators.spans import cell_number, number_spans, session_id
+from playtrail.plans.longest import length_order
+from playtrail.schemas import LISTEN_KEY, SONG
 from playtrail.settings import DEFAULT_RULES, SESSION_GAP_SECONDS, ChartRules
-from playtrail.sources import folders, tsv
-from playtrail.sources.listens import LISTEN_KEY, typed_listens
-from playtrail.sources.scratch import materialize
-from playtrail.sources.stored import BatchLog, Partitioning, by_day, by_month
+from playtrail.sources.listens import typed_listens
+from playtrail.storage import folders, tsv
+from playtrail.storage.partitioned import BatchLog, Partitioning, by_day, by_month
+from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import REPLAY_BATCHES, each_batch, replay, timely_listens
 
 _LOG_SCHEMA = (
-    "user_id string, track_id string, track_name string, start_time timestamp, plays bigint, "
+    "user_id string, track_id string, track_name string, start_time timestamp, copies bigint, "
     "batch string"
 )
 _CHART_SCHEMA = (
@@ -114,8 +115,8 @@ def _session_table(
 def _absorb(sessions: SessionTable, listens: DataFrame, batch_number: int) -> None:
     """Log a batch and merge it into the sessions. Both steps can be repeated after a failure."""
     # A cell never straddles sessions, so a song's plays in one can be logged as a single row.
-    plays = listens.groupBy("user_id", *SONG, cell_number(sessions.gap_seconds).alias("cell")).agg(
-        F.min("start_time").alias("start_time"), F.count("*").alias("plays")
+    plays = listens.groupBy("user_id", *SONG, cell_number(sessions.gap_seconds)).agg(
+        F.min("start_time").alias("start_time"), F.count("*").alias("copies")
     )
     sessions.log.add(plays.drop("cell"), str(batch_number))
     sessions.absorb(listens)

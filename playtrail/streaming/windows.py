@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playtrail.operators.joins import with_country
 from playtrail.operators.ranking import top_rows
+from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TOP_SONGS
-from playtrail.sources import folders
-from playtrail.sources.listens import LISTEN_KEY
 from playtrail.sources.profiles import read_user_countries
-from playtrail.sources.scratch import materialize
-from playtrail.sources.stored import StoredTable, by_day
+from playtrail.storage import folders
+from playtrail.storage.partitioned import StoredTable, by_day
+from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import (
     LISTEN_WATERMARK,
     REPLAY_BATCHES,

@@ -3,8 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from playtrail.schemas import LISTENS, USER_PROFILES
 from playtrail.sources.line_archive import header_line
-from playtrail.sources.schemas import LISTENS, USER_PROFILES
 from tests.support import stamp, write_tables
 
 USERS = ["hot"] * 5 + ["u", "u:1", "u:10", "U", "ü5", "～", "🎵", " ", "u20", "007", None, ""]

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playtrail import schemas
 from playtrail.definitions import with_shared_tables
-from playtrail.sources import schemas
 
 TABLES = (
     schemas.LISTENS,
