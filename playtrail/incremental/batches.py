@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from playtrail.storage import folders
 from playtrail.storage.partitioned import PartitionedTable, Partitioning
-from playtrail.storage.scratch import scratch_folder
+from playtrail.storage.scratch import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ class Progress:
         if folders.exists(self.spark, marker):
             logger.info("Skipping %s, which is done", step)
             return
-        apply(rows)
+        with scratch_scope():
+            apply(rows)
         folders.write_note(self.spark, marker)
 
     def run_batches(

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import week_start
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.joins import lookup
-from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_table
+from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import song_chart
-from playtrail.operators.spans import SPAN, cell_spans, fuse_spans, join_sessions
+from playtrail.operators.spans import cell_spans, join_sessions
 from playtrail.operators.timelines import Timelines
-from playtrail.plans.longest import length_order
+from playtrail.plans.contenders import contenders, fuse_with_bounds, keep_longest
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
 from playtrail.settings import DEFAULT_RULES, ChartRules
 from playtrail.sources.listens import read_complete_feed, read_timelines
@@ -42,20 +40,19 @@ def edition_charts(
     delivered = feed.select(*LISTEN_COLUMNS, week_start("received_at").alias("known_from"))
     is_known = F.coalesce(F.col("known_from") <= F.col("week_start"), F.lit(True))
     spans = (
-        session_table(history.select(*LISTEN_KEY), rules.gap_seconds)
+        session_lengths(history.select(*LISTEN_KEY), rules.gap_seconds)
         .unionByName(
             cell_spans(delivered, rules.gap_seconds, ["known_from"]), allowMissingColumns=True
         )
         .withColumn("week_start", F.explode(F.lit(sorted(set(weeks)))))
         .where(is_known)
     )
+    sessions = fuse_with_bounds(spans, rules.gap_seconds, _EDITION)
     listens = history.union().unionByName(delivered, allowMissingColumns=True)
-    heard = join_sessions(listens, _contenders(spans, rules)).where(is_known)
-    session = [*_EDITION, "session_id"]
-    distinct = materialize(collapse_repeats(heard, session).drop("copies"))
-    lengths = distinct.groupBy(*session).agg(F.count_distinct("track_id").alias("tracks_count"))
-    winners = top_rows(lengths, length_order(), rules.top_sessions, _EDITION)
-    return song_chart(lookup(distinct, winners, session), rules.top_songs, _EDITION)
+    heard = join_sessions(listens, contenders(sessions, rules.top_sessions, _EDITION))
+    distinct = collapse_repeats(heard.where(is_known), [*_EDITION, "session_id"]).drop("copies")
+    kept = keep_longest(distinct, rules.top_sessions, _EDITION)
+    return song_chart(kept, rules.top_songs, _EDITION)
 
 
 def refresh_top_songs(
@@ -98,26 +95,3 @@ def refresh_top_songs(
 
     folders.make_folder(spark, folder)
     return tsv.read_tsv(spark, folder, EDITION_SCHEMA)
-
-
-def _contenders(spans: DataFrame, rules: ChartRules) -> DataFrame:
-    """Fuse each edition's spans into sessions, and keep those that could be among its longest.
-
-    A session has at least as many distinct tracks as its richest part, and at most as many as all
-    its parts together. For a span of deliveries, only its plays are known.
-    """
-    sessions = materialize(
-        fuse_spans(
-            spans,
-            rules.gap_seconds,
-            _EDITION,
-            at_least=F.coalesce(F.max("tracks_count"), F.lit(1)),
-            at_most=F.sum(F.coalesce("tracks_count", "plays")),
-        ).drop("session_no", "plays")
-    )
-    surest = top_rows(sessions, [F.desc("at_least")], rules.top_sessions, _EDITION)
-    bars = surest.groupBy(*_EDITION).agg(F.min("at_least").alias("bar"))
-    # There is one bar for each of the weeks asked for.
-    compared = sessions.join(F.broadcast(bars), _EDITION)
-    contenders = compared.where(F.col("at_most") >= F.col("bar"))
-    return materialize(contenders.select(*_EDITION, "session_id", *SPAN))

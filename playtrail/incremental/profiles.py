@@ -70,7 +70,9 @@ def upsert_profiles(
     if first_id is not None:
         ids_per_batch = math.ceil((last_id - first_id + 1) / batches)
         batch_no = F.floor((F.col("update_id") - float(first_id)) / ids_per_batch)
-        progress.run_batches(profiles.apply, updates, F.format_string("%06d", batch_no))
+        # Naming the ids keeps a later set of updates from passing for batches that are done.
+        name = F.format_string(f"%06d-ids-{first_id}-to-{last_id}", batch_no)
+        progress.run_batches(profiles.apply, updates, name)
     return profiles.present_users()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.times import DAY, time_slice, week_start
 from playtrail.incremental.batches import Progress
 from playtrail.incremental.history import ListenHistory
-from playtrail.operators.sessions import session_table
+from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import count_plays
 from playtrail.operators.spans import SPAN, cell_spans, fuse_spans, join_sessions
 from playtrail.operators.timelines import Timelines
@@ -50,7 +50,7 @@ class SessionTable:
     def build(self) -> None:
         """Write the sessions of the listens that the log starts with, one to a row."""
         listens = Timelines.split(self.log.read().select(*LISTEN_KEY))
-        sessions = session_table(listens, self.gap_seconds)
+        sessions = session_lengths(listens, self.gap_seconds)
         initial = sessions.withColumn("history_sessions", F.lit(1).cast("long"))
         self.table.create(initial.select(*SPAN, *_COUNTS))
 

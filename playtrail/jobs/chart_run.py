@@ -22,12 +22,7 @@ logger = logging.getLogger(__name__)
 
 
 def run(
-    spark: SparkSession,
-    inputs: Inputs,
-    outputs: Outputs,
-    *,
-    rules: ChartRules = DEFAULT_RULES,
-    strict: bool = False,
+    inputs: Inputs, outputs: Outputs, *, rules: ChartRules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
     """Validate, compute and publish, and return the chart.
 
@@ -35,7 +30,8 @@ def run(
     from there, provided its inputs and settings are unchanged. A completed run leaves nothing to
     resume, so the next one starts afresh.
     """
-    paths = [inputs.path(spark, table) for table in (LISTENS, USER_PROFILES)]
+    spark = inputs.spark
+    paths = [inputs.path(table) for table in (LISTENS, USER_PROFILES)]
     versions = [folders.fingerprint(spark, path) for path in paths]
     identity = repr((inputs, versions, outputs, rules, strict))
     note = folders.beside(outputs.result_dir, ".progress")
@@ -44,9 +40,9 @@ def run(
         finished = []
 
     preparation = {
-        "validate": lambda: stages.validate(spark, inputs, strict=strict),
+        "validate": lambda: stages.validate(inputs, strict=strict),
         "compute": lambda: stages.compute(
-            spark, inputs, outputs, rules=rules, strict=strict, check_input=False
+            inputs, outputs, rules=rules, strict=strict, check_input=False
         ),
     }
     for name, stage in preparation.items():
@@ -72,7 +68,7 @@ def top_songs_end_to_end(
 ) -> DataFrame:
     """Publish and return the most played songs of the longest sessions."""
     outputs = Outputs.under(output_dir or scratch_folder(spark, "chart"))
-    return run(spark, Inputs(data_dir), outputs, rules=rules, strict=strict)
+    return run(Inputs(spark, data_dir), outputs, rules=rules, strict=strict)
 
 
 def top_songs_from_files(
@@ -84,16 +80,17 @@ def top_songs_from_files(
 ) -> DataFrame:
     """The whole run on the archived export files, stray quotes and broken lines included."""
     inputs = Inputs(
+        spark,
         listens_path=restored_folder(spark, data_dir, LISTEN_LINES, LISTENS),
         profiles_path=restored_folder(spark, data_dir, PROFILE_LINES, USER_PROFILES),
     )
     outputs = Outputs.under(output_dir or scratch_folder(spark, "chart"))
-    return run(spark, inputs, outputs, rules=rules)
+    return run(inputs, outputs, rules=rules)
 
 
 def validate_inputs_job(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """One row for each check on the raw listens and profiles."""
-    return stages.validate(spark, Inputs(data_dir), strict=strict).drop("severity")
+    return stages.validate(Inputs(spark, data_dir), strict=strict).drop("severity")
 
 
 def compute_top_sessions_job(
@@ -106,7 +103,7 @@ def compute_top_sessions_job(
 ) -> DataFrame:
     """Write the listens of the longest sessions and return what was written."""
     folder = Outputs.under(output_dir or scratch_folder(spark, "chart")).top_sessions_dir
-    stages.compute_top_sessions(spark, Inputs(data_dir), folder, rules=rules, strict=strict)
+    stages.compute_top_sessions(Inputs(spark, data_dir), folder, rules=rules, strict=strict)
     return tsv.read_tsv(spark, folder, TOP_SESSIONS_SCHEMA)
 
 
@@ -115,7 +112,7 @@ def prepare_profiles_job(
 ) -> DataFrame:
     """Write user and country of every profile row and return what was written."""
     folder = Outputs.under(output_dir or scratch_folder(spark, "chart")).profiles_dir
-    stages.prepare_profiles(spark, Inputs(data_dir), folder, strict=strict)
+    stages.prepare_profiles(Inputs(spark, data_dir), folder, strict=strict)
     return tsv.read_tsv(spark, folder, PROFILES_SCHEMA)
 
 
@@ -129,5 +126,5 @@ def publish_results_job(
 ) -> DataFrame:
     """Compute the two folders, publish the chart from them and return its one-row summary."""
     outputs = Outputs.under(output_dir or scratch_folder(spark, "chart"))
-    stages.compute(spark, Inputs(data_dir), outputs, rules=rules, check_input=False)
+    stages.compute(Inputs(spark, data_dir), outputs, rules=rules, check_input=False)
     return chart_summary(stages.publish(spark, outputs, rules=rules, strict=strict))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.sessions import session_table
+from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import chart_order, top_songs
 from playtrail.operators.spans import join_sessions
 from playtrail.operators.timelines import Timelines
@@ -66,7 +66,7 @@ def top_songs_after_cleaning(
 
     # Repeats change neither sessions nor their distinct tracks, so only the winners' are removed.
     timelines = Timelines.split(raw, RAW_NAMES["user_id"]).transform(accepted_listens)
-    sessions = session_table(timelines.select(*LISTEN_KEY), rules.gap_seconds)
+    sessions = session_lengths(timelines.select(*LISTEN_KEY), rules.gap_seconds)
     listens = collapse_repeats(join_sessions(accepted, longest(sessions, rules.top_sessions)))
 
     chart = materialize(top_songs(listens, read_user_countries(spark, data_dir), rules.top_songs))

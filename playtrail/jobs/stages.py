@@ -7,7 +7,8 @@ own. In strict mode a failed check ends a stage before it writes; otherwise it i
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +38,31 @@ RESULT_COPY_SUFFIX = ".tsv.dir"
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the raw listens and profiles are: in ``data_dir``, unless given a path of their own."""
+    """The raw listens and profiles of one run: in ``data_dir``, unless given a path of their own.
 
+    Each is opened once, by the first stage that needs it.
+    """
+
+    spark: SparkSession = field(repr=False)
     data_dir: str | None = None
     listens_path: str | None = None
     profiles_path: str | None = None
-    quoting: bool = True
+    form: tsv.ExportFormat = tsv.USUAL_EXPORT
 
-    def path(self, spark: SparkSession, table: Table) -> str:
-        own_path = self.listens_path if table is LISTENS else self.profiles_path
-        return own_path or locate(spark, self.data_dir, table)
+    @cached_property
+    def listens(self) -> DataFrame:
+        path = self.path(LISTENS)
+        raw = read_path(self.spark, path, LISTENS, self.form)
+        # The listens are scanned several times, and text is slow to scan.
+        return raw if is_parquet(path) else materialize(raw.select(*LISTENS.required))
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        return read_path(spark, self.path(spark, table), table, quoting=self.quoting)
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return read_path(self.spark, self.path(USER_PROFILES), USER_PROFILES, self.form)
+
+    def path(self, table: Table) -> str:
+        own_path = self.listens_path if table is LISTENS else self.profiles_path
+        return own_path or locate(self.spark, self.data_dir, table)
 
 
 @dataclass(frozen=True)
@@ -71,17 +84,16 @@ class Outputs:
         return cls(*(folders.child(output_dir, name) for name in names))
 
 
-def validate(spark: SparkSession, inputs: Inputs, *, strict: bool = False) -> DataFrame:
+def validate(inputs: Inputs, *, strict: bool = False) -> DataFrame:
     """Check every raw listen and profile, and return the report."""
-    listens = typed_listens(inputs.read(spark, LISTENS))
-    profiles = typed_profiles(inputs.read(spark, USER_PROFILES))
-    report = materialize(suites.check_listens(listens).unionByName(suites.check_profiles(profiles)))
+    of_listens = suites.check_listens(typed_listens(inputs.listens))
+    of_profiles = suites.check_profiles(typed_profiles(inputs.profiles))
+    report = materialize(of_listens.unionByName(of_profiles))
     enforce(report, strict)
     return report
 
 
 def compute(
-    spark: SparkSession,
     inputs: Inputs,
     outputs: Outputs,
     *,
@@ -89,18 +101,18 @@ def compute(
     strict: bool = False,
     check_input: bool = True,
 ) -> None:
-    """Write the two folders that :func:`publish` reads.
+    """Check both inputs, then write the two folders that :func:`publish` reads.
 
     ``check_input`` can be turned off to save a pass when :func:`validate` has just run.
     """
-    compute_top_sessions(
-        spark, inputs, outputs.top_sessions_dir, rules=rules, strict=strict, check_input=check_input
-    )
-    prepare_profiles(spark, inputs, outputs.profiles_dir, strict=strict, check_input=check_input)
+    if check_input:
+        validate(inputs, strict=strict)
+    folder = outputs.top_sessions_dir
+    compute_top_sessions(inputs, folder, rules=rules, strict=strict, check_input=False)
+    prepare_profiles(inputs, outputs.profiles_dir, check_input=False)
 
 
 def compute_top_sessions(
-    spark: SparkSession,
     inputs: Inputs,
     folder: str,
     *,
@@ -109,28 +121,19 @@ def compute_top_sessions(
     check_input: bool = True,
 ) -> None:
     """Overwrite ``folder`` with the listens of the longest sessions, as tab-separated text."""
-    raw = inputs.read(spark, LISTENS)
-    if not is_parquet(inputs.path(spark, LISTENS)):
-        # The listens are scanned several times, and text is slow to scan.
-        raw = materialize(raw.select(*LISTENS.required))
     if check_input:
-        enforce(suites.check_listens(typed_listens(raw)), strict)
-    listens = materialize(top_session_listens(raw, rules))
+        enforce(suites.check_listens(typed_listens(inputs.listens)), strict)
+    listens = materialize(top_session_listens(inputs.listens, rules))
     enforce(suites.check_top_sessions(listens, rules.top_sessions), strict)
     tsv.write_tsv(listens, folder)
     logger.info("Wrote the listens of the longest sessions to %s", folder)
 
 
 def prepare_profiles(
-    spark: SparkSession,
-    inputs: Inputs,
-    folder: str,
-    *,
-    strict: bool = False,
-    check_input: bool = True,
+    inputs: Inputs, folder: str, *, strict: bool = False, check_input: bool = True
 ) -> None:
     """Overwrite ``folder`` with user and country of every profile row, as tab-separated text."""
-    profiles = typed_profiles(inputs.read(spark, USER_PROFILES))
+    profiles = typed_profiles(inputs.profiles)
     if check_input:
         enforce(suites.check_profiles(profiles), strict)
     tsv.write_tsv(profiles, folder)
@@ -152,7 +155,8 @@ def publish(
     profiles = tsv.read_tsv(spark, outputs.profiles_dir, PROFILES_SCHEMA)
     enforce(suites.check_chart_inputs(listens, profiles), strict)
 
-    chart = materialize(top_songs(listens, profiles, rules.top_songs))
+    # As one partition, the few stored rows are checked and sorted without a shuffle.
+    chart = materialize(top_songs(listens, profiles, rules.top_songs)).coalesce(1)
     enforce(suites.check_chart(chart, rules.top_songs), strict)
     for folder in (outputs.result_dir, folders.beside(outputs.result_dir, RESULT_COPY_SUFFIX)):
         tsv.write_report(chart, folder, chart_order())

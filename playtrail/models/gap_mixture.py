@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.functions.columns import evaluated_once
 from playtrail.functions.times import DAY, seconds_between
 from playtrail.operators.sequences import with_neighbours
 from playtrail.operators.timelines import Timelines
@@ -25,11 +26,18 @@ class Component(NamedTuple):
     mean: float
     variance: float
 
-    def log_density(self, value: Column) -> Column:
-        """The weighted log density, up to a constant that all components share."""
+    def coefficients(self) -> list[float]:
+        """Mean, variance, and the peak of the weighted log density up to a shared constant."""
         log_weight = math.log(self.weight) if self.weight > 0 else -math.inf
-        scale = log_weight - math.log(self.variance) / 2
-        return scale - (value - self.mean) ** 2 / (2 * self.variance)
+        return [self.mean, self.variance, log_weight - math.log(self.variance) / 2]
+
+    def refitted(self, gap_count: int, mass: float, offsets: float, squares: float) -> Component:
+        """The best fit to the pauses that it is responsible for, given their moments."""
+        if mass == 0:
+            return self._replace(weight=0.0)
+        shift = offsets / mass
+        variance = max(squares / mass - shift**2, MIN_VARIANCE)
+        return Component(self.name, mass / gap_count, self.mean + shift, variance)
 
 
 # The first guess: a pause lasts about a track within a session, and about a day between two.
@@ -59,9 +67,15 @@ def fit_gap_mixture(listens: Timelines, iterations: int = 20) -> DataFrame:
     histogram = materialize(pause_histogram(listens))
     totals = histogram.agg(F.sum("pauses").alias("gap_count"))
     gap_count = totals.first().gap_count
-    components = FIRST_GUESS
+    components, moments = FIRST_GUESS, [_moments(0, 1), _moments(1, 0)]
     for _ in range(iterations if gap_count else 0):
-        components = _improve(histogram, gap_count, *components)
+        # Passed as data, the coefficients let all iterations share their generated code.
+        model = evaluated_once(F.lit([component.coefficients() for component in components]))
+        sums = histogram.withColumn("model", model).agg(*moments).first()
+        components = [
+            component.refitted(gap_count, *its_sums)
+            for component, its_sums in zip(components, sums, strict=True)
+        ]
 
     fitted = [
         F.struct(
@@ -80,22 +94,18 @@ def fit_session_gap_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_gap_mixture(read_timelines(spark, data_dir))
 
 
-def _improve(
-    histogram: DataFrame, gap_count: int, first: Component, second: Component
-) -> tuple[Component, Component]:
-    log_pause = F.log("seconds")
+def _moments(own: int, other: int) -> Column:
+    """Sum the log pauses' offsets from one component's mean to the powers 0, 1 and 2.
 
-    def moments(own: Component, other: Component) -> Column:
-        odds_against = F.exp(other.log_density(log_pause) - own.log_density(log_pause))
-        responsibility = F.col("pauses") / (1 + odds_against)
-        return F.array(*(F.sum(responsibility * (log_pause - own.mean) ** n) for n in range(3)))
+    Each pause is weighted by the component's responsibility for it under the ``model`` column.
+    """
 
-    def refit(component: Component, mass: float, offsets: float, squares: float) -> Component:
-        if mass == 0:
-            return component._replace(weight=0.0)
-        shift = offsets / mass
-        variance = max(squares / mass - shift**2, MIN_VARIANCE)
-        return Component(component.name, mass / gap_count, component.mean + shift, variance)
+    def offset_and_log_density(component: int) -> tuple[Column, Column]:
+        mean, variance, peak = (F.col("model")[component][position] for position in range(3))
+        offset = F.log("seconds") - mean
+        return offset, peak - offset * offset / (2 * variance)
 
-    of_first, of_second = histogram.agg(moments(first, second), moments(second, first)).first()
-    return refit(first, *of_first), refit(second, *of_second)
+    offset, own_density = offset_and_log_density(own)
+    _, other_density = offset_and_log_density(other)
+    weight = F.col("pauses") / (1 + F.exp(other_density - own_density))
+    return F.array(F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))

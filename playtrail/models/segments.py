@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.plans.audience import listening_volume
+from playtrail.plans.audience import listening_habits
 from playtrail.sources.listens import read_complete_listens
 from playtrail.storage.scratch import materialize
 
@@ -45,4 +45,4 @@ def segment_listeners(habits: DataFrame, segments: int = 5, attempts: int = 3) -
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, plays and distinct tracks, and one of five segments."""
-    return segment_listeners(listening_volume(read_complete_listens(spark, data_dir)))
+    return segment_listeners(listening_habits(read_complete_listens(spark, data_dir)))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations over rows of ``source`` and ``target``.
 
-No node's neighbours are ever gathered in one row, and each iteration is written to the shared
-folder, so a hub is no burden and a lost executor costs part of one iteration.
+No node's neighbours are ever gathered in one row, and progress is written to the shared folder as
+it is made, so a hub is no burden and a lost executor costs a few iterations' tasks at most.
 """
 
 from __future__ import annotations
@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.copies import spread
 from playtrail.operators.joins import lookup
 from playtrail.storage.scratch import materialize
 
+_POOL = -1
+# Iterations between two stored tables form one plan and share one shuffle of the edges.
+_ITERATIONS_PER_TABLE = 5
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
@@ -45,37 +48,46 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int
     """The ``score`` of each ``node`` after a fixed number of iterations from equal scores.
 
     A node spreads its score over its edges by ``weight``, or evenly over all nodes without any.
+    What is spread evenly is held by one extra node, the pool, and shared out only at the end. An
+    iteration is thus one join and one aggregation, with no total to wait for.
     """
     numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     node_count = numbered.count()
     if node_count == 0:
         return numbered.select("node", F.lit(0.0).alias("score"))
 
+    shares = _score_shares(numbered, node_count, edges, damping)
+    scores = nodes.sparkSession.range(_POOL, _POOL + 1).withColumn("score", F.lit(1.0))
+    for iteration in range(1, iterations + 1):
+        scores = (
+            lookup(shares, scores.toDF("from_id", "score").hint("shuffle_hash"), ["from_id"])
+            .groupBy("id")
+            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        )
+        if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
+            scores = materialize(scores)
+
+    pooled = scores.where(F.col("id") == _POOL).select("score").scalar()
+    score = F.coalesce("score", F.lit(0.0)) + pooled / node_count
+    return numbered.join(scores, "id", "left").select("node", score.alias("score"))
+
+
+def _score_shares(
+    numbered: DataFrame, node_count: int, edges: DataFrame, damping: float
+) -> DataFrame:
+    """The ``share`` of its score that the node ``from_id`` passes to the node ``id``."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup(edges, outflow, ["source"])
-        .join(numbered.toDF("source", "from_id"), "source")
+    sources = materialize(numbered.toDF("source", "from_id").join(outflow, "source", "left"))
+    along_edges = (
+        edges.join(sources, "source")
         .join(numbered.toDF("target", "id"), "target")
         .select("from_id", "id", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-        # A loop that carries nothing keeps the nodes that nobody points to in every iteration.
-        .union(numbered.select("id", "id", F.lit(0.0)))
     )
-    # Partitioned and sorted once, the edges stay in place while the scores come to them.
-    shares = spread(shares, "from_id").sortWithinPartitions("from_id").persist()
-    try:
-        scores = numbered.select("id", F.lit(1.0 / node_count).alias("score"))
-        for _ in range(iterations):
-            received = materialize(
-                shares.join(scores.withColumnRenamed("id", "from_id").hint("merge"), "from_id")
-                .groupBy("id")
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
-            # Scores sum to 1, so whatever did not travel along an edge is spread evenly.
-            remainder = 1.0 - received.agg(F.sum("score")).first()[0]
-            scores = received.withColumn("score", F.col("score") + remainder / node_count)
-    finally:
-        shares.unpersist()
-    return numbered.join(scores, "id").drop("id")
+    rest = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    of_nodes = materialize(along_edges.union(sources.select("from_id", F.lit(_POOL), rest)))
+    # The pool's score belongs to all nodes alike, so it moves as their mean does.
+    means = materialize(of_nodes.groupBy("id").agg((F.sum("share") / node_count).alias("share")))
+    return of_nodes.union(means.select(F.lit(_POOL), "id", "share"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -16,9 +16,13 @@ def max_broadcast_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count one side of a join and mark it for a broadcast, or else for a sort-merge join."""
-    return F.broadcast(rows) if rows.count() <= max_broadcast_rows(rows) else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark one side of a join for a broadcast if it has few rows, or else for a sort-merge join.
+
+    The rows are counted unless the caller knows their ``row_count``.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    return F.broadcast(rows) if row_count <= max_broadcast_rows(rows) else rows.hint("merge")
 
 
 def lookup(

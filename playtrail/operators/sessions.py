@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from playtrail.functions.times import seconds_between, wall_clock_as_utc
+from playtrail.operators.copies import repeat_rows
 from playtrail.operators.joins import broadcast_if_small, lookup
 from playtrail.operators.ranking import with_row_number
 from playtrail.operators.spans import (
@@ -23,7 +24,7 @@ from playtrail.operators.spans import (
     session_id,
     span_measures,
 )
-from playtrail.operators.timelines import Plan, Timelines
+from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.storage.scratch import materialize
 
@@ -40,29 +41,41 @@ def with_session_no(
     )
 
 
-def session_table(
-    listens: Timelines,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    distinct: Mapping[str, Column | str] | None = None,
-    **measures: Column,
+def session_lengths(
+    listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS, song: Column | str = "track_id"
 ) -> DataFrame:
-    """One row per session with its id, bounds, ``plays`` and any further ``measures``.
+    """Id, span, ``plays`` and ``tracks_count`` of each session of listens that all have a ``song``.
 
-    ``distinct`` names the values to count once per session: by default the track ids, as
-    ``tracks_count``.
+    ``tracks_count`` is the number of distinct songs.
     """
-    distinct = distinct or {"tracks_count": "track_id"}
-
-    def summarize(count_distinct: Callable[[Column | str], Column]) -> Plan:
-        return lambda rows: rows.groupBy(*SESSION_KEY).agg(
-            *span_measures(),
-            *(count_distinct(value).alias(name) for name, value in distinct.items()),
-            *(measure.alias(name) for name, measure in measures.items()),
+    distinct = {"tracks_count": song}
+
+    def of_ordinary_users(rows: DataFrame) -> DataFrame:
+        return _summarize(_number_in_order(rows, gap_seconds), _set_size, distinct)
+
+    def of_hot_users(rows: DataFrame) -> DataFrame:
+        timed, untimed_counts = _number_timed(rows, gap_seconds)
+        sessions = _summarize(timed, F.count_distinct, distinct)
+        if untimed_counts is None:
+            return sessions
+        # Sessions without a time are all alike, so their listens need not be read again.
+        untimed = repeat_rows(untimed_counts, "plays", "session_no").withColumns(
+            {"plays": F.lit(1), "tracks_count": F.lit(1)}
         )
+        return sessions.unionByName(untimed, allowMissingColumns=True)
 
-    # A set is faster than a distinct count, but only an ordinary user's is known to be small.
-    by_set = summarize(lambda value: F.size(F.collect_set(value)).cast("long"))
-    sessions = with_session_no(listens, gap_seconds).transform(by_set, summarize(F.count_distinct))
+    sessions = listens.transform(of_ordinary_users, of_hot_users)
+    return sessions.union().withColumn("session_id", session_id())
+
+
+def session_table(
+    events: Timelines, gap_seconds: int, distinct: Mapping[str, str], **measures: Column
+) -> DataFrame:
+    """Id, span and ``plays`` of each session, with ``distinct`` counts and other ``measures``."""
+    sessions = with_session_no(events, gap_seconds, ties=list(distinct.values())).transform(
+        lambda rows: _summarize(rows, _set_size, distinct, **measures),
+        lambda rows: _summarize(rows, F.count_distinct, distinct, **measures),
+    )
     return sessions.union().withColumn("session_id", session_id())
 
 
@@ -81,24 +94,56 @@ def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int) -> Dat
     return numbered.select("event.*", session_id().alias("session_id"))
 
 
-def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str]) -> DataFrame:
+def _summarize(
+    events: DataFrame,
+    count_distinct: Callable[[Column | str], Column],
+    distinct: Mapping[str, Column | str],
+    **measures: Column,
+) -> DataFrame:
+    return events.groupBy(*SESSION_KEY).agg(
+        *span_measures(),
+        *(count_distinct(value).alias(name) for name, value in distinct.items()),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+
+
+def _set_size(value: Column | str) -> Column:
+    """Faster than a distinct count, but only an ordinary user's set is known to be small."""
+    return F.size(F.collect_set(value)).cast("long")
+
+
+def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str] = ()) -> DataFrame:
     """Sort each user's events and count the long pauses so far."""
     timeline = Window.partitionBy("user_id").orderBy("start_time", *ties)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pause = seconds_between(F.lag("start_time").over(timeline), "start_time")
-    return events.withColumn("session_no", F.when(pause <= gap_seconds, 0).otherwise(1)).withColumn(
-        "session_no", F.sum("session_no").over(so_far)
+    return (
+        events.withColumn("opened", F.when(pause <= gap_seconds, 0).otherwise(1))
+        .withColumn("session_no", F.sum("opened").over(so_far))
+        .drop("opened")
     )
 
 
 def _number_by_cell(events: DataFrame, gap_seconds: int, ties: Sequence[str]) -> DataFrame:
-    """Number the users' cells, and let each event look up its cell instead of being sorted."""
-    spans = number_spans(cell_spans(events, gap_seconds), gap_seconds)
-    cells = materialize(spans.select(*CELL_KEY, "session_no"))
-    is_timed = F.col("start_time").isNotNull()
-    placed = events.where(is_timed).select("*", cell_number(gap_seconds))
-    timed = lookup(placed, broadcast_if_small(cells), CELL_KEY).drop("cell")
-    if cells.where(F.col("cell").isNull()).isEmpty():
+    timed, untimed_counts = _number_timed(events, gap_seconds)
+    if untimed_counts is None:
         return timed
-    untimed = with_row_number(events.where(~is_timed), ties, "session_no", per=["user_id"])
-    return timed.unionByName(untimed)
+    untimed = events.where(F.col("start_time").isNull())
+    return timed.unionByName(with_row_number(untimed, ties, "session_no", per=["user_id"]))
+
+
+def _number_timed(events: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame | None]:
+    """Number the users' cells, and let each timed event look up its cell instead of being sorted.
+
+    Also returns each user's ``plays`` without a time, or None if nobody has any.
+    """
+    spans = number_spans(cell_spans(events, gap_seconds), gap_seconds)
+    cells = materialize(spans.select(*CELL_KEY, "session_no", "plays"))
+    cell_count, timed_count = cells.agg(F.count("*"), F.count("cell")).first()
+
+    placed = events.where(F.col("start_time").isNotNull()).select("*", cell_number(gap_seconds))
+    numbers = broadcast_if_small(cells.drop("plays"), cell_count)
+    timed = lookup(placed, numbers, CELL_KEY).drop("cell")
+    if timed_count == cell_count:
+        return timed, None
+    return timed, cells.where(F.col("cell").isNull()).select("user_id", "plays")

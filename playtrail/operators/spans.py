@@ -56,7 +56,7 @@ def cell_spans(events: DataFrame, gap_seconds: int, per: Sequence[str] = ()) ->
     return events.groupBy(*per, cell_number(gap_seconds), "user_id").agg(*span_measures())
 
 
-def number_spans(spans: DataFrame, gap_seconds: int, per: Sequence[str] = ()) -> DataFrame:
+def number_spans(spans: DataFrame, gap_seconds: int | Column, per: Sequence[str] = ()) -> DataFrame:
     """Add the ``session_no`` of the session that each span is part of.
 
     A span without bounds stands for ``plays`` sessions and gets the number of the last of them.
@@ -77,7 +77,7 @@ def number_spans(spans: DataFrame, gap_seconds: int, per: Sequence[str] = ()) ->
 
 
 def fuse_spans(
-    spans: DataFrame, gap_seconds: int, per: Sequence[str] = (), **measures: Column
+    spans: DataFrame, gap_seconds: int | Column, per: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """Fuse spans that overlap or lie within the gap into sessions.
 
@@ -110,14 +110,16 @@ def join_sessions(events: DataFrame, sessions: DataFrame, scanned: str = "user_i
     The join is on user and hour, which spreads a busy account over thousands of keys and leaves
     each event only the sessions of its own hour to choose from.
     """
-    listed = sessions.select("user_id").take(MAX_LISTED_SESSIONS + 1)
+    first_hour, last_hour = time_slice("session_start", HOUR), time_slice("session_end", HOUR)
+    listed = sessions.select("user_id", last_hour - first_hour + 1).take(MAX_LISTED_SESSIONS + 1)
+    hour_count = None
     if len(listed) <= MAX_LISTED_SESSIONS:
-        events = events.where(is_one_of(scanned, {user for (user,) in listed}))
-    hours = F.sequence(time_slice("session_start", HOUR), time_slice("session_end", HOUR))
-    session_hours = broadcast_if_small(sessions.withColumn("hour", F.explode(hours)))
+        events = events.where(is_one_of(scanned, {user for user, _ in listed}))
+        hour_count = sum(hours or 0 for _, hours in listed)
+    session_hours = sessions.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
     event_hours = events.withColumn("hour", time_slice("start_time", HOUR))
     return (
-        lookup(event_hours, session_hours, ["hour", "user_id"])
+        lookup(event_hours, broadcast_if_small(session_hours, hour_count), ["hour", "user_id"])
         .where(F.col("start_time").between(F.col("session_start"), F.col("session_end")))
         .drop("hour")
     )

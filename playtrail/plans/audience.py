@@ -8,66 +8,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest, sum_if
-from playtrail.functions.times import DAY, HOUR, utc_date, week_start
-from playtrail.operators.spans import find_sessions
+from playtrail.functions.times import DAY, HOUR, time_slice, utc_date, week_start
+from playtrail.operators.spans import cell_spans, find_sessions, number_spans
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.sources.listens import read_complete_listens, read_timelines
 
 
-def listening_volume(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Per user: plays, sessions, first and last listen, distinct tracks and favourite track."""
-    activity = (
-        find_sessions(listens, gap_seconds)
-        .groupBy("user_id")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.count("*").alias("sessions"),
-            F.min("session_start").alias("first_listen"),
-            F.max("session_end").alias("last_listen"),
-        )
-    )
+def listening_habits(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per user: volume, sessions, variety, active days, longest streak and favourite."""
     variety = (
         listens.groupBy("user_id", "track_id")
         .count()
         .groupBy("user_id")
         .agg(
+            F.sum("count").alias("plays"),
             F.count("*").alias("distinct_tracks"),
             heaviest("track_id", "count").alias("top_track_id"),
         )
     )
-    return activity.join(variety, "user_id")
+    return variety.join(_rhythms(listens, gap_seconds), "user_id").select(
+        "user_id",
+        "plays",
+        "sessions",
+        "distinct_tracks",
+        "first_listen",
+        "last_listen",
+        "active_days",
+        "longest_streak_days",
+        "top_track_id",
+    )
 
 
 def user_listening_summary(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """One row of habits per user: volume, variety, active days and the longest daily streak."""
-    listens = read_complete_listens(spark, data_dir)
-    # Consecutive dates keep the same distance from their row number.
-    streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    streaks = (
-        _active_days(listens)
-        .withColumn("streak", streak)
-        .groupBy("user_id", "streak")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("active_days"), F.max("count").alias("longest_streak_days"))
-    )
-    return (
-        listening_volume(listens, gap_seconds)
-        .join(streaks, "user_id")
-        .select(
-            "user_id",
-            "plays",
-            "sessions",
-            "distinct_tracks",
-            "first_listen",
-            "last_listen",
-            "active_days",
-            "longest_streak_days",
-            "top_track_id",
-        )
-    )
+    return listening_habits(read_complete_listens(spark, data_dir), gap_seconds)
 
 
 def rolling_active_users(
@@ -82,7 +58,9 @@ def rolling_active_users(
     until_next = F.datediff(F.lead("day").over(days_of_user), "day")
     age = F.col("age")
     return (
-        _active_days(read_complete_listens(spark, data_dir))
+        read_complete_listens(spark, data_dir)
+        .select("user_id", utc_date("start_time").alias("day"))
+        .distinct()
         .select(
             "day",
             F.least(until_next, F.lit(max(periods))).alias("days_covered"),
@@ -156,5 +134,27 @@ def implausible_listening_rates(
     )
 
 
-def _active_days(listens: DataFrame) -> DataFrame:
-    return listens.select("user_id", utc_date("start_time").alias("day")).distinct()
+def _rhythms(listens: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each user's sessions and active days, both from cells that are also cut at midnight."""
+    dated = listens.withColumn("day", time_slice("start_time", DAY))
+    # Consecutive days keep the same distance from their rank.
+    day_no = F.dense_rank().over(Window.partitionBy("user_id").orderBy("day"))
+    return (
+        number_spans(cell_spans(dated, gap_seconds, ["day"]), gap_seconds)
+        .withColumn("streak", F.col("day") - day_no)
+        .groupBy("user_id", "streak")
+        .agg(
+            F.max("session_no").alias("session_no"),
+            F.min("session_start").alias("first_listen"),
+            F.max("session_end").alias("last_listen"),
+            (F.max("day") - F.min("day") + 1).alias("days"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.max("session_no").alias("sessions"),
+            F.min("first_listen").alias("first_listen"),
+            F.max("last_listen").alias("last_listen"),
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak_days"),
+        )
+    )

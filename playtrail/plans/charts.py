@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import month_start, week_start
+from playtrail.operators.copies import count_copies
 from playtrail.operators.joins import with_country
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_table
+from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import ranked_track_ids, song_audience, song_chart
 from playtrail.operators.spans import SPAN, join_sessions, session_duration
+from playtrail.plans.contenders import contenders, fuse_with_bounds, keep_longest
 from playtrail.plans.longest import longest
 from playtrail.schemas import LISTENS, SONG
 from playtrail.settings import DEFAULT_RULES, TOP_SESSIONS, TOP_SONGS, ChartRules
@@ -47,11 +48,8 @@ def top_songs_by_name(
     """The main chart with songs told apart by artist and title, so that no track id is needed."""
     raw = read_table(spark, data_dir, LISTENS)
     columns = ("user_id", "start_time", "artist_name", "track_name")
-    sessions = session_table(
-        typed_timelines(raw, columns, having=columns),
-        rules.gap_seconds,
-        distinct={"tracks_count": F.struct("artist_name", "track_name")},
-    )
+    timelines = typed_timelines(raw, columns, having=columns)
+    sessions = session_lengths(timelines, rules.gap_seconds, F.struct("artist_name", "track_name"))
     listens = typed_listens(raw, columns, having=columns)
     heard = join_sessions(listens, longest(sessions, rules.top_sessions))
     return song_chart(heard, rules.top_songs, identifier="artist_name")
@@ -61,7 +59,7 @@ def top_songs_per_country(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of each country's longest sessions. An unknown country counts as one."""
-    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     located = with_country(sessions, read_user_countries(spark, data_dir))
     return _chart_per("country", spark, data_dir, located, rules)
 
@@ -70,7 +68,7 @@ def top_songs_per_month(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of the longest sessions begun in each month."""
-    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     dated = sessions.withColumn("month_start", month_start("session_start"))
     return _chart_per("month_start", spark, data_dir, dated, rules)
 
@@ -80,7 +78,7 @@ def top_songs_by_length_measure(
 ) -> DataFrame:
     """Three charts, from the sessions longest by distinct tracks, by plays and by duration."""
     lengths = (
-        session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+        session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
         .withColumns({"tracks": F.col("tracks_count"), "duration": session_duration()})
         .unpivot(["session_id", *SPAN], ["tracks", "plays", "duration"], "length_measure", "length")
     )
@@ -95,7 +93,7 @@ def top_artists_in_longest_sessions(
     ``lift`` is an artist's share of those sessions' listens over their share of all listens.
     """
     artist = ["artist_id", "artist_name"]
-    sessions = session_table(read_timelines(spark, data_dir), rules.gap_seconds)
+    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     listens = read_complete_listens(spark, data_dir, *artist)
     heard = materialize(
         join_sessions(listens, longest(sessions, rules.top_sessions))
@@ -132,24 +130,25 @@ def session_gap_sweep(
 ) -> DataFrame:
     """How the sessions and the final chart change with the pause that ends a session.
 
-    All gaps are part of one plan, in which Spark shares the shuffle of the listens between them.
+    The listens are split into sessions once, at the narrowest gap. Wider gaps only fuse those.
     """
-    per = ["gap_minutes"]
-    listens = read_timelines(spark, data_dir)
-    tables = (
-        session_table(listens, 60 * minutes).withColumn("gap_minutes", F.lit(minutes))
-        for minutes in sorted(set(gaps_minutes))
-    )
-    sessions = materialize(reduce(DataFrame.unionByName, tables))
+    per, gaps = ["gap_minutes"], sorted(set(gaps_minutes))
+    listens = read_timelines(spark, data_dir, "track_name")
+    parts = session_lengths(listens, 60 * gaps[0]).withColumn("gap_minutes", F.explode(F.lit(gaps)))
+    sessions = fuse_with_bounds(parts, 60 * F.col("gap_minutes"), per)
     counts = sessions.groupBy(*per).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("plays") == 1).alias("single_play_sessions"),
         F.avg("plays").alias("avg_plays"),
-        F.max("tracks_count").alias("max_tracks_count"),
     )
-    rules = ChartRules(top_sessions=top_sessions, top_songs=top_songs)
-    charts = _chart_per("gap_minutes", spark, data_dir, sessions, rules)
-    return counts.join(charts.groupBy(*per).agg(ranked_track_ids().alias("top_track_ids")), per)
+
+    heard = join_sessions(listens.union(), contenders(sessions, top_sessions, per))
+    songs = count_copies(heard.select(*per, "session_id", "user_id", *SONG))
+    kept = keep_longest(songs, top_sessions, per)
+    records = kept.groupBy(*per).agg(F.max("tracks_count").alias("max_tracks_count"))
+    top_track_ids = ranked_track_ids().alias("top_track_ids")
+    charts = song_chart(kept, top_songs, per).groupBy(*per).agg(top_track_ids)
+    return counts.join(records, per).join(charts, per)
 
 
 def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:

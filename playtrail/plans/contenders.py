@@ -1,0 +1,49 @@
+"""The longest of the sessions that result from fusing shorter ones.
+
+A wider gap or a late listen fuses sessions whose distinct tracks were already counted. The fused
+session has at least as many as its richest part, and at most as many as all its parts together.
+Those bounds rule out nearly all sessions, so only a few contenders are counted again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playtrail.operators.joins import lookup
+from playtrail.operators.ranking import top_rows
+from playtrail.operators.spans import SPAN, fuse_spans
+from playtrail.plans.longest import length_order
+from playtrail.storage.scratch import materialize
+
+
+def fuse_with_bounds(parts: DataFrame, gap_seconds: int | Column, per: Sequence[str]) -> DataFrame:
+    """Fuse spans into sessions that have ``at_least`` and ``at_most`` so many distinct tracks.
+
+    A part whose ``tracks_count`` is null has between one track and one for each of its plays.
+    """
+    sessions = fuse_spans(
+        parts,
+        gap_seconds,
+        per,
+        at_least=F.coalesce(F.max("tracks_count"), F.lit(1)),
+        at_most=F.sum(F.coalesce("tracks_count", "plays")),
+    )
+    return materialize(sessions.drop("session_no"))
+
+
+def contenders(sessions: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+    """Id and span of the sessions whose bounds let them be among a group's ``count`` longest."""
+    surest = top_rows(sessions.select(*per, "at_least"), [F.desc("at_least")], count, per)
+    bars = materialize(surest.groupBy(*per).agg(F.min("at_least").alias("bar")))
+    in_reach = lookup(sessions, bars, per).where(F.col("at_most") >= F.col("bar"))
+    return materialize(in_reach.select(*per, "session_id", *SPAN))
+
+
+def keep_longest(heard: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+    """Of the contenders' listens, those of each group's winners, with their ``tracks_count``."""
+    heard, session = materialize(heard), [*per, "session_id"]
+    lengths = heard.groupBy(*session).agg(F.count_distinct("track_id").alias("tracks_count"))
+    return lookup(heard, materialize(top_rows(lengths, length_order(), count, per)), session)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_table, with_session_no
+from playtrail.operators.sessions import session_lengths, with_session_no
 from playtrail.operators.spans import SPAN, join_sessions, session_id
 from playtrail.operators.timelines import Timelines
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY, SONG
@@ -42,7 +42,7 @@ def top_session_listens(raw: DataFrame, rules: ChartRules = DEFAULT_RULES) -> Da
     All raw listens with a track id take part, even those without a user or a time.
     """
     having, raw_user = ["track_id"], RAW_NAMES["user_id"]
-    sessions = session_table(typed_timelines(raw, LISTEN_KEY, having), rules.gap_seconds)
+    sessions = session_lengths(typed_timelines(raw, LISTEN_KEY, having), rules.gap_seconds)
     winners = longest(sessions, rules.top_sessions)
 
     listens = typed_listens(raw, (*LISTEN_COLUMNS, raw_user), having)

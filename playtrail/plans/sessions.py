@@ -10,7 +10,13 @@ from playtrail.functions.times import DAY, month_start, time_slice
 from playtrail.operators.joins import with_country
 from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.operators.sequences import label_listens
-from playtrail.operators.sessions import SESSION_KEY, session_table, sessionize, with_session_no
+from playtrail.operators.sessions import (
+    SESSION_KEY,
+    session_lengths,
+    session_table,
+    sessionize,
+    with_session_no,
+)
 from playtrail.operators.spans import (
     SPAN,
     find_sessions,
@@ -48,7 +54,7 @@ def longest_sessions(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The sessions with most distinct tracks and their ranks, over all listens with a track id."""
-    lengths = _session_lengths(spark, data_dir, rules.gap_seconds)
+    lengths = _lengths_of_all_sessions(spark, data_dir, rules.gap_seconds)
     return top_rows(lengths, length_order(), rules.top_sessions, rank="session_rank")
 
 
@@ -56,7 +62,7 @@ def rank_all_sessions(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Every session's place in the ranking by distinct tracks, over all listens with a track id."""
-    lengths = _session_lengths(spark, data_dir, gap_seconds)
+    lengths = _lengths_of_all_sessions(spark, data_dir, gap_seconds)
     return with_row_number(lengths, length_order(), "session_rank")
 
 
@@ -114,7 +120,7 @@ def session_length_distribution(
 ) -> DataFrame:
     """Sessions, plays, users and the exact median duration for each number of distinct tracks."""
     sessions = materialize(
-        session_table(read_timelines(spark, data_dir), gap_seconds).select(
+        session_lengths(read_timelines(spark, data_dir), gap_seconds).select(
             "tracks_count", "user_id", "plays", session_duration().alias("duration")
         )
     )
@@ -136,7 +142,7 @@ def country_month_session_totals(
 ) -> DataFrame:
     """Session figures by country and starting month, with subtotals and a grand total."""
     user_months = (
-        session_table(read_timelines(spark, data_dir), gap_seconds)
+        session_lengths(read_timelines(spark, data_dir), gap_seconds)
         .groupBy("user_id", month_start("session_start").alias("month_start"))
         .agg(
             F.count("*").alias("sessions"),
@@ -215,9 +221,9 @@ def sample_whole_sessions(
     return listens.select(session_id().alias("session_id"), *LISTEN_COLUMNS).where(draw < fraction)
 
 
-def _session_lengths(spark: SparkSession, data_dir: str, gap_seconds: int) -> DataFrame:
+def _lengths_of_all_sessions(spark: SparkSession, data_dir: str, gap_seconds: int) -> DataFrame:
     listens = read_timelines(spark, data_dir, having=["track_id"])
-    return session_table(listens, gap_seconds).select("session_id", "tracks_count")
+    return session_lengths(listens, gap_seconds).select("session_id", "tracks_count")
 
 
 def _median_durations(sessions: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 ERROR = "error"
 WARN = "warn"
 
+_OUTCOME_COLUMNS = ("expectation", "column_name", "severity", "element_count", "unexpected_count")
+
 
 class QualityError(RuntimeError):
     """A check of severity ``error`` failed in strict mode."""
@@ -80,17 +82,17 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], suite: str) -> DataFrame:
     """A report with one row per check, from a single pass over ``rows``."""
     outcomes = [
         F.struct(
-            F.lit(check.expectation).alias("expectation"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-            F.count("*").alias("element_count"),
-            check.unexpected(rows.schema).cast("long").alias("unexpected_count"),
+            F.lit(check.expectation),
+            F.lit(check.column),
+            F.lit(check.severity),
+            F.count("*"),
+            check.unexpected(rows.schema).cast("long"),
         )
         for check in checks
     ]
     return (
         rows.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.lit(suite).alias("suite"), F.inline("outcomes"))
+        .select(F.lit(suite).alias("suite"), F.inline("outcomes").alias(*_OUTCOME_COLUMNS))
         .withColumn("success", F.col("unexpected_count") == 0)
     )
 

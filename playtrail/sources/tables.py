@@ -32,7 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_path(spark, locate(spark, data_dir, table), table)
 
 
-def read_path(spark: SparkSession, path: str, table: Table, *, quoting: bool = True) -> DataFrame:
+def read_path(
+    spark: SparkSession, path: str, table: Table, form: tsv.ExportFormat = tsv.USUAL_EXPORT
+) -> DataFrame:
     """The raw rows at ``path``, in the table's declared schema.
 
     Columns are found by name, in a Parquet footer or in the header of the text. Optional columns
@@ -42,7 +44,7 @@ def read_path(spark: SparkSession, path: str, table: Table, *, quoting: bool = T
         _require_columns(table, spark.read.parquet(path).columns, path)
         return spark.read.schema(table.schema).parquet(path)
 
-    header = [name.lower() for name in tsv.export_header(spark, path, quoting=quoting)]
+    header = [name.lower() for name in tsv.export_header(spark, path, form)]
     header = header or table.columns
     _require_columns(table, header, path)
     declared = {field.name: field for field in table.schema}
@@ -52,7 +54,7 @@ def read_path(spark: SparkSession, path: str, table: Table, *, quoting: bool = T
         for name, field in declared.items()
         if name not in header
     }
-    rows = tsv.read_export(spark, path, layout, quoting=quoting)
+    rows = tsv.read_export(spark, path, layout, form)
     return rows.withColumns(absent).select(*table.columns)
 
 

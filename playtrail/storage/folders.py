@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application made, and the means to remove it early."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -33,14 +44,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> TemporaryFolder:
+    """Create a folder with a new, random name. It is removed when the application ends."""
+    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return TemporaryFolder(path, remove)
+
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short bookkeeping file."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,26 @@ from playtrail.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = folders.child(_shared_folder(spark), f"playtrail-{label}-{uuid.uuid4().hex}")
-    folders.make_temporary_folder(spark, path)
-    return path
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the application.
+    """
+    folder = folders.make_temporary_folder(spark, _shared_folder(spark), f"playtrail-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so that batches leave none behind."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from playtrail.functions.columns import evaluated_once
 
 # No line holds a carriage return, so with that as the separator each line is one field.
-_WHOLE_LINES = {"sep": "\r", "quote": "", "header": True, "recursiveFileLookup": True}
+_WHOLE_LINES = {"sep": "\r", "quote": "", "recursiveFileLookup": True}
 
 # A tab and then a field: quoted text without its closing quote, or plain text up to the next tab.
 _TAB_AND_FIELD = r'\t("(?:\\"|[^"])*+|[^\t]*)'
@@ -34,21 +35,34 @@ _LOSSLESS = {
 _ROWS_PER_FILE = 2_000_000
 
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """Whether the files of a raw export open with a ``header``, and whether quotes enclose fields.
+
+    With ``quoting``, a field that opens with a double quote runs to its closing quote or else to
+    the line's end, and ``\\"`` inside it stands for a quote. Without, every tab separates.
+    """
+
+    header: bool = True
+    quoting: bool = True
+
+
+USUAL_EXPORT = ExportFormat()
+
+
 def read_export(
-    spark: SparkSession, path: str, schema: StructType, *, quoting: bool = True
+    spark: SparkSession, path: str, schema: StructType, form: ExportFormat = USUAL_EXPORT
 ) -> DataFrame:
     """Read a raw export file, or a folder of them, into the columns of ``schema`` by position.
 
     Each file's header and all blank lines are skipped, and no line affects the next. Missing and
-    empty fields are null and surplus ones are dropped. A field that opens with a double quote runs
-    to its closing quote or else to the line's end, and ``\\"`` inside it stands for a quote.
-    Without ``quoting``, quotes are ordinary characters and every tab separates.
+    empty fields are null and surplus ones are dropped.
 
     The CSV reader only finds the lines here. Left to split them, it keeps a quote that opens at
     the very end of a line and fails the whole job on a line with very many tabs.
     """
-    lines = spark.read.options(**_WHOLE_LINES).schema("value string").csv(path)
-    fields = lines.select(evaluated_once(_fields(F.col("value"), quoting)).alias("fields"))
+    lines = spark.read.options(**_WHOLE_LINES, header=form.header).schema("value string").csv(path)
+    fields = lines.select(evaluated_once(_fields(F.col("value"), form.quoting)).alias("fields"))
     return fields.select(
         *(
             F.nullif(F.get("fields", position), F.lit("")).cast(field.dataType).alias(field.name)
@@ -57,11 +71,13 @@ def read_export(
     )
 
 
-def export_header(spark: SparkSession, path: str, *, quoting: bool = True) -> list[str]:
-    """The column names in the first line of an export; none if it has no lines."""
+def export_header(spark: SparkSession, path: str, form: ExportFormat = USUAL_EXPORT) -> list[str]:
+    """The column names in the first line of an export; none if it has no such line."""
+    if not form.header:
+        return []
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
-    header = file_starts.select(_fields(F.col("value"), quoting)).first()
+    header = file_starts.select(_fields(F.col("value"), form.quoting)).first()
     return header[0] if header else []
 
 
@@ -76,8 +92,8 @@ def write_tsv(rows: DataFrame, path: str) -> None:
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Overwrite a folder with one sorted file. Meant for a top list or a similarly short report."""
-    single = rows.repartition(1).sortWithinPartitions(*order)
+    """Overwrite a folder with one sorted file. Meant for a top list that is already stored."""
+    single = rows.coalesce(1).sortWithinPartitions(*order)
     single.write.options(**_LOSSLESS).mode("overwrite").csv(path)
 
 

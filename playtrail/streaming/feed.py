@@ -16,7 +16,7 @@ from playtrail.settings import MAX_DELAY_SECONDS
 from playtrail.sources.listens import typed_listens
 from playtrail.sources.tables import read_table
 from playtrail.storage import folders
-from playtrail.storage.scratch import materialize, scratch_folder
+from playtrail.storage.scratch import materialize, scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -67,12 +67,13 @@ def each_batch(
     The batch is stored first. ``apply`` can then read it often without updating the stream's state
     again, and in the caller's session, where adaptive execution is not switched off.
     """
-    spark = stream.sparkSession
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, number: apply(materialize(rows, spark), number))
-    )
+
+    def process(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(materialize(rows, stream.sparkSession), number)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(process)
 
 
 def catch_up(job: FeedJob, deliveries: DataFrame) -> None:

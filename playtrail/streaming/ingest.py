@@ -11,7 +11,7 @@ from playtrail.quality.quarantine import fault_names, has_fault, listen_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY
 from playtrail.sources.listens import typed_listens
 from playtrail.storage import folders
-from playtrail.storage.partitioned import StoredTable, by_day
+from playtrail.storage.partitioned import StoredTable, by_month
 from playtrail.streaming.feed import (
     LISTEN_WATERMARK,
     REPLAY_BATCHES,
@@ -70,7 +70,7 @@ class QualityMonitor:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         path = folders.child(output_dir, "hourly_quality")
-        self.report = StoredTable(spark, path, _QUALITY_SCHEMA, by_day("hour_start"))
+        self.report = StoredTable(spark, path, _QUALITY_SCHEMA, by_month("hour_start"))
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         found = listen_faults()

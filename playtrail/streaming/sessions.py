@@ -78,7 +78,9 @@ class LiveTopSongs:
     def _publish(self, listens: DataFrame, batch_number: int) -> None:
         _absorb(self.sessions, listens, batch_number)
         heard = self.sessions.listens_of(materialize(self._longest_sessions()))
-        tsv.write_report(song_chart(heard, self.rules.top_songs), self.path, ["song_rank"])
+        # Stored first, the new chart is ready before the published one is taken down.
+        chart = materialize(song_chart(heard, self.rules.top_songs))
+        tsv.write_report(chart, self.path, ["song_rank"])
 
     def _longest_sessions(self) -> DataFrame:
         """Late listens renumber sessions, so ids are made here, for contending users only."""

@@ -14,7 +14,7 @@ from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TOP_SONGS
 from playtrail.sources.profiles import read_user_countries
 from playtrail.storage import folders
-from playtrail.storage.partitioned import StoredTable, by_day
+from playtrail.storage.partitioned import StoredTable, by_day, by_month
 from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import (
     LISTEN_WATERMARK,
@@ -85,7 +85,7 @@ class TrendingTracks:
             spark,
             folders.child(output_dir, "trending"),
             "window_start timestamp, track_rank int, track_id string, plays bigint",
-            by_day("window_start"),
+            by_month("window_start"),
         )
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
@@ -104,16 +104,16 @@ class TrendingTracks:
         return self.rankings.read()
 
     def _store(self, counts: DataFrame, _: int) -> None:
-        days = list(self.rankings.partition_sizes(counts))
-        if days:
+        months = list(self.rankings.partition_sizes(counts))
+        if months:
             latest = (
-                counts.unionByName(self.rankings.read(days).drop("track_rank"))
+                counts.unionByName(self.rankings.read(months).drop("track_rank"))
                 .groupBy("window_start", "track_id")
                 .agg(F.max("plays").alias("plays"))
             )
             order = [F.desc("plays"), "track_id"]
             leaders = top_rows(latest, order, self.size, ["window_start"], "track_rank")
-            self.rankings.replace(days, leaders)
+            self.rankings.replace(months, leaders)
 
 
 def stream_hourly_country_plays(
