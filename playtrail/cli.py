@@ -1,31 +1,41 @@
-"""The command line: the chart run, each of its stages, and any query by name."""
+"""The command line: the chart run and its stages, the streaming jobs, and any query by name."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import queries
 from playtrail.jobs import chart_run, stages
 from playtrail.jobs.stages import Inputs, Outputs
-from playtrail.operators.songs import HEADLINE_SONGS, chart_summary
+from playtrail.operators.songs import chart_summary, headline_songs
 from playtrail.quality.checks import QualityError
 from playtrail.session import build_session
 from playtrail.settings import DEFAULT_RULES, ChartRules
+from playtrail.sources.profiles import read_user_countries
 from playtrail.sources.tables import write_table
 from playtrail.storage import folders
+from playtrail.storage.tsv import ExportFormat
+from playtrail.streaming.feed import catch_up, follow, read_deliveries
+from playtrail.streaming.ingest import ListenIngest, QualityMonitor
+from playtrail.streaming.sessions import LiveSessions, LiveTopSongs
+from playtrail.streaming.windows import HourlyCountryPlays, TrendingTracks
 
 logger = logging.getLogger(__name__)
 
-_STAGE_HELP = {
-    "run": "validate, compute and publish; resumes a stopped run",
-    "validate": "check the raw listens and profiles",
-    "compute": "write the listens of the longest sessions, and the profiles",
-    "publish": "rank and publish the songs from what compute wrote",
+Command = Callable[[SparkSession, Namespace], None]
+
+_STREAM_JOBS = {
+    "ingest": ListenIngest,
+    "quality": QualityMonitor,
+    "sessions": LiveSessions,
+    "top-songs": LiveTopSongs,
+    "hourly-plays": HourlyCountryPlays,
+    "trending": TrendingTracks,
 }
 
 
@@ -35,67 +45,107 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playtrail").setLevel(logging.INFO)
     try:
-        _execute(spark or build_session(f"playtrail {options.command}"), options)
+        options.execute(spark or build_session(f"playtrail {options.command}"), options)
     except (QualityError, FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
-def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.command == "query":
-        _run_query(spark, options.name, options.data_dir, options.output_dir)
-    elif options.command == "validate":
-        stages.validate(spark, _inputs(options), strict=options.strict).show(truncate=False)
-    else:
-        outputs = Outputs.under(options.output_dir)
-        rules = ChartRules(options.gap_seconds, options.top_sessions, options.top_songs)
-        settings = {"rules": rules, "strict": options.strict}
-        if options.command == "compute":
-            stages.compute(spark, _inputs(options), outputs, **settings)
-        elif options.command == "publish":
-            _show_chart(stages.publish(spark, outputs, **settings))
-        else:
-            _show_chart(chart_run.run(spark, _inputs(options), outputs, **settings))
-
-
-def _run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> None:
-    query = getattr(queries, name)
-    keeps_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, data_dir, output_dir) if keeps_tables else query(spark, data_dir)
-    if output_dir:
-        result = write_table(result, folders.child(output_dir, f"{name}.parquet"))
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Validate, compute and publish. Resumes a stopped run."""
+    inputs, outputs = _inputs(spark, options), Outputs.under(options.output_dir)
+    _show_chart(chart_run.run(inputs, outputs, rules=_rules(options), strict=options.strict))
+
+
+def validate(spark: SparkSession, options: Namespace) -> None:
+    """Check the raw listens and profiles."""
+    stages.validate(_inputs(spark, options), strict=options.strict).show(truncate=False)
+
+
+def compute(spark: SparkSession, options: Namespace) -> None:
+    """Write the listens of the longest sessions, and the profiles."""
+    inputs, outputs = _inputs(spark, options), Outputs.under(options.output_dir)
+    stages.compute(inputs, outputs, rules=_rules(options), strict=options.strict)
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Rank and publish the songs from what compute wrote."""
+    outputs = Outputs.under(options.output_dir)
+    _show_chart(stages.publish(spark, outputs, rules=_rules(options), strict=options.strict))
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a query by name and show the head of its result."""
+    function, arguments = getattr(queries, options.name), [spark, options.data_dir]
+    if "output_dir" in inspect.signature(function).parameters:
+        arguments.append(options.output_dir)
+    result = function(*arguments)
+    if options.output_dir:
+        result = write_table(result, folders.child(options.output_dir, f"{options.name}.parquet"))
     result.show(truncate=60)
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the deliveries that land in a folder."""
+    make_job, arguments = _STREAM_JOBS[options.job], [spark, options.output_dir]
+    if make_job is HourlyCountryPlays:
+        arguments.append(read_user_countries(spark, options.data_dir))
+    job, deliveries = make_job(*arguments), read_deliveries(spark, options.inbox)
+    if options.every_seconds:
+        follow(job, deliveries, options.every_seconds)
+    else:
+        catch_up(job, deliveries)
+
+
 def _show_chart(chart: DataFrame) -> None:
     chart_summary(chart).drop("top_five").show()
-    chart.show(HEADLINE_SONGS, truncate=False)
+    headline_songs(chart).show(truncate=False)
+
 
+def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
+    form = ExportFormat(header=not options.no_header, quoting=not options.no_quoting)
+    return Inputs(spark, options.data_dir, options.listens, options.profiles, form)
 
-def _inputs(options: argparse.Namespace) -> Inputs:
-    return Inputs(options.data_dir, options.listens, options.profiles, not options.no_quoting)
 
+def _rules(options: Namespace) -> ChartRules:
+    return ChartRules(options.gap_seconds, options.top_sessions, options.top_songs)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playtrail", description="Listening-session analytics")
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="playtrail", description="Listening-session analytics")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, description in _STAGE_HELP.items():
-        add = commands.add_parser(name, help=description, description=description).add_argument
+
+    def add_command(command: Command) -> ArgumentParser:
+        text = command.__doc__
+        own_parser = commands.add_parser(command.__name__, help=text, description=text)
+        own_parser.set_defaults(execute=command)
+        return own_parser
+
+    for stage in (run, validate, compute, publish):
+        add = add_command(stage).add_argument
         add("--strict", action="store_true", help="stop when a check fails")
-        if name != "publish":
+        if stage is not publish:
             add("--data-dir", help="folder that holds the tables listens and user_profiles")
             add("--listens", help="path of the listens, if they are elsewhere")
             add("--profiles", help="path of the profiles, if they are elsewhere")
+            add("--no-header", action="store_true", help="text files start with their first row")
             add("--no-quoting", action="store_true", help="read quotes as ordinary characters")
-        if name != "validate":
+        if stage is not validate:
             add("--output-dir", required=True, help="folder for everything that the run writes")
             add("--gap-seconds", type=int, default=DEFAULT_RULES.gap_seconds)
             add("--top-sessions", type=int, default=DEFAULT_RULES.top_sessions)
             add("--top-songs", type=int, default=DEFAULT_RULES.top_songs)
 
-    add = commands.add_parser("query", help="run a query by name").add_argument
+    add = add_command(query).add_argument
     add("name", choices=queries.__all__, metavar="NAME", help="one of: %(choices)s")
     add("--data-dir", required=True, help="folder that holds the input tables")
     add("--output-dir", help="folder for the result and for any tables that the query keeps")
+
+    add = add_command(stream).add_argument
+    add("job", choices=_STREAM_JOBS)
+    add("--inbox", required=True, help="folder in which deliveries land as Parquet files")
+    add("--output-dir", required=True, help="folder for the job's tables and checkpoints")
+    add("--data-dir", help="folder that holds the table user_profiles, for hourly-plays")
+    add("--every-seconds", type=int, help="keep running; by default the job stops when caught up")
     return parser

@@ -25,7 +25,7 @@ def parse_export_time(name: str) -> Column:
 def wall_clock_as_utc(name: str) -> Column:
     """The instant at which a UTC clock showed a zoneless timestamp."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(name)))
+    return F.timestamp_seconds((F.col(name) - epoch).cast("decimal(18, 6)"))
 
 
 def midnight(day: date) -> Column:

@@ -24,13 +24,12 @@ class Progress:
 
     def run_once(self, step: str, apply: Callable[[DataFrame], None], rows: DataFrame) -> None:
         """Call ``apply`` on ``rows`` unless an earlier run finished this step."""
-        marker = folders.child(self.folder, step)
-        if folders.exists(self.spark, marker):
+        if folders.exists(self.spark, folders.child(self.folder, step)):
             logger.info("Skipping %s, which is done", step)
             return
         with scratch_scope():
             apply(rows)
-        folders.write_note(self.spark, marker)
+        self._note_finished(step)
 
     def run_batches(
         self,
@@ -62,3 +61,6 @@ class Progress:
             split.create(sift(changes.where(name.isin(*steps))))
         for batch, step in steps.items():
             self.run_once(step, apply, split.read([batch]))
+
+    def _note_finished(self, step: str) -> None:
+        folders.write_note(self.spark, folders.child(self.folder, step))

@@ -50,7 +50,7 @@ def edition_charts(
     sessions = fuse_with_bounds(spans, rules.gap_seconds, _EDITION)
     listens = history.union().unionByName(delivered, allowMissingColumns=True)
     heard = join_sessions(listens, contenders(sessions, rules.top_sessions, _EDITION))
-    distinct = collapse_repeats(heard.where(is_known), [*_EDITION, "session_id"]).drop("copies")
+    distinct = collapse_repeats(heard.where(is_known), per=[*_EDITION, "session_id"])
     kept = keep_longest(distinct, rules.top_sessions, _EDITION)
     return song_chart(kept, rules.top_songs, _EDITION)
 

@@ -36,7 +36,7 @@ class ListenHistory:
 
     def load(self, listens: DataFrame) -> None:
         """Start the history with an export."""
-        distinct = collapse_repeats(listens).drop("copies")
+        distinct = collapse_repeats(listens)
         self.table.create(distinct.withColumn("received_at", F.lit(None).cast("timestamp")))
 
     def unseen(self, deliveries: DataFrame) -> DataFrame:

@@ -61,26 +61,29 @@ class SessionTable:
         that take in an arrival are counted afresh from the log, which is why absorbing the same
         listens twice is harmless. Only the periods that those sessions cover are rewritten.
         """
+        first_period = self._first_period_in_reach(arrivals)
+        if first_period is None:
+            return
+        stored = self.table.read(p for p in self.table.partitions() if p >= first_period)
         spans = cell_spans(arrivals, self.gap_seconds)
-        within_reach = self.table.read(self._periods_within_reach(arrivals))
         fused = materialize(
             fuse_spans(
-                within_reach.unionByName(spans, allowMissingColumns=True),
+                stored.unionByName(spans, allowMissingColumns=True),
                 self.gap_seconds,
                 tracks_count=F.sum("tracks_count"),
                 history_sessions=F.coalesce(F.sum("history_sessions"), F.lit(0)),
                 is_changed=F.count("cell") > 0,
             ).select(*SPAN, *_COUNTS, "is_changed")
         )
-        changed = fused.where("is_changed").select(*SPAN, "history_sessions")
-        periods = self._periods_covered(changed)
-        if not periods:
-            return
 
-        listens = join_sessions(self.log.read(periods), changed)
+        changed = fused.where("is_changed").select(*SPAN, "history_sessions")
+        covered = self._periods_covered(changed)
+        listens = join_sessions(self.log.read(covered), changed)
         recounted = listens.groupBy(*changed.columns).agg(
             count_plays(listens), F.count_distinct("track_id").alias("tracks_count")
         )
+        # A changed session may have begun before the first period, but none can end there.
+        periods = [period for period in covered if period >= first_period]
         unchanged = fused.where(~F.col("is_changed") & self.table.partitioning.value.isin(periods))
         self.table.replace(periods, unchanged.drop("is_changed").unionByName(recounted))
 
@@ -89,12 +92,11 @@ class SessionTable:
         bounds = sessions.select(*SPAN)
         return join_sessions(self.log.read(self._periods_covered(bounds)), bounds)
 
-    def _periods_within_reach(self, arrivals: DataFrame) -> list[str]:
-        """The stored periods whose sessions end late enough to take in an arrival."""
+    def _first_period_in_reach(self, arrivals: DataFrame) -> str | None:
+        """The first period whose sessions may end late enough to take in an arrival, if any."""
         earliest_end = F.timestamp_seconds(F.min(F.unix_seconds("start_time")) - self.gap_seconds)
         reach = arrivals.agg(earliest_end.alias("session_end"))
-        first = reach.select(self.table.partitioning.value).first()[0]
-        return [period for period in self.table.partitions() if first and period >= first]
+        return reach.select(self.table.partitioning.value).first()[0]
 
     def _periods_covered(self, sessions: DataFrame) -> list[str]:
         days = F.sequence(time_slice("session_start", DAY), time_slice("session_end", DAY))

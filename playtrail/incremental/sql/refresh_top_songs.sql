@@ -1,4 +1,6 @@
-WITH weeks AS (SELECT DISTINCT date_trunc('week', received_at)::DATE AS week_start FROM listen_feed),
+WITH weeks AS (
+    SELECT DISTINCT date_trunc('week', received_at)::DATE AS week_start FROM listen_feed
+),
 known AS (
     SELECT week_start, user_id, start_time, track_id, min(track_name) AS track_name,
         start_time - lag(start_time) OVER (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtrail.operators.copies import collapse_repeats
 from playtrail.operators.sessions import session_lengths
@@ -44,7 +45,8 @@ def export_and_reload_listens(
 
 def deduplicate_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listen once, with the number of times that it was logged."""
-    return collapse_repeats(read_complete_listens(spark, data_dir, "track_name"))
+    listens = read_complete_listens(spark, data_dir, "track_name")
+    return collapse_repeats(listens, F.count("*").alias("copies"))
 
 
 def top_songs_after_cleaning(

@@ -4,5 +4,6 @@ SELECT count(*) AS song_count,
     max(plays) AS max_plays,
     min(plays) AS min_plays,
     avg(distinct_users) AS avg_users_per_song,
-    coalesce(list(track_id ORDER BY plays DESC, track_name NULLS FIRST, track_id)[:5], []) AS top_five
+    coalesce(list(track_id ORDER BY plays DESC, track_name NULLS FIRST, track_id)[:5], [])
+        AS top_five
 FROM main_chart

@@ -46,7 +46,7 @@ def find_communities(
 
 
 def attachment(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """``members`` with the ``weight`` of their edges and the part of it ``inside`` the community."""
+    """``members`` with the ``weight`` of their edges and its part ``inside`` the community."""
     ends = _relabel(both_directions(edges), "target", members)
     return (
         ends.withColumnRenamed("source", "node")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.schemas import LISTEN_KEY
@@ -17,10 +17,10 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def collapse_repeats(listens: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per user, time and track, with its smallest name and its number of ``copies``."""
+def collapse_repeats(listens: DataFrame, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
+    """One row per user, time and track, with its smallest name and any further ``measures``."""
     return listens.groupBy(*per, *LISTEN_KEY).agg(
-        F.min("track_name").alias("track_name"), F.count("*").alias("copies")
+        F.min("track_name").alias("track_name"), *measures
     )
 
 

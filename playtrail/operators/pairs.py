@@ -1,97 +1,166 @@
-"""Pairs of items that share groups, found without pairing up whole groups."""
+"""Pairs of items that share many baskets, counted exactly without a row for every pair.
+
+Items are put in an order, and the earlier item of a pair leads it. Leaders are dealt into shards
+of about equal work. A shard receives its leaders' baskets as arrays, once each, counts partners in
+memory and returns only the frequent ones. Two things could still overload a shard:
+
+* A popular leader. Its baskets are split over several shards, and their counts are added up.
+  Popular items come last in the order, so they lead only the few pairs among themselves.
+* A giant basket. The ``min_together - 1`` largest are not searched at all, since a frequent pair
+  also shares another one. Each item carries one bit for each of them, which completes the count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.copies import spread
+from playtrail.operators.copies import shuffle_partitions, spread
 from playtrail.operators.joins import lookup
-from playtrail.operators.ranking import top_rows, with_row_number
+from playtrail.operators.ranking import top_rows
 from playtrail.storage.scratch import materialize
 
-TILE_SIDE = 256
+# The basket members that one shard looks at, on average, and that travel in one array.
+SHARD_WORK = 8_000_000
+ARRAY_SIZE = 4_096
+
+# An item's code holds, from the highest bit down: whether it is popular, its id, and the giants.
+_POPULAR = 1 << 62
+_MAX_GIANTS = 8
+_GIANT_BITS = (1 << _MAX_GIANTS) - 1
 
+# Several shards for each task even out the chance differences between them.
+_MIN_SHARDS_PER_TASK = 8
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, group: str, size: str, tile_side: int = TILE_SIDE
+
+def frequent_pairs(
+    memberships: DataFrame,
+    min_together: int,
+    shard_work: int = SHARD_WORK,
+    array_size: int = ARRAY_SIZE,
 ) -> DataFrame:
-    """Join on ``group``, whose number of members both sides give in their ``size`` column.
+    """All pairs of items that share at least ``min_together`` baskets.
 
-    The matches of a large group are cut into square tiles, each made by a task of its own.
+    ``memberships`` is a stored table of distinct ``basket`` and ``item``. The result has ``item_a``
+    < ``item_b``, the baskets they are in ``together``, and each one's ``baskets_a``, ``baskets_b``.
     """
-    stripes = F.ceil(F.col(size) / tile_side)
-    every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1))
-    tile = [group, "tile_row", "tile_column"]
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), stripes))
-        return spread(placed.withColumn(other, every_stripe).drop(size), *tile)
+    if min_together < 1:
+        raise ValueError("min_together must be at least 1")
+    placed = lookup(memberships, _baskets(memberships, min_together), ["basket"])
+    items = _items(placed, min_together, shard_work)
+    is_popular = F.col("code") >= _POPULAR
+    total_work, has_popular = items.agg(F.sum("work"), F.bool_or(is_popular)).fillna(0).first()
+
+    fewest_shards = _MIN_SHARDS_PER_TASK * shuffle_partitions(items)
+    shards = max(math.ceil(total_work / shard_work), fewest_shards)
+    part = F.pmod(F.xxhash64("basket"), F.ceil(F.col("work") / shard_work))
+    members = materialize(
+        lookup(placed.where(_is_searched()), items, ["item"]).select(
+            "basket",
+            "code",
+            F.ceil(F.col("size") / array_size).alias("arrays"),
+            F.pmod(F.xxhash64("code", part), shards).alias("shard"),
+        )
+    )
 
-    rows, columns = tiled(left, "tile_row", "tile_column"), tiled(right, "tile_column", "tile_row")
-    return rows.join(columns.hint("merge"), tile).drop("tile_row", "tile_column")
+    pairs = _sightings(members.where(~is_popular), members, min_together)
+    if has_popular:
+        parts = _sightings(members.where(is_popular), members, min_together=1)
+        pairs = pairs.union(parts.groupBy("leader", "partner").agg(F.sum("sightings")))
+    shared_giants = F.col("leader").bitwiseAND(F.col("partner")).bitwiseAND(_GIANT_BITS)
+    counted = pairs.withColumn("together", F.col("sightings") + F.bit_count(shared_giants))
+    return _named(counted.where(F.col("together") >= min_together), items)
+
+
+def _baskets(memberships: DataFrame, min_together: int) -> DataFrame:
+    """Each basket's ``size`` and its ``giant_bit``, which is 0 for all but the largest."""
+    sizes = materialize(memberships.groupBy("basket").agg(F.count("*").alias("size")))
+    giants = top_rows(sizes, [F.desc("size"), "basket"], min(min_together - 1, _MAX_GIANTS))
+    bits = (
+        F.when(F.col("basket") == giant.basket, 1 << place)
+        for place, giant in enumerate(giants.collect())
+    )
+    return sizes.withColumn("giant_bit", F.coalesce(*bits, F.lit(0)))
 
 
-def frequent_pairs(
-    memberships: DataFrame, min_together: int, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """All pairs of items that share at least ``min_together`` baskets, counted exactly.
+def _is_searched() -> Column:
+    return (F.col("giant_bit") == 0) & (F.col("size") > 1)
 
-    ``memberships`` holds distinct rows of ``basket`` and ``item``. The result has ``item_a`` <
-    ``item_b``, the baskets they are in ``together``, and each one's ``baskets_a``, ``baskets_b``.
 
-    This is a prefix filter. Every item sets its ``min_together - 1`` largest baskets aside, and
-    the item whose set-aside baskets are larger leads a pair. A frequent pair must also share one
-    of the leader's other baskets, so partners are sought only there, and most items never seek any
-    in a huge basket. A shared basket that the leader set aside was set aside by the partner too,
-    so intersecting the two short lists completes the count.
-    """
-    if min_together < 2:
-        raise ValueError("min_together must be at least 2")
-    supports = materialize(
-        memberships.groupBy("item")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_together)
-    )
-    common = lookup(memberships, supports.select("item"), ["item"], "left_semi")
-    sizes = common.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(common, sizes, ["basket"]))
-
-    basket_order = F.struct("size", "basket")
-    set_aside = (
-        top_rows(sized, [F.desc("size"), F.desc("basket")], min_together - 1, ["item"])
-        .groupBy("item")
-        .agg(F.collect_list("basket").alias("set_aside"), F.min(basket_order).alias("border"))
+def _items(placed: DataFrame, min_together: int, shard_work: int) -> DataFrame:
+    """The items that can be in a frequent pair, with the ``work`` of leading and their ``code``."""
+    popular = F.when(F.col("work") > shard_work, _POPULAR).otherwise(0)
+    code = popular + F.shiftleft(F.monotonically_increasing_id(), _MAX_GIANTS) + F.col("giants")
+    return materialize(
+        placed.groupBy("item")
+        .agg(
+            F.count("*").alias("baskets"),
+            F.sum(F.when(_is_searched(), F.col("size"))).alias("work"),
+            F.bit_or("giant_bit").alias("giants"),
+        )
+        .where((F.col("baskets") >= min_together) & F.col("work").isNotNull())
+        .select("item", "baskets", "work", code.alias("code"))
     )
-    items = materialize(
-        with_row_number(set_aside.join(supports, "item"), [F.desc("border"), "item"], "item_no")
+
+
+def _sightings(leaders: DataFrame, members: DataFrame, min_together: int) -> DataFrame:
+    """In how many baskets of a shard a ``leader`` meets each ``partner`` that it meets enough."""
+
+    def count_partners(shard: pd.DataFrame) -> pd.DataFrame:
+        baskets_of = defaultdict(list)
+        for codes, partners in zip(shard["leaders"], shard["partners"], strict=True):
+            for leader in codes.tolist():
+                baskets_of[leader].append(partners)
+
+        pairs = []
+        for leader, baskets in baskets_of.items():
+            seen = np.concatenate(baskets)
+            partners, sightings = np.unique(seen[seen > leader], return_counts=True)
+            shared_giants = np.bitwise_count(partners & (leader & _GIANT_BITS))
+            is_frequent = sightings + shared_giants >= min_together
+            partners, sightings = partners[is_frequent], sightings[is_frequent]
+            pairs.append(np.column_stack([np.full_like(partners, leader), partners, sightings]))
+        return pd.DataFrame(np.concatenate(pairs), columns=["leader", "partner", "sightings"])
+
+    return (
+        spread(_beside_their_baskets(leaders, members), "shard")
+        .groupBy("shard")
+        .applyInPandas(count_partners, "leader long, partner long, sightings long")
     )
 
-    members = lookup(sized, items.select("item", "item_no", "border"), ["item"])
-    leaders = members.where(basket_order < F.col("border"))
-    sightings = (
-        tiled_join(
-            leaders.select("basket", "size", F.col("item_no").alias("leader_no")),
-            members.select("basket", "size", F.col("item_no").alias("partner_no")),
-            "basket",
-            "size",
-            tile_side,
-        )
-        .where(F.col("leader_no") < F.col("partner_no"))
-        .groupBy("leader_no", "partner_no")
-        .count()
+
+def _beside_their_baskets(leaders: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``shard`` and basket, the shard's ``leaders`` and the basket's ``partners``."""
+    partner_arrays = members.groupBy(
+        "basket", F.pmod(F.xxhash64("code"), F.col("arrays")).alias("array_no")
+    ).agg(F.sort_array(F.collect_list("code")).alias("partners"))
+    # Items up to the first leader are nobody's partners here, so they need not travel.
+    first_needed = (F.array_position("partners", F.array_min("leaders")) + 1).cast("int")
+    needed = F.slice("partners", first_needed, F.size("partners")).alias("partners")
+    return (
+        leaders.groupBy("basket", "arrays", "shard")
+        .agg(F.collect_list("code").alias("leaders"))
+        .withColumn("array_no", F.explode(F.sequence(F.lit(0), F.col("arrays") - 1)))
+        .join(partner_arrays.hint("merge"), ["basket", "array_no"])
+        .select("shard", "leaders", needed)
     )
-    for role in ("leader", "partner"):
-        details = F.struct("item", "baskets", "set_aside").alias(role)
-        described = items.select(F.col("item_no").alias(f"{role}_no"), details)
-        sightings = sightings.join(described, f"{role}_no")
 
-    both_aside = F.size(F.array_intersect("leader.set_aside", "partner.set_aside"))
-    a, b = F.least("leader", "partner"), F.greatest("leader", "partner")
-    return sightings.select(
+
+def _named(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace the codes by their items, the smaller one first."""
+    for role in ("leader", "partner"):
+        details = F.struct("item", "baskets").alias(f"{role}_item")
+        pairs = pairs.join(items.select(F.col("code").alias(role), details), role)
+    a, b = F.least("leader_item", "partner_item"), F.greatest("leader_item", "partner_item")
+    return pairs.select(
         a["item"].alias("item_a"),
         b["item"].alias("item_b"),
-        (F.col("count") + both_aside).alias("together"),
+        "together",
         a["baskets"].alias("baskets_a"),
         b["baskets"].alias("baskets_b"),
-    ).where(F.col("together") >= min_together)
+    )

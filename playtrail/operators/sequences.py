@@ -147,7 +147,8 @@ def _carry_forward_by_hour(rows: DataFrame, column: str) -> DataFrame:
     key = ["hour", "user_id"]
     hourly = rows.withColumn("hour", time_slice("start_time", HOUR))
     has_value = F.col(column).isNotNull()
-    closing = hourly.where(has_value).groupBy(*key).agg(F.max_by(column, "start_time").alias(column))
+    last_value = F.max_by(column, "start_time").alias(column)
+    closing = hourly.where(has_value).groupBy(*key).agg(last_value)
     hours_of_user = Window.partitionBy("user_id").orderBy("hour")
     earlier_hours = hours_of_user.rangeBetween(Window.unboundedPreceding, -1)
     opening = (

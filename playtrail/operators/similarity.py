@@ -7,8 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
-from playtrail.operators.pairs import tiled_join
+from playtrail.operators.joins import lookup, tiled_join
 from playtrail.storage.scratch import materialize
 
 # Bands computed side by side; few enough for the aggregation to stay in generated code.

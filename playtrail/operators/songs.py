@@ -31,7 +31,7 @@ def song_audience(listens: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("profile_rows"), F.collect_set("country").alias("countries"))
     )
-    plays = listens.groupBy(*SONG, "user_id").agg(F.count("*").alias("plays"))
+    plays = listens.groupBy(*SONG, "user_id").agg(count_plays(listens))
     by_country = lookup(plays, listeners, ["user_id"], "left").select(
         *SONG,
         "user_id",
@@ -66,9 +66,13 @@ def song_chart(
     return top_rows(totals, chart_order(identifier), count, per, rank="song_rank")
 
 
+def headline_songs(chart: DataFrame) -> DataFrame:
+    """The first five songs of a chart, with their ``song_rank``."""
+    return top_rows(chart, chart_order(), HEADLINE_SONGS, rank="song_rank")
+
+
 def chart_summary(chart: DataFrame) -> DataFrame:
     """One row of statistics over a chart, with the track ids of its first five songs."""
-    headline = top_rows(chart, chart_order(), HEADLINE_SONGS, rank="song_rank")
     statistics = chart.agg(
         F.count("*").alias("song_count"),
         F.sum("plays").alias("total_plays"),
@@ -77,7 +81,7 @@ def chart_summary(chart: DataFrame) -> DataFrame:
         F.min("plays").alias("min_plays"),
         F.avg("distinct_users").alias("avg_users_per_song"),
     )
-    return statistics.withColumn("top_five", headline.agg(ranked_track_ids()).scalar())
+    return statistics.withColumn("top_five", headline_songs(chart).agg(ranked_track_ids()).scalar())
 
 
 def ranked_track_ids() -> Column:

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.times import DAY, HOUR, time_slice, utc_date, week_start
 from playtrail.operators.spans import cell_spans, find_sessions, number_spans
+from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.sources.listens import read_complete_listens, read_timelines
 
+# More plays than this within an hour point to a shared or automated account.
+MAX_PLAYS_PER_HOUR = 30
+
 
 def listening_habits(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per user: volume, sessions, variety, active days, longest streak and favourite."""
@@ -99,10 +103,8 @@ def weekly_cohort_retention(
     )
 
 
-def implausible_listening_rates(
-    spark: SparkSession, data_dir: str, *, max_plays_per_hour: int = 30
-) -> DataFrame:
-    """Each user's densest hour of listening; shared and automated accounts are flagged.
+def listening_rates(listens: Timelines, max_plays_per_hour: int = MAX_PLAYS_PER_HOUR) -> DataFrame:
+    """Each user's most plays in any hour, and their plays that ended an hour with too many.
 
     Users are swept one day at a time, with the previous day's last hour copied in, and a hot
     user's plays are summed by second first. The count for the hour up to a second is the
@@ -117,8 +119,7 @@ def implausible_listening_rates(
     )
     dense_plays = sum_if(F.col("hour_plays") > max_plays_per_hour, "copies")
     return (
-        read_timelines(spark, data_dir)
-        .select("user_id", F.unix_seconds("start_time").alias("second"))
+        listens.select("user_id", F.unix_seconds("start_time").alias("second"))
         .with_copies()
         .union()
         .withColumn("day", F.explode(F.sequence(own_day, F.floor((second + HOUR - 1) / DAY))))
@@ -134,6 +135,13 @@ def implausible_listening_rates(
     )
 
 
+def implausible_listening_rates(
+    spark: SparkSession, data_dir: str, *, max_plays_per_hour: int = MAX_PLAYS_PER_HOUR
+) -> DataFrame:
+    """Each user's densest hour of listening; shared and automated accounts are flagged."""
+    return listening_rates(read_timelines(spark, data_dir), max_plays_per_hour)
+
+
 def _rhythms(listens: DataFrame, gap_seconds: int) -> DataFrame:
     """Each user's sessions and active days, both from cells that are also cut at midnight."""
     dated = listens.withColumn("day", time_slice("start_time", DAY))

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import month_start, week_start
-from playtrail.operators.copies import count_copies
 from playtrail.operators.joins import with_country
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.sessions import session_lengths
-from playtrail.operators.songs import ranked_track_ids, song_audience, song_chart
+from playtrail.operators.songs import song_audience, song_chart
 from playtrail.operators.spans import SPAN, join_sessions, session_duration
-from playtrail.plans.contenders import contenders, fuse_with_bounds, keep_longest
-from playtrail.plans.longest import longest
+from playtrail.plans.longest import longest, read_listens_of
 from playtrail.schemas import LISTENS, SONG
-from playtrail.settings import DEFAULT_RULES, TOP_SESSIONS, TOP_SONGS, ChartRules
+from playtrail.settings import DEFAULT_RULES, ChartRules
 from playtrail.sources.listens import (
     read_complete_listens,
     read_listens,
@@ -61,7 +57,7 @@ def top_songs_per_country(
     """The top songs of each country's longest sessions. An unknown country counts as one."""
     sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     located = with_country(sessions, read_user_countries(spark, data_dir))
-    return _chart_per("country", spark, data_dir, located, rules)
+    return _chart_per("country", located, data_dir, rules)
 
 
 def top_songs_per_month(
@@ -70,7 +66,7 @@ def top_songs_per_month(
     """The top songs of the longest sessions begun in each month."""
     sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     dated = sessions.withColumn("month_start", month_start("session_start"))
-    return _chart_per("month_start", spark, data_dir, dated, rules)
+    return _chart_per("month_start", dated, data_dir, rules)
 
 
 def top_songs_by_length_measure(
@@ -82,7 +78,7 @@ def top_songs_by_length_measure(
         .withColumns({"tracks": F.col("tracks_count"), "duration": session_duration()})
         .unpivot(["session_id", *SPAN], ["tracks", "plays", "duration"], "length_measure", "length")
     )
-    return _chart_per("length_measure", spark, data_dir, lengths, rules, length="length")
+    return _chart_per("length_measure", lengths, data_dir, rules, length="length")
 
 
 def top_artists_in_longest_sessions(
@@ -120,37 +116,6 @@ def top_artists_in_longest_sessions(
     return ranked.select(*artist, "plays", "sessions", "artist_rank", lift)
 
 
-def session_gap_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    gaps_minutes: Sequence[int] = (5, 10, 20, 30, 60),
-    top_sessions: int = TOP_SESSIONS,
-    top_songs: int = TOP_SONGS,
-) -> DataFrame:
-    """How the sessions and the final chart change with the pause that ends a session.
-
-    The listens are split into sessions once, at the narrowest gap. Wider gaps only fuse those.
-    """
-    per, gaps = ["gap_minutes"], sorted(set(gaps_minutes))
-    listens = read_timelines(spark, data_dir, "track_name")
-    parts = session_lengths(listens, 60 * gaps[0]).withColumn("gap_minutes", F.explode(F.lit(gaps)))
-    sessions = fuse_with_bounds(parts, 60 * F.col("gap_minutes"), per)
-    counts = sessions.groupBy(*per).agg(
-        F.count("*").alias("sessions"),
-        F.count_if(F.col("plays") == 1).alias("single_play_sessions"),
-        F.avg("plays").alias("avg_plays"),
-    )
-
-    heard = join_sessions(listens.union(), contenders(sessions, top_sessions, per))
-    songs = count_copies(heard.select(*per, "session_id", "user_id", *SONG))
-    kept = keep_longest(songs, top_sessions, per)
-    records = kept.groupBy(*per).agg(F.max("tracks_count").alias("max_tracks_count"))
-    top_track_ids = ranked_track_ids().alias("top_track_ids")
-    charts = song_chart(kept, top_songs, per).groupBy(*per).agg(top_track_ids)
-    return counts.join(records, per).join(charts, per)
-
-
 def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
     """Each week's tracks with most listeners, with last week's place and weeks on the chart."""
     totals = (
@@ -173,14 +138,8 @@ def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -
 
 
 def _chart_per(
-    group: str,
-    spark: SparkSession,
-    data_dir: str,
-    sessions: DataFrame,
-    rules: ChartRules,
-    length: str = "tracks_count",
+    group: str, sessions: DataFrame, data_dir: str, rules: ChartRules, length: str = "tracks_count"
 ) -> DataFrame:
     """The top songs of the longest ``sessions`` for each value of their ``group`` column."""
     winners = longest(sessions, rules.top_sessions, [group], length)
-    heard = join_sessions(read_complete_listens(spark, data_dir, "track_name"), winners)
-    return song_chart(heard, rules.top_songs, [group])
+    return song_chart(read_listens_of(winners, data_dir), rules.top_songs, [group])

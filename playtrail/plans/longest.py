@@ -17,7 +17,12 @@ from playtrail.operators.spans import SPAN, join_sessions, session_id
 from playtrail.operators.timelines import Timelines
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY, SONG
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources.listens import RAW_NAMES, typed_listens, typed_timelines
+from playtrail.sources.listens import (
+    RAW_NAMES,
+    read_complete_listens,
+    typed_listens,
+    typed_timelines,
+)
 from playtrail.storage.scratch import materialize
 
 TOP_SESSION_COLUMNS = ("session_id", *LISTEN_COLUMNS, "tracks_count")
@@ -36,6 +41,12 @@ def longest(
     return materialize(top_rows(candidates, length_order(length), count, per))
 
 
+def read_listens_of(sessions: DataFrame, data_dir: str) -> DataFrame:
+    """The history's complete listens that lie in the stored ``sessions``, with their titles."""
+    listens = read_complete_listens(sessions.sparkSession, data_dir, "track_name")
+    return join_sessions(listens, sessions)
+
+
 def top_session_listens(raw: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
     """The typed listens of the longest sessions, with ``session_id`` and ``tracks_count``.
 

@@ -1,4 +1,6 @@
-WITH longest AS (SELECT session_id FROM session_table ORDER BY tracks_count DESC, session_id LIMIT 50),
+WITH longest AS (
+    SELECT session_id FROM session_table ORDER BY tracks_count DESC, session_id LIMIT 50
+),
 heard AS (SELECT * FROM session_listens JOIN longest USING (session_id)),
 chart AS (
     SELECT artist_id, count(*) AS plays, count(DISTINCT session_id) AS sessions,

@@ -1,7 +1,9 @@
 WITH longest AS (
     SELECT date_trunc('month', session_start)::DATE AS month_start, session_id
     FROM session_table
-    QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY tracks_count DESC, session_id) <= 50
+    QUALIFY row_number() OVER (
+        PARTITION BY month_start ORDER BY tracks_count DESC, session_id
+    ) <= 50
 )
 SELECT month_start, track_id, track_name, count(*) AS plays,
     count(DISTINCT user_id) AS distinct_users,

@@ -1,23 +1,21 @@
-"""Reports that show what is wrong with the inputs and results, and how much it matters."""
+"""Reports that show what is wrong with the raw inputs, and how much it matters."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.text import empty_to_null, has_text
+from playtrail.functions.times import DAY, HOUR
 from playtrail.operators.joins import lookup
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.songs import chart_order
-from playtrail.plans.longest import top_session_listens
-from playtrail.quality.checks import enforce
-from playtrail.quality.quarantine import listen_faults
-from playtrail.quality.suites import check_chart, check_top_sessions
-from playtrail.schemas import LISTEN_LINES, LISTENS, SONG
-from playtrail.settings import DEFAULT_RULES, TOP_SONGS, ChartRules
+from playtrail.quality.quarantine import has_fault, listen_faults, timing_faults
+from playtrail.schemas import LISTEN_LINES, LISTENS
 from playtrail.sources.line_archive import HEADER_LINE, header_line
-from playtrail.sources.listens import read_listens
+from playtrail.sources.listens import read_complete_feed, read_listens
 from playtrail.sources.profiles import read_profiles
 from playtrail.sources.tables import read_table
 from playtrail.storage.scratch import materialize
@@ -34,31 +32,6 @@ _BLANK_LINE = r"^[ \t]*\z"
 _OPEN_QUOTE = r'(?:^|\t)"(?![^\t]*"(?:\t|\z))'
 
 
-def top_session_quality_report(
-    spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES, strict: bool = False
-) -> DataFrame:
-    """The checks on the listens of the longest sessions. Strict mode raises on a failed error."""
-    listens = top_session_listens(read_table(spark, data_dir, LISTENS), rules)
-    report = materialize(check_top_sessions(listens, rules.top_sessions))
-    enforce(report, strict)
-    return report.drop("suite")
-
-
-def results_quality_report(
-    spark: SparkSession, data_dir: str, *, top_songs: int = TOP_SONGS
-) -> DataFrame:
-    """The result checks on the all-time chart (scope ``all``) and on its head (scope ``top``)."""
-    listens = read_listens(spark, data_dir, ("user_id", *SONG))
-    songs = materialize(
-        listens.groupBy(*SONG).agg(
-            F.count("*").alias("plays"), F.count_distinct("user_id").alias("distinct_users")
-        )
-    )
-    whole = check_chart(songs, None, "all")
-    head = check_chart(top_rows(songs, chart_order(), top_songs), top_songs, "top")
-    return whole.unionByName(head).withColumnRenamed("suite", "scope").drop("severity")
-
-
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived listen lines that a lenient read skips, pads, cuts or swallows, and why."""
     text = F.col("line_text")
@@ -165,3 +138,29 @@ def profile_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     extra_plays = F.col("plays") * F.greatest(rows - 1, F.lit(0))
     users = listeners.join(accounts, "user_id", "full").fillna(0)
     return users.withColumns({"extra_plays": extra_plays, "status": status})
+
+
+def delivery_delay_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits_seconds: Sequence[int] = (60, 600, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY),
+) -> DataFrame:
+    """How many of the feed's complete listens each limit on the delay would accept.
+
+    A stream's state grows with that limit, so this shows what a longer wait would buy.
+    """
+    outcomes = []
+    for limit in sorted(set(limits_seconds)):
+        faults = timing_faults(limit)
+        timely = F.count_if(~has_fault(faults))
+        outcomes.append(
+            F.struct(
+                F.lit(limit).alias("max_delay_seconds"),
+                timely.alias("timely"),
+                *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+                F.try_divide(timely, F.count("*")).alias("timely_share"),
+            )
+        )
+    totals = read_complete_feed(spark, data_dir).agg(F.array(*outcomes).alias("outcomes"))
+    return totals.select(F.inline("outcomes"))

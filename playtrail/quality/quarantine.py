@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from playtrail.functions.text import has_text
 from playtrail.functions.times import midnight
 from playtrail.schemas import LISTEN_COLUMNS, LISTENS
-from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN, MAX_TRACK_NAME_LENGTH
+from playtrail.settings import (
+    EARLIEST_LISTEN,
+    LATEST_LISTEN,
+    MAX_DELAY_SECONDS,
+    MAX_TRACK_NAME_LENGTH,
+)
 from playtrail.sources.listens import typed_listens
 from playtrail.sources.tables import read_table, write_table
 from playtrail.storage import folders
@@ -36,6 +41,12 @@ def listen_faults() -> dict[str, Column]:
     }
 
 
+def timing_faults(max_delay_seconds: int = MAX_DELAY_SECONDS) -> dict[str, Column]:
+    """Whether a delivery came more than the allowed delay after its listen, or before it."""
+    delay = F.unix_micros("received_at") - F.unix_micros("start_time")
+    return {"late": delay > max_delay_seconds * 1_000_000, "early": delay < 0}
+
+
 def fault_names(faults: Mapping[str, Column]) -> Column:
     """The names of the faults that a row has, in their given order."""
     return F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))

@@ -44,7 +44,6 @@ from playtrail.plans.catalog import (
 )
 from playtrail.plans.charts import (
     listens_with_country,
-    session_gap_sweep,
     song_totals,
     top_artists_in_longest_sessions,
     top_songs_by_length_measure,
@@ -67,6 +66,12 @@ from playtrail.plans.flow import (
     track_transitions,
     tracks_heard_together,
 )
+from playtrail.plans.robustness import (
+    session_gap_sweep,
+    top_song_concentration,
+    top_songs_by_session_cutoff,
+    top_songs_without_flagged_accounts,
+)
 from playtrail.plans.sessions import (
     country_month_session_totals,
     longest_sessions,
@@ -79,14 +84,19 @@ from playtrail.plans.sessions import (
     sessionize_app_events,
     sessionize_listens,
 )
-from playtrail.quality.quarantine import quarantine_listens
-from playtrail.quality.reports import (
+from playtrail.quality.input_reports import (
+    delivery_delay_profile,
     listen_column_profile,
     malformed_line_report,
     profile_join_audit,
+    unexpected_value_summary,
+)
+from playtrail.quality.quarantine import quarantine_listens
+from playtrail.quality.run_reports import (
+    chart_input_quality_report,
+    chart_play_accounting,
     results_quality_report,
     top_session_quality_report,
-    unexpected_value_summary,
 )
 from playtrail.sources.line_archive import read_listen_files, read_profile_files
 from playtrail.streaming.ingest import stream_ingest_listens, stream_quality_monitor
@@ -100,9 +110,12 @@ __all__ = [
     "approx_similar_listeners",
     "approx_track_listeners",
     "artist_communities",
+    "chart_input_quality_report",
+    "chart_play_accounting",
     "compute_top_sessions_job",
     "country_month_session_totals",
     "deduplicate_listens",
+    "delivery_delay_profile",
     "export_and_reload_listens",
     "fit_session_gap_mixture",
     "forecast_daily_sessions",
@@ -151,13 +164,16 @@ __all__ = [
     "stream_trending_tracks",
     "top_artists_in_longest_sessions",
     "top_session_quality_report",
+    "top_song_concentration",
     "top_songs_after_cleaning",
     "top_songs_by_length_measure",
     "top_songs_by_name",
+    "top_songs_by_session_cutoff",
     "top_songs_end_to_end",
     "top_songs_from_files",
     "top_songs_per_country",
     "top_songs_per_month",
+    "top_songs_without_flagged_accounts",
     "track_identity_groups",
     "track_name_conflicts",
     "track_pagerank",

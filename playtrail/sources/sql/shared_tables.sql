@@ -18,14 +18,14 @@ archived_rows AS NOT MATERIALIZED (
     WHERE line_no <> 1 AND NOT regexp_full_match(line_text, '[ \t]*')
 ),
 raw_listens AS NOT MATERIALIZED (
-    SELECT 'history' AS origin, NULL::TIMESTAMP AS received_at,
+    SELECT 'history' AS origin, NULL::BIGINT AS delivery_id, NULL::TIMESTAMP AS received_at,
         userid, "timestamp", artid, artname, traid, traname
     FROM listens
     UNION ALL
-    SELECT 'feed', received_at, userid, "timestamp", artid, artname, traid, traname
+    SELECT 'feed', delivery_id, received_at, userid, "timestamp", artid, artname, traid, traname
     FROM listen_feed
     UNION ALL
-    SELECT 'files', NULL, fields[1], fields[2], fields[3], fields[4], fields[5], fields[6]
+    SELECT 'files', NULL, NULL, fields[1], fields[2], fields[3], fields[4], fields[5], fields[6]
     FROM archived_rows
     WHERE archive = 'listens'
 ),
@@ -57,7 +57,9 @@ timely_feed AS (
     SELECT * FROM complete_feed
     WHERE received_at BETWEEN start_time AND start_time + INTERVAL 24 HOURS
 ),
-profiles AS (SELECT nullif(userid, '') AS user_id, nullif(country, '') AS country FROM user_profiles),
+profiles AS (
+    SELECT nullif(userid, '') AS user_id, nullif(country, '') AS country FROM user_profiles
+),
 user_countries AS (
     SELECT user_id, min(country) AS country FROM profiles WHERE user_id IS NOT NULL GROUP BY user_id
 ),
@@ -94,7 +96,8 @@ labelled AS NOT MATERIALIZED (
 ),
 session_ranks AS NOT MATERIALIZED (
     SELECT origin, session_id, count(DISTINCT track_id) AS tracks_count,
-        row_number() OVER (PARTITION BY origin ORDER BY tracks_count DESC, session_id) AS session_rank
+        row_number() OVER (PARTITION BY origin ORDER BY tracks_count DESC, session_id)
+            AS session_rank
     FROM labelled
     GROUP BY origin, session_id
 ),

@@ -1,16 +1,17 @@
-"""The feed as a stream: reading it, judging delays, and replaying a stored feed."""
+"""The feed as a stream: reading it, running jobs on it, and replaying a stored feed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import cycle
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playtrail.quality.quarantine import timing_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
 from playtrail.settings import MAX_DELAY_SECONDS
 from playtrail.sources.listens import typed_listens
@@ -36,20 +37,10 @@ class FeedJob(Protocol):
         """The job's table as it stands."""
 
 
-def read_deliveries(
-    spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The stream of raw deliveries that land in ``inbox`` as Parquet files."""
+def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The stream of raw deliveries that land in or under ``inbox`` as Parquet files."""
     reader = spark.readStream.schema(LISTEN_FEED.schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
-
-
-def timing_faults() -> dict[str, Column]:
-    """Whether a delivery came more than the allowed delay after its listen, or before it."""
-    delay = F.unix_micros("received_at") - F.unix_micros("start_time")
-    return {"late": delay > MAX_DELAY_SECONDS * 1_000_000, "early": delay < 0}
+    return reader.option("recursiveFileLookup", True).parquet(inbox)
 
 
 def timely_listens(deliveries: DataFrame) -> DataFrame:
@@ -78,44 +69,67 @@ def each_batch(
 
 def catch_up(job: FeedJob, deliveries: DataFrame) -> None:
     """Start a job, let it process all deliveries that have arrived, and stop it."""
-    queries = []
-    try:
-        with _without_idle_batches(deliveries.sparkSession):
-            for writer in job.writers(deliveries):
-                queries.append(writer.trigger(availableNow=True).start())
+    with _running(job, deliveries, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+
+
+def follow(job: FeedJob, deliveries: DataFrame, every_seconds: int) -> None:
+    """Keep a job running, with a batch every so often, until one of its queries stops or fails."""
+    with _running(job, deliveries, processingTime=f"{every_seconds} seconds") as queries:
+        for query in cycle(queries):
+            if query.awaitTermination(timeout=1):
+                break
 
 
 def replay(
+    make_job: Callable[[SparkSession, str], FeedJob],
     spark: SparkSession,
     data_dir: str,
-    make_job: Callable[[SparkSession, str], FeedJob],
+    output_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Send the stored feed through a new job in order of arrival, and return the job's table.
+    """Send the stored feed through a job in order of arrival, and return the job's table.
 
     The feed is cut into equal spans of arrival time. The job is restarted from its checkpoint for
-    each, as a scheduled one would be.
+    each, as a scheduled one would be. Given the same ``output_dir`` again, the replay goes on with
+    the deliveries that arrived after the last one it sent.
     """
-    workspace = scratch_folder(spark, "replay")
-    inbox = folders.child(workspace, "inbox")
-    job = make_job(spark, folders.child(workspace, "output"))
+    output_dir = output_dir or scratch_folder(spark, "replay")
+    job, inbox = make_job(spark, output_dir), folders.child(output_dir, "inbox")
+    markers = folders.beside(inbox, ".progress")
 
     feed = read_table(spark, data_dir, LISTEN_FEED)
     arrival = F.unix_micros("received_at")
     first, last = feed.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    borders = [first + (last + 1 - first) * part // batches for part in range(batches + 1)]
-    for start, end in pairwise(F.timestamp_micros(F.lit(border)) for border in borders):
-        arrived = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        arrived.write.mode("append").parquet(inbox)
+    sent_until = max(map(int, folders.names_in(spark, markers)), default=first)
+    for part in range(1, batches + 1):
+        end = first + (last - first) * part // batches + 1
+        if end > sent_until:
+            span = (F.timestamp_micros(F.lit(border)) for border in (sent_until, end - 1))
+            arrived = feed.where(F.col("received_at").between(*span))
+            arrived.write.mode("overwrite").parquet(folders.child(inbox, str(sent_until)))
+            folders.write_note(spark, folders.child(markers, str(end)))
+            sent_until = end
         catch_up(job, read_deliveries(spark, inbox))
     return job.result()
 
 
+@contextmanager
+def _running(
+    job: FeedJob, deliveries: DataFrame, **trigger: bool | str
+) -> Iterator[list[StreamingQuery]]:
+    queries = []
+    try:
+        with _without_idle_batches(deliveries.sparkSession):
+            for writer in job.writers(deliveries):
+                queries.append(writer.trigger(**trigger).start())
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _without_idle_batches(spark: SparkSession) -> Iterator[None]:
     """No job waits for the watermark to emit rows, so old state can wait for the next data."""

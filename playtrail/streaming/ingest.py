@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtrail.functions.times import utc_date
-from playtrail.quality.quarantine import fault_names, has_fault, listen_faults
+from playtrail.quality.quarantine import fault_names, has_fault, listen_faults, timing_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY
 from playtrail.sources.listens import typed_listens
 from playtrail.storage import folders
 from playtrail.storage.partitioned import StoredTable, by_month
-from playtrail.streaming.feed import (
-    LISTEN_WATERMARK,
-    REPLAY_BATCHES,
-    each_batch,
-    replay,
-    timing_faults,
-)
+from playtrail.streaming.feed import LISTEN_WATERMARK, REPLAY_BATCHES, each_batch, replay
 
 _LANDED_SCHEMA = (
     "user_id string, start_time timestamp, track_id string, track_name string, delivery_id bigint"
@@ -103,17 +97,17 @@ class QualityMonitor:
 
 
 def stream_ingest_listens(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The listens that land from the stored feed: each timely, complete one exactly once."""
-    return replay(spark, data_dir, ListenIngest, batches)
+    return replay(ListenIngest, spark, data_dir, output_dir, batches)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The faults of the stored feed by hour of arrival, and the share of rows with any."""
-    return replay(spark, data_dir, QualityMonitor, batches)
+    return replay(QualityMonitor, spark, data_dir, output_dir, batches)
 
 
 def _daily_files(stream: DataFrame, time: str, folder: str) -> DataStreamWriter:

@@ -94,17 +94,17 @@ class LiveTopSongs:
 
 
 def stream_sessions(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The sessions of the stored feed's timely listens, with plays and exact distinct tracks."""
-    return replay(spark, data_dir, LiveSessions, batches)
+    return replay(LiveSessions, spark, data_dir, output_dir, batches)
 
 
 def stream_top_songs(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The chart that stands published once the stored feed has been played."""
-    return replay(spark, data_dir, LiveTopSongs, batches)
+    return replay(LiveTopSongs, spark, data_dir, output_dir, batches)
 
 
 def _session_table(

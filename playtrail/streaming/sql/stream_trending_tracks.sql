@@ -4,7 +4,8 @@ WITH windowed AS (
     FROM (SELECT DISTINCT user_id, start_time, track_id FROM timely_feed)
 )
 SELECT window_start,
-    row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, track_id)::INT AS track_rank,
+    row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, track_id)::INT
+        AS track_rank,
     track_id, count(*) AS plays
 FROM windowed
 GROUP BY window_start, track_id

@@ -33,7 +33,7 @@ class HourlyCountryPlays:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, countries: DataFrame) -> None:
-        self.countries = countries
+        self.countries = materialize(countries)
         self.listeners = StoredTable(
             spark,
             folders.child(output_dir, "hourly_listeners"),
@@ -117,15 +117,15 @@ class TrendingTracks:
 
 
 def stream_hourly_country_plays(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Plays and listeners of the stored feed's timely listens, by hour and country."""
-    countries = materialize(read_user_countries(spark, data_dir))
-    return replay(spark, data_dir, partial(HourlyCountryPlays, countries=countries), batches)
+    make_job = partial(HourlyCountryPlays, countries=read_user_countries(spark, data_dir))
+    return replay(make_job, spark, data_dir, output_dir, batches)
 
 
 def stream_trending_tracks(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The top ten tracks of each sliding day of the stored feed, each timely listen once."""
-    return replay(spark, data_dir, TrendingTracks, batches)
+    return replay(TrendingTracks, spark, data_dir, output_dir, batches)

@@ -7,11 +7,13 @@ import pytest
 
 from playtrail.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import write_tables
+from tests.support import ALL_USERS_HOT, configured, write_tables
+
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "playtrail tests",
         {
@@ -21,6 +23,11 @@ def spark():
             # Far from UTC and with daylight saving, to expose any result that depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # On tiny tables most of the time goes into compiling, so do less of that.
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,3 +55,10 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=[{}, ALL_USERS_HOT], ids=["ordinary users", "hot users"])
+def either_plan(spark, request):
+    """Runs a test once with the plans for ordinary users and once with those for hot ones."""
+    with configured(spark, request.param):
+        yield

@@ -5,7 +5,9 @@ from collections import defaultdict, namedtuple
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtrail import schemas
-from playtrail.definitions import with_shared_tables
+from playtrail.definitions import sql_definition, with_shared_tables
+from playtrail.operators.joins import BROADCAST_ROWS_SETTING
+from playtrail.operators.timelines import HOT_ROWS_SETTING
 
 TABLES = (
     schemas.LISTENS,
@@ -27,6 +31,11 @@ TABLES = (
 )
 TYPED_SCHEMA = "user_id string, start_time timestamp, track_id string, track_name string"
 
+# Settings under which small tables take the plans of huge ones.
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+ALL_USERS_HOT = {HOT_ROWS_SETTING: "0"}
+SOME_USERS_HOT = {HOT_ROWS_SETTING: "60"}
+
 # A Monday. Times without a zone mean UTC throughout the tests.
 ORIGIN = datetime(2024, 1, 1)
 
@@ -51,6 +60,10 @@ def raw_profile(user, country):
     return (user, None, None, country, None)
 
 
+def delivery(number, received_seconds, listen):
+    return (number, at(received_seconds), *listen)
+
+
 def frame(spark, schema, records):
     """A DataFrame from tuples."""
     schema = StructType.fromDDL(schema)
@@ -103,6 +116,13 @@ def select(data_dir, query):
     return connect(data_dir).sql(with_shared_tables(query)).fetchall()
 
 
+def assert_as_defined(result, name, data_dir):
+    """Compare a result's column names and rows with the SQL definition of a query."""
+    expected = connect(data_dir).sql(sql_definition(name))
+    assert result.columns == expected.columns
+    assert_same_rows(rows(result), expected.fetchall())
+
+
 @cache
 def complete_listens(data_dir):
     """The listens with a user, a time and a track, ordered by these three."""
@@ -132,17 +152,44 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def only_file_lines(folder):
+    """The lines of the one data file in a folder."""
+    (path,) = data_files(folder)
+    return path.read_text(encoding="utf-8").splitlines()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """Stands in for a job that dies."""
+
+
+@contextmanager
+def crashing(owner, name, on_call=1):
+    """Within a block, let the n-th call of a module's function or a class's method raise."""
+    original, calls = getattr(owner, name), count(1)
+
+    def maybe_crash(*arguments, **keywords):
+        if next(calls) == on_call:
+            raise Crash
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, maybe_crash):
+        yield
 
 
 def _arrow_table(records, schema):
@@ -155,7 +202,8 @@ def _without_zones(schema):
 
 
 def _sort_key(row):
-    return [(value is not None, f"{value:.6e}" if isinstance(value, float) else value) for value in row]
+    rounded = (f"{value:.6e}" if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in rounded]
 
 
 def _close(got, wanted):
