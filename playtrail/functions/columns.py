@@ -24,7 +24,15 @@ def is_one_of(name: str, values: Collection[object]) -> Column:
     """
     column = F.col(name)
     present = [value for value in values if value not in (None, "")]
-    is_listed = column.isNotNull() & column.isin(present)
+    is_listed = column.isNotNull() & _is_in(name, present)
     if len(present) == len(values):
         return is_listed
     return is_listed | column.isNull() | (column.cast("string") == "")
+
+
+def _is_in(name: str, values: list[object]) -> Column:
+    """``isin`` calls the JVM several times for each value, so texts go as one SQL expression."""
+    if not values or not all(isinstance(value, str) for value in values):
+        return F.col(name).isin(values)
+    texts = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"`{name}` IN ({texts})")

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import week_start
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.sessions import session_lengths
+from playtrail.operators.longest import longest_by_tracks
 from playtrail.operators.songs import song_chart
-from playtrail.operators.spans import cell_spans, join_sessions
-from playtrail.operators.timelines import Timelines
-from playtrail.plans.contenders import contenders, fuse_with_bounds, keep_longest
-from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
+from playtrail.operators.spans import cell_spans, find_sessions, fuse_spans, join_sessions
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources.listens import read_complete_feed, read_timelines
+from playtrail.sources.listens import read_complete_feed, read_complete_listens
 from playtrail.sources.tables import read_table
 from playtrail.storage import folders, tsv
 from playtrail.storage.scratch import materialize, scratch_folder
@@ -30,29 +28,31 @@ _EDITION = ["week_start"]
 
 
 def edition_charts(
-    history: Timelines, feed: DataFrame, weeks: Sequence[date], rules: ChartRules
+    history: DataFrame, feed: DataFrame, weeks: Sequence[date], rules: ChartRules
 ) -> DataFrame:
     """For each ``week_start``, the chart of the history and the deliveries up to that week's end.
 
-    The history is split into sessions once, whatever the number of weeks. Only the listens of
-    sessions that could be among an edition's longest are fetched, and each counts once.
+    The history is split into sessions once, whatever the number of weeks. Repeats change neither
+    sessions nor their distinct tracks, so only the winners' are removed.
     """
+    gap = rules.gap_seconds
     delivered = feed.select(*LISTEN_COLUMNS, week_start("received_at").alias("known_from"))
+    listens = history.unionByName(delivered, allowMissingColumns=True)
     is_known = F.coalesce(F.col("known_from") <= F.col("week_start"), F.lit(True))
+
+    def listens_of(sessions: DataFrame) -> DataFrame:
+        return join_sessions(listens, sessions).where(is_known)
+
     spans = (
-        session_lengths(history.select(*LISTEN_KEY), rules.gap_seconds)
-        .unionByName(
-            cell_spans(delivered, rules.gap_seconds, ["known_from"]), allowMissingColumns=True
-        )
+        find_sessions(history, gap)
+        .unionByName(cell_spans(delivered, gap, ["known_from"]), allowMissingColumns=True)
         .withColumn("week_start", F.explode(F.lit(sorted(set(weeks)))))
         .where(is_known)
     )
-    sessions = fuse_with_bounds(spans, rules.gap_seconds, _EDITION)
-    listens = history.union().unionByName(delivered, allowMissingColumns=True)
-    heard = join_sessions(listens, contenders(sessions, rules.top_sessions, _EDITION))
-    distinct = collapse_repeats(heard.where(is_known), per=[*_EDITION, "session_id"])
-    kept = keep_longest(distinct, rules.top_sessions, _EDITION)
-    return song_chart(kept, rules.top_songs, _EDITION)
+    sessions = fuse_spans(spans, gap, _EDITION)
+    winners = longest_by_tracks(sessions, listens_of, rules.top_sessions, _EDITION)
+    heard = collapse_repeats(listens_of(winners), per=_EDITION)
+    return song_chart(heard, rules.top_songs, _EDITION)
 
 
 def refresh_top_songs(
@@ -83,15 +83,15 @@ def refresh_top_songs(
     if weeks is None:
         weeks = [week for week in sorted(weekly_deliveries) if not is_published(week)]
     if weeks:
-        history = read_timelines(spark, data_dir, "track_name")
+        history = read_complete_listens(spark, data_dir, "track_name")
         feed = read_complete_feed(spark, data_dir)
         charts = materialize(edition_charts(history, feed, weeks, rules))
-    for week in weeks:
-        edition = charts.where(F.col("week_start") == week)
-        note = folders.child(notes, str(week))
-        folders.write_note(spark, note)
-        tsv.write_report(edition, folders.child(folder, str(week)), ["song_rank"])
-        folders.write_note(spark, note, basis(week))
+        for week in weeks:
+            edition = charts.where(F.col("week_start") == week)
+            # While it is being rewritten, an edition does not count as published.
+            folders.write_note(spark, folders.child(notes, str(week)))
+            tsv.write_report(edition, folders.child(folder, str(week)), ["song_rank"])
+            folders.write_note(spark, folders.child(notes, str(week)), basis(week))
 
     folders.make_folder(spark, folder)
     return tsv.read_tsv(spark, folder, EDITION_SCHEMA)

@@ -30,31 +30,16 @@ def run(
     from there, provided its inputs and settings are unchanged. A completed run leaves nothing to
     resume, so the next one starts afresh.
     """
-    spark = inputs.spark
-    paths = [inputs.path(table) for table in (LISTENS, USER_PROFILES)]
-    versions = [folders.fingerprint(spark, path) for path in paths]
-    identity = repr((inputs, versions, outputs, rules, strict))
-    note = folders.beside(outputs.result_dir, ".progress")
-    recorded_identity, *finished = (folders.read_note(spark, note) or "").split("\n")
-    if recorded_identity != identity:
-        finished = []
-
-    preparation = {
-        "validate": lambda: stages.validate(inputs, strict=strict),
-        "compute": lambda: stages.compute(
-            inputs, outputs, rules=rules, strict=strict, check_input=False
-        ),
-    }
-    for name, stage in preparation.items():
-        if name in finished:
-            logger.info("Skipping the %s stage, which the stopped run finished", name)
-            continue
-        stage()
-        finished.append(name)
-        folders.write_note(spark, note, "\n".join([identity, *finished]))
-
-    chart = stages.publish(spark, outputs, rules=rules, strict=strict)
-    folders.write_note(spark, note)
+    record = _RunRecord(inputs, outputs, rules, strict)
+    if "compute" not in record.finished:
+        inputs = inputs.for_several_scans()
+        if "validate" not in record.finished:
+            stages.validate(inputs, strict=strict)
+            record.finish("validate")
+        stages.compute(inputs, outputs, rules=rules, strict=strict, check_input=False)
+        record.finish("compute")
+    chart = stages.publish(inputs.spark, outputs, rules=rules, strict=strict)
+    record.clear()
     return chart
 
 
@@ -128,3 +113,27 @@ def publish_results_job(
     outputs = Outputs.under(output_dir or scratch_folder(spark, "chart"))
     stages.compute(Inputs(spark, data_dir), outputs, rules=rules, check_input=False)
     return chart_summary(stages.publish(spark, outputs, rules=rules, strict=strict))
+
+
+class _RunRecord:
+    """A note of what a run was started with, followed by one line for each stage it finished."""
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, rules: ChartRules, strict: bool) -> None:
+        self.spark = inputs.spark
+        self.path = folders.beside(outputs.result_dir, ".progress")
+        paths = [inputs.path(table) for table in (LISTENS, USER_PROFILES)]
+        versions = [folders.fingerprint(self.spark, path) for path in paths]
+        self.identity = repr((inputs, versions, outputs, rules, strict))
+
+        identity, *self.finished = (folders.read_note(self.spark, self.path) or "").split("\n")
+        if identity == self.identity:
+            logger.info("Resuming a run that had finished: %s", ", ".join(self.finished))
+        else:
+            self.finished = []
+
+    def finish(self, stage: str) -> None:
+        self.finished.append(stage)
+        folders.write_note(self.spark, self.path, "\n".join([self.identity, *self.finished]))
+
+    def clear(self) -> None:
+        folders.write_note(self.spark, self.path)

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators.copies import collapse_repeats
-from playtrail.operators.sessions import session_lengths
+from playtrail.operators.longest import listens_of_longest
 from playtrail.operators.songs import chart_order, top_songs
-from playtrail.operators.spans import join_sessions
-from playtrail.operators.timelines import Timelines
-from playtrail.plans.longest import longest
+from playtrail.operators.spans import find_sessions
 from playtrail.quality.checks import enforce
 from playtrail.quality.quarantine import accepted_listens, rejected_listens
 from playtrail.quality.suites import check_listens
-from playtrail.schemas import LISTEN_KEY, LISTENS
+from playtrail.schemas import LISTENS
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources.listens import RAW_NAMES, read_complete_listens, read_listens
+from playtrail.sources.listens import read_complete_listens, read_listens
 from playtrail.sources.profiles import read_user_countries
 from playtrail.sources.tables import read_table, write_table
 from playtrail.storage import folders, tsv
@@ -67,9 +65,8 @@ def top_songs_after_cleaning(
     enforce(check_listens(accepted), strict=True)
 
     # Repeats change neither sessions nor their distinct tracks, so only the winners' are removed.
-    timelines = Timelines.split(raw, RAW_NAMES["user_id"]).transform(accepted_listens)
-    sessions = session_lengths(timelines.select(*LISTEN_KEY), rules.gap_seconds)
-    listens = collapse_repeats(join_sessions(accepted, longest(sessions, rules.top_sessions)))
+    sessions = find_sessions(accepted, rules.gap_seconds)
+    listens = collapse_repeats(listens_of_longest(accepted, sessions, rules.top_sessions))
 
     chart = materialize(top_songs(listens, read_user_countries(spark, data_dir), rules.top_songs))
     tsv.write_report(chart, folders.child(output_dir, "top_songs"), chart_order())

@@ -7,7 +7,7 @@ own. In strict mode a failed check ends a stage before it writes; otherwise it i
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from playtrail.sources.listens import typed_listens
 from playtrail.sources.profiles import typed_profiles
 from playtrail.sources.tables import is_parquet, locate, read_path
 from playtrail.storage import folders, tsv
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -51,10 +51,7 @@ class Inputs:
 
     @cached_property
     def listens(self) -> DataFrame:
-        path = self.path(LISTENS)
-        raw = read_path(self.spark, path, LISTENS, self.form)
-        # The listens are scanned several times, and text is slow to scan.
-        return raw if is_parquet(path) else materialize(raw.select(*LISTENS.required))
+        return read_path(self.spark, self.path(LISTENS), LISTENS, self.form)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -62,8 +59,18 @@ class Inputs:
 
     def path(self, table: Table) -> str:
         own_path = self.listens_path if table is LISTENS else self.profiles_path
+        if own_path and not folders.exists(self.spark, own_path):
+            raise FileNotFoundError(f"{own_path} does not exist")
         return own_path or locate(self.spark, self.data_dir, table)
 
+    def for_several_scans(self) -> Inputs:
+        """The same inputs, with listens that are text parsed once into a scratch table."""
+        if is_parquet(self.spark, self.path(LISTENS)):
+            return self
+        path = folders.child(scratch_folder(self.spark, "listens"), "listens.parquet")
+        self.listens.select(*LISTENS.required).write.parquet(path)
+        return replace(self, listens_path=path)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -105,6 +112,7 @@ def compute(
 
     ``check_input`` can be turned off to save a pass when :func:`validate` has just run.
     """
+    inputs = inputs.for_several_scans()
     if check_input:
         validate(inputs, strict=strict)
     folder = outputs.top_sessions_dir
@@ -121,6 +129,7 @@ def compute_top_sessions(
     check_input: bool = True,
 ) -> None:
     """Overwrite ``folder`` with the listens of the longest sessions, as tab-separated text."""
+    inputs = inputs.for_several_scans()
     if check_input:
         enforce(suites.check_listens(typed_listens(inputs.listens)), strict)
     listens = materialize(top_session_listens(inputs.listens, rules))

@@ -95,9 +95,10 @@ def _fit(examples: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         examples.groupBy(*_CLUE, "country").agg(F.sum(1 + F.log("times")).alias("seen"))
     )
     of_clue = seen.groupBy(*_CLUE).agg(F.sum("seen").alias("clue_seen"))
-    of_kind = seen.groupBy("kind").agg(F.sum("seen").alias("kind_seen"))
+    # One row for each of the two kinds of clue.
+    of_kind = F.broadcast(seen.groupBy("kind").agg(F.sum("seen").alias("kind_seen")))
     borrowed = _by_kind(SMOOTHING) * F.col("clue_seen") / F.col("kind_seen")
-    model = lookup(lookup(seen, of_clue, _CLUE), F.broadcast(of_kind), ["kind"]).select(
+    model = lookup(lookup(seen, of_clue, _CLUE), of_kind, ["kind"]).select(
         *_CLUE, "country", F.log1p(F.col("seen") / borrowed).alias("evidence")
     )
     users = known.groupBy("country").agg(F.count("*").alias("users"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.columns import evaluated_once
 from playtrail.operators.graphs import both_directions
-from playtrail.operators.sequences import track_moves
+from playtrail.operators.sequences import track_flows
 from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.sources.listens import read_timelines
@@ -27,13 +27,14 @@ def track_embeddings(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """``plays`` and a unit-length ``embedding`` of each track with at least ``min_plays``."""
+    flows = track_flows(listens, gap_seconds)
     tracks = materialize(
-        listens.union()
-        .groupBy("track_id")
-        .agg(F.count("*").alias("plays"))
+        flows.groupBy(F.col("source").alias("track_id"))
+        .agg(F.sum("weight").alias("plays"))
         .where(F.col("plays") >= min_plays)
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    pulls = materialize(_pulls(listens, tracks, gap_seconds))
+    pulls = materialize(_pulls(flows, tracks))
 
     axes = range(dimensions)
     start = F.array(*(F.xxhash64("track_id", F.lit(axis)) / 2.0**63 for axis in axes))
@@ -41,16 +42,16 @@ def track_embeddings(
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("embedding", lambda x: x / F.col("length"))
 
-    vectors = tracks.select("track_id", start.alias("embedding"))
+    vectors = tracks.select("id", start.alias("embedding"))
     for _ in range(iterations):
         vectors = materialize(
-            pulls.join(vectors.withColumnRenamed("track_id", "source"), "source")
-            .groupBy(F.col("target").alias("track_id"))
+            pulls.join(vectors.withColumnRenamed("id", "source"), "source")
+            .groupBy(F.col("target").alias("id"))
             .agg(pulled.alias("embedding"))
             .withColumn("length", evaluated_once(length))
-            .select("track_id", unit.alias("embedding"))
+            .select("id", unit.alias("embedding"))
         )
-    return tracks.join(vectors, "track_id")
+    return tracks.join(vectors, "id").drop("id")
 
 
 def learn_track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +59,17 @@ def learn_track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_embeddings(read_timelines(spark, data_dir))
 
 
-def _pulls(listens: Timelines, tracks: DataFrame, gap_seconds: int) -> DataFrame:
-    """How strongly a ``source`` track pulls a ``target``: their moves, relative to their plays.
+def _pulls(flows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """How strongly a ``source`` id pulls a ``target`` id: their moves, relative to their plays.
 
     Every track also holds on to its own position, which is all that an isolated one has.
     """
-    moves = (
-        track_moves(listens, gap_seconds)
-        .union()
-        .where(F.col("from_track_id") != F.col("to_track_id"))
-        .groupBy(
-            F.least("from_track_id", "to_track_id").alias("source"),
-            F.greatest("from_track_id", "to_track_id").alias("target"),
-        )
-        .agg(F.sum("moves").alias("moves"))
-        .join(tracks.toDF("source", "source_plays"), "source")
-        .join(tracks.toDF("target", "target_plays"), "target")
+    pull = F.col("weight") / F.sqrt("source_plays") / F.sqrt("target_plays")
+    one_way = (
+        flows.where(F.col("source") != F.col("target"))
+        .join(tracks.toDF("source", "source_plays", "source_id"), "source")
+        .join(tracks.toDF("target", "target_plays", "target_id"), "target")
+        .select("source_id", "target_id", pull)
+        .toDF("source", "target", "pull")
     )
-    pull = F.col("moves") / F.sqrt("source_plays") / F.sqrt("target_plays")
-    mutual = both_directions(moves.select("source", "target", pull.alias("pull")))
-    return mutual.union(tracks.select("track_id", "track_id", F.lit(1.0)))
+    return both_directions(one_way).union(tracks.select("id", "id", F.lit(1.0)))

@@ -37,7 +37,7 @@ def next_track_guesses(
         .groupBy("track_id")
         .agg(F.sum("count").alias("plays"), F.min("artist_id").alias("artist_id"))
     )
-    moves = track_moves(listens, gap_seconds).union()
+    moves = track_moves(listens, gap_seconds).union().dropna(subset="to_track_id")
     observed = moves.select(
         F.col("from_track_id").alias("track_id"),
         F.col("to_track_id").alias("next_track_id"),

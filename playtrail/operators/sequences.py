@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import HOUR, seconds_between, time_slice
-from playtrail.operators.copies import count_copies, repeat_rows
-from playtrail.operators.sessions import with_session_no
-from playtrail.operators.spans import session_id
 from playtrail.operators.timelines import Timelines
-from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY, SONG
+from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import SESSION_GAP_SECONDS
+from playtrail.storage.scratch import materialize
 
 
 def with_neighbours(events: Timelines, order: Sequence[str]) -> Timelines:
@@ -66,7 +64,8 @@ def listening_steps(
 def track_moves(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> Timelines:
     """Moves of ``user_id`` from one track to the next within a session, weighted by ``moves``.
 
-    Copies of a listen follow one another, so they are moves from a track to itself.
+    Copies of a listen follow one another, so they are moves from a track to itself. A session's
+    last listen moves to a null ``to_track_id``, so the moves from a track add up to its plays.
     """
     onward = F.struct(F.col("next.track_id").alias("to_track_id"), F.lit(1).alias("moves"))
     again = F.struct(F.col("track_id").alias("to_track_id"), (F.col("copies") - 1).alias("moves"))
@@ -74,29 +73,15 @@ def track_moves(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> T
     return (
         listening_steps(listens.select(*LISTEN_KEY), gap_seconds)
         .select("user_id", origin, F.inline(F.array(onward, again)))
-        .where(F.col("to_track_id").isNotNull() & (F.col("moves") > 0))
+        .where(F.col("moves") > 0)
     )
 
 
-def label_listens(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each listen with ``prev_start``, ``gap_seconds``, ``is_new_session`` and ``session_id``.
-
-    A user's listens are ordered by time, track id and name.
-    """
-    order = ["start_time", *SONG]
-    prev_start = F.lag("start_time").over(Window.partitionBy("user_id").orderBy(*order))
-    followed = with_session_no(listens, gap_seconds, ties=SONG).transform(
-        lambda rows: rows.withColumn("prev_start", prev_start),
-        lambda rows: _prev_start_by_hour(rows, order),
-    )
-    pause = seconds_between("prev_start", "start_time")
-    return followed.union().select(
-        *LISTEN_COLUMNS,
-        "prev_start",
-        pause.alias("gap_seconds"),
-        F.coalesce(pause > gap_seconds, F.lit(True)).alias("is_new_session"),
-        session_id().alias("session_id"),
-    )
+def track_flows(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """All users' :func:`track_moves` as a stored graph of ``source``, ``target`` and ``weight``."""
+    ends = [F.col("from_track_id").alias("source"), F.col("to_track_id").alias("target")]
+    moves = track_moves(listens, gap_seconds).union()
+    return materialize(moves.groupBy(*ends).agg(F.sum("moves").alias("weight")))
 
 
 def _neighbours(rows: DataFrame, group: WindowSpec, order: Sequence[str]) -> DataFrame:
@@ -118,19 +103,6 @@ def _neighbours_by_hour(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return placed.where(is_inner).unionByName(placed.where(~is_inner).withColumns(across_hours))
 
 
-def _prev_start_by_hour(listens: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Copies of a listen travel as one row; all but the first of them follow their own time."""
-    is_timed = F.col("start_time").isNotNull()
-    distinct = _neighbours_by_hour(count_copies(listens.where(is_timed)), order).select(
-        *listens.columns, "copies", F.col("previous.start_time").alias("prev_start")
-    )
-    prev_start = F.when(F.col("copy") == 1, F.col("prev_start")).otherwise(F.col("start_time"))
-    timed = repeat_rows(distinct, "copies", "copy").select(
-        *listens.columns, prev_start.alias("prev_start")
-    )
-    return timed.unionByName(listens.where(~is_timed), allowMissingColumns=True)
-
-
 def _carry_forward(rows: DataFrame, group: WindowSpec, column: str) -> DataFrame:
     """A value precedes the events of its own instant."""
     so_far = group.orderBy("start_time", "is_event").rowsBetween(Window.unboundedPreceding, 0)

@@ -2,6 +2,10 @@
 
 Events have a ``user_id`` and a ``start_time``. Those without a user belong to one shared user. An
 event without a time is a session of its own, and such sessions take their user's first numbers.
+
+An ordinary user's events are sorted in one window, where a running count of the long pauses
+numbers the sessions. A hot user's events are never sorted as a whole: their cells (see
+:mod:`playtrail.operators.spans`) are numbered instead, and each event looks up its cell.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from playtrail.functions.times import seconds_between, wall_clock_as_utc
-from playtrail.operators.copies import repeat_rows
+from playtrail.operators.copies import count_copies, repeat_rows
 from playtrail.operators.joins import broadcast_if_small, lookup
 from playtrail.operators.ranking import with_row_number
 from playtrail.operators.spans import (
@@ -25,125 +29,169 @@ from playtrail.operators.spans import (
     span_measures,
 )
 from playtrail.operators.timelines import Timelines
+from playtrail.schemas import LISTEN_COLUMNS, SONG
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.storage.scratch import materialize
 
 SESSION_KEY = ("user_id", "session_no")
 
 
+def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int) -> DataFrame:
+    """Add a ``session_id`` to the rows of any event log that have a ``user`` and a ``time``.
+
+    Times are floored to whole seconds before they are compared, and zoneless ones count as UTC.
+    """
+    is_zoneless = isinstance(events.schema[time].dataType, TimestampNTZType)
+    wrapped = events.where(F.col(user).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(user).alias("user_id"),
+        (wall_clock_as_utc(time) if is_zoneless else F.col(time)).alias("start_time"),
+        F.struct("*").alias("event"),
+    )
+    numbered = with_session_no(Timelines.split(wrapped), gap_seconds).union()
+    return numbered.select("event.*", session_id().alias("session_id"))
+
+
 def with_session_no(
     events: Timelines, gap_seconds: int = SESSION_GAP_SECONDS, ties: Sequence[str] = ()
 ) -> Timelines:
     """Add each event's ``session_no``. The ``ties`` columns order the events without a time."""
+
+    def of_hot_users(rows: DataFrame) -> DataFrame:
+        cells = _NumberedCells(rows, gap_seconds)
+        return cells.add_untimed(cells.timed_events().select(*rows.columns, "session_no"), ties)
+
     return events.transform(
-        lambda rows: _number_in_order(rows, gap_seconds, ties),
-        lambda rows: _number_by_cell(rows, gap_seconds, ties),
+        lambda rows: _number_in_order(rows, gap_seconds, ties).drop("prev_start"), of_hot_users
     )
 
 
-def session_lengths(
-    listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS, song: Column | str = "track_id"
+def label_listens(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each listen with ``prev_start``, ``gap_seconds``, ``is_new_session`` and ``session_id``.
+
+    A user's listens are ordered by time, track id and name.
+    """
+    labelled = listens.transform(
+        lambda rows: _number_in_order(rows, gap_seconds, SONG),
+        lambda rows: _label_by_cell(rows, gap_seconds),
+    )
+    pause = seconds_between("prev_start", "start_time")
+    return labelled.union().select(
+        *LISTEN_COLUMNS,
+        "prev_start",
+        pause.alias("gap_seconds"),
+        F.coalesce(pause > gap_seconds, F.lit(True)).alias("is_new_session"),
+        session_id().alias("session_id"),
+    )
+
+
+def session_table(
+    events: Timelines, gap_seconds: int, distinct: Mapping[str, str], **measures: Column
 ) -> DataFrame:
-    """Id, span, ``plays`` and ``tracks_count`` of each session of listens that all have a ``song``.
+    """Id, span and ``plays`` of each session, with further aggregates as ``measures``.
 
-    ``tracks_count`` is the number of distinct songs.
+    ``distinct`` maps the name of a count to the column whose different values it counts.
     """
-    distinct = {"tracks_count": song}
+    sessions = with_session_no(events, gap_seconds, ties=list(distinct.values())).transform(
+        lambda rows: _summarize(rows, _set_size, distinct, **measures),
+        lambda rows: _summarize(rows, F.count_distinct, distinct, **measures),
+    )
+    return sessions.union().withColumn("session_id", session_id())
+
+
+def session_lengths(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Id, span, ``plays`` and distinct ``tracks_count`` of each session of listens with tracks."""
+    distinct = {"tracks_count": "track_id"}
 
     def of_ordinary_users(rows: DataFrame) -> DataFrame:
         return _summarize(_number_in_order(rows, gap_seconds), _set_size, distinct)
 
     def of_hot_users(rows: DataFrame) -> DataFrame:
-        timed, untimed_counts = _number_timed(rows, gap_seconds)
-        sessions = _summarize(timed, F.count_distinct, distinct)
-        if untimed_counts is None:
-            return sessions
-        # Sessions without a time are all alike, so their listens need not be read again.
-        untimed = repeat_rows(untimed_counts, "plays", "session_no").withColumns(
-            {"plays": F.lit(1), "tracks_count": F.lit(1)}
-        )
-        return sessions.unionByName(untimed, allowMissingColumns=True)
+        cells = _NumberedCells(rows, gap_seconds)
+        timed = _summarize(cells.timed_events(), F.count_distinct, distinct)
+        if not cells.has_untimed:
+            return timed
+        return timed.unionByName(untimed_sessions(cells.untimed_counts()), allowMissingColumns=True)
 
     sessions = listens.transform(of_ordinary_users, of_hot_users)
     return sessions.union().withColumn("session_id", session_id())
 
 
-def session_table(
-    events: Timelines, gap_seconds: int, distinct: Mapping[str, str], **measures: Column
-) -> DataFrame:
-    """Id, span and ``plays`` of each session, with ``distinct`` counts and other ``measures``."""
-    sessions = with_session_no(events, gap_seconds, ties=list(distinct.values())).transform(
-        lambda rows: _summarize(rows, _set_size, distinct, **measures),
-        lambda rows: _summarize(rows, F.count_distinct, distinct, **measures),
-    )
-    return sessions.union().withColumn("session_id", session_id())
+def untimed_sessions(counts: DataFrame) -> DataFrame:
+    """The sessions that each user's ``plays`` without a time make: one play of one track each."""
+    one = F.lit(1).cast("long")
+    sessions = repeat_rows(counts, "plays", "session_no")
+    return sessions.withColumns({"plays": one, "tracks_count": one})
 
 
-def sessionize(events: DataFrame, user: str, time: str, gap_seconds: int) -> DataFrame:
-    """Add a ``session_id`` to the rows of any event log that have a ``user`` and a ``time``.
+class _NumberedCells:
+    """The cells of some events, stored with their ``session_no`` and ``previous_end``."""
 
-    Times are floored to whole seconds before they are compared, and zoneless ones count as UTC.
+    def __init__(self, events: DataFrame, gap_seconds: int) -> None:
+        self.events = events
+        self.gap_seconds = gap_seconds
+        spans = number_spans(cell_spans(events, gap_seconds), gap_seconds)
+        self.cells = materialize(spans.select(*CELL_KEY, "session_no", "previous_end", "plays"))
+        self.count, timed_count = self.cells.agg(F.count("*"), F.count("cell")).first()
+        self.has_untimed = timed_count < self.count
+
+    def timed_events(self) -> DataFrame:
+        """The events that have a time, with their ``cell`` and its two stored columns."""
+        timed = self.events.where(F.col("start_time").isNotNull())
+        cells = broadcast_if_small(self.cells.drop("plays"), self.count)
+        return lookup(timed.select("*", cell_number(self.gap_seconds)), cells, CELL_KEY)
+
+    def untimed_counts(self) -> DataFrame:
+        return self.cells.where(F.col("cell").isNull()).select("user_id", "plays")
+
+    def add_untimed(self, timed: DataFrame, ties: Sequence[str]) -> DataFrame:
+        """``timed`` and the events without a time, whose sessions are numbered by ``ties``."""
+        if not self.has_untimed:
+            return timed
+        untimed = self.events.where(F.col("start_time").isNull())
+        numbered = with_row_number(untimed, ties, "session_no", per=["user_id"])
+        return timed.unionByName(numbered, allowMissingColumns=True)
+
+
+def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str] = ()) -> DataFrame:
+    """Sort each user's events, and add ``prev_start`` and ``session_no``."""
+    timeline = Window.partitionBy("user_id").orderBy("start_time", *ties)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.when(seconds_between("prev_start", "start_time") <= gap_seconds, 0).otherwise(1)
+    followed = events.withColumn("prev_start", F.lag("start_time").over(timeline))
+    return followed.withColumn("session_no", F.sum(opened).over(so_far))
+
+
+def _label_by_cell(listens: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``prev_start`` and ``session_no`` while sorting only within cells.
+
+    Copies of a listen travel as one row. All but the first of them follow their own time.
     """
-    is_zoneless = isinstance(events.schema[time].dataType, TimestampNTZType)
-    wrapped = events.where(F.col(user).isNotNull() & F.col(time).isNotNull()).select(
-        F.col(user).alias("user_id"),
-        (wall_clock_as_utc(time) if is_zoneless else F.col(time)).alias("start_time"),
-        F.struct("*").alias("event"),
+    cells = _NumberedCells(listens, gap_seconds)
+    in_cell = Window.partitionBy(*CELL_KEY).orderBy("start_time", *SONG)
+    distinct = count_copies(cells.timed_events()).select(
+        *listens.columns,
+        "session_no",
+        "copies",
+        F.coalesce(F.lag("start_time").over(in_cell), "previous_end").alias("prev_start"),
     )
-    numbered = with_session_no(Timelines.split(wrapped), gap_seconds).union()
-    return numbered.select("event.*", session_id().alias("session_id"))
+    prev_start = F.when(F.col("copy") == 1, F.col("prev_start")).otherwise(F.col("start_time"))
+    timed = repeat_rows(distinct, "copies", "copy").withColumn("prev_start", prev_start)
+    return cells.add_untimed(timed.drop("copies", "copy"), SONG)
 
 
 def _summarize(
     events: DataFrame,
-    count_distinct: Callable[[Column | str], Column],
-    distinct: Mapping[str, Column | str],
+    count_distinct: Callable[[str], Column],
+    distinct: Mapping[str, str],
     **measures: Column,
 ) -> DataFrame:
     return events.groupBy(*SESSION_KEY).agg(
         *span_measures(),
-        *(count_distinct(value).alias(name) for name, value in distinct.items()),
+        *(count_distinct(column).alias(name) for name, column in distinct.items()),
         *(measure.alias(name) for name, measure in measures.items()),
     )
 
 
-def _set_size(value: Column | str) -> Column:
+def _set_size(column: str) -> Column:
     """Faster than a distinct count, but only an ordinary user's set is known to be small."""
-    return F.size(F.collect_set(value)).cast("long")
-
-
-def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str] = ()) -> DataFrame:
-    """Sort each user's events and count the long pauses so far."""
-    timeline = Window.partitionBy("user_id").orderBy("start_time", *ties)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = seconds_between(F.lag("start_time").over(timeline), "start_time")
-    return (
-        events.withColumn("opened", F.when(pause <= gap_seconds, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opened").over(so_far))
-        .drop("opened")
-    )
-
-
-def _number_by_cell(events: DataFrame, gap_seconds: int, ties: Sequence[str]) -> DataFrame:
-    timed, untimed_counts = _number_timed(events, gap_seconds)
-    if untimed_counts is None:
-        return timed
-    untimed = events.where(F.col("start_time").isNull())
-    return timed.unionByName(with_row_number(untimed, ties, "session_no", per=["user_id"]))
-
-
-def _number_timed(events: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame | None]:
-    """Number the users' cells, and let each timed event look up its cell instead of being sorted.
-
-    Also returns each user's ``plays`` without a time, or None if nobody has any.
-    """
-    spans = number_spans(cell_spans(events, gap_seconds), gap_seconds)
-    cells = materialize(spans.select(*CELL_KEY, "session_no", "plays"))
-    cell_count, timed_count = cells.agg(F.count("*"), F.count("cell")).first()
-
-    placed = events.where(F.col("start_time").isNotNull()).select("*", cell_number(gap_seconds))
-    numbers = broadcast_if_small(cells.drop("plays"), cell_count)
-    timed = lookup(placed, numbers, CELL_KEY).drop("cell")
-    if timed_count == cell_count:
-        return timed, None
-    return timed, cells.where(F.col("cell").isNull()).select("user_id", "plays")
+    return F.size(F.collect_set(column)).cast("long")

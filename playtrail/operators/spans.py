@@ -57,7 +57,7 @@ def cell_spans(events: DataFrame, gap_seconds: int, per: Sequence[str] = ()) ->
 
 
 def number_spans(spans: DataFrame, gap_seconds: int | Column, per: Sequence[str] = ()) -> DataFrame:
-    """Add the ``session_no`` of the session that each span is part of.
+    """Add each span's ``session_no``, and ``previous_end``, the latest end of earlier spans.
 
     A span without bounds stands for ``plays`` sessions and gets the number of the last of them.
     """
@@ -69,11 +69,8 @@ def number_spans(spans: DataFrame, gap_seconds: int | Column, per: Sequence[str]
         .when(seconds_between("previous_end", "session_start") <= gap_seconds, 0)
         .otherwise(1)
     )
-    return (
-        spans.withColumn("previous_end", F.max("session_end").over(before))
-        .withColumn("session_no", F.sum(sessions_opened).over(so_far))
-        .drop("previous_end")
-    )
+    followed = spans.withColumn("previous_end", F.max("session_end").over(before))
+    return followed.withColumn("session_no", F.sum(sessions_opened).over(so_far))
 
 
 def fuse_spans(

@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import month_start, week_start
 from playtrail.operators.joins import with_country
+from playtrail.operators.longest import listens_of_longest, longest_by, longest_by_tracks
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import song_audience, song_chart
-from playtrail.operators.spans import SPAN, join_sessions, session_duration
-from playtrail.plans.longest import longest, read_listens_of
-from playtrail.schemas import LISTENS, SONG
+from playtrail.operators.spans import SPAN, find_sessions, join_sessions, session_duration
+from playtrail.schemas import SONG
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources.listens import (
-    read_complete_listens,
-    read_listens,
-    read_timelines,
-    typed_listens,
-    typed_timelines,
-)
+from playtrail.sources.listens import read_complete_listens, read_listens
 from playtrail.sources.profiles import read_profiles, read_user_countries
-from playtrail.sources.tables import read_table
 from playtrail.storage.scratch import materialize
 
 
@@ -42,12 +36,11 @@ def top_songs_by_name(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The main chart with songs told apart by artist and title, so that no track id is needed."""
-    raw = read_table(spark, data_dir, LISTENS)
-    columns = ("user_id", "start_time", "artist_name", "track_name")
-    timelines = typed_timelines(raw, columns, having=columns)
-    sessions = session_lengths(timelines, rules.gap_seconds, F.struct("artist_name", "track_name"))
-    listens = typed_listens(raw, columns, having=columns)
-    heard = join_sessions(listens, longest(sessions, rules.top_sessions))
+    song = ("artist_name", "track_name")
+    columns = ("user_id", "start_time", *song)
+    listens = read_listens(spark, data_dir, columns, having=columns)
+    sessions = find_sessions(listens, rules.gap_seconds)
+    heard = listens_of_longest(listens, sessions, rules.top_sessions, song=song)
     return song_chart(heard, rules.top_songs, identifier="artist_name")
 
 
@@ -55,30 +48,43 @@ def top_songs_per_country(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of each country's longest sessions. An unknown country counts as one."""
-    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
+    listens, per = read_complete_listens(spark, data_dir, "track_name"), ["country"]
+    sessions = find_sessions(listens, rules.gap_seconds)
     located = with_country(sessions, read_user_countries(spark, data_dir))
-    return _chart_per("country", located, data_dir, rules)
+    heard = listens_of_longest(listens, located, rules.top_sessions, per)
+    return song_chart(heard, rules.top_songs, per)
 
 
 def top_songs_per_month(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The top songs of the longest sessions begun in each month."""
-    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
+    listens, per = read_complete_listens(spark, data_dir, "track_name"), ["month_start"]
+    sessions = find_sessions(listens, rules.gap_seconds)
     dated = sessions.withColumn("month_start", month_start("session_start"))
-    return _chart_per("month_start", dated, data_dir, rules)
+    heard = listens_of_longest(listens, dated, rules.top_sessions, per)
+    return song_chart(heard, rules.top_songs, per)
 
 
 def top_songs_by_length_measure(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """Three charts, from the sessions longest by distinct tracks, by plays and by duration."""
-    lengths = (
-        session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
-        .withColumns({"tracks": F.col("tracks_count"), "duration": session_duration()})
-        .unpivot(["session_id", *SPAN], ["tracks", "plays", "duration"], "length_measure", "length")
+    listens, count = read_complete_listens(spark, data_dir, "track_name"), rules.top_sessions
+    listens_of = partial(join_sessions, listens)
+    sessions = materialize(find_sessions(listens, rules.gap_seconds))
+    sessions = sessions.withColumn("duration", session_duration())
+    winners = {
+        "tracks": longest_by_tracks(sessions, listens_of, count),
+        "plays": longest_by("plays", sessions, count),
+        "duration": longest_by("duration", sessions, count),
+    }
+    labelled = (
+        chosen.select(F.lit(measure).alias("length_measure"), *SPAN)
+        for measure, chosen in winners.items()
     )
-    return _chart_per("length_measure", lengths, data_dir, rules, length="length")
+    heard = listens_of(reduce(DataFrame.unionByName, labelled))
+    return song_chart(heard, rules.top_songs, ["length_measure"])
 
 
 def top_artists_in_longest_sessions(
@@ -89,10 +95,9 @@ def top_artists_in_longest_sessions(
     ``lift`` is an artist's share of those sessions' listens over their share of all listens.
     """
     artist = ["artist_id", "artist_name"]
-    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
     listens = read_complete_listens(spark, data_dir, *artist)
     heard = materialize(
-        join_sessions(listens, longest(sessions, rules.top_sessions))
+        listens_of_longest(listens, find_sessions(listens, rules.gap_seconds), rules.top_sessions)
         .groupBy(*artist, "session_id")
         .agg(F.count("*").alias("plays"))
     )
@@ -135,11 +140,3 @@ def weekly_track_chart(spark: SparkSession, data_dir: str, *, size: int = 100) -
         F.when(charted_last_week, F.lag("chart_rank").over(entries)).alias("previous_rank"),
         F.count("*").over(entries).alias("weeks_on_chart"),
     )
-
-
-def _chart_per(
-    group: str, sessions: DataFrame, data_dir: str, rules: ChartRules, length: str = "tracks_count"
-) -> DataFrame:
-    """The top songs of the longest ``sessions`` for each value of their ``group`` column."""
-    winners = longest(sessions, rules.top_sessions, [group], length)
-    return song_chart(read_listens_of(winners, data_dir), rules.top_songs, [group])

@@ -16,7 +16,7 @@ from playtrail.operators.copies import shuffle_partitions
 from playtrail.operators.graphs import pagerank
 from playtrail.operators.joins import lookup
 from playtrail.operators.pairs import frequent_pairs
-from playtrail.operators.sequences import listening_steps, track_moves
+from playtrail.operators.sequences import listening_steps, track_flows, track_moves
 from playtrail.operators.sessions import SESSION_KEY, with_session_no
 from playtrail.operators.spans import session_id
 from playtrail.operators.timelines import Timelines
@@ -64,6 +64,7 @@ def track_transitions(
     pair = ["from_track_id", "to_track_id"]
     pairs = materialize(
         track_moves(read_timelines(spark, data_dir), gap_seconds)
+        .where(F.col("to_track_id").isNotNull())
         .transform(lambda moves: moves.groupBy("user_id", *pair).agg(F.sum("moves").alias("moves")))
         .union()
         .groupBy(*pair)
@@ -83,16 +84,9 @@ def track_pagerank(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """How central each track is in the moves from one track to another. Scores sum to 1."""
-    here, there = F.col("track_id"), F.col("next.track_id")
-    # Steps that lead to no other track have no target. They keep their track among the nodes.
-    steps = materialize(
-        listening_steps(read_timelines(spark, data_dir), gap_seconds)
-        .union()
-        .groupBy(here.alias("source"), F.when(there != here, there).alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-    tracks = steps.select(F.col("source").alias("node")).distinct()
-    scores = pagerank(tracks, steps.dropna(subset="target"), damping, iterations)
+    flows = track_flows(read_timelines(spark, data_dir), gap_seconds)
+    tracks = flows.select(F.col("source").alias("node")).distinct()
+    scores = pagerank(tracks, flows.where(F.col("source") != F.col("target")), damping, iterations)
     return scores.withColumnRenamed("node", "track_id")
 
 

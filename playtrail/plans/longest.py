@@ -1,68 +1,63 @@
-"""The longest sessions and their listens.
+"""The longest sessions of the chart run, in which every listen with a track id takes part.
 
-Sessions are measured from user, time and track id alone, so titles never enter the large shuffle.
-The winners' listens are then picked out by a second scan that their users narrow.
+That includes the listens without a user or a time. Those without a time are sessions of one track
+each, so they matter only while too few sessions have more than that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_lengths, with_session_no
-from playtrail.operators.spans import SPAN, join_sessions, session_id
+from playtrail.operators.longest import longest_by, longest_by_tracks
+from playtrail.operators.sessions import untimed_sessions, with_session_no
+from playtrail.operators.spans import find_sessions, join_sessions, session_id
 from playtrail.operators.timelines import Timelines
-from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY, SONG
+from playtrail.schemas import LISTEN_COLUMNS, SONG
 from playtrail.settings import DEFAULT_RULES, ChartRules
-from playtrail.sources.listens import (
-    RAW_NAMES,
-    read_complete_listens,
-    typed_listens,
-    typed_timelines,
-)
-from playtrail.storage.scratch import materialize
+from playtrail.sources.listens import RAW_NAMES, typed_listens
 
 TOP_SESSION_COLUMNS = ("session_id", *LISTEN_COLUMNS, "tracks_count")
 
+# A scan can apply a filter on the stored user column, but not on the typed one made from it.
+_STORED_USER = RAW_NAMES["user_id"]
 
-def length_order(length: str = "tracks_count") -> list[Column]:
-    """Longest first, ties by session id as text."""
-    return [F.desc(length), F.asc("session_id")]
-
-
-def longest(
-    sessions: DataFrame, count: int, per: Sequence[str] = (), length: str = "tracks_count"
-) -> DataFrame:
-    """Id, span and ``length`` of the ``count`` longest sessions, overall or ``per`` group."""
-    candidates = sessions.select(*per, "session_id", *SPAN, length)
-    return materialize(top_rows(candidates, length_order(length), count, per))
 
+def top_sessions(raw: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
+    """Id, span and ``tracks_count`` of the longest sessions. Untimed ones have no bounds."""
+    listens, count = _participating(raw), rules.top_sessions
+    listens_of = partial(join_sessions, listens, scanned=_STORED_USER)
+    timed = longest_by_tracks(find_sessions(listens, rules.gap_seconds), listens_of, count)
+    if len(timed.where(F.col("tracks_count") > 1).take(count)) == count:
+        return timed
 
-def read_listens_of(sessions: DataFrame, data_dir: str) -> DataFrame:
-    """The history's complete listens that lie in the stored ``sessions``, with their titles."""
-    listens = read_complete_listens(sessions.sparkSession, data_dir, "track_name")
-    return join_sessions(listens, sessions)
+    counts = _untimed(listens).groupBy("user_id").agg(F.count("*").alias("plays"))
+    untimed = untimed_sessions(counts).withColumn("session_id", session_id())
+    return longest_by("tracks_count", timed.unionByName(untimed, allowMissingColumns=True), count)
 
 
 def top_session_listens(raw: DataFrame, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
-    """The typed listens of the longest sessions, with ``session_id`` and ``tracks_count``.
-
-    All raw listens with a track id take part, even those without a user or a time.
-    """
-    having, raw_user = ["track_id"], RAW_NAMES["user_id"]
-    sessions = session_lengths(typed_timelines(raw, LISTEN_KEY, having), rules.gap_seconds)
-    winners = longest(sessions, rules.top_sessions)
-
-    listens = typed_listens(raw, (*LISTEN_COLUMNS, raw_user), having)
-    timed = join_sessions(listens, winners, scanned=raw_user).select(*TOP_SESSION_COLUMNS)
+    """The typed listens of the longest sessions, with ``session_id`` and ``tracks_count``."""
+    listens, winners = _participating(raw), top_sessions(raw, rules)
+    timed = join_sessions(listens, winners, scanned=_STORED_USER).select(*TOP_SESSION_COLUMNS)
     untimed_winners = winners.where(F.col("session_start").isNull())
     if untimed_winners.isEmpty():
         return timed
 
-    untimed = Timelines.split(listens.where(F.col("start_time").isNull()))
-    labelled = with_session_no(untimed, ties=SONG).union().withColumn("session_id", session_id())
-    chosen = labelled.join(untimed_winners.select("session_id", "tracks_count"), "session_id")
-    return timed.unionByName(chosen.select(*TOP_SESSION_COLUMNS))
+    untimed = (
+        with_session_no(Timelines.split(_untimed(listens)), ties=SONG)
+        .union()
+        .withColumn("session_id", session_id())
+        .join(untimed_winners.select("session_id", "tracks_count"), "session_id")
+    )
+    return timed.unionByName(untimed.select(*TOP_SESSION_COLUMNS))
+
+
+def _participating(raw: DataFrame) -> DataFrame:
+    return typed_listens(raw, (*LISTEN_COLUMNS, _STORED_USER), having=["track_id"])
+
+
+def _untimed(listens: DataFrame) -> DataFrame:
+    return listens.where(F.col("start_time").isNull())

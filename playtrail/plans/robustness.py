@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,11 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest
 from playtrail.operators.copies import count_copies
 from playtrail.operators.joins import lookup
+from playtrail.operators.longest import length_order, listens_of_longest, longest_by_tracks
 from playtrail.operators.ranking import top_rows
-from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import chart_order, ranked_track_ids, song_chart
-from playtrail.operators.spans import SPAN
+from playtrail.operators.spans import find_sessions, fuse_spans, join_sessions
 from playtrail.plans.audience import MAX_PLAYS_PER_HOUR, listening_rates
-from playtrail.plans.contenders import contenders, fuse_with_bounds, keep_longest
-from playtrail.plans.longest import length_order, longest, read_listens_of
 from playtrail.schemas import SONG
 from playtrail.settings import (
     DEFAULT_RULES,
@@ -25,7 +24,7 @@ from playtrail.settings import (
     TOP_SONGS,
     ChartRules,
 )
-from playtrail.sources.listens import read_timelines
+from playtrail.sources.listens import read_complete_listens, read_timelines
 from playtrail.storage.scratch import materialize
 
 
@@ -42,21 +41,20 @@ def session_gap_sweep(
     The listens are split into sessions once, at the narrowest gap. Wider gaps only fuse those.
     """
     per, gaps = ["gap_minutes"], sorted(set(gaps_minutes))
-    narrowest = session_lengths(read_timelines(spark, data_dir), 60 * gaps[0])
-    parts = narrowest.withColumn("gap_minutes", F.explode(F.lit(gaps)))
-    sessions = fuse_with_bounds(parts, 60 * F.col("gap_minutes"), per)
+    listens = read_complete_listens(spark, data_dir, "track_name")
+    parts = find_sessions(listens, 60 * gaps[0]).withColumn("gap_minutes", F.explode(F.lit(gaps)))
+    sessions = materialize(fuse_spans(parts, 60 * F.col("gap_minutes"), per))
     counts = sessions.groupBy(*per).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("plays") == 1).alias("single_play_sessions"),
         F.avg("plays").alias("avg_plays"),
     )
 
-    heard = read_listens_of(contenders(sessions, top_sessions, per), data_dir)
-    songs = count_copies(heard.select(*per, "session_id", "user_id", *SONG))
-    kept = keep_longest(songs, top_sessions, per)
-    records = kept.groupBy(*per).agg(F.max("tracks_count").alias("max_tracks_count"))
+    listens_of = partial(join_sessions, listens)
+    winners = longest_by_tracks(sessions, listens_of, top_sessions, per)
+    records = winners.groupBy(*per).agg(F.max("tracks_count").alias("max_tracks_count"))
     top_track_ids = ranked_track_ids().alias("top_track_ids")
-    charts = song_chart(kept, top_songs, per).groupBy(*per).agg(top_track_ids)
+    charts = song_chart(listens_of(winners), top_songs, per).groupBy(*per).agg(top_track_ids)
     return counts.join(records, per).join(charts, per)
 
 
@@ -69,9 +67,10 @@ def top_songs_by_session_cutoff(
     top_songs: int = TOP_SONGS,
 ) -> DataFrame:
     """One chart for each number of longest sessions, which ``top_sessions`` names."""
-    sessions = session_lengths(read_timelines(spark, data_dir), gap_seconds)
-    ranked = top_rows(sessions, length_order(), max(cutoffs), rank="session_rank")
-    heard = read_listens_of(materialize(ranked.select(*SPAN, "session_rank")), data_dir)
+    listens = read_complete_listens(spark, data_dir, "track_name")
+    listens_of = partial(join_sessions, listens)
+    winners = longest_by_tracks(find_sessions(listens, gap_seconds), listens_of, max(cutoffs))
+    heard = listens_of(top_rows(winners, length_order(), max(cutoffs), rank="session_rank"))
     counted = (
         count_copies(heard.select("session_rank", "user_id", *SONG))
         .withColumn("top_sessions", F.explode(F.lit(sorted(set(cutoffs)))))
@@ -88,13 +87,11 @@ def top_songs_without_flagged_accounts(
     rules: ChartRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The main chart from those accounts alone that never listen faster than one person could."""
-    listens = read_timelines(spark, data_dir)
-    rates = listening_rates(listens, max_plays_per_hour)
+    rates = listening_rates(read_timelines(spark, data_dir), max_plays_per_hour)
     flagged = materialize(rates.where("is_flagged").select("user_id"))
-    sessions = session_lengths(listens, rules.gap_seconds)
-    plausible = lookup(sessions, flagged, ["user_id"], "left_anti")
-    heard = read_listens_of(longest(plausible, rules.top_sessions), data_dir)
-    return song_chart(heard, rules.top_songs)
+    listens = read_complete_listens(spark, data_dir, "track_name")
+    sessions = lookup(find_sessions(listens, rules.gap_seconds), flagged, ["user_id"], "left_anti")
+    return song_chart(listens_of_longest(listens, sessions, rules.top_sessions), rules.top_songs)
 
 
 def top_song_concentration(
@@ -104,9 +101,9 @@ def top_song_concentration(
 
     A share near 1 means that the song charts because one account kept repeating it.
     """
-    sessions = session_lengths(read_timelines(spark, data_dir), rules.gap_seconds)
+    listens = read_complete_listens(spark, data_dir, "track_name")
     songs = (
-        read_listens_of(longest(sessions, rules.top_sessions), data_dir)
+        listens_of_longest(listens, find_sessions(listens, rules.gap_seconds), rules.top_sessions)
         .groupBy(*SONG, "user_id")
         .agg(F.count("*").alias("user_plays"), F.count_distinct("session_id").alias("sessions"))
         .groupBy(*SONG)

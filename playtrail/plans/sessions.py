@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import DAY, month_start, time_slice
 from playtrail.operators.joins import with_country
+from playtrail.operators.longest import length_order
 from playtrail.operators.ranking import top_rows, with_row_number
-from playtrail.operators.sequences import label_listens
 from playtrail.operators.sessions import (
     SESSION_KEY,
+    label_listens,
     session_lengths,
     session_table,
     sessionize,
@@ -24,8 +25,8 @@ from playtrail.operators.spans import (
     session_id,
     span_measures,
 )
-from playtrail.plans.longest import length_order
-from playtrail.schemas import APP_EVENTS, LISTEN_COLUMNS
+from playtrail.plans.longest import top_sessions
+from playtrail.schemas import APP_EVENTS, LISTEN_COLUMNS, LISTENS
 from playtrail.settings import DEFAULT_RULES, SESSION_GAP_SECONDS, ChartRules
 from playtrail.sources.listens import read_complete_listens, read_timelines
 from playtrail.sources.profiles import read_user_countries
@@ -54,7 +55,8 @@ def longest_sessions(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
     """The sessions with most distinct tracks and their ranks, over all listens with a track id."""
-    lengths = _lengths_of_all_sessions(spark, data_dir, rules.gap_seconds)
+    winners = top_sessions(read_table(spark, data_dir, LISTENS), rules)
+    lengths = winners.select("session_id", "tracks_count")
     return top_rows(lengths, length_order(), rules.top_sessions, rank="session_rank")
 
 
@@ -62,7 +64,8 @@ def rank_all_sessions(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Every session's place in the ranking by distinct tracks, over all listens with a track id."""
-    lengths = _lengths_of_all_sessions(spark, data_dir, gap_seconds)
+    listens = read_timelines(spark, data_dir, having=["track_id"])
+    lengths = session_lengths(listens, gap_seconds).select("session_id", "tracks_count")
     return with_row_number(lengths, length_order(), "session_rank")
 
 
@@ -221,11 +224,6 @@ def sample_whole_sessions(
     return listens.select(session_id().alias("session_id"), *LISTEN_COLUMNS).where(draw < fraction)
 
 
-def _lengths_of_all_sessions(spark: SparkSession, data_dir: str, gap_seconds: int) -> DataFrame:
-    listens = read_timelines(spark, data_dir, having=["track_id"])
-    return session_lengths(listens, gap_seconds).select("session_id", "tracks_count")
-
-
 def _median_durations(sessions: DataFrame) -> DataFrame:
     """Exact medians from a histogram, so that the many short sessions are never sorted."""
     same_length = Window.partitionBy("tracks_count")

@@ -40,7 +40,7 @@ def read_path(
     Columns are found by name, in a Parquet footer or in the header of the text. Optional columns
     that are absent read as null; an absent required column is an error.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path):
         _require_columns(table, spark.read.parquet(path).columns, path)
         return spark.read.schema(table.schema).parquet(path)
 
@@ -64,8 +64,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_parquet(path: str) -> bool:
-    return str(path).rstrip("/").endswith(_PARQUET_SUFFIX)
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or else the files under it, are named as Parquet. All others are text."""
+    if str(path).rstrip("/").endswith(_PARQUET_SUFFIX):
+        return True
+    return (folders.first_file_name(spark, path) or "").endswith(_PARQUET_SUFFIX)
 
 
 def _require_columns(table: Table, found: list[str], path: str) -> None:

@@ -39,6 +39,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_file_name(spark: SparkSession, path: str) -> str | None:
+    """The name of some data file at or under ``path``, or None if there is none."""
+    file_system, location = _resolve(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith((".", "_")):
+            return name
+    return None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

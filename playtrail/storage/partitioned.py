@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.functions.times import month_start, utc_date
+from playtrail.functions.times import utc_date
+from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN
 from playtrail.storage import folders
 
 
@@ -26,17 +27,23 @@ class Partitioning:
 
 
 def by_day(time: str) -> Partitioning:
-    return Partitioning("day", utc_date(time).cast("string"))
+    return Partitioning("day", _plausible_date(time).cast("string"))
 
 
 def by_month(time: str) -> Partitioning:
-    return Partitioning("month", month_start(time).cast("string"))
+    return Partitioning("month", F.trunc(_plausible_date(time), "month").cast("string"))
 
 
 def by_hash(key: str, shards: int) -> Partitioning:
     return Partitioning("shard", F.pmod(F.xxhash64(key), shards).cast("string"))
 
 
+def _plausible_date(time: str) -> Column:
+    """Times from wrong clocks share the two outermost partitions instead of adding thousands."""
+    day, first, last = utc_date(time), F.lit(EARLIEST_LISTEN), F.lit(LATEST_LISTEN)
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table that is created and then only grows. ``schema`` leaves out the partition column."""

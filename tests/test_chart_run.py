@@ -48,7 +48,7 @@ def test_a_stopped_run_goes_on_with_its_unfinished_stage(export, outputs, caplog
 
     with caplog.at_level(logging.INFO, "playtrail"):
         chart_run.run(inputs, outputs, rules=RULES, strict=True)
-    assert "Skipping the validate stage" in caplog.text
+    assert "had finished: validate, compute" in caplog.text
     assert data_files(outputs.top_sessions_dir) == computed
     assert only_file_lines(outputs.result_dir) == CHART_LINES
     assert only_file_lines(outputs.result_dir + ".tsv.dir") == CHART_LINES

@@ -4,6 +4,7 @@ import pytest
 
 from playtrail import queries
 from playtrail.definitions import defined_queries
+from playtrail.operators import longest, spans
 from tests.support import (
     ALL_USERS_HOT,
     NO_BROADCASTS,
@@ -14,21 +15,24 @@ from tests.support import (
 
 # Between them, these use every operator that has a second plan for hot users.
 PER_USER_QUERIES = [
-    "compute_top_sessions_job",
     "implausible_listening_rates",
     "longest_sessions_per_user",
     "plays_by_country_at_play_time",
     "rank_all_sessions",
-    "refresh_top_songs",
-    "session_gap_sweep",
     "session_summaries",
     "sessionize_listens",
-    "top_songs_by_name",
-    "top_songs_per_country",
     "track_session_roles",
     "track_transitions",
 ]
 
+LONGEST_SESSION_QUERIES = [
+    "compute_top_sessions_job",
+    "refresh_top_songs",
+    "session_gap_sweep",
+    "top_songs_by_name",
+    "top_songs_per_country",
+]
+
 CHART_RUN_QUERIES = [
     "compute_top_sessions_job",
     "prepare_profiles_job",
@@ -60,6 +64,14 @@ def test_with_hot_users_in_other_logs(spark, odd_dir, name):
         check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", LONGEST_SESSION_QUERIES)
+def test_when_the_sessions_with_most_plays_are_not_the_longest(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(longest, "TRIAL_SESSIONS", 1)
+    monkeypatch.setattr(spans, "MAX_LISTED_SESSIONS", 1)
+    with configured(spark, NO_BROADCASTS):
+        check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", CHART_RUN_QUERIES)
 def test_on_realistic_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)

@@ -117,7 +117,7 @@ def test_lookups_match_null_keys_but_a_missing_user_has_no_profile(spark):
 
 
 def test_the_matches_of_one_large_group_are_made_once_each_by_many_tasks(spark):
-    members = spark.range(40).select("id", F.lit("all").alias("kind"), F.lit(40).alias("size"))
+    members = frame(spark, "id int, kind string, size int", [(n, "all", 40) for n in range(40)])
     matches = tiled_join(members, members.withColumnRenamed("id", "other"), "kind", "size", 4)
     assert_same_rows(rows(matches.drop("kind")), product(range(40), repeat=2))
     assert largest_task_share(matches) < 0.25

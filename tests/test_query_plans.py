@@ -6,10 +6,12 @@ import pytest
 
 from playtrail import queries
 from playtrail.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small, lookup
+from playtrail.operators.sessions import session_lengths
+from playtrail.operators.spans import find_sessions
 from playtrail.plans.longest import top_session_listens
 from playtrail.quality.suites import check_listens
 from playtrail.schemas import LISTENS
-from playtrail.sources.listens import read_listens
+from playtrail.sources.listens import read_listens, read_timelines
 from playtrail.sources.tables import read_table
 from tests.support import NO_BROADCASTS, configured
 
@@ -34,15 +36,21 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_the_longest_sessions_take_one_narrow_scan_and_one_shuffle(spark, odd_dir, plan_of):
-    plan = plan_of(queries.longest_sessions(spark, odd_dir))
+def test_session_lengths_take_one_narrow_scan_and_one_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(session_lengths(read_timelines(spark, odd_dir, having=["track_id"])))
     assert steps(plan, "Scan") == steps(plan, "Exchange") == steps(plan, "Sort") == 1
     assert "ReadSchema: struct<userid:string,timestamp:string,traid:string>" in plan
     assert "PushedFilters: [IsNotNull(traid)" in plan
-    assert steps(plan, "TakeOrderedAndProject") == 1
     assert plan.count("RLIKE") == 1
 
 
+def test_finding_sessions_shuffles_summaries_and_no_listens(spark, odd_dir, plan_of):
+    plan = plan_of(find_sessions(read_listens(spark, odd_dir)))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 2
+    assert not any(name in columns for columns in shuffled for name in ("track", "start_time"))
+
+
 def test_the_winners_listens_are_fetched_without_a_shuffle(spark, sample_dir, plan_of):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(top_session_listens(read_table(spark, sample_dir, LISTENS)))

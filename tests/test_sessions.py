@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtrail.operators.sequences import label_listens
-from playtrail.operators.sessions import session_lengths, sessionize
+from playtrail.operators.longest import TRIAL_SESSIONS
+from playtrail.operators.sessions import label_listens, session_lengths, sessionize
 from playtrail.operators.spans import SPAN, find_sessions, fuse_spans, join_sessions
 from playtrail.operators.timelines import Timelines
 from playtrail.plans.longest import top_session_listens
@@ -141,6 +141,13 @@ def test_sessions_are_measured_in_distinct_tracks_and_keep_all_their_listens(spa
     assert sorted(kept) == [("pair:1", 2)] * 3 + [("triple:1", 3)] * 3
 
 
+def test_a_short_varied_session_beats_any_number_of_long_loops(spark):
+    loops = [raw_listen(f"loop{n}", 0, track) for n in range(TRIAL_SESSIONS) for track in "abab"]
+    varied = [raw_listen("varied", 0, track) for track in "abc"]
+    kept = top_listens(spark, loops + varied, 2)
+    assert {row.session_id for row in kept} == {"varied:1", "loop0:1"}
+
+
 def test_equally_long_sessions_are_ordered_by_their_id_as_text(spark):
     listens = [raw_listen("u", 5000 * number, "t") for number in range(12)]
     assert {row.session_id for row in top_listens(spark, listens, 2)} == {"u:1", "u:10"}

@@ -9,7 +9,7 @@ from playtrail.sources.line_archive import header_line, restore_files
 from playtrail.sources.listens import read_listens
 from playtrail.sources.tables import MissingColumnsError, read_path, read_table
 from playtrail.storage.tsv import ExportFormat
-from tests.support import assert_same_rows, at, data_files, frame, rows
+from tests.support import assert_same_rows, at, data_files, frame, raw_profile, rows
 
 PROFILE_HEADER = header_line(USER_PROFILES)
 
@@ -87,3 +87,9 @@ def test_a_long_archived_file_is_restored_in_ordered_pieces_with_headers(spark,
     restore_files(archive, USER_PROFILES, str(tmp_path / "files"), lines_per_piece=4)
     pieces = [path.read_text().splitlines() for path in sorted(data_files(tmp_path))]
     assert pieces == [[PROFILE_HEADER, "a", "b"], [PROFILE_HEADER, "c", "d"]]
+
+
+def test_a_folder_of_parquet_files_is_recognised_without_a_suffix(spark, tmp_path):
+    profiles = frame(spark, "userid string, country string", [("u", "Peru")])
+    profiles.write.parquet(str(tmp_path / "user_profiles"))
+    assert rows(read_table(spark, str(tmp_path), USER_PROFILES)) == [raw_profile("u", "Peru")]
