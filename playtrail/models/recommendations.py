@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import midnight
-from playtrail.operators.copies import repeat_rows, shuffle_partitions
+from playtrail.operators.copies import repeat_rows
+from playtrail.operators.partitions import concurrent_tasks
 from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TRAINING_CUTOFF
@@ -30,6 +31,8 @@ MAX_TASTE_GROUPS = 64
 # The users that each group borrows from the whole audience, to steady the chart of a small group.
 SMOOTHING_USERS = 10
 
+_RATINGS_PER_BLOCK = 5_000_000
+
 
 def artist_recommendations(listens: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
     """The ``count`` best artists that each user has not heard, or all of them if there are fewer.
@@ -44,8 +47,8 @@ def artist_recommendations(listens: DataFrame, count: int = 10, seed: int = 0) -
     if group_count == 1:
         members = users.withColumn("group", F.lit(0))
     else:
-        ratings = heard.join(users, "user_id").join(artists, "artist_id")
-        members = materialize(users.join(_taste_groups(ratings, group_count, seed), "user_no"))
+        plays = heard.join(users, "user_id").join(artists, "artist_id")
+        members = materialize(users.join(_taste_groups(plays, group_count, seed), "user_no"))
 
     charts = _group_charts(heard, members, artists, group_count, user_count)
     places = repeat_rows(
@@ -74,9 +77,11 @@ def _numbered(heard: DataFrame, key: str, size: str, number: str) -> DataFrame:
     return materialize(with_row_number(sizes, [key], number))
 
 
-def _taste_groups(ratings: DataFrame, group_count: int, seed: int) -> DataFrame:
+def _taste_groups(plays: DataFrame, group_count: int, seed: int) -> DataFrame:
     """The ``group`` of each ``user_no``, by the direction of their taste vector."""
-    blocks = shuffle_partitions(ratings)
+    # ALS needs a retried task to read the same rows in the same order, which a table ensures.
+    ratings = materialize(plays.select("user_no", "artist_no", F.log1p("plays").alias("rating")))
+    blocks = max(concurrent_tasks(ratings), math.ceil(ratings.count() / _RATINGS_PER_BLOCK))
     als = ALS(
         userCol="user_no",
         itemCol="artist_no",
@@ -88,9 +93,7 @@ def _taste_groups(ratings: DataFrame, group_count: int, seed: int) -> DataFrame:
         numItemBlocks=blocks,
         seed=seed,
     )
-    # ALS needs a retried task to read the same rows in the same order, which a table ensures.
-    strengths = ratings.select("user_no", "artist_no", F.log1p("plays").alias("rating"))
-    factors = materialize(als.fit(materialize(strengths)).userFactors.toDF("user_no", "taste"))
+    factors = materialize(als.fit(ratings).userFactors.toDF("user_no", "taste"))
     tastes = Normalizer(inputCol="taste", outputCol="features").transform(
         factors.withColumn("taste", array_to_vector(F.col("taste")))
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.partitions import spread
 from playtrail.schemas import LISTEN_KEY
 
 COPIES_PER_CHUNK = 100_000
@@ -24,17 +27,20 @@ def collapse_repeats(listens: DataFrame, *measures: Column, per: Sequence[str] =
     )
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row for each ``key`` among the few thousand rows that a task handles at a time.
 
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this step a flood
+    of copies would all go to one task.
+    """
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows that are about to multiply over all shuffle partitions.
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
-    Naming the partition count keeps adaptive execution from merging them for being small.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.mapInArrow(first_of_each_key, rows.schema)
 
 
 def repeat_rows(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.copies import spread
+from playtrail.operators.partitions import spread
 
 # The most rows of ids and numbers that any operator sends to every executor.
 MAX_BROADCAST_ROWS = 500_000

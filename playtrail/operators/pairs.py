@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.copies import shuffle_partitions, spread
 from playtrail.operators.joins import lookup
+from playtrail.operators.partitions import shuffle_partitions, spread
 from playtrail.operators.ranking import top_rows
 from playtrail.storage.scratch import materialize
 

@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.columns import is_one_of
-from playtrail.operators.copies import count_copies, shuffle_partitions
+from playtrail.operators.copies import count_copies
+from playtrail.operators.partitions import concurrent_tasks
 
 # A user is hot with more than an even share of the rows among the tasks that run at once, kept
 # within these limits. The setting replaces that rule by a fixed number of rows.
 MIN_HOT_ROWS = 50_000
 MAX_ORDINARY_ROWS = 1_000_000
 HOT_ROWS_SETTING = "spark.playtrail.hotUserRows"
+
+# Assumed while a cluster that grows on demand has fewer.
 _MIN_TASKS = 8
 
 # The most hot users that are listed in a filter. Beyond that, all users are treated as hot.
@@ -88,6 +91,5 @@ def _hot_users(rows: DataFrame, user: str) -> list[object]:
     busy_users = with_more_rows_than(MIN_HOT_ROWS)
     if not busy_users:
         return []
-    tasks = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    limit = min(rows.count() / max(tasks, _MIN_TASKS), MAX_ORDINARY_ROWS)
+    limit = min(rows.count() / max(concurrent_tasks(rows), _MIN_TASKS), MAX_ORDINARY_ROWS)
     return [name for name, count in busy_users if count > limit]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import seconds_between
-from playtrail.operators.copies import shuffle_partitions
 from playtrail.operators.graphs import pagerank
 from playtrail.operators.joins import lookup
 from playtrail.operators.pairs import frequent_pairs
+from playtrail.operators.partitions import shuffle_partitions
 from playtrail.operators.sequences import listening_steps, track_flows, track_moves
 from playtrail.operators.sessions import SESSION_KEY, with_session_no
 from playtrail.operators.spans import session_id

@@ -10,8 +10,13 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Recording the call site of each column doubles the calls from Python to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch of a job generates the same classes, but more than the default cache holds. With
+    # one class loader for all sessions, streams share them too.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playtrail.operators.copies import thin_out_copies
 from playtrail.quality.quarantine import timing_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
 from playtrail.settings import MAX_DELAY_SECONDS
@@ -50,6 +51,13 @@ def timely_listens(deliveries: DataFrame) -> DataFrame:
     return listens.where(~faults["late"] & ~faults["early"]).drop("received_at")
 
 
+def drop_repeats(listens: DataFrame) -> DataFrame:
+    """Each timely listen once. It is remembered for as long as a repeat could still be timely."""
+    key = list(LISTEN_KEY)
+    thinned = thin_out_copies(listens, key)
+    return thinned.withWatermark("start_time", LISTEN_WATERMARK).dropDuplicates(key)
+
+
 def each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:

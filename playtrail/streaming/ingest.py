@@ -8,11 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playtrail.functions.times import utc_date
 from playtrail.quality.quarantine import fault_names, has_fault, listen_faults, timing_faults
-from playtrail.schemas import LISTEN_COLUMNS, LISTEN_KEY
+from playtrail.schemas import LISTEN_COLUMNS
 from playtrail.sources.listens import typed_listens
 from playtrail.storage import folders
 from playtrail.storage.partitioned import StoredTable, by_month
-from playtrail.streaming.feed import LISTEN_WATERMARK, REPLAY_BATCHES, each_batch, replay
+from playtrail.streaming.feed import (
+    LISTEN_WATERMARK,
+    REPLAY_BATCHES,
+    drop_repeats,
+    each_batch,
+    replay,
+)
 
 _LANDED_SCHEMA = (
     "user_id string, start_time timestamp, track_id string, track_name string, delivery_id bigint"
@@ -29,7 +35,6 @@ class ListenIngest:
     """Appends each timely, complete listen once to ``landed`` and the others to ``rejected``.
 
     Deliveries are judged before repeats are dropped, so a rejected one never blocks a good one.
-    A listen is remembered only for as long as a repeat of it could still be timely.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -41,17 +46,12 @@ class ListenIngest:
         listens = typed_listens(deliveries, (*LISTEN_COLUMNS, *deliveries.columns))
         all_faults = listen_faults()
         faults = {name: all_faults[name] for name in _REJECTING_FAULTS} | timing_faults()
-        landed = (
-            listens.where(~has_fault(faults))
-            .select(*LISTEN_COLUMNS, "delivery_id")
-            .withWatermark("start_time", LISTEN_WATERMARK)
-            .dropDuplicates(list(LISTEN_KEY))
-        )
+        accepted = listens.where(~has_fault(faults)).select(*LISTEN_COLUMNS, "delivery_id")
         rejected = listens.where(has_fault(faults)).select(
             *deliveries.columns, fault_names(faults).alias("reasons")
         )
         return [
-            _daily_files(landed, "start_time", self.landed_dir),
+            _daily_files(drop_repeats(accepted), "start_time", self.landed_dir),
             _daily_files(rejected, "received_at", self.rejected_dir),
         ]
 

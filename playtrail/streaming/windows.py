@@ -19,6 +19,7 @@ from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import (
     LISTEN_WATERMARK,
     REPLAY_BATCHES,
+    drop_repeats,
     each_batch,
     replay,
     timely_listens,
@@ -90,10 +91,7 @@ class TrendingTracks:
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         counts = (
-            timely_listens(deliveries)
-            .select(*LISTEN_KEY)
-            .withWatermark("start_time", LISTEN_WATERMARK)
-            .dropDuplicates()
+            drop_repeats(timely_listens(deliveries).select(*LISTEN_KEY))
             .groupBy(F.window("start_time", "24 hours", "6 hours"), "track_id")
             .agg(F.count("*").alias("plays"))
             .select(F.col("window.start").alias("window_start"), "track_id", "plays")

@@ -9,7 +9,10 @@ from playtrail.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import ALL_USERS_HOT, configured, write_tables
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +29,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # On tiny tables most of the time goes into compiling, so do less of that.
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.operators import timelines
-from playtrail.operators.copies import count_copies, repeat_rows
+from playtrail.operators.copies import count_copies, repeat_rows, thin_out_copies
 from playtrail.operators.joins import lookup, tiled_join, with_country
 from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.operators.sequences import with_latest, with_neighbours
@@ -106,6 +106,14 @@ def test_a_row_with_many_copies_is_spelled_out_by_many_tasks(spark):
     assert largest_task_share(repeated) < 0.25
 
 
+def test_a_flood_of_copies_is_thinned_out_and_no_key_is_lost(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
+    kept = rows(thin_out_copies(spark.range(30_000, numPartitions=2).select(key, "id"), ["key"]))
+    assert {row.key for row in kept} == {None, *(n for n in range(30_000) if n % 3)}
+    assert all(row.key == (row.id if row.id % 3 else None) for row in kept)
+    assert len(kept) < 20_010
+
+
 def test_lookups_match_null_keys_but_a_missing_user_has_no_profile(spark):
     listens = frame(spark, "user_id string", [(None,), ("u",), ("stranger",)])
     profiles = frame(spark, "user_id string, country string", [(None, "N"), ("u", "A"), ("u", "A")])
