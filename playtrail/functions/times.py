@@ -44,6 +44,7 @@ def time_slice(time: Column | str, seconds: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC date of ``time``."""
     return F.date_from_unix_date(time_slice(time, DAY).cast("int"))
 
 
@@ -53,4 +54,5 @@ def week_start(time: Column | str) -> Column:
 
 
 def month_start(time: Column | str) -> Column:
+    """The first day of the month that holds ``time``."""
     return F.trunc(utc_date(time), "month")

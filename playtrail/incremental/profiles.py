@@ -52,6 +52,7 @@ class ProfileTable:
         self.table.replace(shards, deciding.select("user_id", "version.*"))
 
     def present_users(self) -> DataFrame:
+        """The users who are not deleted, with their country and the time of their last edit."""
         present = self.table.read().where(~F.col("is_deleted"))
         return present.select("user_id", "country", "changed_at")
 

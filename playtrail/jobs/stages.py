@@ -58,6 +58,7 @@ class Inputs:
         return read_path(self.spark, self.path(USER_PROFILES), USER_PROFILES, self.form)
 
     def path(self, table: Table) -> str:
+        """Where the listens or the profiles are. Fails if nothing is there."""
         own_path = self.listens_path if table is LISTENS else self.profiles_path
         if own_path and not folders.exists(self.spark, own_path):
             raise FileNotFoundError(f"{own_path} does not exist")
@@ -87,6 +88,7 @@ class Outputs:
 
     @classmethod
     def under(cls, output_dir: str) -> Outputs:
+        """The three folders under their usual names in one parent."""
         names = ("top_sessions", "profiles", "top_songs")
         return cls(*(folders.child(output_dir, name) for name in names))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
@@ -16,14 +16,19 @@ from playtrail.sources.listens import read_timelines
 from playtrail.storage.scratch import materialize
 
 
+def artist_node() -> Column:
+    """An artist's ``node``: a hash of the id, which keeps the graph's many shuffles narrow."""
+    return F.when(F.col("artist_id").isNotNull(), F.xxhash64("artist_id")).alias("node")
+
+
 def artist_links(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Undirected edges between artists, weighted by the users who went from one to the other.
 
     Counting users and not moves keeps an account that loops a playlist from making a scene.
     """
-    here, there = F.col("artist_id"), F.col("next.artist_id")
+    here, there = F.col("node"), F.col("next.node")
     return (
-        listening_steps(listens.select(*LISTEN_KEY, "artist_id"), gap_seconds, ["artist_id"])
+        listening_steps(listens.select(*LISTEN_KEY, artist_node()), gap_seconds, ["node"])
         .union()
         .where(here != there)
         .groupBy(F.least(here, there).alias("source"), F.greatest(here, there).alias("target"))
@@ -48,8 +53,9 @@ def artist_communities(spark: SparkSession, data_dir: str, *, resolution: float
         .count()
         .groupBy("artist_id")
         .agg(heaviest("artist_name", "count").alias("artist_name"), F.sum("count").alias("plays"))
-        .join(members.withColumnRenamed("node", "artist_id"), "artist_id", "left")
-        .withColumn("community", F.coalesce("community", "artist_id"))
+        .select("*", artist_node())
+        .join(members, "node", "left")
+        .withColumn("community", F.coalesce("community", "node"))
     )
     scenes = artists.groupBy("community").agg(
         heaviest("artist_id", "plays").alias("community_id"), F.count("*").alias("community_size")

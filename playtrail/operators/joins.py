@@ -17,6 +17,7 @@ TILE_SIDE = 256
 
 
 def max_broadcast_rows(rows: DataFrame) -> int:
+    """The limit on broadcasts in the session of ``rows``."""
     return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 

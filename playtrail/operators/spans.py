@@ -34,6 +34,7 @@ def session_id() -> Column:
 
 
 def session_duration() -> Column:
+    """The seconds from a span's first event to its last."""
     return seconds_between("session_start", "session_end")
 
 

@@ -36,18 +36,22 @@ class Check:
 
 
 def not_null(column: str) -> Check:
+    """Every row has a value."""
     return _each_row("not_null", column, F.col(column).isNotNull())
 
 
 def matches(column: str, pattern: str) -> Check:
+    """Text matches a regular expression."""
     return _each_row("regex", column, F.col(column).rlike(pattern))
 
 
 def between(column: str, lowest: Column | float, highest: Column | float) -> Check:
+    """Values lie within the limits, both included."""
     return _each_row("between", column, F.col(column).between(lowest, highest))
 
 
 def at_least(column: str, lowest: float) -> Check:
+    """No value is below the limit."""
     return _each_row("min", column, F.col(column) >= lowest)
 
 

@@ -44,6 +44,7 @@ def restore_files(
 
 
 def header_line(table: Table) -> str:
+    """The first line of an export file of ``table``."""
     return "\t".join(table.columns)
 
 

@@ -29,6 +29,7 @@ def user_countries(profiles: DataFrame) -> DataFrame:
 
 
 def read_user_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One country, or null, for each user who has a profile."""
     return user_countries(read_profiles(spark, data_dir))
 
 

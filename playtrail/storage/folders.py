@@ -18,6 +18,7 @@ class TemporaryFolder(NamedTuple):
 
 
 def child(folder: str, *names: str) -> str:
+    """A path under ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -27,6 +28,7 @@ def beside(folder: str, suffix: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
@@ -51,6 +53,7 @@ def first_file_name(spark: SparkSession, path: str) -> str | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
 

@@ -27,14 +27,17 @@ class Partitioning:
 
 
 def by_day(time: str) -> Partitioning:
+    """Partitions by the UTC date of a column. Their names sort in order of time."""
     return Partitioning("day", _plausible_date(time).cast("string"))
 
 
 def by_month(time: str) -> Partitioning:
+    """Partitions by the UTC month of a column. Their names sort in order of time."""
     return Partitioning("month", F.trunc(_plausible_date(time), "month").cast("string"))
 
 
 def by_hash(key: str, shards: int) -> Partitioning:
+    """A fixed number of partitions, over which the values of ``key`` are spread evenly."""
     return Partitioning("shard", F.pmod(F.xxhash64(key), shards).cast("string"))
 
 

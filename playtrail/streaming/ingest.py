@@ -34,7 +34,7 @@ _QUALITY_SCHEMA = (
 class ListenIngest:
     """Appends each timely, complete listen once to ``landed`` and the others to ``rejected``.
 
-    Deliveries are judged before repeats are dropped, so a rejected one never blocks a good one.
+    Deliveries are checked before repeats are dropped, so a rejected one never blocks a good one.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
