@@ -39,16 +39,6 @@ def typed_listens(
     return listens.where(F.col("start_time").isNotNull()) if "start_time" in having else listens
 
 
-def typed_timelines(raw: DataFrame, columns: Sequence[str], having: Sequence[str]) -> Timelines:
-    """:func:`typed_listens`, split for per-user work.
-
-    The raw rows are split, so counting users parses no times and each side's scan can skip the
-    other side's row groups.
-    """
-    sides = Timelines.split(raw, RAW_NAMES["user_id"])
-    return sides.transform(lambda rows: typed_listens(rows, columns, having))
-
-
 def read_listens(
     spark: SparkSession,
     data_dir: str,
@@ -67,8 +57,13 @@ def read_complete_listens(spark: SparkSession, data_dir: str, *details: str) ->
 def read_timelines(
     spark: SparkSession, data_dir: str, *details: str, having: Sequence[str] = LISTEN_KEY
 ) -> Timelines:
-    """:func:`read_complete_listens` split for per-user work, or the listens ``having`` less."""
-    return typed_timelines(read_table(spark, data_dir, LISTENS), (*LISTEN_KEY, *details), having)
+    """User, time, track and ``details`` of the listens, split for per-user work.
+
+    The raw rows are split, so counting users parses no times and each side's scan can skip the
+    other side's row groups.
+    """
+    sides = Timelines.split(read_table(spark, data_dir, LISTENS), RAW_NAMES["user_id"])
+    return sides.transform(lambda raw: typed_listens(raw, (*LISTEN_KEY, *details), having))
 
 
 def read_complete_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtrail.operators.copies import thin_out_copies
+from playtrail.operators.partitions import concurrent_tasks, shuffle_partitions
 from playtrail.quality.quarantine import timing_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
+from playtrail.session import configured
 from playtrail.settings import MAX_DELAY_SECONDS
 from playtrail.sources.listens import typed_listens
 from playtrail.sources.tables import read_table
@@ -25,8 +27,6 @@ REPLAY_BATCHES = 3
 # Spark drops a row that lies exactly on the watermark, hence a minute more than the delay allowed.
 LISTEN_WATERMARK = f"{MAX_DELAY_SECONDS + 60} seconds"
 
-_IDLE_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 class FeedJob(Protocol):
     """A streaming job over raw deliveries, which must reach it in order of arrival."""
@@ -75,9 +75,13 @@ def each_batch(
     return writer.foreachBatch(process)
 
 
-def catch_up(job: FeedJob, deliveries: DataFrame) -> None:
-    """Start a job, let it process all deliveries that have arrived, and stop it."""
-    with _running(job, deliveries, availableNow=True) as queries:
+def catch_up(job: FeedJob, deliveries: DataFrame, state_partitions: int | None = None) -> None:
+    """Start a job, let it process all deliveries that have arrived, and stop it.
+
+    A job keeps the ``state_partitions`` of its first start, by default the session's shuffle
+    partitions.
+    """
+    with _running(job, deliveries, state_partitions, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
 
@@ -119,31 +123,27 @@ def replay(
             arrived.write.mode("overwrite").parquet(folders.child(inbox, str(sent_until)))
             folders.write_note(spark, folders.child(markers, str(end)))
             sent_until = end
-        catch_up(job, read_deliveries(spark, inbox))
+        # Each state partition costs a file per batch, and a batch session has far too many.
+        catch_up(job, read_deliveries(spark, inbox), concurrent_tasks(feed))
     return job.result()
 
 
 @contextmanager
 def _running(
-    job: FeedJob, deliveries: DataFrame, **trigger: bool | str
+    job: FeedJob, deliveries: DataFrame, state_partitions: int | None = None, **trigger: bool | str
 ) -> Iterator[list[StreamingQuery]]:
+    """Start a job's queries, which copy the session's settings, and stop them after the block."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(deliveries)),
+        # No job waits for the watermark to emit rows, so old state can wait for the next data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     queries = []
     try:
-        with _without_idle_batches(deliveries.sparkSession):
+        with configured(deliveries.sparkSession, settings):
             for writer in job.writers(deliveries):
                 queries.append(writer.trigger(**trigger).start())
         yield queries
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _without_idle_batches(spark: SparkSession) -> Iterator[None]:
-    """No job waits for the watermark to emit rows, so old state can wait for the next data."""
-    previous = spark.conf.get(_IDLE_BATCHES_SETTING)
-    spark.conf.set(_IDLE_BATCHES_SETTING, False)
-    try:
-        yield
-    finally:
-        spark.conf.set(_IDLE_BATCHES_SETTING, previous)

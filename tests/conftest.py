@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from playtrail.session import build_session
+from playtrail.session import build_session, configured
 from tests.odd_tables import write_odd_tables
-from tests.support import ALL_USERS_HOT, configured, write_tables
+from tests.support import ALL_USERS_HOT, write_tables
 
 _JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "

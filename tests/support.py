@@ -158,22 +158,6 @@ def only_file_lines(folder):
     return path.read_text(encoding="utf-8").splitlines()
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Crash(Exception):
     """Stands in for a job that dies."""
 

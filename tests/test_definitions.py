@@ -5,13 +5,8 @@ import pytest
 from playtrail import queries
 from playtrail.definitions import defined_queries
 from playtrail.operators import longest, spans
-from tests.support import (
-    ALL_USERS_HOT,
-    NO_BROADCASTS,
-    SOME_USERS_HOT,
-    assert_as_defined,
-    configured,
-)
+from playtrail.session import configured
+from tests.support import ALL_USERS_HOT, NO_BROADCASTS, SOME_USERS_HOT, assert_as_defined
 
 # Between them, these use every operator that has a second plan for hot users.
 PER_USER_QUERIES = [

@@ -14,10 +14,10 @@ from playtrail.plans.estimates import (
     approx_track_listeners,
 )
 from playtrail.plans.sessions import sample_whole_sessions
+from playtrail.session import configured
 from tests.support import (
     SOME_USERS_HOT,
     assert_same_rows,
-    configured,
     plain_countries,
     plain_sessions,
     rows,

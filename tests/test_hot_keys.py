@@ -13,7 +13,8 @@ from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.operators.sequences import with_latest, with_neighbours
 from playtrail.operators.sessions import with_session_no
 from playtrail.operators.timelines import HOT_ROWS_SETTING, Timelines
-from tests.support import assert_same_rows, at, configured, frame, rows, typed
+from playtrail.session import configured
+from tests.support import assert_same_rows, at, frame, rows, typed
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

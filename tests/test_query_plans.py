@@ -11,9 +11,10 @@ from playtrail.operators.spans import find_sessions
 from playtrail.plans.longest import top_session_listens
 from playtrail.quality.suites import check_listens
 from playtrail.schemas import LISTENS
+from playtrail.session import configured
 from playtrail.sources.listens import read_listens, read_timelines
 from playtrail.sources.tables import read_table
-from tests.support import NO_BROADCASTS, configured
+from tests.support import NO_BROADCASTS
 
 # Sizes at which a few thousand rows count as a skewed partition.
 TINY_PARTITIONS = {

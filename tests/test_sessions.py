@@ -12,17 +12,9 @@ from playtrail.operators.spans import SPAN, find_sessions, fuse_spans, join_sess
 from playtrail.operators.timelines import Timelines
 from playtrail.plans.longest import top_session_listens
 from playtrail.schemas import LISTENS
+from playtrail.session import configured
 from playtrail.settings import ChartRules
-from tests.support import (
-    ALL_USERS_HOT,
-    assert_same_rows,
-    at,
-    configured,
-    frame,
-    raw_listen,
-    rows,
-    typed,
-)
+from tests.support import ALL_USERS_HOT, assert_same_rows, at, frame, raw_listen, rows, typed
 
 # For each user: the seconds of their listens, and the session number of each.
 TIMELINES = {

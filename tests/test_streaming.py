@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from playtrail import queries
 from playtrail.functions.times import DAY
+from playtrail.session import configured
 from playtrail.storage.scratch import CHECKPOINT_SETTING
 from playtrail.streaming import feed
 from playtrail.streaming.feed import follow, read_deliveries
@@ -98,6 +99,14 @@ def test_the_chart_is_published_after_each_batch_and_no_scratch_is_left(spark, d
     assert set(shared.iterdir()) == before
 
 
+def test_a_replay_sizes_its_state_by_cores_and_leaves_the_session_alone(spark, data_dir, tmp_path):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        queries.stream_quality_monitor(spark, data_dir, str(tmp_path), batches=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    stores = list(tmp_path.glob("*.checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_followed_job_ends_with_the_error_of_its_failed_batch(spark, data_dir, tmp_path):
     inbox = str(tmp_path / "inbox")
     spark.read.parquet(f"{data_dir}/listen_feed.parquet").write.parquet(inbox)
