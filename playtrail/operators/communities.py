@@ -21,7 +21,7 @@ _SETTLED_SHARE = 0.05
 def find_communities(
     edges: DataFrame, resolution: float = 1.0, max_levels: int = 4, max_sweeps: int = 6
 ) -> DataFrame:
-    """The ``community`` of each ``node`` of undirected edges with a ``weight``.
+    """The ``community`` of each ``node`` of undirected edges between numbers, with a ``weight``.
 
     A higher ``resolution`` gives more and smaller communities.
     """
@@ -71,19 +71,21 @@ def _move_nodes(graph: DataFrame, penalty: float, max_sweeps: int, seed: int) ->
         # moves in one direction of a shuffled order of communities, and the next in the other.
         here, there = (F.xxhash64(F.lit([seed, sweep // 2]), c) for c in ("community", "best"))
         may_move = here < there if sweep % 2 else here > there
-        placement = materialize(
-            _best_communities(graph, placement, penalty).withColumn(
-                "community", F.when(may_move, F.col("best")).otherwise(F.col("community"))
-            )
-        )
-        is_waiting = (F.col("community") != F.col("best")).cast("int")
-        if placement.agg(F.avg(is_waiting)).first()[0] <= _SETTLED_SHARE:
+        choices = materialize(_best_communities(graph, placement, penalty))
+        moved = F.when(may_move, F.col("best")).otherwise(F.col("community"))
+        placement = choices.withColumn("community", moved)
+        is_restless = (F.col("community") != F.col("best")).cast("int")
+        if choices.agg(F.avg(is_restless)).first()[0] <= _SETTLED_SHARE:
             break
     return placement.select("node", "community")
 
 
 def _best_communities(graph: DataFrame, placement: DataFrame, penalty: float) -> DataFrame:
-    """``placement`` with the ``best`` community for each node; its own wins ties."""
+    """``placement`` with the ``best`` community for each node; its own wins ties.
+
+    Nodes that moved at once may turn out not to belong together, so a node can also found a new
+    community.
+    """
     placement = placement.select("node", "degree", "community")
     links = _relabel(graph.where(F.col("source") != F.col("target")), "target", placement)
     options = (
@@ -98,11 +100,13 @@ def _best_communities(graph: DataFrame, placement: DataFrame, penalty: float) ->
     is_own = F.col("option") == F.col("community")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - penalty * F.col("degree") * others_volume
+    choice = F.max(F.struct(gain.alias("gain"), is_own, "option"))
+    best = F.when(choice["gain"] < 0, F.xxhash64("node", "community")).otherwise(choice["option"])
     return (
         lookup(options, volumes, ["option"])
         .join(placement, "node")
         .groupBy("node", "degree", "community")
-        .agg(F.max(F.struct(gain, is_own, "option"))["option"].alias("best"))
+        .agg(best.alias("best"))
     )
 
 
