@@ -10,6 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = ("incremental", "jobs", "plans", "quality", "sources", "streaming")
 _SHARED_TABLES = _PACKAGE / "sources" / "sql" / "shared_tables.sql"
 
 
@@ -29,4 +30,5 @@ def with_shared_tables(query: str) -> str:
 
 
 def _definition_files() -> dict[str, Path]:
-    return {path.stem: path for path in _PACKAGE.glob("*/sql/*.sql") if path != _SHARED_TABLES}
+    paths = (path for package in _QUERY_PACKAGES for path in _PACKAGE.glob(f"{package}/sql/*.sql"))
+    return {path.stem: path for path in paths if path != _SHARED_TABLES}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, supersede
 
 _POOL = -1
 # Iterations between two stored tables form one plan and share one shuffle of the edges.
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(_small_star(_large_star(edges)), edges)
     return edges.toDF("node", "root")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.partitions import spread
@@ -13,6 +13,11 @@ from playtrail.operators.partitions import spread
 MAX_BROADCAST_ROWS = 500_000
 BROADCAST_ROWS_SETTING = "spark.playtrail.maxBroadcastRows"
 
+# The most narrow rows of one key that a salted join leaves to a single task.
+HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.playtrail.hotKeyRows"
+_MAX_HOT_KEYS = 10_000
+
 TILE_SIDE = 256
 
 
@@ -48,6 +53,50 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[Column | str],
+    how: str = "inner",
+    weight: Column | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that splits the facts of each hot key over many tasks, by a hash of ``by``.
+
+    The facts are counted first, so they should be stored or cheap to read twice. A wide row may
+    count as ``weight`` narrow ones. Only the dimension rows of the hot keys are copied.
+    """
+    limit = int(facts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    load = F.count("*") if weight is None else F.sum(weight)
+    counted = facts.groupBy(*keys).agg(F.ceil(load / limit).alias("salts"))
+    hot = counted.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(_MAX_HOT_KEYS)
+    found = hot.toArrow()
+    if not found:
+        return lookup(facts, dimension, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        salts = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
+        return lookup(side, salts, keys, "left").withColumn("salt", salt).drop("salts")
+
+    salt_count = F.coalesce("salts", F.lit(1))
+    split = salted(facts, F.pmod(F.xxhash64(*by), salt_count))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return lookup(split, copied, [*keys, "salt"], how).drop("salt")
+
+
+def balanced_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Look up a narrow ``dimension`` by a broadcast if it counts few rows, and else with salt."""
+    if dimension.count() <= max_broadcast_rows(dimension):
+        return lookup(facts, F.broadcast(dimension), keys, how)
+    return salted_lookup(facts, dimension, keys, by, how)
+
+
 def with_country(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each row once per profile of its user, or once with a null country if there is none.
 

@@ -74,10 +74,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Temp
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short bookkeeping file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

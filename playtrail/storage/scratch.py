@@ -6,14 +6,20 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrail.session import configured
 from playtrail.storage import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_stored: WeakKeyDictionary[DataFrame, folders.TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -21,10 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the application.
     """
-    folder = folders.make_temporary_folder(spark, _shared_folder(spark), f"playtrail-{label}")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -42,17 +45,47 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     frame. Later plans also see the table's real size and read only the columns they need.
     """
     spark = spark or rows.sparkSession
-    path = folders.child(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    path = folders.child(folder.path, "rows")
+    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned. Other frames are ignored."""
+    for table in tables:
+        if folder := _stored.pop(table, None):
+            folder.remove()
+
+
+def supersede(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Store ``rows`` and then release the ``spent`` tables that only they still needed."""
+    table = materialize(rows)
+    release(*spent)
+    return table
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all processes of the application share.
+
+    A cluster must name it. On a single machine a temporary one is made if none is set.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playtrail-"))
+    local = folders.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "playtrail")
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession, label: str) -> folders.TemporaryFolder:
+    folder = folders.make_temporary_folder(spark, shared_folder(spark), f"playtrail-{label}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
