@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -15,13 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from playtrail.llm.text import Ragged, chunks
+from playtrail.llm.text import Ragged, chunks, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 4 << 20
-_CACHE_BYTES = 32 << 20
+_CHUNK_BYTES = 8 << 20
+_JOINED_BYTES = 32 << 10
+_CACHE_BYTES = 64 << 20
+_ID_LISTS = pa.list_(pa.int32())
 
 # The first bytes, in UTF-8, of all characters that count as white space.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -43,7 +45,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of each whole, non-null text and then the end id, a few thousand texts a time."""
         for chunk in chunks(texts, _CHUNK_BYTES):
-            ids, offsets = _encoder(self.definition).encode(chunk)
+            ids, offsets = _encoder(self.definition).encode(_well_formed(chunk))
             ended = np.insert(ids, offsets[1:], self.end_id)
             yield Ragged(ended, offsets + np.arange(len(offsets)))
 
@@ -64,79 +66,111 @@ class Vocabulary:
         return F.arrow_udf(encode, "array<int>")(text)
 
 
-class _Encoder:
-    """Encodes texts part by part and remembers the ids of the parts that it has seen.
+class _PlainEncoder:
+    """Hands whole texts to the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        lists = pa.concat_arrays([self._tokenize(chunk) for chunk in chunks(texts)])
+        return Ragged(lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64))
+
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+class _WordEncoder:
+    """Encodes texts word by word and remembers the ids of the words that it has seen.
 
     A byte-level BPE never lets a token run over a space that a visible character follows. Texts
-    cut there give the same ids, and nearly all of their parts are words that were encoded before.
-    With any other kind of tokenizer a part is a whole text.
+    can be cut or joined there without changing their ids.
     """
 
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_word = _word_openers(json.loads(definition))
-        self._known_parts = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._plain = _PlainEncoder(tokenizer)
+        added = {n: str(each).encode() for n, each in tokenizer.get_added_tokens_decoder().items()}
+        spellings = {n: token for token, n in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(spellings.get(n, "")) for n in range(max(spellings) + 1)])
+        self._opens_word = np.ones(256, bool)
+        self._opens_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        parts, first_parts = self._cut(texts)
-        coded = parts.dictionary_encode()
+        data, text_starts = _bytes_of(texts)
+        is_cut = self._safe_cuts(data)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = _cut(data, cuts).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[first_parts].astype(np.int64))
+        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
+        return Ragged(ids.values.to_numpy(), offsets.astype(np.int64))
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The parts of all texts, and the number of the part with which each text begins."""
-        _, offsets, content = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
-        text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
-        data = np.frombuffer(content, np.uint8, text_starts[-1])
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), content]
-        parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        return parts, np.searchsorted(cuts, text_starts)
-
-    def _ids_of(self, parts: pa.Array) -> pa.ListArray:
-        """The ids of distinct parts. Those not seen before are remembered while there is room."""
-        places = pc.index_in(self._known_parts, parts)
+        is_safe = np.zeros(len(data) + 1, bool)
+        is_safe[spaces] = self._opens_word[data[spaces + 1]]
+        return is_safe
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those not seen before are remembered while there is room."""
+        places = pc.index_in(self._known_words, words)
         known = places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(parts)), known)
-        new_parts = parts.take(unknown)
-        new_ids = [self._tokenize(chunk) for chunk in chunks(new_parts)]
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = [self._tokenize(chunk) for chunk in chunks(new_words, _JOINED_BYTES)]
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *new_ids])
-        if self._known_parts.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
-            self._known_parts = pa.concat_arrays([self._known_parts, new_parts])
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _tokenize(self, parts: pa.Array) -> pa.ListArray:
-        texts = [part.decode(errors="replace") for part in parts.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._known_ids.type)
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """Join words wherever that is safe, which halves the tokenizer's time for each."""
+        data, starts = _bytes_of(words)
+        is_joined = self._safe_cuts(data)[starts] & (np.diff(starts, append=0) > 1) & (starts > 0)
+        ids = self._plain.encode(_cut(data, starts[~is_joined])).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), starts)).to_arrow()
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+def _encoder(definition: str) -> _PlainEncoder | _WordEncoder:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     is_plain_byte_level = (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
-    opens_word = np.full(256, is_plain_byte_level)
-    opens_word[[*_WHITE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return opens_word
+    return _WordEncoder(tokenizer) if is_plain_byte_level else _PlainEncoder(tokenizer)
+
+
+def _bytes_of(texts: pa.Array) -> Ragged:
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    return Ragged(np.frombuffer(data, np.uint8, starts[-1]), starts)
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each two neighbouring cuts, without copying them."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with a replacement character for any bytes that are not UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(text.as_py().decode(errors="replace") for text in texts.cast(pa.binary()))
+    return texts

@@ -40,6 +40,11 @@ def test_encoding_by_parts_equals_encoding_whole_texts(vocabulary, plain_ids, te
     assert encoded(vocabulary, texts) == [plain_ids(text) for text in texts]
 
 
+def test_bytes_that_are_not_utf8_are_replaced(vocabulary, plain_ids):
+    (found,) = vocabulary.encode(pa.array([b"deliberately \xff broken"]).view(pa.string()))
+    assert found.values.tolist() == plain_ids("deliberately \ufffd broken")
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
     texts = ["Two  words and More", "", "Two  words and More"]
