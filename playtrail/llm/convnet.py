@@ -85,8 +85,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ConvNet
         network.output_bias[:] = 5 if labels.any() else -5
         return network
 
-    examples = [rows for chunk in chunks(texts) for rows in _table_rows(chunk).rows()]
-    counts = _text_counts(examples, labels)
+    counts = _text_counts(texts, labels)
     # Rare rows stay at zero, like those that training never sees.
     is_common = counts.sum(axis=0) > _PRIOR_TEXTS
     network.embeddings[is_common] = random.normal(size=(is_common.sum(), DIMENSIONS))
@@ -94,16 +93,14 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ConvNet
     weights = [network.kernel, network.filter_bias, network.output, network.output_bias]
     squares = [np.full_like(each, 1e-3) for each in weights]
     for _ in range(steps):
-        batch = random.integers(len(examples), size=_BATCH_TEXTS)
-        rows = np.concatenate([*(examples[n] for n in batch), _blanks(_SPAN - 1)])
+        batch = random.integers(len(texts), size=_BATCH_TEXTS)
+        rows, offsets = _table_rows(texts.take(batch))
         _add_noise(rows, random)
-        lengths = [len(examples[n]) for n in batch]
-        label_of = np.repeat([*labels[batch], 0], [*lengths, _SPAN - 1])
+        label_of = np.repeat([*labels[batch], 0], np.diff(offsets, append=len(rows)))
         words = network.embed(rows)
         words[:, 0] -= own_part[label_of[:, None], rows].mean(axis=1)
-        embedded = Ragged.of_lengths(words, lengths)
 
-        slopes, places, by_word = gradients(network, embedded, labels[batch])
+        slopes, places, by_word = gradients(network, Ragged(words, offsets), labels[batch])
         for weight, square, slope in zip(weights, squares, slopes):
             square += slope**2
             weight -= _LEARNING_RATE * slope / np.sqrt(square)
@@ -157,9 +154,10 @@ def _add_noise(rows: np.ndarray, random: np.random.Generator) -> None:
     rows[random.random(len(rows)) < _WORD_DROPOUT] = _BLANK
 
 
-def _text_counts(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _text_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """For either class, in how many texts each table row occurs."""
     counts = np.zeros((2, TABLE_ROWS), np.float32)
+    examples = (rows for chunk in chunks(texts) for rows in _table_rows(chunk).rows())
     for rows, label in zip(examples, labels):
         counts[label, rows.ravel()] += 1
     counts[:, _BLANK] = 0
@@ -202,9 +200,5 @@ def _kernel_mask() -> np.ndarray:
     return np.arange(_SPAN * DIMENSIONS) < widths[:, None] * DIMENSIONS
 
 
-def _blanks(count: int) -> np.ndarray:
-    return np.full((count, len(_STEMS)), _BLANK, np.int32)
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
+from playtrail.storage.scratch import materialize, release
 
 MAX_LABELS = 1_000
 
@@ -27,26 +28,25 @@ def training_sample(examples: DataFrame, bound: SampleBound, seed: int) -> pa.Ta
     Each label has an equal share of the bound, and one that has less gives all its texts. Texts
     are never cut: if the draw exceeds the bytes allowed, its longest ones are left out.
     """
-    size = F.octet_length("text")
-    totals = examples.groupBy("label").agg(
-        F.greatest(F.count("*") / bound.rows, F.sum(size) / bound.text_bytes).alias("load")
-    )
-    labels = totals.limit(MAX_LABELS + 1).toArrow()
-    if len(labels) > MAX_LABELS:
+    keyed = examples.select("text", "label", F.xxhash64("text", "label", F.lit(seed)).alias("key"))
+    sizes = materialize(keyed.select("key", "label", F.octet_length("text").alias("size")))
+    load = F.greatest(F.count("*") / bound.rows, F.sum("size") / bound.text_bytes)
+    loads = sizes.groupBy("label").agg(load.alias("load"))
+    label_count = loads.count()
+    if label_count > MAX_LABELS:
         raise ValueError(f"the examples have more than {MAX_LABELS} different labels")
 
-    loads = F.broadcast(examples.sparkSession.createDataFrame(labels, totals.schema))
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / 2.0**53
-    drawn = (
-        lookup(examples.select("text", "label"), loads, ["label"])
-        .select("text", "label", (draw * F.col("load") * len(labels)).alias("turn"))
+    draw = F.shiftrightunsigned("key", 11) / 2.0**53
+    chosen = (
+        lookup(sizes, F.broadcast(loads), ["label"])
+        .select("key", "size", (draw * F.col("load") * label_count).alias("turn"))
         .where(F.col("turn") < 1)
         .distinct()
-        .orderBy("turn", "label")
+        .orderBy("turn", "key")
         .limit(bound.rows)
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("size", "key")))
+        .where(F.col("bytes_so_far") <= bound.text_bytes)
     )
-    shortest_first = Window.orderBy(size, "turn", "label")
-    fitting = drawn.withColumn("bytes_so_far", F.sum(size).over(shortest_first)).where(
-        F.col("bytes_so_far") <= bound.text_bytes
-    )
-    return fitting.select("text", "label").toArrow()
+    sample = keyed.join(F.broadcast(chosen), "key", "left_semi").distinct().toArrow()
+    release(sizes)
+    return sample.sort_by("key").drop_columns("key").combine_chunks()
