@@ -40,6 +40,14 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``row_key`` in ``keys``. Both steps share a single shuffle."""
-    chosen = boxed(docs, row_key()).join(keys.select("row_key").hint("shuffle_hash"), "row_key")
-    return unboxed(chosen.dropDuplicates(["row_key"]))
+    """One row of ``docs`` for each ``row_key`` in ``keys``, all of which must occur there.
+
+    One aggregation stands in for a join and a deduplication, so the texts are shuffled once, and
+    repeated rows are combined before that.
+    """
+    wanted = keys.select("row_key", F.lit(True).alias("is_wanted"))
+    both = boxed(docs, row_key()).unionByName(wanted, allowMissingColumns=True)
+    merged = both.groupBy("row_key").agg(
+        F.any_value("row", True).alias("row"), F.bool_or("is_wanted").alias("is_wanted")
+    )
+    return unboxed(merged.where("is_wanted"))
