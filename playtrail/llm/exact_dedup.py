@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, ascii_lower, keep_rows, row_key, text_of
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 from playtrail.storage.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -53,7 +53,7 @@ def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 def _groups(docs: DataFrame, keep: Keep) -> DataFrame:
     if keep not in _ID_ORDERS:
         raise ValueError(f"keep must be one of {', '.join(_ID_ORDERS)}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     by_id = _ID_ORDERS[keep]("row_key.doc_id"), "row_key.text_hash"
     contents = docs.select(row_key(), ascii_lower(text_of()).cast("binary").alias("content"))
     ranges = (

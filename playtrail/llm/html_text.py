@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.frames import text_of
 from playtrail.llm.html_lines import Element, Line, read_lines
 from playtrail.llm.text import offsets_of
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 
 SMOOTHING_LINES = 1.0
 
@@ -40,7 +40,7 @@ def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFr
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def extract(htmls: pa.Array) -> pa.Array:
         decoded = (html.as_py().decode(errors="replace") for html in htmls)

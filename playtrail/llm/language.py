@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.frames import boxed, text_of, unboxed
 from playtrail.llm.sampling import SampleBound, training_sample
 from playtrail.llm.text import SEPARATOR, Ragged, chunks, letter_alphabet, spell
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -79,7 +79,7 @@ def fit_language_model(
     frequencies come from all these rows, and so does each centroid's radius, beyond which
     ``rejected_share`` of its own texts lie.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     examples = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     idf = _inverse_frequencies(examples.select("text"))
@@ -101,7 +101,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text still names its nearest language. One that is null or has no letter is ``und``, rejected,
     with score 0, and so is every text under a model that had nothing to learn from.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     matched = boxed(docs, _match(docs.sparkSession, model, text_of()).alias("match"))
     return unboxed(matched.select("row", "match.*"), "lang_pred", "score", "rejected")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.frames import row_key, text_of
 from playtrail.llm.text import offsets_of
 from playtrail.llm.tokens import Vocabulary
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 from playtrail.operators.joins import salted_lookup
 from playtrail.operators.ranking import with_row_number
 from playtrail.storage.scratch import materialize, release
@@ -47,7 +47,7 @@ def plan_batches(
     Sequences are shuffled by ``seed``. Repeated rows and null ids are packed like any others, and
     an empty table gives no batches.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     lengths = materialize(docs.select(row_key(), vocabulary.token_count(text_of()).alias("length")))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(shape.max_length))
     sequences = lengths.withColumn("token_start", F.explode(starts)).select(
@@ -87,7 +87,7 @@ def fill_batches(
     plan: DataFrame, docs: DataFrame, vocabulary: Vocabulary, pad_id: int = 0
 ) -> DataFrame:
     """Each ``batch_id`` of a plan for ``docs`` with its ``lengths`` and padded ``token_ids``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_key(), text_of().alias("text")).dropDuplicates(["row_key"])
     encoded = texts.select("row_key.*", vocabulary.token_ids(F.col("text")).alias("ids"))
     own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))

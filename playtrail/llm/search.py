@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 from playtrail.operators.partitions import spread
 from playtrail.operators.ranking import top_rows
 from playtrail.storage.scratch import materialize
@@ -67,7 +67,7 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     smallest = F.min(F.struct("terms", "weights")).alias("vector")
     asked = _vectors(queries).groupBy("vec_id").agg(smallest).select("vec_id", "vector.*")
     asked, offered = materialize(asked), materialize(_vectors(candidates))

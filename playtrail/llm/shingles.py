@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, row_key, text_of
 from playtrail.llm.text import Ragged, Words, chunks, scramble, visible_alphabet
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 from playtrail.operators.partitions import concurrent_tasks
 
 SHARD_BYTES = 4 << 20
@@ -49,7 +49,7 @@ def ordered_sets(
     frequencies as ``commonness``, and by the hashes of those ``shared`` shingles, rarest first.
     Of equal sets in one shard only the first lists them.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_key(), text_of().alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     shard_count = max(math.ceil(total_bytes / shard_bytes), concurrent_tasks(docs))

@@ -22,7 +22,7 @@ from playtrail.llm.frames import row_key, text_of
 from playtrail.llm.text import Ragged, offsets_of, spans_of_size
 from playtrail.llm.tokens import Vocabulary
 from playtrail.llm.wavelet import WaveletMatrix
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 
 SHARD_TOKENS = 1 << 21
 
@@ -62,7 +62,7 @@ def write_token_store(
     with the same id are ordered by a hash of their text, and null ids come last. An empty table
     gives an empty store. A folder that exists is an error.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     order = F.asc_nulls_last("doc_id"), "text_hash"
     keyed = docs.select(row_key(), text_of().alias("text")).select("row_key.*", "text")
     ranges = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
@@ -75,7 +75,7 @@ class TokenStore:
     """Reads a store. Positions count all ids of all documents from 0."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        ship_library(spark)
+        prepare_workers(spark)
         self._shards = spark.read.schema(_SHARD_SCHEMA).parquet(path)
         # One number for each task that wrote the store.
         sizes = dict(self._shards.groupBy("range_no").max("range_end").collect())

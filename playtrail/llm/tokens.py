@@ -20,7 +20,7 @@ from playtrail.llm.text import Ragged, chunks, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 6 << 20
 _JOINED_BYTES = 32 << 10
 _CACHE_BYTES = 32 << 20
 _ID_LISTS = pa.list_(pa.int32())
@@ -46,6 +46,7 @@ class Vocabulary:
         """The ids of each whole, non-null text and then the end id, a few thousand texts a time."""
         for chunk in chunks(texts, _CHUNK_BYTES):
             ids, offsets = _encoder(self.definition).encode(_well_formed(chunk))
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids, offsets[1:], self.end_id)
             yield Ragged(ended, offsets + np.arange(len(offsets)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.llm import convnet
 from playtrail.llm.frames import boxed, row_key, text_of, unboxed
 from playtrail.llm.sampling import SampleBound, training_sample
-from playtrail.llm.workers import ship_library
+from playtrail.llm.workers import prepare_workers
 from playtrail.operators.joins import balanced_lookup, broadcast_if_small
 from playtrail.storage.scratch import materialize, supersede
 
@@ -47,7 +47,7 @@ def fit_toxicity_model(
     toxic ones. Null labels and ids are ignored, and of repeated labels any toxic one decides.
     Without toxic examples, as from empty tables, the model rejects nothing.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")
     marks = labels.groupBy("doc_id").agg(is_toxic).dropna()
     texts = docs.select("doc_id", _language(), text_of().alias("text"))
@@ -67,7 +67,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A score that reaches the threshold is rejected. A null ``lang`` is a language of its own, and
     one that had no labels gets the default threshold.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = boxed(docs, row_key(), _language(), text_of().alias("text"))
     judged = (
         balanced_lookup(rows, model.thresholds, ["lang"], ["row_key"], "left")

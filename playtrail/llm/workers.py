@@ -1,4 +1,4 @@
-"""Making the library importable in the Python workers of a cluster that has not installed it."""
+"""Preparing a session for operators that run Python on whole texts."""
 
 from __future__ import annotations
 
@@ -15,9 +15,15 @@ from playtrail.storage.scratch import shared_folder
 
 _LIBRARY = Path(__file__).parents[1]
 
+# By default a batch holds 64 MB of text, and both the executor and its worker keep several copies.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to all executors, once for each application."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's source to the executors, and keep Arrow batches small unless sized."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     _ship(spark.sparkContext)
 
 
