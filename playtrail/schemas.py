@@ -21,6 +21,10 @@ LISTEN_COLUMNS = (*LISTEN_KEY, "track_name")
 SONG = ("track_id", "track_name")
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks a column that the jobs cannot do without."""
+
+
 @dataclass(frozen=True)
 class Table:
     """An input: its name in a data folder, its columns, and those an export may leave out."""
@@ -37,6 +41,12 @@ class Table:
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    def require_columns(self, found: list[str], path: str) -> None:
+        """Raise unless the columns ``found`` in a file include the required ones, in any case."""
+        present = {name.lower() for name in found}
+        if missing := [name for name in self.required if name not in present]:
+            raise MissingColumnsError(f"{path} must have the columns: {', '.join(missing)}")
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

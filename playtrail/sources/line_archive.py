@@ -58,10 +58,10 @@ def restored_folder(spark: SparkSession, data_dir: str, archive: Table, table: T
 def read_listen_files(spark: SparkSession, data_dir: str, *, quoting: bool = True) -> DataFrame:
     """The six raw fields of every row in the archived listen files."""
     folder = restored_folder(spark, data_dir, LISTEN_LINES, LISTENS)
-    return tsv.read_export(spark, folder, LISTENS.schema, tsv.ExportFormat(quoting=quoting))
+    return tsv.read_export(spark, folder, LISTENS, tsv.ExportFormat(quoting=quoting))
 
 
 def read_profile_files(spark: SparkSession, data_dir: str, *, quoting: bool = True) -> DataFrame:
     """The five raw fields of every row in the archived profile files."""
     folder = restored_folder(spark, data_dir, PROFILE_LINES, USER_PROFILES)
-    return tsv.read_export(spark, folder, USER_PROFILES.schema, tsv.ExportFormat(quoting=quoting))
+    return tsv.read_export(spark, folder, USER_PROFILES, tsv.ExportFormat(quoting=quoting))

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from playtrail.schemas import Table
 from playtrail.storage import folders, tsv
 
 _PARQUET_SUFFIX = ".parquet"
 
-
-class MissingColumnsError(ValueError):
-    """An input lacks a column that the jobs cannot do without."""
+# By type, a value beyond all real ones, which stands in for a column that a file lacks.
+_ABSENCE_MARKS = {
+    "string": "'\U0010ffff absent'",
+    "bigint": "9223372036854775807",
+    "timestamp": "TIMESTAMP '9999-12-30 00:00:00Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
+}
 
 
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
@@ -37,25 +44,15 @@ def read_path(
 ) -> DataFrame:
     """The raw rows at ``path``, in the table's declared schema.
 
-    Columns are found by name, in a Parquet footer or in the header of the text. Optional columns
-    that are absent read as null; an absent required column is an error.
+    Columns are found by name, in the footer or header of each file. Optional columns that are
+    absent read as null; a file without a required column is an error that names it.
     """
-    if is_parquet(spark, path):
-        _require_columns(table, spark.read.parquet(path).columns, path)
-        return spark.read.schema(table.schema).parquet(path)
-
-    header = [name.lower() for name in tsv.export_header(spark, path, form)]
-    header = header or table.columns
-    _require_columns(table, header, path)
-    declared = {field.name: field for field in table.schema}
-    layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    absent = {
-        name: F.lit(None).cast(field.dataType)
-        for name, field in declared.items()
-        if name not in header
-    }
-    rows = tsv.read_export(spark, path, layout, form)
-    return rows.withColumns(absent).select(*table.columns)
+    if not is_parquet(spark, path):
+        return tsv.read_export(spark, path, table, form)
+    is_folder = folders.is_folder(spark, path)
+    for file in _doubtful_files(spark, path, table) if is_folder else [path]:
+        table.require_columns(spark.read.parquet(file).columns, file)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -68,11 +65,27 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path, or else the files under it, are named as Parquet. All others are text."""
     if str(path).rstrip("/").endswith(_PARQUET_SUFFIX):
         return True
-    return (folders.first_file_name(spark, path) or "").endswith(_PARQUET_SUFFIX)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    kinds = files.groupBy(F.col("path").endswith(_PARQUET_SUFFIX))
+    examples = dict(kinds.agg(F.min("path")).collect())
+    if len(examples) > 1:
+        raise ValueError(f"{path} mixes Parquet and text: {examples[True]}, {examples[False]}")
+    return True in examples
 
 
-def _require_columns(table: Table, found: list[str], path: str) -> None:
-    present = {name.lower() for name in found}
-    missing = [name for name in table.required if name not in present]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks the required columns: {', '.join(missing)}")
+def _doubtful_files(spark: SparkSession, folder: str, table: Table) -> Iterator[str]:
+    """The Parquet files of a folder that may lack a required column.
+
+    Absent columns are read as a mark, and the search for it ends at the statistics in the footer
+    of every file that has the column. A type without a mark is doubted for its nulls.
+    """
+    fields = [table.schema[name] for name in table.required]
+    marks = [_ABSENCE_MARKS.get(field.dataType.simpleString(), "NULL") for field in fields]
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark})
+        for field, mark in zip(fields, marks)
+    ]
+    has_mark = " OR ".join(f"`{field.name}` <=> {mark}" for field, mark in zip(fields, marks))
+    rows = spark.read.schema(StructType(marked)).parquet(folder).where(has_mark)
+    files = rows.select("_metadata.file_path").distinct()
+    return (unquote(file) for (file,) in files.toLocalIterator())

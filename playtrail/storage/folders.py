@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct children; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -41,23 +47,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def first_file_name(spark: SparkSession, path: str) -> str | None:
-    """The name of some data file at or under ``path``, or None if there is none."""
-    file_system, location = _resolve(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith((".", "_")):
-            return name
-    return None
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, which has none of the same names."""
+    file_system, location = _resolve(spark, source)
+    make_folder(spark, target)
+    for status in file_system.listStatus(location):
+        _, new_location = _resolve(spark, child(target, status.getPath().getName()))
+        if not file_system.rename(status.getPath(), new_location):
+            raise OSError(f"could not move {status.getPath()} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> TemporaryFolder:
     """Create a folder with a new, random name. It is removed when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
@@ -102,9 +107,22 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced, gains files or changes in size."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return "absent"
     content = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{content.getFileCount()}:{content.getLength()}:{modified}"
+    # Object stores keep no time for a folder, but Spark names its files afresh with each write.
+    name = _first_file_name(file_system, location)
+    return f"{content.getFileCount()}:{content.getLength()}:{modified}:{name}"
+
+
+def _first_file_name(file_system: JavaObject, location: JavaObject) -> str | None:
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith((".", "_")):
+            return name
+    return None
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

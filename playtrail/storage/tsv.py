@@ -7,12 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playtrail.functions.columns import evaluated_once
+from playtrail.operators.joins import balanced_lookup
+from playtrail.schemas import Table
+from playtrail.storage.scratch import materialize
 
-# No line holds a carriage return, so with that as the separator each line is one field.
-_WHOLE_LINES = {"sep": "\r", "quote": "", "recursiveFileLookup": True}
+# The most different headers that the files of one export may have.
+MAX_LAYOUTS = 100
 
 # A tab and then a field: quoted text without its closing quote, or plain text up to the next tab.
 _TAB_AND_FIELD = r'\t("(?:\\"|[^"])*+|[^\t]*)'
@@ -51,34 +54,42 @@ USUAL_EXPORT = ExportFormat()
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: StructType, form: ExportFormat = USUAL_EXPORT
+    spark: SparkSession, path: str, table: Table, form: ExportFormat = USUAL_EXPORT
 ) -> DataFrame:
-    """Read a raw export file, or a folder of them, into the columns of ``schema`` by position.
+    """Read a raw export file, or a folder of them, into the columns of ``table``.
 
-    Each file's header and all blank lines are skipped, and no line affects the next. Missing and
-    empty fields are null and surplus ones are dropped.
+    Each file is read by the names in its own header, or by position if there are no headers. A
+    file that lacks a required column is an error. Lines of nothing but spaces and tabs are skipped,
+    and no line affects the next. Missing and empty fields are null and surplus ones are dropped.
 
-    The CSV reader only finds the lines here. Left to split them, it keeps a quote that opens at
-    the very end of a line and fails the whole job on a line with very many tabs.
+    Only a line feed ends a line. A carriage return before it is part of the line end, unless the
+    file's header does without one.
     """
-    lines = spark.read.options(**_WHOLE_LINES, header=form.header).schema("value string").csv(path)
-    fields = lines.select(evaluated_once(_fields(F.col("value"), form.quoting)).alias("fields"))
-    return fields.select(
-        *(
-            F.nullif(F.get("fields", position), F.lit("")).cast(field.dataType).alias(field.name)
-            for position, field in enumerate(schema)
-        )
+    lines = _lines(spark, path)
+    if form.header:
+        body, layouts = _below_headers(lines, table, form.quoting)
+    else:
+        body, layouts = lines.withColumn("header", F.lit("\r")), {"\r": table.columns}
+
+    line, header = F.col("line"), F.col("header")
+    has_return = header.endswith("\r") & line.endswith("\r")
+    text = F.when(has_return, F.left(line, F.char_length(line) - 1)).otherwise(line)
+    fields = (
+        body.withColumn("line", text)
+        .where(~line.rlike(r"\A[ \t]*\z"))
+        .select("header", evaluated_once(_fields(line, form.quoting)).alias("fields"))
     )
 
+    def value(field: StructField) -> Column:
+        positions = (
+            F.when(header == text, names.index(field.name))
+            for text, names in layouts.items()
+            if field.name in names
+        )
+        found = F.get("fields", F.coalesce(*positions, F.lit(None).cast("int")))
+        return F.nullif(found, F.lit("")).cast(field.dataType).alias(field.name)
 
-def export_header(spark: SparkSession, path: str, form: ExportFormat = USUAL_EXPORT) -> list[str]:
-    """The column names in the first line of an export; none if it has no such line."""
-    if not form.header:
-        return []
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    file_starts = lines.where(F.col("_metadata.file_block_start") == 0)
-    header = file_starts.select(_fields(F.col("value"), form.quoting)).first()
-    return header[0] if header else []
+    return fields.select(*map(value, table.schema))
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:
@@ -103,6 +114,59 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.option("recursiveFileLookup", True).schema(schema).csv(path)
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def _below_headers(
+    lines: DataFrame, table: Table, quoting: bool
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Each ``line`` but a file's first with that ``header``, and the names in each header.
+
+    A scan does not number its lines. So all that equal their header are left out, and those that
+    merely repeat it, which were counted beforehand, are put back.
+    """
+    spark, headers = lines.sparkSession, _headers(lines, table.required[0])
+    found = (
+        headers.groupBy("header")
+        .agg(F.min("file").alias("file"), F.sum("repeats").alias("repeats"))
+        .withColumn("names", _fields(F.lower(F.rtrim("header", F.lit("\r"))), quoting))
+        .take(MAX_LAYOUTS + 1)
+    )
+    for layout in found:
+        table.require_columns(layout.names or [], layout.file)
+    if len(found) > MAX_LAYOUTS:
+        raise ValueError(f"the files of {table.name} have over {MAX_LAYOUTS} different headers")
+
+    if len(found) == 1:
+        headed = lines.withColumn("header", F.lit(found[0].header))
+    else:
+        headed = balanced_lookup(lines, materialize(headers), ["file"], ["line"])
+    body = headed.where(F.col("line") != F.col("header")).select("header", "line")
+    for layout in (layout for layout in found if layout.repeats):
+        body = body.union(spark.range(layout.repeats).select(*[F.lit(layout.header)] * 2))
+    return body, {layout.header: layout.names for layout in found}
+
+
+def _headers(lines: DataFrame, column: str) -> DataFrame:
+    """Each ``file`` with its ``header``, null if that lacks ``column``, and its ``repeats``."""
+    candidate = F.when(F.col("line").rlike(f"(?i){column}"), F.col("line")).alias("header")
+    place = F.when(F.col("in_first_block"), F.monotonically_increasing_id()).alias("place")
+    return (
+        lines.select("file", candidate, place)
+        .groupBy("file", "header")
+        .agg(F.min("place").alias("place"), (F.count("*") - 1).alias("repeats"))
+        .groupBy("file")
+        .agg(F.min_by(F.struct("header", "repeats"), "place").alias("first"))
+        .select("file", "first.*")
+    )
+
+
 def _fields(line: Column, quoting: bool) -> Column:
     at_every_tab = F.split(line, "\t")
     if not quoting:

@@ -4,10 +4,11 @@ import gzip
 
 import pytest
 
-from playtrail.schemas import LISTEN_LINES, LISTENS, USER_PROFILES
+from playtrail.schemas import LISTEN_FEED, LISTEN_LINES, LISTENS, USER_PROFILES, MissingColumnsError
+from playtrail.session import configured
 from playtrail.sources.line_archive import header_line, restore_files
 from playtrail.sources.listens import read_listens
-from playtrail.sources.tables import MissingColumnsError, read_path, read_table
+from playtrail.sources.tables import read_path, read_table
 from playtrail.storage.tsv import ExportFormat
 from tests.support import assert_same_rows, at, data_files, frame, raw_profile, rows
 
@@ -93,3 +94,45 @@ def test_a_folder_of_parquet_files_is_recognised_without_a_suffix(spark, tmp_pat
     profiles = frame(spark, "userid string, country string", [("u", "Peru")])
     profiles.write.parquet(str(tmp_path / "user_profiles"))
     assert rows(read_table(spark, str(tmp_path), USER_PROFILES)) == [raw_profile("u", "Peru")]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_lines(tmp_path / "a.tsv", ["userid\tcountry", "al\tPeru"])
+    write_lines(tmp_path / "b.tsv", ["Country\tage\tuserid", "Italy\t7\tcy"] * 2, "\r\n")
+    write_lines(tmp_path / "empty.tsv", [])
+    profiles = read_path(spark, str(tmp_path), USER_PROFILES).select("userid", "age", "country")
+    expected = [("al", None, "Peru"), ("userid", "age", "Country"), *[("cy", "7", "Italy")] * 2]
+    assert_same_rows(rows(profiles), expected)
+
+
+@pytest.mark.parametrize("header", ["userid\tage", "dee\t33"])
+def test_one_text_file_without_a_required_column_is_named(spark, tmp_path, header):
+    write_lines(tmp_path / "a.tsv", ["userid\tcountry", *["al\tPeru"] * 50])
+    write_lines(tmp_path / "odd.tsv", [header, "userid\tcountry"])
+    with pytest.raises(MissingColumnsError, match="odd.tsv.*country"):
+        read_path(spark, str(tmp_path), USER_PROFILES)
+
+
+@pytest.mark.parametrize("column", ["delivery_id", "received_at", "traname"])
+def test_one_parquet_file_without_a_required_column_is_named(spark, tmp_path, column):
+    nulls = frame(spark, LISTEN_FEED.schema.toDDL(), [[None] * len(LISTEN_FEED.columns)])
+    nulls.write.parquet(f"{tmp_path}/part=a")
+    assert read_path(spark, str(tmp_path), LISTEN_FEED).count() == 1
+    nulls.drop(column).write.parquet(f"{tmp_path}/part=odd one")
+    with pytest.raises(MissingColumnsError, match=f"odd one.*{column}"):
+        read_path(spark, str(tmp_path), LISTEN_FEED)
+
+
+def test_a_folder_that_mixes_parquet_and_text_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path), mode="append")
+    write_lines(tmp_path / "more.tsv", [PROFILE_HEADER])
+    with pytest.raises(ValueError, match="more.tsv"):
+        read_path(spark, str(tmp_path), USER_PROFILES)
+
+
+def test_only_a_line_feed_ends_a_line_however_the_file_is_split(spark, tmp_path):
+    lines = ["side\rB", "\f", "return\r", PROFILE_HEADER] * 20
+    path = write_lines(tmp_path / "p.tsv", [PROFILE_HEADER, *lines])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        found = rows(read_path(spark, path, USER_PROFILES))
+    assert_same_rows(found, [padded(line.split("\t")) for line in lines])
