@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import chain, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 HOUR = 60 * 60
 DAY = 24 * HOUR
 
+_MAX_DAY_GAPS = 64
+
 # The shape of yyyy-MM-dd'T'HH:mm:ss'Z'. The calendar has no year 0.
 _EXPORT_TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
@@ -22,10 +26,15 @@ def parse_export_time(name: str) -> Column:
     return F.when(F.col(name).rlike(_EXPORT_TIME_SHAPE), F.col(name).try_cast("timestamp"))
 
 
+def format_export_time(name: str) -> Column:
+    """A time as the export writes it."""
+    wall_clock = F.timestamp_add("second", F.unix_seconds(name), _zoneless_epoch())
+    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def wall_clock_as_utc(name: str) -> Column:
     """The instant at which a UTC clock showed a zoneless timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_seconds((F.col(name) - epoch).cast("decimal(18, 6)"))
+    return F.timestamp_seconds((F.col(name) - _zoneless_epoch()).cast("decimal(18, 6)"))
 
 
 def midnight(day: date) -> Column:
@@ -56,3 +65,21 @@ def week_start(time: Column | str) -> Column:
 def month_start(time: Column | str) -> Column:
     """The first day of the month that holds ``time``."""
     return F.trunc(utc_date(time), "month")
+
+
+def on_days(name: str, days: Iterable[int]) -> Column:
+    """A filter for file scans that passes the times on some days, numbered from the epoch.
+
+    If the days form very many separate runs, the shortest gaps between those pass too.
+    """
+    ordered = sorted(days)
+    gaps = [(one + 1, other) for one, other in pairwise(ordered) if other > one + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_DAY_GAPS])
+    borders = [*ordered[:1], *chain.from_iterable(widest), *(day + 1 for day in ordered[-1:])]
+    instants = [f"timestamp_seconds({day * DAY})" for day in borders]
+    runs = (f"`{name}` >= {a} AND `{name}` < {b}" for a, b in zip(instants[::2], instants[1::2]))
+    return F.expr(" OR ".join(runs) or "false")
+
+
+def _zoneless_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -27,7 +27,8 @@ def run(
     """Validate, compute and publish, and return the chart.
 
     A note beside the result folder records the finished stages. A run that was stopped goes on
-    from there, provided its inputs and settings are unchanged. A completed run leaves nothing to
+    from there, provided its inputs and settings are unchanged. It computes again if one of the two
+    folders between the stages was changed or removed meanwhile. A completed run leaves nothing to
     resume, so the next one starts afresh.
     """
     record = _RunRecord(inputs, outputs, rules, strict)
@@ -116,24 +117,34 @@ def publish_results_job(
 
 
 class _RunRecord:
-    """A note of what a run was started with, followed by one line for each stage it finished."""
+    """A note of what a run was started with, followed by one line for each stage it finished.
+
+    A stage's line describes the folders that it wrote, and counts only while they still look so.
+    """
 
     def __init__(self, inputs: Inputs, outputs: Outputs, rules: ChartRules, strict: bool) -> None:
         self.spark = inputs.spark
         self.path = folders.beside(outputs.result_dir, ".progress")
+        self.written = {"validate": [], "compute": [outputs.top_sessions_dir, outputs.profiles_dir]}
         paths = [inputs.path(table) for table in (LISTENS, USER_PROFILES)]
-        versions = [folders.fingerprint(self.spark, path) for path in paths]
-        self.identity = repr((inputs, versions, outputs, rules, strict))
+        self.lines = [repr((inputs, self._versions(paths), outputs, rules, strict))]
+        self.finished = []
 
-        identity, *self.finished = (folders.read_note(self.spark, self.path) or "").split("\n")
-        if identity == self.identity:
+        identity, *noted = (folders.read_note(self.spark, self.path) or "").split("\n")
+        if [identity] == self.lines:
+            self.finished = [stage for stage in self.written if self._line(stage) in noted]
+            self.lines += map(self._line, self.finished)
             logger.info("Resuming a run that had finished: %s", ", ".join(self.finished))
-        else:
-            self.finished = []
 
     def finish(self, stage: str) -> None:
-        self.finished.append(stage)
-        folders.write_note(self.spark, self.path, "\n".join([self.identity, *self.finished]))
+        self.lines.append(self._line(stage))
+        folders.write_note(self.spark, self.path, "\n".join(self.lines))
 
     def clear(self) -> None:
         folders.write_note(self.spark, self.path)
+
+    def _line(self, stage: str) -> str:
+        return repr((stage, self._versions(self.written[stage])))
+
+    def _versions(self, paths: list[str]) -> list[str]:
+        return [folders.fingerprint(self.spark, path) for path in paths]

@@ -9,9 +9,9 @@ from playtrail.operators.copies import collapse_repeats
 from playtrail.operators.longest import listens_of_longest
 from playtrail.operators.songs import chart_order, top_songs
 from playtrail.operators.spans import find_sessions
+from playtrail.quality import suites
 from playtrail.quality.checks import enforce
 from playtrail.quality.quarantine import accepted_listens, rejected_listens
-from playtrail.quality.suites import check_listens
 from playtrail.schemas import LISTENS
 from playtrail.settings import DEFAULT_RULES, ChartRules
 from playtrail.sources.listens import read_complete_listens, read_listens
@@ -62,7 +62,7 @@ def top_songs_after_cleaning(
     raw = read_table(spark, data_dir, LISTENS)
     write_table(rejected_listens(raw), folders.child(output_dir, "quarantine"))
     accepted = accepted_listens(raw)
-    enforce(check_listens(accepted), strict=True)
+    enforce(suites.for_listens(accepted), strict=True)
 
     # Repeats change neither sessions nor their distinct tracks, so only the winners' are removed.
     sessions = find_sessions(accepted, rules.gap_seconds)

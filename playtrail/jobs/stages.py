@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.songs import chart_order, top_songs
+from playtrail.operators.spans import of_users
 from playtrail.plans.longest import top_session_listens
 from playtrail.quality import suites
 from playtrail.quality.checks import enforce
@@ -95,11 +96,8 @@ class Outputs:
 
 def validate(inputs: Inputs, *, strict: bool = False) -> DataFrame:
     """Check every raw listen and profile, and return the report."""
-    of_listens = suites.check_listens(typed_listens(inputs.listens))
-    of_profiles = suites.check_profiles(typed_profiles(inputs.profiles))
-    report = materialize(of_listens.unionByName(of_profiles))
-    enforce(report, strict)
-    return report
+    of_listens = suites.for_listens(typed_listens(inputs.listens))
+    return enforce(of_listens, suites.for_profiles(typed_profiles(inputs.profiles)), strict=strict)
 
 
 def compute(
@@ -133,9 +131,9 @@ def compute_top_sessions(
     """Overwrite ``folder`` with the listens of the longest sessions, as tab-separated text."""
     inputs = inputs.for_several_scans()
     if check_input:
-        enforce(suites.check_listens(typed_listens(inputs.listens)), strict)
+        enforce(suites.for_listens(typed_listens(inputs.listens)), strict=strict)
     listens = materialize(top_session_listens(inputs.listens, rules))
-    enforce(suites.check_top_sessions(listens, rules.top_sessions), strict)
+    enforce(suites.for_top_sessions(listens, rules.top_sessions), strict=strict)
     tsv.write_tsv(listens, folder)
     logger.info("Wrote the listens of the longest sessions to %s", folder)
 
@@ -146,7 +144,7 @@ def prepare_profiles(
     """Overwrite ``folder`` with user and country of every profile row, as tab-separated text."""
     profiles = typed_profiles(inputs.profiles)
     if check_input:
-        enforce(suites.check_profiles(profiles), strict)
+        enforce(suites.for_profiles(profiles), strict=strict)
     tsv.write_tsv(profiles, folder)
     logger.info("Wrote the profiles to %s", folder)
 
@@ -164,11 +162,12 @@ def publish(
             raise FileNotFoundError(f"{folder} does not exist; run the compute stage first")
     listens = tsv.read_tsv(spark, outputs.top_sessions_dir, TOP_SESSIONS_SCHEMA)
     profiles = tsv.read_tsv(spark, outputs.profiles_dir, PROFILES_SCHEMA)
-    enforce(suites.check_chart_inputs(listens, profiles), strict)
+    enforce(*suites.for_chart_inputs(listens, profiles), strict=strict)
 
+    listeners = of_users(profiles, listens)
     # As one partition, the few stored rows are checked and sorted without a shuffle.
-    chart = materialize(top_songs(listens, profiles, rules.top_songs)).coalesce(1)
-    enforce(suites.check_chart(chart, rules.top_songs), strict)
+    chart = materialize(top_songs(listens, listeners, rules.top_songs)).coalesce(1)
+    enforce(suites.for_chart(chart, rules.top_songs), strict=strict)
     for folder in (outputs.result_dir, folders.beside(outputs.result_dir, RESULT_COPY_SUFFIX)):
         tsv.write_report(chart, folder, chart_order())
     logger.info("Published the chart in %s", outputs.result_dir)

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.columns import is_one_of
 from playtrail.functions.times import HOUR, seconds_between, time_slice
-from playtrail.operators.joins import broadcast_if_small, lookup
+from playtrail.operators.joins import broadcast_if_small, lookup, max_broadcast_rows
 from playtrail.settings import SESSION_GAP_SECONDS
 
 SPAN = ("user_id", "session_start", "session_end")
 CELL_KEY = ("cell", "user_id")
 
-# The most sessions whose users are listed in the filter of a scan.
+# The most sessions, or else users, that are listed for the filter of a scan.
 MAX_LISTED_SESSIONS = 1_000
 
 
@@ -100,13 +100,27 @@ def find_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return fuse_spans(cell_spans(events, gap_seconds), gap_seconds)
 
 
+def of_users(events: DataFrame, rows: DataFrame, scanned: str = "user_id") -> DataFrame:
+    """Thin out ``events`` to the users of ``rows``, as far as that can be done without a shuffle.
+
+    Few users become a filter on the ``scanned`` column, which skips most of a table that is ordered
+    by user. More are broadcast, and beyond the limit on broadcasts all events pass.
+    """
+    users = rows.select("user_id").distinct()
+    listed = users.take(MAX_LISTED_SESSIONS + 1)
+    if len(listed) <= MAX_LISTED_SESSIONS:
+        return events.where(is_one_of(scanned, {user for (user,) in listed}))
+    if users.count() <= max_broadcast_rows(users):
+        return lookup(events, F.broadcast(users), ["user_id"], "left_semi")
+    return events
+
+
 def join_sessions(events: DataFrame, sessions: DataFrame, scanned: str = "user_id") -> DataFrame:
     """The events that lie in one of the ``sessions``, with that session's columns.
 
-    ``sessions`` is read several times and should be a stored table. If they are few, their users
-    become a filter on the ``scanned`` column, which skips most of a table that is ordered by user.
-    The join is on user and hour, which spreads a busy account over thousands of keys and leaves
-    each event only the sessions of its own hour to choose from.
+    ``sessions`` is read several times and should be a stored table. The events are first thinned
+    out as in :func:`of_users`. The join is on user and hour, which spreads a busy account over
+    thousands of keys and leaves each event only the sessions of its own hour to choose from.
     """
     first_hour, last_hour = time_slice("session_start", HOUR), time_slice("session_end", HOUR)
     listed = sessions.select("user_id", last_hour - first_hour + 1).take(MAX_LISTED_SESSIONS + 1)
@@ -114,6 +128,8 @@ def join_sessions(events: DataFrame, sessions: DataFrame, scanned: str = "user_i
     if len(listed) <= MAX_LISTED_SESSIONS:
         events = events.where(is_one_of(scanned, {user for user, _ in listed}))
         hour_count = sum(hours or 0 for _, hours in listed)
+    else:
+        events = of_users(events, sessions, scanned)
     session_hours = sessions.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
     event_hours = events.withColumn("hour", time_slice("start_time", HOUR))
     return (

@@ -8,17 +8,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, TimestampType
+
+from playtrail.functions.times import format_export_time
 
 logger = logging.getLogger(__name__)
 
 ERROR = "error"
 WARN = "warn"
 
+# How many offending values the error of a strict run shows for each check.
+SHOWN_VALUES = 20
+
 _OUTCOME_COLUMNS = ("expectation", "column_name", "severity", "element_count", "unexpected_count")
+_FAILURE = (
+    "{suite}: {expectation}({column_name}) found {unexpected_count} unexpected "
+    "in {element_count} rows"
+)
 
 
 class QualityError(RuntimeError):
@@ -27,17 +37,21 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
-    """A named expectation. Given the table's schema, ``unexpected`` counts its violations."""
+    """A named expectation. Given the table's schema, ``unexpected`` counts its violations.
+
+    A check on single values also has the condition that ``holds`` for the good ones.
+    """
 
     expectation: str
     column: str
     unexpected: Callable[[StructType], Column]
     severity: str = ERROR
+    holds: Column | None = None
 
 
 def not_null(column: str) -> Check:
     """Every row has a value."""
-    return _each_row("not_null", column, F.col(column).isNotNull())
+    return Check("not_null", column, lambda _: F.count_if(F.col(column).isNull()))
 
 
 def matches(column: str, pattern: str) -> Check:
@@ -82,39 +96,66 @@ def max_sessions(ceiling: int) -> Check:
     return Check("max_sessions", "session_id", lambda _: beyond, WARN)
 
 
-def evaluate(rows: DataFrame, checks: Sequence[Check], suite: str) -> DataFrame:
-    """A report with one row per check, from a single pass over ``rows``."""
-    outcomes = [
-        F.struct(
-            F.lit(check.expectation),
-            F.lit(check.column),
-            F.lit(check.severity),
-            F.count("*"),
-            check.unexpected(rows.schema).cast("long"),
-        )
-        for check in checks
-    ]
-    return (
-        rows.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.lit(suite).alias("suite"), F.inline("outcomes").alias(*_OUTCOME_COLUMNS))
-        .withColumn("success", F.col("unexpected_count") == 0)
-    )
-
-
-def enforce(report: DataFrame, strict: bool) -> None:
-    """Log the failed checks of a report. In strict mode, raise if one of them is an error."""
-    errors = []
-    for failure in report.where(~F.col("success")).collect():
-        description = (
-            f"{failure.suite}: {failure.expectation}({failure.column_name}) found "
-            f"{failure.unexpected_count} unexpected in {failure.element_count} rows"
+@dataclass(frozen=True)
+class Suite:
+    """Named checks on some rows."""
+
+    name: str
+    rows: DataFrame
+    checks: Sequence[Check]
+
+    def report(self) -> DataFrame:
+        """One row per check, from a single pass."""
+        outcomes = [
+            F.struct(
+                F.lit(check.expectation),
+                F.lit(check.column),
+                F.lit(check.severity),
+                F.count("*"),
+                check.unexpected(self.rows.schema).cast("long"),
+            )
+            for check in self.checks
+        ]
+        return (
+            self.rows.agg(F.array(*outcomes).alias("outcomes"))
+            .select(F.lit(self.name).alias("suite"), F.inline("outcomes").alias(*_OUTCOME_COLUMNS))
+            .withColumn("success", F.col("unexpected_count") == 0)
         )
+
+    def offending_values(self, expectation: str, column: str) -> list[tuple[str, int]]:
+        """The values that fail a check most often, as text, each with its number of rows."""
+        (check,) = (c for c in self.checks if (c.expectation, c.column) == (expectation, column))
+        if check.holds is None:
+            return []
+        is_time = isinstance(self.rows.schema[column].dataType, TimestampType)
+        text = format_export_time(column) if is_time else F.col(column).cast("string")
+        counted = self.rows.where(~check.holds).groupBy(text.alias("value")).count()
+        return list(map(tuple, counted.orderBy(F.desc("count"), "value").take(SHOWN_VALUES)))
+
+
+def joint_report(suites: Sequence[Suite]) -> DataFrame:
+    """The reports of several suites as one."""
+    return reduce(DataFrame.unionByName, (suite.report() for suite in suites))
+
+
+def enforce(*suites: Suite, strict: bool) -> DataFrame:
+    """Run some suites, log their failed checks and return the report.
+
+    In strict mode a failed check of severity ``error`` raises, showing the values that failed it.
+    """
+    report = joint_report(suites)
+    outcomes, named, errors = report.toArrow(), {suite.name: suite for suite in suites}, []
+    for failure in (outcome for outcome in outcomes.to_pylist() if not outcome["success"]):
+        description = _FAILURE.format(**failure)
         logger.warning("Failed check, %s", description)
-        if failure.severity == ERROR:
-            errors.append(description)
-    if strict and errors:
-        raise QualityError("; ".join(errors))
+        if strict and failure["severity"] == ERROR:
+            suite = named[failure["suite"]]
+            values = suite.offending_values(failure["expectation"], failure["column_name"])
+            errors.append(description + "".join(f"\n  {n} x {value!r}" for value, n in values))
+    if errors:
+        raise QualityError("\n".join(errors))
+    return report.sparkSession.createDataFrame(outcomes, report.schema)
 
 
 def _each_row(expectation: str, column: str, holds: Column) -> Check:
-    return Check(expectation, column, lambda _: F.count_if(~holds))
+    return Check(expectation, column, lambda _: F.count_if(~holds), holds=holds)

@@ -11,8 +11,8 @@ from playtrail.operators.copies import count_copies
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.songs import chart_order, song_audience
 from playtrail.plans.longest import top_session_listens
-from playtrail.quality.checks import enforce
-from playtrail.quality.suites import check_chart, check_chart_inputs, check_top_sessions
+from playtrail.quality import suites
+from playtrail.quality.checks import enforce, joint_report
 from playtrail.schemas import LISTENS, SONG
 from playtrail.settings import DEFAULT_RULES, TOP_SONGS, ChartRules
 from playtrail.sources.listens import read_listens, typed_listens
@@ -26,9 +26,8 @@ def top_session_quality_report(
 ) -> DataFrame:
     """The checks on the listens of the longest sessions. Strict mode raises on a failed error."""
     listens = top_session_listens(read_table(spark, data_dir, LISTENS), rules)
-    report = materialize(check_top_sessions(listens, rules.top_sessions))
-    enforce(report, strict)
-    return report.drop("suite")
+    suite = suites.for_top_sessions(listens, rules.top_sessions)
+    return enforce(suite, strict=strict).drop("suite")
 
 
 def chart_input_quality_report(
@@ -36,7 +35,8 @@ def chart_input_quality_report(
 ) -> DataFrame:
     """The checks that the publish stage runs on its two inputs before it ranks any song."""
     listens = top_session_listens(read_table(spark, data_dir, LISTENS), rules)
-    return check_chart_inputs(listens, read_profiles(spark, data_dir)).drop("severity")
+    both = suites.for_chart_inputs(listens, read_profiles(spark, data_dir))
+    return joint_report(both).drop("severity")
 
 
 def results_quality_report(
@@ -49,9 +49,9 @@ def results_quality_report(
             F.count("*").alias("plays"), F.count_distinct("user_id").alias("distinct_users")
         )
     )
-    whole = check_chart(songs, None, "all")
-    head = check_chart(top_rows(songs, chart_order(), top_songs), top_songs, "top")
-    return whole.unionByName(head).withColumnRenamed("suite", "scope").drop("severity")
+    whole = suites.for_chart(songs, None, "all")
+    head = suites.for_chart(top_rows(songs, chart_order(), top_songs), top_songs, "top")
+    return joint_report([whole, head]).withColumnRenamed("suite", "scope").drop("severity")
 
 
 def chart_play_accounting(

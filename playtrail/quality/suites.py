@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, TimestampType
 
 from playtrail.functions.times import midnight
 from playtrail.quality import checks
-from playtrail.quality.checks import Check, evaluate
+from playtrail.quality.checks import Check, Suite
 from playtrail.schemas import LISTEN_COLUMNS
 from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN, MAX_TRACK_NAME_LENGTH
 
@@ -15,33 +15,33 @@ from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN, MAX_TRACK_NAME_LE
 TRACK_ID_PATTERN = r"^.{1,}$"
 
 
-def check_listens(listens: DataFrame) -> DataFrame:
-    """Report on typed listens: complete, with plausible times and titles."""
-    suite = [*_listen_checks(), checks.has_type("start_time", TimestampType())]
-    return evaluate(listens, suite, "events")
+def for_listens(listens: DataFrame) -> Suite:
+    """Typed listens are complete, with plausible times and titles."""
+    is_typed = checks.has_type("start_time", TimestampType())
+    return Suite("events", listens, [*_listen_checks(), is_typed])
 
 
-def check_profiles(profiles: DataFrame) -> DataFrame:
-    """Report on typed profiles: each names a user and a country."""
-    return evaluate(profiles, _filled("user_id", "country"), "profiles")
+def for_profiles(profiles: DataFrame) -> Suite:
+    """Each typed profile names a user and a country."""
+    return Suite("profiles", profiles, _filled("user_id", "country"))
 
 
-def check_top_sessions(listens: DataFrame, ceiling: int) -> DataFrame:
-    """Report on the listens of the longest sessions, with a warning if there are too many."""
-    suite = [*_listen_checks(), checks.not_null("session_id"), checks.max_sessions(ceiling)]
-    return evaluate(listens, suite, "top_sessions")
+def for_top_sessions(listens: DataFrame, ceiling: int) -> Suite:
+    """The listens of the longest sessions are sound, with a warning if there are too many."""
+    on_sessions = [checks.not_null("session_id"), checks.max_sessions(ceiling)]
+    return Suite("top_sessions", listens, [*_listen_checks(), *on_sessions])
 
 
-def check_chart_inputs(listens: DataFrame | None, profiles: DataFrame | None) -> DataFrame:
-    """Report on the two tables that a chart is made from."""
+def for_chart_inputs(listens: DataFrame | None, profiles: DataFrame | None) -> list[Suite]:
+    """The two tables that a chart is made from are complete."""
     if listens is None or profiles is None:
         raise ValueError("a chart needs both the top-session listens and the profiles")
-    suite = _filled("user_id", "track_id", "track_name", "session_id")
-    return evaluate(listens, suite, "top_sessions").unionByName(check_profiles(profiles))
+    filled = _filled("user_id", "track_id", "track_name", "session_id")
+    return [Suite("top_sessions", listens, filled), for_profiles(profiles)]
 
 
-def check_chart(songs: DataFrame, expected_rows: int | None, suite: str = "results") -> DataFrame:
-    """Report on ranked songs, and on their number unless ``expected_rows`` is None."""
+def for_chart(songs: DataFrame, expected_rows: int | None, name: str = "results") -> Suite:
+    """Ranked songs are sound, and as many as ``expected_rows`` unless that is None."""
     counts = ("plays", "distinct_users")
     song_checks = [
         *_filled("track_id", "track_name", *counts),
@@ -52,7 +52,7 @@ def check_chart(songs: DataFrame, expected_rows: int | None, suite: str = "resul
     ]
     if expected_rows is not None:
         song_checks.append(checks.row_count(expected_rows))
-    return evaluate(songs, song_checks, suite)
+    return Suite(name, songs, song_checks)
 
 
 def _listen_checks() -> list[Check]:

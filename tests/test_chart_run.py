@@ -1,6 +1,7 @@
 """The chart run and its stages as jobs: their files, strict mode, reruns and restarts."""
 
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,19 @@ def test_a_stopped_run_starts_afresh_once_its_input_has_changed(export, outputs)
     assert rows(chart_run.run(grown, outputs, rules=RULES))[0].track_id == "new"
 
 
+@pytest.mark.parametrize("mishap", ["recomputed", "removed"])
+def test_a_stopped_run_computes_again_if_a_folder_between_stages_changed(export, outputs, mishap):
+    inputs = export()
+    with crashing(stages, "publish"), pytest.raises(Crash):
+        chart_run.run(inputs, outputs, rules=RULES)
+    if mishap == "recomputed":
+        stages.compute(inputs, outputs, rules=ChartRules(top_sessions=1))
+    else:
+        shutil.rmtree(outputs.profiles_dir)
+    chart_run.run(inputs, outputs, rules=RULES)
+    assert only_file_lines(outputs.result_dir) == CHART_LINES
+
+
 def test_strict_mode_writes_nothing_when_either_input_is_faulty(export, outputs, tmp_path):
     with pytest.raises(QualityError, match=r"events: not_null\(user_id\)"):
         chart_run.run(export(listens=[raw_listen(None, 0, "a")]), outputs, strict=True)

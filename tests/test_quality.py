@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import LongType
 
 from playtrail.quality import checks, suites
-from playtrail.quality.checks import QualityError, enforce, evaluate
+from playtrail.quality.checks import QualityError, Suite, enforce
 from playtrail.quality.quarantine import quarantine_listens
 from playtrail.quality.run_reports import top_session_quality_report
 from tests.support import TYPED_SCHEMA, at, frame, rows, select
@@ -14,9 +14,9 @@ from tests.support import TYPED_SCHEMA, at, frame, rows, select
 CHART = "track_id string, track_name string, plays long, distinct_users long"
 
 
-def failures(report):
+def failures(suite):
     """The unexpected rows of each failed check, by expectation and column."""
-    failed = [check for check in rows(report) if not check.success]
+    failed = [check for check in rows(suite.report()) if not check.success]
     return {(check.expectation, check.column_name): check.unexpected_count for check in failed}
 
 
@@ -28,7 +28,7 @@ def test_listen_checks_include_their_limits_and_leave_nulls_to_one_check(spark):
         ("u", datetime(2030, 1, 1, 0, 0, 1), "two\nlines", "x" * 501),
         (None, None, None, None),
     ]
-    assert failures(suites.check_listens(frame(spark, TYPED_SCHEMA, listens))) == {
+    assert failures(suites.for_listens(frame(spark, TYPED_SCHEMA, listens))) == {
         ("not_null", "user_id"): 1,
         ("not_null", "start_time"): 1,
         ("not_null", "track_id"): 1,
@@ -41,36 +41,47 @@ def test_listen_checks_include_their_limits_and_leave_nulls_to_one_check(spark):
 
 def test_every_value_of_a_wrongly_typed_column_is_unexpected(spark):
     table = frame(spark, "plays string", [("1",), ("2",), (None,)])
-    report = evaluate(table, [checks.has_type("plays", LongType())], "types")
+    report = Suite("types", table, [checks.has_type("plays", LongType())]).report()
     assert rows(report) == [("types", "type", "plays", "error", 3, 2, False)]
 
 
 def test_a_chart_needs_positive_counts_and_the_right_number_of_songs(spark):
     chart = frame(spark, CHART, [("a", "A", 1, 1), ("b", "B", 0, 0), ("", "C", 1, 1)])
     on_values = {("min", "plays"): 1, ("min", "distinct_users"): 1, ("length", "track_id"): 1}
-    assert failures(suites.check_chart(chart, 3)) == on_values
-    assert failures(suites.check_chart(chart, 10)) == on_values | {("row_count", "*"): 7}
-    assert failures(suites.check_chart(chart, 2)) == on_values | {("row_count", "*"): 1}
+    assert failures(suites.for_chart(chart, 3)) == on_values
+    assert failures(suites.for_chart(chart, 10)) == on_values | {("row_count", "*"): 7}
+    assert failures(suites.for_chart(chart, 2)) == on_values | {("row_count", "*"): 1}
 
 
 def test_too_many_sessions_only_cause_a_warning_even_in_strict_mode(spark, caplog):
     listens = [("u", at(0), "t", "Song", f"u:{number}") for number in range(51)]
     table = frame(spark, f"{TYPED_SCHEMA}, session_id string", listens)
-    enforce(suites.check_top_sessions(table, 50), strict=True)
+    enforce(suites.for_top_sessions(table, 50), strict=True)
     assert "max_sessions(session_id) found 1 unexpected" in caplog.text
 
 
 def test_strict_mode_names_every_failed_check_and_lenient_mode_logs_them(spark, caplog):
-    report = suites.check_profiles(frame(spark, "user_id string, country string", [(None, None)]))
-    enforce(report, strict=False)
+    suite = suites.for_profiles(frame(spark, "user_id string, country string", [(None, None)]))
+    enforce(suite, strict=False)
     assert "profiles: not_null(country)" in caplog.text
-    with pytest.raises(QualityError, match=r"not_null\(user_id\).*not_null\(country\)"):
-        enforce(report, strict=True)
+    with pytest.raises(QualityError, match=r"(?s)not_null\(user_id\).*not_null\(country\)"):
+        enforce(suite, strict=True)
+
+
+def test_a_strict_failure_shows_the_most_frequent_offending_values(spark):
+    years = [1970, 1970, *range(2031, 2061)]
+    listens = frame(spark, TYPED_SCHEMA, [("u", datetime(y, 3, 9, 5), "t", "x") for y in years])
+    with pytest.raises(QualityError) as failure:
+        enforce(suites.for_listens(listens), strict=True)
+    summary, *values = str(failure.value).splitlines()
+    assert summary == "events: between(start_time) found 32 unexpected in 32 rows"
+    assert values[:2] == ["  2 x '1970-03-09T05:00:00Z'", "  1 x '2031-03-09T05:00:00Z'"]
+    assert len(values) == checks.SHOWN_VALUES
 
 
 def test_a_chart_cannot_be_checked_with_one_input_missing(spark):
     with pytest.raises(ValueError, match="both"):
-        suites.check_chart_inputs(spark.range(1), None)
+        suites.for_chart_inputs(spark.range(1), None)
 
 
 def test_the_top_session_report_can_end_a_job(spark, odd_dir):
@@ -81,6 +92,6 @@ def test_the_top_session_report_can_end_a_job(spark, odd_dir):
 def test_quarantine_loses_no_row_and_lets_only_sound_ones_pass(spark, odd_dir, tmp_path):
     rejected = quarantine_listens(spark, odd_dir, str(tmp_path))
     accepted = spark.read.parquet(str(tmp_path / "accepted"))
-    assert accepted.count() > 0 and failures(suites.check_listens(accepted)) == {}
+    assert accepted.count() > 0 and failures(suites.for_listens(accepted)) == {}
     total = accepted.count() + rejected.count()
     assert [(total,)] == select(odd_dir, "SELECT count(*) FROM listens")

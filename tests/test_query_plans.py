@@ -5,11 +5,12 @@ import re
 import pytest
 
 from playtrail import queries
+from playtrail.operators import spans
 from playtrail.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small, lookup
 from playtrail.operators.sessions import session_lengths
 from playtrail.operators.spans import find_sessions
 from playtrail.plans.longest import top_session_listens
-from playtrail.quality.suites import check_listens
+from playtrail.quality.suites import for_listens
 from playtrail.schemas import LISTENS
 from playtrail.session import configured
 from playtrail.sources.listens import read_listens, read_timelines
@@ -59,8 +60,18 @@ def test_the_winners_listens_are_fetched_without_a_shuffle(spark, sample_dir, pl
     assert re.search(r"PushedFilters: .*In\(userid", plan)
 
 
+def test_only_the_listens_of_the_sessions_users_are_shuffled(spark, odd_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(spans, "MAX_LISTED_SESSIONS", 1)
+    users = read_listens(spark, odd_dir).select("user_id").distinct().count()
+    with configured(spark, NO_BROADCASTS | {BROADCAST_ROWS_SETTING: str(users)}):
+        plan = plan_of(queries.top_songs_per_country(spark, odd_dir))
+    (semi_join,) = re.findall(r"BroadcastHashJoin LeftSemi BuildRight \((\d+)\)", plan)
+    (shuffle,) = re.findall(r"\((\d+)\) Exchange\nInput .*start_time", plan)
+    assert int(semi_join) < int(shuffle)
+
+
 def test_a_whole_suite_of_checks_is_one_pass(spark, odd_dir, plan_of):
-    plan = plan_of(check_listens(read_listens(spark, odd_dir)))
+    plan = plan_of(for_listens(read_listens(spark, odd_dir)).report())
     assert steps(plan, "Scan") == steps(plan, "Exchange") == 1
 
 
