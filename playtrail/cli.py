@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Validate, compute and publish. Resumes a stopped run."""
-    inputs, outputs = _inputs(spark, options), Outputs.under(options.output_dir)
+    inputs, outputs = _inputs(spark, options), _outputs(options)
     _show_chart(chart_run.run(inputs, outputs, rules=_rules(options), strict=options.strict))
 
 
@@ -65,13 +66,13 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 def compute(spark: SparkSession, options: Namespace) -> None:
     """Write the listens of the longest sessions, and the profiles."""
-    inputs, outputs = _inputs(spark, options), Outputs.under(options.output_dir)
+    inputs, outputs = _inputs(spark, options), _outputs(options)
     stages.compute(inputs, outputs, rules=_rules(options), strict=options.strict)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Rank and publish the songs from what compute wrote."""
-    outputs = Outputs.under(options.output_dir)
+    outputs = _outputs(options)
     _show_chart(stages.publish(spark, outputs, rules=_rules(options), strict=options.strict))
 
 
@@ -93,9 +94,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         arguments.append(read_user_countries(spark, options.data_dir))
     job, deliveries = make_job(*arguments), read_deliveries(spark, options.inbox)
     if options.every_seconds:
-        follow(job, deliveries, options.every_seconds)
+        follow(job, deliveries, options.every_seconds, options.state_partitions)
     else:
-        catch_up(job, deliveries)
+        catch_up(job, deliveries, options.state_partitions)
 
 
 def _show_chart(chart: DataFrame) -> None:
@@ -108,6 +109,12 @@ def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     return Inputs(spark, options.data_dir, options.listens, options.profiles, form)
 
 
+def _outputs(options: Namespace) -> Outputs:
+    usual = asdict(Outputs.under(options.output_dir)) if options.output_dir else {}
+    names = (folder.name for folder in fields(Outputs))
+    return Outputs(*(getattr(options, name) or usual.get(name) for name in names))
+
+
 def _rules(options: Namespace) -> ChartRules:
     return ChartRules(options.gap_seconds, options.top_sessions, options.top_songs)
 
@@ -132,7 +139,10 @@ def _parser() -> ArgumentParser:
             add("--no-header", action="store_true", help="text files start with their first row")
             add("--no-quoting", action="store_true", help="read quotes as ordinary characters")
         if stage is not validate:
-            add("--output-dir", required=True, help="folder for everything that the run writes")
+            add("--output-dir", help="parent of the three folders below, where they are not named")
+            add("--top-sessions-dir", help="folder for the listens of the longest sessions")
+            add("--profiles-dir", help="folder for the users' countries")
+            add("--result-dir", help="folder for the chart")
             add("--gap-seconds", type=int, default=DEFAULT_RULES.gap_seconds)
             add("--top-sessions", type=int, default=DEFAULT_RULES.top_sessions)
             add("--top-songs", type=int, default=DEFAULT_RULES.top_songs)
@@ -148,4 +158,5 @@ def _parser() -> ArgumentParser:
     add("--output-dir", required=True, help="folder for the job's tables and checkpoints")
     add("--data-dir", help="folder that holds the table user_profiles, for hourly-plays")
     add("--every-seconds", type=int, help="keep running; by default the job stops when caught up")
+    add("--state-partitions", type=int, help="partitions of the job's state, fixed at first start")
     return parser

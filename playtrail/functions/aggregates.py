@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,11 @@ def sum_if(condition: Column, amount: Column | str) -> Column:
     """The sum of ``amount`` over the rows that meet ``condition``; 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """Text that identifies the rows of a group, whatever their order: a count and a hash sum."""
+    # A hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+    total = F.sum(F.shiftrightunsigned(row_hash, 1).cast("decimal(38, 0)"))
+    return F.concat_ws("-", F.count("*").cast("string"), total.cast("string"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from playtrail.functions.aggregates import content_digest
 from playtrail.storage import folders
 from playtrail.storage.partitioned import PartitionedTable, Partitioning
 from playtrail.storage.scratch import scratch_folder, scratch_scope
@@ -40,7 +41,7 @@ class Progress:
     ) -> None:
         """Call ``apply`` on each unfinished batch of ``changes``, in the order of their names.
 
-        A batch is known by its name and size, so one that has gained rows is applied again. The
+        A batch is known by its name and content, so one whose rows differ is applied again. The
         open batches are split off in one pass instead of scanning ``changes`` for each, and
         ``sift`` can drop the rows among them that would change nothing.
         """
@@ -52,10 +53,11 @@ class Progress:
             Partitioning("batch_name", name),
         )
         finished = set(folders.names_in(self.spark, self.folder))
+        contents = changes.groupBy(name).agg(content_digest(changes.columns)).collect()
         steps = {
             batch: step
-            for batch, size in sorted(split.partition_sizes(changes).items())
-            if (step := f"batch-{batch}-of-{size}") not in finished
+            for batch, content in sorted(contents)
+            if (step := f"batch-{batch}-of-{content}") not in finished
         }
         if steps:
             split.create(sift(changes.where(name.isin(*steps))))

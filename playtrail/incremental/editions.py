@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.functions.aggregates import content_digest
 from playtrail.functions.times import week_start
 from playtrail.operators.copies import collapse_repeats
 from playtrail.operators.longest import longest_by_tracks
 from playtrail.operators.songs import song_chart
 from playtrail.operators.spans import cell_spans, find_sessions, fuse_spans, join_sessions
-from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED
+from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTENS
 from playtrail.settings import DEFAULT_RULES, ChartRules
 from playtrail.sources.listens import read_complete_feed, read_complete_listens
 from playtrail.sources.tables import read_table
@@ -66,22 +67,24 @@ def refresh_top_songs(
     """Publish editions in ``editions/<Monday>`` and return all that are there.
 
     By default each week with deliveries gets an edition, unless it has one made from the same
-    deliveries. Naming ``weeks`` by their Mondays republishes exactly those.
+    history and deliveries. Naming ``weeks`` by their Mondays republishes exactly those.
     """
     folder = folders.child(output_dir or scratch_folder(spark, "editions"), "editions")
     notes = folders.beside(folder, ".progress")
-    arrivals = read_table(spark, data_dir, LISTEN_FEED).groupBy(week_start("received_at")).count()
-    weekly_deliveries = dict(arrivals.collect())
+    export, deliveries = (read_table(spark, data_dir, table) for table in (LISTENS, LISTEN_FEED))
+    exported = export.agg(content_digest(LISTENS.required)).first()[0]
+    by_week = deliveries.groupBy(week_start("received_at"))
+    weekly_deliveries = dict(sorted(by_week.agg(content_digest(LISTEN_FEED.required)).collect()))
 
     def basis(week: date) -> str:
-        covered = sum(count for monday, count in weekly_deliveries.items() if monday <= week)
-        return f"{covered} deliveries, {rules}"
+        covered = [content for monday, content in weekly_deliveries.items() if monday <= week]
+        return f"history {exported}, deliveries {covered}, {rules}"
 
     def is_published(week: date) -> bool:
         return folders.read_note(spark, folders.child(notes, str(week))) == basis(week)
 
     if weeks is None:
-        weeks = [week for week in sorted(weekly_deliveries) if not is_published(week)]
+        weeks = [week for week in weekly_deliveries if not is_published(week)]
     if weeks:
         history = read_complete_listens(spark, data_dir, "track_name")
         feed = read_complete_feed(spark, data_dir)

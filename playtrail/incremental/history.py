@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import utc_date
+from playtrail.functions.times import DAY, on_days, time_slice, utc_date
 from playtrail.incremental.batches import Progress
 from playtrail.operators.copies import collapse_repeats
 from playtrail.operators.joins import max_broadcast_rows
@@ -42,18 +43,23 @@ class ListenHistory:
     def unseen(self, deliveries: DataFrame) -> DataFrame:
         """The first delivery of each listen that is not stored yet.
 
-        Old months get few deliveries. As far as they fit in a broadcast, these are looked up
-        during the months' scan, and only the busy months' keys are shuffled.
+        Only the dates of the deliveries are read. As far as their keys fit in a broadcast, the
+        stored listens are matched during the scan, so only the busiest dates' keys are shuffled.
         """
-        key = list(LISTEN_KEY)
-        sizes, limit = self.table.partition_sizes(deliveries), max_broadcast_rows(deliveries)
-        months = sorted(sizes, key=sizes.get)
-        fitting = sum(rows <= limit for rows in accumulate(sizes[month] for month in months))
-        quiet, busy = months[:fitting], months[fitting:]
-
-        stragglers = deliveries.where(self.table.partitioning.value.isin(quiet)).select(*key)
-        resent = self.table.read(quiet).join(F.broadcast(stragglers), key, "left_semi")
-        stored = resent.unionByName(self.table.read(busy))
+        key, day = list(LISTEN_KEY), time_slice("start_time", DAY).alias("day")
+        month = self.table.partitioning.value.alias("month")
+        dates = sorted(deliveries.groupBy(day, month).count().collect(), key=itemgetter("count"))
+        limit = max_broadcast_rows(deliveries)
+        fitting = sum(rows <= limit for rows in accumulate(date["count"] for date in dates))
+        quiet, busy = dates[:fitting], dates[fitting:]
+
+        def stored_on(chosen: list[Row]) -> DataFrame:
+            months = self.table.read(date.month for date in chosen)
+            return months.where(on_days("start_time", (date.day for date in chosen)))
+
+        stragglers = deliveries.where(~day.isin([date.day for date in busy])).select(*key)
+        resent = stored_on(quiet).join(F.broadcast(stragglers), key, "left_semi")
+        stored = resent.unionByName(stored_on(busy))
         first = F.min(F.struct("received_at", "track_name")).alias("first")
         listens = deliveries.groupBy(*key).agg(first).select(*key, "first.*")
         return listens.join(stored.hint("merge"), key, "left_anti")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import month_start
 from playtrail.incremental.batches import Progress
-from playtrail.operators.joins import with_country
+from playtrail.operators.copies import greatest_versions
+from playtrail.operators.joins import broadcast_if_small, with_country
 from playtrail.operators.sequences import with_latest, with_neighbours
 from playtrail.operators.timelines import Timelines
 from playtrail.schemas import LISTEN_KEY, LISTENS
@@ -31,9 +32,10 @@ _SHARDS = 8
 
 
 class ProfileTable:
-    """The deciding version of each user.
+    """The versions of each user, of which the latest decides.
 
-    A deleted user keeps a row that says so, which stops a late, older edit from reviving them.
+    A batch only adds versions, and :meth:`compact` drops the outdated ones. A deleted user keeps a
+    row that says so, which stops a late, older edit from reviving them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -44,23 +46,36 @@ class ProfileTable:
         self.table.create(_first_versions(countries))
 
     def apply(self, updates: DataFrame) -> None:
-        """Keep the later of each user's stored version and their updates."""
-        shards = list(self.table.partition_sizes(updates))
-        version = F.struct("changed_at", "update_id", "is_deleted", "country")
-        versions = self.table.read(shards).unionByName(updates)
-        deciding = versions.groupBy("user_id").agg(F.max(version).alias("version"))
-        self.table.replace(shards, deciding.select("user_id", "version.*"))
+        """Add each user's latest update, if it is later than their stored versions."""
+        stored = self.table.read(self.table.partition_sizes(updates))
+        users = broadcast_if_small(updates.select("user_id").distinct())
+        known = stored.join(users, "user_id", "left_semi")
+        deciding = greatest_versions(known.unionByName(updates), ["user_id"])
+        self.table.append(deciding.subtract(known))
+
+    def compact(self) -> None:
+        """Rewrite the table with the deciding versions alone."""
+        deciding = greatest_versions(self.table.read(), ["user_id"])
+        self.table.replace(self.table.partitions(), deciding)
 
     def present_users(self) -> DataFrame:
         """The users who are not deleted, with their country and the time of their last edit."""
-        present = self.table.read().where(~F.col("is_deleted"))
+        present = greatest_versions(self.table.read(), ["user_id"]).where(~F.col("is_deleted"))
         return present.select("user_id", "country", "changed_at")
 
 
 def upsert_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = 3,
+    compact: bool = False,
 ) -> DataFrame:
-    """Apply the updates to ``current_profiles`` in batches by id; return the present users."""
+    """Apply the updates to ``current_profiles`` in batches by id; return the present users.
+
+    Set ``compact`` on an occasional run to drop the outdated versions afterwards.
+    """
     output_dir = output_dir or scratch_folder(spark, "profiles")
     profiles = ProfileTable(spark, folders.child(output_dir, "current_profiles"))
     progress = Progress(spark, folders.child(output_dir, "current_profiles.progress"))
@@ -71,9 +86,9 @@ def upsert_profiles(
     if first_id is not None:
         ids_per_batch = math.ceil((last_id - first_id + 1) / batches)
         batch_no = F.floor((F.col("update_id") - float(first_id)) / ids_per_batch)
-        # Naming the ids keeps a later set of updates from passing for batches that are done.
-        name = F.format_string(f"%06d-ids-{first_id}-to-{last_id}", batch_no)
-        progress.run_batches(profiles.apply, updates, name)
+        progress.run_batches(profiles.apply, updates, F.format_string("%06d", batch_no))
+    if compact:
+        profiles.compact()
     return profiles.present_users()
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import DAY, time_slice, week_start
+from playtrail.functions.times import DAY, HOUR, on_days, week_start
 from playtrail.incremental.batches import Progress
 from playtrail.incremental.history import ListenHistory
+from playtrail.operators.copies import greatest_versions
+from playtrail.operators.joins import broadcast_if_small
 from playtrail.operators.sessions import session_lengths
 from playtrail.operators.songs import count_plays
 from playtrail.operators.spans import SPAN, cell_spans, fuse_spans, join_sessions
@@ -22,18 +24,21 @@ from playtrail.storage.partitioned import PartitionedTable, Partitioning, Stored
 from playtrail.storage.scratch import materialize, scratch_folder
 
 _SCHEMA = (
-    "user_id string, session_start timestamp, session_end timestamp, plays bigint, "
-    "tracks_count bigint, history_sessions bigint"
+    "user_id string, session_start timestamp, session_end timestamp, is_outgrown boolean, "
+    "plays bigint, tracks_count bigint, history_sessions bigint"
 )
 _COUNTS = ("plays", "tracks_count", "history_sessions")
 
 
 class SessionTable:
-    """The sessions of the listens in ``log``, partitioned by the ``period`` in which they end.
+    """The sessions of the listens in ``log``, each filed under every ``period`` that it covers.
 
     The log is partitioned by the same period of its ``start_time``. Each of its rows stands for
     one listen, or for ``copies`` listens if it has such a column. ``history_sessions`` counts the
     sessions of the first build that a session contains.
+
+    A batch only adds rows. Sessions never shrink, so of the rows with the same bounds the one with
+    most plays is current, until one says that the session ``is_outgrown``.
     """
 
     def __init__(
@@ -43,8 +48,9 @@ class SessionTable:
         period: Callable[[str], Partitioning],
         gap_seconds: int = SESSION_GAP_SECONDS,
     ) -> None:
-        self.table = StoredTable(log.spark, path, _SCHEMA, period("session_end"))
+        self.table = StoredTable(log.spark, path, _SCHEMA, Partitioning("period", F.col("period")))
         self.log = log
+        self.period = period
         self.gap_seconds = gap_seconds
 
     def build(self) -> None:
@@ -52,58 +58,76 @@ class SessionTable:
         listens = Timelines.split(self.log.read().select(*LISTEN_KEY))
         sessions = session_lengths(listens, self.gap_seconds)
         initial = sessions.withColumn("history_sessions", F.lit(1).cast("long"))
-        self.table.create(initial.select(*SPAN, *_COUNTS))
+        self.table.create(self._filed(initial))
+
+    def read(self, sift: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The sessions. ``sift`` may thin out the stored rows by user or by a least count."""
+        return _current(sift(self.table.read()))
 
     def absorb(self, arrivals: DataFrame) -> None:
         """Bring the table up to date with listens that have been added to the log.
 
-        The arrivals' spans are fused with the stored sessions that could reach them. Sessions
-        that take in an arrival are counted afresh from the log, which is why absorbing the same
-        listens twice is harmless. Only the periods that those sessions cover are rewritten.
+        The arrivals' spans are fused with their users' sessions of the hours around them. Sessions
+        that take in an arrival are counted afresh from the log's rows of their own days, which is
+        why absorbing the same listens twice changes nothing.
         """
-        first_period = self._first_period_in_reach(arrivals)
-        if first_period is None:
-            return
-        stored = self.table.read(p for p in self.table.partitions() if p >= first_period)
-        spans = cell_spans(arrivals, self.gap_seconds)
+        spans = materialize(cell_spans(arrivals, self.gap_seconds))
+        nearby = materialize(self._sessions_near(spans))
         fused = materialize(
             fuse_spans(
-                stored.unionByName(spans, allowMissingColumns=True),
+                nearby.unionByName(spans, allowMissingColumns=True),
                 self.gap_seconds,
-                tracks_count=F.sum("tracks_count"),
                 history_sessions=F.coalesce(F.sum("history_sessions"), F.lit(0)),
                 is_changed=F.count("cell") > 0,
-            ).select(*SPAN, *_COUNTS, "is_changed")
+            )
         )
-
         changed = fused.where("is_changed").select(*SPAN, "history_sessions")
-        covered = self._periods_covered(changed)
-        listens = join_sessions(self.log.read(covered), changed)
+        listens = self.listens_of(changed)
         recounted = listens.groupBy(*changed.columns).agg(
             count_plays(listens), F.count_distinct("track_id").alias("tracks_count")
         )
-        # A changed session may have begun before the first period, but none can end there.
-        periods = [period for period in covered if period >= first_period]
-        unchanged = fused.where(~F.col("is_changed") & self.table.partitioning.value.isin(periods))
-        self.table.replace(periods, unchanged.drop("is_changed").unionByName(recounted))
+        grown = recounted.join(nearby, [*SPAN, "plays"], "left_anti")
+        outgrown = nearby.join(fused, list(SPAN), "left_anti")
+        self.table.append(self._filed(grown).union(self._filed(outgrown, is_outgrown=True)))
+
+    def compact(self) -> None:
+        """Rewrite the periods that have outgrown sessions, with the current rows alone."""
+        outgrown = self._filed(self.table.read().where("is_outgrown"))
+        if periods := list(self.table.partition_sizes(outgrown)):
+            current = self._filed(_current(self.table.read(periods)))
+            self.table.replace(periods, current.where(F.col("period").isin(periods)))
 
     def listens_of(self, sessions: DataFrame) -> DataFrame:
-        """The log's rows that belong to some of the sessions."""
-        bounds = sessions.select(*SPAN)
-        return join_sessions(self.log.read(self._periods_covered(bounds)), bounds)
-
-    def _first_period_in_reach(self, arrivals: DataFrame) -> str | None:
-        """The first period whose sessions may end late enough to take in an arrival, if any."""
-        earliest_end = F.timestamp_seconds(F.min(F.unix_seconds("start_time")) - self.gap_seconds)
-        reach = arrivals.agg(earliest_end.alias("session_end"))
-        return reach.select(self.table.partitioning.value).first()[0]
-
-    def _periods_covered(self, sessions: DataFrame) -> list[str]:
-        days = F.sequence(time_slice("session_start", DAY), time_slice("session_end", DAY))
-        moments = sessions.select(F.explode(days).alias("day_no")).select(
-            F.timestamp_seconds(F.col("day_no") * DAY).alias("session_end")
+        """The log's rows that belong to some stored ``sessions``, with those sessions' columns."""
+        periods = self._periods_by_day(sessions)
+        days = self.log.read(periods.values()).where(on_days("start_time", periods))
+        return join_sessions(days, sessions)
+
+    def _sessions_near(self, spans: DataFrame) -> DataFrame:
+        """The sessions that share user and hour with a span or with the gap around it."""
+        reach = spans.select("user_id", _slices(HOUR, self.gap_seconds).alias("hour")).distinct()
+        stored = self.table.read(self._periods_by_day(spans, self.gap_seconds).values())
+        met = stored.withColumn("hour", _slices(HOUR)).join(
+            broadcast_if_small(reach), ["user_id", "hour"], "left_semi"
+        )
+        return _current(met.drop("hour"))
+
+    def _periods_by_day(self, spans: DataFrame, margin: int = 0) -> dict[int, str]:
+        return dict(self._by_day(spans, margin).select("day", "period").distinct().collect())
+
+    def _filed(self, sessions: DataFrame, is_outgrown: bool = False) -> DataFrame:
+        """A row for the first day of each session in each of its periods."""
+        days = self._by_day(sessions).withColumn("eve", F.timestamp_seconds(F.col("day") * DAY - 1))
+        eve_is_outside = F.col("eve") < F.col("session_start")
+        firsts = days.where(eve_is_outside | (self.period("eve").value != F.col("period")))
+        return firsts.select(*SPAN, F.lit(is_outgrown).alias("is_outgrown"), *_COUNTS, "period")
+
+    def _by_day(self, spans: DataFrame, margin: int = 0) -> DataFrame:
+        return (
+            spans.withColumn("day", _slices(DAY, margin))
+            .withColumn("midnight", F.timestamp_seconds(F.col("day") * DAY))
+            .withColumn("period", self.period("midnight").value)
         )
-        return list(self.table.partition_sizes(moments))
 
 
 def incremental_sessions(
@@ -112,10 +136,12 @@ def incremental_sessions(
     output_dir: str | None = None,
     *,
     gap_seconds: int = SESSION_GAP_SECONDS,
+    compact: bool = False,
 ) -> DataFrame:
     """Build the table ``sessions`` from the history, apply the feed week by week, and return it.
 
-    A listen counts once however often it was logged or delivered.
+    A listen counts once however often it was logged or delivered. Set ``compact`` on an occasional
+    run to drop the rows of outgrown sessions afterwards.
     """
     output_dir = output_dir or scratch_folder(spark, "sessions")
     history = ListenHistory(spark, folders.child(output_dir, "session_listens"))
@@ -134,4 +160,16 @@ def incremental_sessions(
     progress = Progress(spark, folders.child(output_dir, "sessions.progress"))
     progress.run_once("export", start, read_complete_listens(spark, data_dir, "track_name"))
     progress.run_batches(apply, read_complete_feed(spark, data_dir), week_start("received_at"))
-    return sessions.table.read()
+    if compact:
+        sessions.compact()
+    return sessions.read()
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    return greatest_versions(stored, SPAN).where(~F.col("is_outgrown")).drop("is_outgrown")
+
+
+def _slices(seconds: int, margin: int = 0) -> Column:
+    """A row for each slice of time that a span touches, once it is widened by ``margin``."""
+    start, end = F.unix_seconds("session_start") - margin, F.unix_seconds("session_end") + margin
+    return F.explode(F.sequence(F.floor(start / seconds), F.floor(end / seconds)))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +25,10 @@ def collapse_repeats(listens: DataFrame, *measures: Column, per: Sequence[str] =
     )
 
 
-def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row for each ``key`` among the few thousand rows that a task handles at a time.
-
-    A stream's ``dropDuplicates`` combines nothing before its shuffle, so without this step a flood
-    of copies would all go to one task.
-    """
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+def greatest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each ``key``, the row that is greatest in the other columns, compared in their order."""
+    version = F.struct(*rows.drop(*key).columns)
+    return rows.groupBy(*key).agg(F.max(version).alias("version")).select(*key, "version.*")
 
 
 def repeat_rows(

@@ -103,87 +103,4 @@ from playtrail.streaming.ingest import stream_ingest_listens, stream_quality_mon
 from playtrail.streaming.sessions import stream_sessions, stream_top_songs
 from playtrail.streaming.windows import stream_hourly_country_plays, stream_trending_tracks
 
-__all__ = [
-    "approx_heavy_tracks",
-    "approx_period_reach",
-    "approx_session_percentiles",
-    "approx_similar_listeners",
-    "approx_track_listeners",
-    "artist_communities",
-    "chart_input_quality_report",
-    "chart_play_accounting",
-    "compute_top_sessions_job",
-    "country_month_session_totals",
-    "deduplicate_listens",
-    "delivery_delay_profile",
-    "export_and_reload_listens",
-    "fit_session_gap_mixture",
-    "forecast_daily_sessions",
-    "frequent_artist_sets",
-    "implausible_listening_rates",
-    "incremental_sessions",
-    "infer_missing_country",
-    "learn_track_embeddings",
-    "listen_column_profile",
-    "listener_segments",
-    "listens_with_country",
-    "longest_sessions",
-    "longest_sessions_per_user",
-    "malformed_line_report",
-    "merge_feed_into_history",
-    "normalize_listens",
-    "peak_concurrent_sessions",
-    "plays_by_country_at_play_time",
-    "predict_listener_churn",
-    "predict_next_track",
-    "prepare_profiles_job",
-    "profile_country_history",
-    "profile_join_audit",
-    "publish_results_job",
-    "quarantine_listens",
-    "rank_all_sessions",
-    "read_listen_files",
-    "read_profile_files",
-    "recommend_artists",
-    "recover_missing_track_ids",
-    "refresh_top_songs",
-    "results_quality_report",
-    "rolling_active_users",
-    "sample_whole_sessions",
-    "session_gap_sweep",
-    "session_length_distribution",
-    "session_summaries",
-    "sessionize_app_events",
-    "sessionize_listens",
-    "song_totals",
-    "stream_hourly_country_plays",
-    "stream_ingest_listens",
-    "stream_quality_monitor",
-    "stream_sessions",
-    "stream_top_songs",
-    "stream_trending_tracks",
-    "top_artists_in_longest_sessions",
-    "top_session_quality_report",
-    "top_song_concentration",
-    "top_songs_after_cleaning",
-    "top_songs_by_length_measure",
-    "top_songs_by_name",
-    "top_songs_by_session_cutoff",
-    "top_songs_end_to_end",
-    "top_songs_from_files",
-    "top_songs_per_country",
-    "top_songs_per_month",
-    "top_songs_without_flagged_accounts",
-    "track_identity_groups",
-    "track_name_conflicts",
-    "track_pagerank",
-    "track_session_roles",
-    "track_transitions",
-    "tracks_heard_together",
-    "unexpected_value_summary",
-    "upsert_profiles",
-    "user_listening_summary",
-    "validate_inputs_job",
-    "weekly_cohort_retention",
-    "weekly_track_chart",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

@@ -17,6 +17,8 @@ from playtrail.functions.times import utc_date
 from playtrail.settings import EARLIEST_LISTEN, LATEST_LISTEN
 from playtrail.storage import folders
 
+_APPEND, _REPLACE = "append", "replace"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -49,7 +51,7 @@ def _plausible_date(time: str) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that is created and then only grows. ``schema`` leaves out the partition column."""
+    """A folder of partitions. ``schema`` leaves out the partition column."""
 
     spark: SparkSession
     path: str
@@ -81,6 +83,10 @@ class PartitionedTable:
         """Add rows in new files. If that is interrupted, some of them may have been added."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of their partitions. If that is interrupted, do it again."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     @property
     def _full_schema(self) -> str:
         return f"{self.schema}, {self.partitioning.name} string"
@@ -113,10 +119,11 @@ class BatchLog(PartitionedTable):
 
 
 class StoredTable(PartitionedTable):
-    """A table whose partitions are rewritten, often from their own earlier content.
+    """A table whose changes are made from its own earlier content, and so must not be half done.
 
-    Spark swaps partitions one by one, so new content is first written in full beside the table.
-    If the swap is interrupted, the next use of the table completes it from there.
+    New content is first written in full beside the table. If its publication is interrupted, the
+    next use of the table completes it from there. Large tables take their batches by
+    :meth:`append`; :meth:`replace` copies what it writes and suits small ones and compaction.
     """
 
     def partitions(self) -> list[str]:
@@ -125,10 +132,11 @@ class StoredTable(PartitionedTable):
 
     def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        self._publish_pending()
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._pending_rows)
-        folders.write_note(self.spark, self._pending_note, " ".join(partitions) + "\n")
-        self._publish_pending()
+        self._commit(rows, " ".join([_REPLACE, *partitions]))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, either all of them or none. They are written once."""
+        self._commit(rows, _APPEND)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Insert ``rows`` in place of those with the same key; return the partitions touched.
@@ -149,15 +157,30 @@ class StoredTable(PartitionedTable):
     def _pending_note(self) -> str:
         return folders.child(folders.beside(self.path, ".pending"), "partitions")
 
+    def _commit(self, rows: DataFrame, change: str) -> None:
+        self._publish_pending()
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._pending_rows)
+        folders.write_note(self.spark, self._pending_note, change + "\n")
+        self._publish_pending()
+
     def _publish_pending(self) -> None:
         note = folders.read_note(self.spark, self._pending_note) or ""
         # The line end shows that the note was written in full.
         if not note.endswith("\n"):
             return
-        pending = self.spark.read.schema(self._full_schema).parquet(self._pending_rows)
-        writer = pending.write.partitionBy(self.partitioning.name).mode("overwrite")
+        change, *replaced = note.split()
+        pending = PartitionedTable(self.spark, self._pending_rows, self.schema, self.partitioning)
+        if change == _APPEND:
+            for name in pending.partitions():
+                folders.move_files(self.spark, pending._folder_of(name), self._folder_of(name))
+        else:
+            self._swap_in(pending, replaced)
+        folders.write_note(self.spark, self._pending_note)
+
+    def _swap_in(self, pending: PartitionedTable, replaced: list[str]) -> None:
+        rows = self.spark.read.schema(self._full_schema).parquet(pending.path)
+        writer = rows.write.partitionBy(self.partitioning.name).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for emptied in set(note.split()).difference(self._partitions_in(self._pending_rows)):
+        for emptied in set(replaced).difference(pending.partitions()):
             if folders.exists(self.spark, self._folder_of(emptied)):
                 self._no_rows().write.mode("overwrite").parquet(self._folder_of(emptied))
-        folders.write_note(self.spark, self._pending_note)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtrail.operators.copies import thin_out_copies
 from playtrail.operators.partitions import concurrent_tasks, shuffle_partitions
 from playtrail.quality.quarantine import timing_faults
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTEN_KEY
@@ -23,6 +22,18 @@ from playtrail.storage import folders
 from playtrail.storage.scratch import materialize, scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
+STATE_PARTITIONS_SETTING = "spark.playtrail.statePartitions"
+
+_COPY_SALTS = 256
+_STREAM_SETTINGS = {
+    # A day of listen keys belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job waits for the watermark to emit rows, so old state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 # Spark drops a row that lies exactly on the watermark, hence a minute more than the delay allowed.
 LISTEN_WATERMARK = f"{MAX_DELAY_SECONDS + 60} seconds"
@@ -46,16 +57,25 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
 def timely_listens(deliveries: DataFrame) -> DataFrame:
     """The listens that have a user, a time and a track and came neither late nor early."""
-    listens = typed_listens(deliveries, (*LISTEN_COLUMNS, "received_at"), having=LISTEN_KEY)
+    columns = (*LISTEN_COLUMNS, "delivery_id", "received_at")
+    listens = typed_listens(deliveries, columns, having=LISTEN_KEY)
     faults = timing_faults()
     return listens.where(~faults["late"] & ~faults["early"]).drop("received_at")
 
 
 def drop_repeats(listens: DataFrame) -> DataFrame:
-    """Each timely listen once. It is remembered for as long as a repeat could still be timely."""
-    key = list(LISTEN_KEY)
-    thinned = thin_out_copies(listens, key)
-    return thinned.withWatermark("start_time", LISTEN_WATERMARK).dropDuplicates(key)
+    """Each timely listen once. It is remembered for as long as a repeat could still be timely.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle. A first round with a salt
+    from the ``delivery_id`` keeps a flood of copies from landing in one task.
+    """
+    salted = listens.withColumn("salt", F.pmod(F.xxhash64("delivery_id"), _COPY_SALTS))
+    return (
+        salted.withWatermark("start_time", LISTEN_WATERMARK)
+        .dropDuplicates([*LISTEN_KEY, "salt"])
+        .drop("salt")
+        .dropDuplicates(list(LISTEN_KEY))
+    )
 
 
 def each_batch(
@@ -78,17 +98,20 @@ def each_batch(
 def catch_up(job: FeedJob, deliveries: DataFrame, state_partitions: int | None = None) -> None:
     """Start a job, let it process all deliveries that have arrived, and stop it.
 
-    A job keeps the ``state_partitions`` of its first start, by default the session's shuffle
-    partitions.
+    A job keeps the ``state_partitions`` of its first start. By default they are the session's
+    ``spark.playtrail.statePartitions``, or else its shuffle partitions.
     """
     with _running(job, deliveries, state_partitions, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
 
 
-def follow(job: FeedJob, deliveries: DataFrame, every_seconds: int) -> None:
+def follow(
+    job: FeedJob, deliveries: DataFrame, every_seconds: int, state_partitions: int | None = None
+) -> None:
     """Keep a job running, with a batch every so often, until one of its queries stops or fails."""
-    with _running(job, deliveries, processingTime=f"{every_seconds} seconds") as queries:
+    interval = f"{every_seconds} seconds"
+    with _running(job, deliveries, state_partitions, processingTime=interval) as queries:
         for query in cycle(queries):
             if query.awaitTermination(timeout=1):
                 break
@@ -105,39 +128,42 @@ def replay(
 
     The feed is cut into equal spans of arrival time. The job is restarted from its checkpoint for
     each, as a scheduled one would be. Given the same ``output_dir`` again, the replay goes on with
-    the deliveries that arrived after the last one it sent.
+    the deliveries whose ids are not in its inbox yet.
     """
     output_dir = output_dir or scratch_folder(spark, "replay")
     job, inbox = make_job(spark, output_dir), folders.child(output_dir, "inbox")
-    markers = folders.beside(inbox, ".progress")
 
-    feed = read_table(spark, data_dir, LISTEN_FEED)
-    arrival = F.unix_micros("received_at")
+    feed, arrival = read_table(spark, data_dir, LISTEN_FEED), F.unix_micros("received_at")
     first, last = feed.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    sent_until = max(map(int, folders.names_in(spark, markers)), default=first)
-    for part in range(1, batches + 1):
-        end = first + (last - first) * part // batches + 1
-        if end > sent_until:
-            span = (F.timestamp_micros(F.lit(border)) for border in (sent_until, end - 1))
-            arrived = feed.where(F.col("received_at").between(*span))
-            arrived.write.mode("overwrite").parquet(folders.child(inbox, str(sent_until)))
-            folders.write_note(spark, folders.child(markers, str(end)))
-            sent_until = end
-        # Each state partition costs a file per batch, and a batch session has far too many.
-        catch_up(job, read_deliveries(spark, inbox), concurrent_tasks(feed))
+    part = F.floor((arrival - first) * batches / (last - first + 1))
+    folders.make_folder(spark, inbox)
+    sent = spark.read.schema(LISTEN_FEED.schema).option("recursiveFileLookup", True).parquet(inbox)
+    with scratch_scope():
+        unsent = materialize(feed.join(sent, "delivery_id", "left_anti"))
+        open_parts = {number for (number,) in unsent.select(part).distinct().collect()}
+        for number in range(batches):
+            if number in open_parts:
+                unsent.where(part == number).write.mode("append").parquet(inbox)
+            catch_up(job, read_deliveries(spark, inbox), _replay_partitions(feed))
     return job.result()
 
 
+def _replay_partitions(feed: DataFrame) -> int | None:
+    """A state partition for each core of a fixed cluster, since each costs a file per batch."""
+    settings = feed.sparkSession.conf
+    can_grow = settings.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    is_sized = can_grow or settings.get(STATE_PARTITIONS_SETTING, None)
+    return None if is_sized else concurrent_tasks(feed)
+
+
 @contextmanager
 def _running(
-    job: FeedJob, deliveries: DataFrame, state_partitions: int | None = None, **trigger: bool | str
+    job: FeedJob, deliveries: DataFrame, state_partitions: int | None, **trigger: bool | str
 ) -> Iterator[list[StreamingQuery]]:
     """Start a job's queries, which copy the session's settings, and stop them after the block."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(deliveries)),
-        # No job waits for the watermark to emit rows, so old state can wait for the next data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    named = state_partitions or deliveries.sparkSession.conf.get(STATE_PARTITIONS_SETTING, None)
+    partitions = str(named or shuffle_partitions(deliveries))
+    settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}
     queries = []
     try:
         with configured(deliveries.sparkSession, settings):

@@ -17,7 +17,7 @@ from playtrail.incremental.sessions import SessionTable
 from playtrail.operators.longest import length_order
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.songs import song_chart
-from playtrail.operators.spans import cell_number, number_spans, session_id
+from playtrail.operators.spans import SPAN, cell_number, number_spans, of_users, session_id
 from playtrail.schemas import LISTEN_KEY, SONG
 from playtrail.settings import DEFAULT_RULES, SESSION_GAP_SECONDS, ChartRules
 from playtrail.sources.listens import typed_listens
@@ -26,6 +26,8 @@ from playtrail.storage.partitioned import BatchLog, Partitioning, by_day, by_mon
 from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import REPLAY_BATCHES, each_batch, replay, timely_listens
 
+BATCHES_PER_COMPACTION = 200
+
 _LOG_SCHEMA = (
     "user_id string, track_id string, track_name string, start_time timestamp, copies bigint, "
     "batch string"
@@ -49,7 +51,7 @@ class LiveSessions:
         return [each_batch(timely_listens(deliveries), self._store, checkpoint)]
 
     def result(self) -> DataFrame:
-        return self.sessions.table.read().drop("history_sessions")
+        return self.sessions.read().drop("history_sessions")
 
     def _store(self, listens: DataFrame, batch_number: int) -> None:
         _absorb(self.sessions, listens, batch_number)
@@ -73,24 +75,41 @@ class LiveTopSongs:
         return [each_batch(listens, self._publish, folders.beside(self.path, ".checkpoint"))]
 
     def result(self) -> DataFrame:
+        folders.make_folder(self.spark, self.path)
         return tsv.read_tsv(self.spark, self.path, _CHART_SCHEMA)
 
     def _publish(self, listens: DataFrame, batch_number: int) -> None:
         _absorb(self.sessions, listens, batch_number)
-        heard = self.sessions.listens_of(materialize(self._longest_sessions()))
+        heard = self.sessions.listens_of(materialize(self._longest_sessions().select(*SPAN)))
         # Stored first, the new chart is ready before the published one is taken down.
         chart = materialize(song_chart(heard, self.rules.top_songs))
         tsv.write_report(chart, self.path, ["song_rank"])
 
     def _longest_sessions(self) -> DataFrame:
         """Late listens renumber sessions, so ids are made here, for contending users only."""
-        sessions, count = self.sessions.table.read(), self.rules.top_sessions
-        bar = top_rows(sessions, [F.desc("tracks_count")], count).agg(F.min("tracks_count"))
-        contenders = sessions.where(F.col("tracks_count") >= bar.scalar()).select("user_id")
-        numbered = number_spans(
-            sessions.join(contenders, "user_id", "left_semi"), self.rules.gap_seconds
-        )
-        return top_rows(numbered.withColumn("session_id", session_id()), length_order(), count)
+        contenders = self._contenders()
+        theirs = self.sessions.read(lambda rows: of_users(rows, contenders))
+        named = number_spans(theirs, self.rules.gap_seconds).withColumn("session_id", session_id())
+        return top_rows(named, length_order(), self.rules.top_sessions)
+
+    def _contenders(self) -> DataFrame:
+        """The longest sessions, with all that tie for the last place.
+
+        Sessions never lose tracks, so the length that it took after the last batch lets the scan
+        skip nearly all rows. Only when leaders have fused can too few sessions reach it.
+        """
+        note, count = folders.beside(self.path, ".bar"), self.rules.top_sessions
+
+        def reaching(bar: int) -> DataFrame:
+            return self.sessions.read(lambda rows: rows.where(F.col("tracks_count") >= bar))
+
+        long_enough = materialize(reaching(int(folders.read_note(self.spark, note) or 0)))
+        if long_enough.count() < count:
+            long_enough = materialize(reaching(0))
+        leaders = top_rows(long_enough, [F.desc("tracks_count")], count)
+        bar = leaders.agg(F.min("tracks_count")).first()[0] or 0
+        folders.write_note(self.spark, note, str(bar))
+        return long_enough.where(F.col("tracks_count") >= bar)
 
 
 def stream_sessions(
@@ -122,3 +141,5 @@ def _absorb(sessions: SessionTable, listens: DataFrame, batch_number: int) -> No
     )
     sessions.log.add(plays.drop("cell"), str(batch_number))
     sessions.absorb(listens)
+    if (batch_number + 1) % BATCHES_PER_COMPACTION == 0:
+        sessions.compact()

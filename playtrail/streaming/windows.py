@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playtrail.operators.joins import with_country
+from playtrail.functions.times import HOUR, time_slice
+from playtrail.operators.copies import count_copies
+from playtrail.operators.joins import broadcast_if_small, with_country
 from playtrail.operators.ranking import top_rows
+from playtrail.operators.spans import of_users
 from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TOP_SONGS
 from playtrail.sources.profiles import read_user_countries
 from playtrail.storage import folders
-from playtrail.storage.partitioned import StoredTable, by_day, by_month
+from playtrail.storage.partitioned import BatchLog, PartitionedTable, StoredTable, by_day, by_month
 from playtrail.storage.scratch import materialize
 from playtrail.streaming.feed import (
-    LISTEN_WATERMARK,
     REPLAY_BATCHES,
     drop_repeats,
     each_batch,
@@ -25,52 +27,57 @@ from playtrail.streaming.feed import (
     timely_listens,
 )
 
+_HOURLY_SCHEMA = "hour_start timestamp, country string, plays bigint, distinct_users bigint"
+_LISTENER_SCHEMA = "hour_start timestamp, user_id string, batch string"
+
 
 class HourlyCountryPlays:
     """Keeps ``hourly_plays``: exact plays and listeners for each hour and country.
 
-    The stream counts plays by hour and user, which combines a busy account's rows before any
-    shuffle. Those counts are kept in ``hourly_listeners`` and summed by country from there.
+    A batch logs the listeners that are new to their hour, and what it adds to each figure. The
+    published figures are the sums of those additions, so no row of a listener is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, countries: DataFrame) -> None:
         self.countries = materialize(countries)
-        self.listeners = StoredTable(
-            spark,
-            folders.child(output_dir, "hourly_listeners"),
-            "hour_start timestamp, user_id string, plays bigint, country string",
-            by_day("hour_start"),
-        )
-        self.figures = StoredTable(
-            spark,
-            folders.child(output_dir, "hourly_plays"),
-            "hour_start timestamp, country string, plays bigint, distinct_users bigint",
-            by_day("hour_start"),
+        path, days = folders.child(output_dir, "hourly_plays"), by_day("hour_start")
+        self.figures = PartitionedTable(spark, path, _HOURLY_SCHEMA, days)
+        self.additions = BatchLog(
+            spark, folders.beside(path, ".additions"), f"{_HOURLY_SCHEMA}, batch string", days
         )
+        self.listeners = BatchLog(spark, folders.beside(path, ".listeners"), _LISTENER_SCHEMA, days)
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
-        counts = (
-            timely_listens(deliveries)
-            .withWatermark("start_time", LISTEN_WATERMARK)
-            .groupBy(F.window("start_time", "1 hour"), "user_id")
-            .agg(F.count("*").alias("plays"))
-            .select(F.col("window.start").alias("hour_start"), "user_id", "plays")
-        )
-        return [each_batch(counts, self._store, folders.beside(self.figures.path, ".checkpoint"))]
+        hour_start = F.timestamp_seconds(time_slice("start_time", HOUR) * HOUR).alias("hour_start")
+        listens = timely_listens(deliveries).select(hour_start, "user_id")
+        return [each_batch(listens, self._store, folders.beside(self.figures.path, ".checkpoint"))]
 
     def result(self) -> DataFrame:
         return self.figures.read()
 
-    def _store(self, counts: DataFrame, _: int) -> None:
-        located = with_country(counts, self.countries)
-        days = self.listeners.upsert(located, ["hour_start", "user_id"])
-        if days:
-            figures = (
-                self.listeners.read(days)
-                .groupBy("hour_start", "country")
-                .agg(F.sum("plays").alias("plays"), F.count("*").alias("distinct_users"))
-            )
-            self.figures.replace(days, figures)
+    def _store(self, listens: DataFrame, batch_number: int) -> None:
+        key, batch = ["hour_start", "user_id"], str(batch_number)
+        counts = materialize(count_copies(listens))
+        days = self.figures.partition_sizes(counts)
+        if not days:
+            return
+        hours = counts.select(F.unix_seconds("hour_start")).distinct().collect()
+        in_hours = F.col("hour_start").isin([F.timestamp_seconds(F.lit(hour)) for (hour,) in hours])
+        earlier = self.listeners.read(days).where(in_hours & (F.col("batch") != batch))
+        known = earlier.join(broadcast_if_small(counts), key, "left_semi")
+        marked = materialize(counts.join(known, key, "left"))
+
+        is_new = F.col("batch").isNull()
+        added = (
+            with_country(marked, of_users(self.countries, counts))
+            .groupBy("hour_start", "country")
+            .agg(F.sum("copies").alias("plays"), F.count_if(is_new).alias("distinct_users"))
+        )
+        self.listeners.add(marked.where(is_new).select(*key), batch)
+        self.additions.add(added, batch)
+        sums = (F.sum(name).alias(name) for name in ("plays", "distinct_users"))
+        additions = self.additions.read(days)
+        self.figures.overwrite(additions.groupBy("hour_start", "country").agg(*sums))
 
 
 class TrendingTracks:
@@ -91,7 +98,7 @@ class TrendingTracks:
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         counts = (
-            drop_repeats(timely_listens(deliveries).select(*LISTEN_KEY))
+            drop_repeats(timely_listens(deliveries).select(*LISTEN_KEY, "delivery_id"))
             .groupBy(F.window("start_time", "24 hours", "6 hours"), "track_id")
             .agg(F.count("*").alias("plays"))
             .select(F.col("window.start").alias("window_start"), "track_id", "plays")

@@ -1,6 +1,7 @@
 """Building small inputs, reading results, and sessions worked out in plain Python."""
 
 import math
+import uuid
 from collections import defaultdict, namedtuple
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -152,6 +153,27 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def rows_written(folder, before):
+    """The rows of the Parquet files that a folder has gained. None of the earlier ones changed."""
+    after = data_files(folder)
+    assert before.items() <= after.items()
+    return sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys())
+
+
+def rows_shuffled(spark, action):
+    """The rows that the stages of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark may already have forgotten the stages that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def only_file_lines(folder):
     """The lines of the one data file in a folder."""
     (path,) = data_files(folder)

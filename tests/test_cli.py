@@ -33,6 +33,16 @@ def test_the_stages_run_one_by_one_on_text_files(playtrail, tmp_path, capsys):
     assert "avg_plays_per_song" in shown and "Chile,Peru" in shown
 
 
+def test_each_folder_can_be_named_on_its_own(playtrail, tmp_path):
+    data_dir = write_tables(tmp_path / "data", listens=LISTENS, user_profiles=PROFILES)
+    command = ["run", "--data-dir", data_dir, "--top-sessions", 2, "--top-songs", 3]
+    command += ["--top-sessions-dir", tmp_path / "a", "--profiles-dir", tmp_path / "b"]
+    assert playtrail(*command) == 1
+    assert playtrail(*command, "--result-dir", tmp_path / "c") == 0
+    assert only_file_lines(tmp_path / "c") == CHART_LINES
+    assert (tmp_path / "a").exists() and (tmp_path / "b").exists()
+
+
 def test_a_failed_strict_run_exits_with_an_error(playtrail, odd_dir, tmp_path, caplog):
     assert playtrail("run", "--strict", "--data-dir", odd_dir, "--output-dir", tmp_path) == 1
     assert caplog.records[-1].levelname == "ERROR" and "not_null" in caplog.records[-1].message

@@ -7,14 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.operators import timelines
-from playtrail.operators.copies import count_copies, repeat_rows, thin_out_copies
-from playtrail.operators.joins import lookup, tiled_join, with_country
+from playtrail.operators.copies import count_copies, repeat_rows
+from playtrail.operators.joins import (
+    HOT_KEY_ROWS_SETTING,
+    lookup,
+    salted_lookup,
+    tiled_join,
+    with_country,
+)
 from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.operators.sequences import with_latest, with_neighbours
 from playtrail.operators.sessions import with_session_no
 from playtrail.operators.timelines import HOT_ROWS_SETTING, Timelines
 from playtrail.session import configured
-from tests.support import assert_same_rows, at, frame, rows, typed
+from tests.support import NO_BROADCASTS, assert_same_rows, at, frame, rows, typed
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -107,12 +113,15 @@ def test_a_row_with_many_copies_is_spelled_out_by_many_tasks(spark):
     assert largest_task_share(repeated) < 0.25
 
 
-def test_a_flood_of_copies_is_thinned_out_and_no_key_is_lost(spark):
-    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
-    kept = rows(thin_out_copies(spark.range(30_000, numPartitions=2).select(key, "id"), ["key"]))
-    assert {row.key for row in kept} == {None, *(n for n in range(30_000) if n % 3)}
-    assert all(row.key == (row.id if row.id % 3 else None) for row in kept)
-    assert len(kept) < 20_010
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_lookup_splits_a_hot_key_without_adaptive_execution(spark, hot_key):
+    facts = spark.range(9_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
+    dimension = facts.where("id < 100").groupBy("key").count()
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS_SETTING: "50"}
+    with configured(spark, NO_BROADCASTS | fixed_plan):
+        joined = salted_lookup(facts, dimension, ["key"], ["id"], "left")
+        assert largest_task_share(joined) < 0.2
+        assert_same_rows(rows(joined), rows(lookup(facts, dimension, ["key"], "left")))
 
 
 def test_lookups_match_null_keys_but_a_missing_user_has_no_profile(spark):

@@ -12,7 +12,10 @@ from playtrail.incremental.editions import refresh_top_songs
 from playtrail.incremental.history import ListenHistory, merge_feed_into_history
 from playtrail.incremental.profiles import ProfileTable, upsert_profiles
 from playtrail.incremental.sessions import SessionTable, incremental_sessions
+from playtrail.session import configured
+from playtrail.storage import folders
 from playtrail.storage.partitioned import by_month
+from playtrail.streaming.windows import HourlyCountryPlays
 from tests.support import (
     Crash,
     assert_as_defined,
@@ -25,6 +28,8 @@ from tests.support import (
     raw_listen,
     raw_profile,
     rows,
+    rows_shuffled,
+    rows_written,
     typed,
     write_tables,
 )
@@ -85,7 +90,7 @@ def test_extending_a_session_from_last_month_keeps_that_months_other_sessions(sp
     history.merge(batch)
     sessions.absorb(batch)
     assert_same_rows(
-        rows(sessions.table.read()),
+        rows(sessions.read()),
         [("v", at(0), at(0), 1, 1, 1), ("u", at(FEBRUARY - 9), at(FEBRUARY + 2000), 3, 2, 1)],
     )
 
@@ -120,3 +125,95 @@ def test_tomorrows_updates_are_not_mistaken_for_todays(spark, tmp_path):
         data_dir = write_tables(tmp_path / country, profile_updates=[update])
         present = upsert_profiles(spark, data_dir, str(tmp_path / "out"))
         assert rows(present) == [("u", country, at(update_id))]
+
+
+@pytest.mark.parametrize("job", [merge_feed_into_history, incremental_sessions])
+def test_a_different_batch_of_the_same_size_is_stored(spark, tmp_path, job):
+    feed = [delivery(number, DAY, raw_listen("u", number, "a")) for number in (1, 2)]
+    for part in feed:
+        job(spark, write_tables(tmp_path / "data", listen_feed=[part]), str(tmp_path))
+    stored = tmp_path / ("history" if job is merge_feed_into_history else "session_listens")
+    assert spark.read.parquet(str(stored)).count() == 2
+
+
+def test_editions_are_published_again_when_an_input_changes_but_not_its_size(spark, tmp_path):
+    for exported, delivered_track in ["ab", "cb", "cd"]:
+        feed = [delivery(1, DAY, raw_listen("u", 5, delivered_track))]
+        tables = {"listens": [raw_listen("u", 0, exported)], "listen_feed": feed}
+        editions = refresh_top_songs(spark, write_tables(tmp_path, **tables), str(tmp_path))
+        assert {row.track_id for row in rows(editions)} == {exported, delivered_track}
+
+
+def crowd(size):
+    """Listens of many users in the same hours."""
+    return [(f"u{number}", second, "a") for number in range(size) for second in (0, FEBRUARY)]
+
+
+def prepare_history(spark, folder, size):
+    history = ListenHistory(spark, folder)
+    history.load(typed(spark, crowd(size)))
+    return lambda: history.merge(delivered(spark, [("u1", 0, "a"), ("u1", 5, "b")]))
+
+
+def prepare_sessions(spark, folder, size):
+    history = ListenHistory(spark, f"{folder}-log")
+    sessions = SessionTable(folder, history.table, by_month)
+    history.load(typed(spark, crowd(size)))
+    sessions.build()
+    batch = delivered(spark, [("u1", -54 * 365 * DAY, "wrong clock"), ("u2", FEBRUARY + 9, "b")])
+    history.merge(batch)
+    return lambda: sessions.absorb(batch)
+
+
+def prepare_profiles(spark, folder, size):
+    profiles = ProfileTable(spark, folder)
+    profiles.load(spark.range(size).selectExpr("'u' || id AS user_id", "'A' AS country"))
+    return lambda: profiles.apply(frame(spark, UPDATES, [("u1", "B", at(0), 1, False)]))
+
+
+def prepare_hourly_plays(spark, folder, size):
+    def listens(records):
+        return typed(spark, records).selectExpr("start_time AS hour_start", "user_id")
+
+    countries = spark.range(size).selectExpr("'u' || id AS user_id", "'A' AS country")
+    job = HourlyCountryPlays(spark, str(Path(folder).parent), countries)
+    job._store(listens(crowd(size)), 0)
+    return lambda: job._store(listens([("u1", 0, "a"), ("new", 0, "a")]), 1)
+
+
+@pytest.mark.parametrize(
+    ("prepare", "table", "written"),
+    [
+        (prepare_history, "history", 1),
+        (prepare_sessions, "sessions", 3),
+        (prepare_profiles, "profiles", 1),
+        (prepare_hourly_plays, "hourly_plays.listeners", 1),
+    ],
+)
+def test_a_batch_costs_the_same_in_a_larger_table(spark, tmp_path, prepare, table, written):
+    shuffled = []
+    for size in (100, 1000):
+        folder = tmp_path / str(size) / table
+        apply_batch, before = prepare(spark, str(folder), size), data_files(folder)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            shuffled.append(rows_shuffled(spark, apply_batch))
+        assert before and rows_written(folder, before) == written
+    assert 0 < shuffled[1] <= shuffled[0] + 10
+
+
+def test_a_half_published_batch_is_completed_and_compaction_drops_only_stale_rows(
+    spark, data_dir, tmp_path
+):
+    with crashing(folders, "move_files", on_call=2), pytest.raises(Crash):
+        incremental_sessions(spark, data_dir, str(tmp_path))
+    for compact in (False, True):
+        sessions = incremental_sessions(spark, data_dir, str(tmp_path), compact=compact)
+        assert_as_defined(sessions, "incremental_sessions", data_dir)
+    assert spark.read.parquet(str(tmp_path / "sessions")).count() == sessions.count()
+
+
+def test_compaction_leaves_one_version_of_each_profile(spark, odd_dir, tmp_path):
+    present = upsert_profiles(spark, odd_dir, str(tmp_path), compact=True)
+    assert_as_defined(present, "upsert_profiles", odd_dir)
+    stored = spark.read.parquet(str(tmp_path / "current_profiles"))
+    assert stored.count() == stored.select("user_id").distinct().count()

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 from playtrail import queries
 from playtrail.functions.times import DAY
 from playtrail.session import configured
+from playtrail.settings import ChartRules
 from playtrail.storage.scratch import CHECKPOINT_SETTING
 from playtrail.streaming import feed
-from playtrail.streaming.feed import follow, read_deliveries
-from playtrail.streaming.ingest import QualityMonitor, stream_ingest_listens
+from playtrail.streaming.feed import STATE_PARTITIONS_SETTING, follow, read_deliveries
+from playtrail.streaming.ingest import ListenIngest, QualityMonitor, stream_ingest_listens
+from playtrail.streaming.sessions import LiveTopSongs
+from playtrail.streaming.windows import TrendingTracks
 from tests.support import (
     Crash,
     assert_as_defined,
@@ -23,6 +26,7 @@ from tests.support import (
     raw_profile,
     rows,
     select,
+    typed,
     write_tables,
 )
 
@@ -113,3 +117,36 @@ def test_a_followed_job_ends_with_the_error_of_its_failed_batch(spark, data_dir,
     with crashing(QualityMonitor, "_store"), pytest.raises(StreamingQueryException, match="Crash"):
         follow(QualityMonitor(spark, str(tmp_path)), read_deliveries(spark, inbox), every_seconds=1)
     assert spark.streams.active == []
+
+
+def test_a_rerun_lands_a_delivery_that_ties_with_the_last_one_sent(spark, tmp_path):
+    deliveries = [delivery(n, DAY + n // 3, raw_listen("u", DAY - n, "a")) for n in (1, 2, 3)]
+    for known in (deliveries[:1], deliveries):
+        data_dir = write_tables(tmp_path / "data", listen_feed=known)
+        with configured(spark, {STATE_PARTITIONS_SETTING: "3"}):
+            hours = queries.stream_quality_monitor(spark, data_dir, str(tmp_path), batches=1)
+        assert [hour.deliveries for hour in rows(hours)] == [len(known)]
+    assert len(list(tmp_path.glob("*.checkpoint/state/0/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("make_job", [ListenIngest, TrendingTracks])
+def test_a_flood_of_copies_is_spread_out_and_dropped_in_the_jvm(spark, tmp_path, make_job):
+    flood = [delivery(number, DAY, raw_listen("u", DAY, "a")) for number in range(5_000)]
+    write_tables(tmp_path / "data", listen_feed=flood)
+    spark.read.parquet(f"{tmp_path}/data/listen_feed.parquet").write.parquet(f"{tmp_path}/inbox")
+    job, deliveries = make_job(spark, str(tmp_path)), read_deliveries(spark, f"{tmp_path}/inbox")
+    with feed._running(job, deliveries, None, availableNow=True) as (query, *_):
+        query.awaitTermination()
+        *_, last_round, first_round = query.lastProgress.stateOperators
+        assert "Arrow" not in query._jsq.explainInternal(False)
+    assert first_round.numRowsUpdated == 256 and last_round.numRowsUpdated == 1
+    assert any(name.startswith("rocksdb") for name in last_round.customMetrics)
+    assert job.result().select("track_id").distinct().count() == 1
+
+
+def test_the_live_chart_takes_in_a_shorter_session_when_two_leaders_fuse(spark, tmp_path):
+    job = LiveTopSongs(spark, str(tmp_path), ChartRules(top_sessions=2))
+    leaders = [("u", 0, "a"), ("u", 1, "b"), ("u", 2000, "a"), ("u", 2001, "b")]
+    for number, batch in enumerate([[*leaders, ("v", 0, "c")], [("u", 1000, "a")]]):
+        job._publish(typed(spark, batch), number)
+        assert [row.track_id for row in rows(job.result())] == ["a", "b", "c"][: 2 + number]
