@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.times import HOUR, time_slice
-from playtrail.operators.joins import lookup, with_country
+from playtrail.operators.joins import balanced_lookup, lookup, with_country
 from playtrail.operators.spans import find_sessions
 from playtrail.sources.listens import read_complete_listens
 from playtrail.sources.profiles import read_user_countries
@@ -56,7 +56,7 @@ def predict_countries(clues: DataFrame, known: DataFrame) -> DataFrame:
         for kind, smoothing in SMOOTHING.items()
     )
     likeliest = (
-        observed.join(model, _CLUE)
+        balanced_lookup(observed, model, _CLUE, ["user_id"])
         .groupBy("user_id", "country")
         .agg(F.sum(F.col("amount") * F.col("evidence")).alias("evidence"))
         .join(countries, "country")

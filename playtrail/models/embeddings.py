@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.columns import evaluated_once
 from playtrail.operators.graphs import both_directions
+from playtrail.operators.joins import salted_lookup
 from playtrail.operators.sequences import track_flows
 from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
 from playtrail.sources.listens import read_timelines
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, supersede
 
 
 def track_embeddings(
@@ -44,13 +45,14 @@ def track_embeddings(
 
     vectors = tracks.select("id", start.alias("embedding"))
     for _ in range(iterations):
-        vectors = materialize(
-            pulls.join(vectors.withColumnRenamed("id", "source"), "source")
+        moved = (
+            salted_lookup(pulls, vectors.withColumnRenamed("id", "source"), ["source"], ["target"])
             .groupBy(F.col("target").alias("id"))
             .agg(pulled.alias("embedding"))
             .withColumn("length", evaluated_once(length))
             .select("id", unit.alias("embedding"))
         )
+        vectors = supersede(moved, vectors)
     return tracks.join(vectors, "id").drop("id")
 
 

@@ -1,9 +1,8 @@
-"""Artist recommendations from the charts of groups of users with similar tastes.
+"""Artist recommendations: candidates from what a user has heard, scored by learned tastes.
 
-Scoring every artist for every user would be a cross join. Instead, ALS learns a taste vector per
-user, k-means groups the tastes, and each group gets one ranking of all artists. A user who has
-heard ``h`` artists finds their ``n`` best unheard ones among the first ``h + n`` of that ranking,
-so the work stays proportional to the input.
+Scoring every artist for every user would be a cross join. Instead each artist has a short list of
+neighbours, the artists that its listeners like best, and a user's candidates are the neighbours of
+their own artists. ALS factors score those, so the work stays proportional to the input.
 """
 
 from __future__ import annotations
@@ -11,55 +10,56 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import midnight
 from playtrail.operators.copies import repeat_rows
+from playtrail.operators.joins import balanced_lookup
 from playtrail.operators.partitions import concurrent_tasks
 from playtrail.operators.ranking import top_rows, with_row_number
 from playtrail.schemas import LISTEN_KEY
 from playtrail.settings import TRAINING_CUTOFF
 from playtrail.sources.listens import read_listens
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, supersede
 
-MAX_TASTE_GROUPS = 64
-# The users that each group borrows from the whole audience, to steady the chart of a small group.
-SMOOTHING_USERS = 10
+FACTORS = 16
+# A user's most played artists, which are linked to all their others, and the links an artist keeps.
+FAVOURITES = 8
+NEIGHBOURS = 20
 
 _RATINGS_PER_BLOCK = 5_000_000
+_PAIR = ["user_no", "artist_no"]
+_SCHEMA = "user_id string, rec_rank int, artist_id string, score double"
 
 
 def artist_recommendations(listens: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
     """The ``count`` best artists that each user has not heard, or all of them if there are fewer.
 
-    ``score`` is the smoothed share of the user's taste group that listens to the artist.
+    ``score`` is the inner product of the user's and the artist's factors.
     """
     heard = materialize(listens.groupBy("user_id", "artist_id").agg(F.count("*").alias("plays")))
-    users = _numbered(heard, "user_id", "artists_heard", "user_no")
-    artists = _numbered(heard, "artist_id", "listeners", "artist_no")
-    user_count = users.count()
-    group_count = min(MAX_TASTE_GROUPS, max(1, math.isqrt(user_count // 4)))
-    if group_count == 1:
-        members = users.withColumn("group", F.lit(0))
-    else:
-        plays = heard.join(users, "user_id").join(artists, "artist_id")
-        members = materialize(users.join(_taste_groups(plays, group_count, seed), "user_no"))
-
-    charts = _group_charts(heard, members, artists, group_count, user_count)
-    places = repeat_rows(
-        members.select("user_id", "group", (F.col("artists_heard") + count).alias("depth")),
-        "depth",
-        "place",
-    )
-    unheard = places.join(charts, ["group", "place"]).join(
-        heard, ["user_id", "artist_id"], "left_anti"
+    if heard.isEmpty():
+        return listens.sparkSession.createDataFrame([], _SCHEMA)
+    users, artists = _numbered(heard, "user"), _numbered(heard, "artist")
+    numbered = balanced_lookup(heard, artists, ["artist_id"], ["user_id"]).join(users, "user_id")
+    # ALS needs a retried task to read the same rows in the same order, which a table ensures.
+    ratings = supersede(numbered.select(*_PAIR, F.log1p("plays").alias("rating")), heard)
+    tastes, traits = _factors(ratings, seed)
+
+    # Among the most popular artists there are always enough that a user has not heard.
+    depths = users.select("user_no", (F.col("count") + count).alias("depth"))
+    popular = repeat_rows(depths, "depth", "artist_no").select(*_PAIR)
+    unheard = materialize(_neighbours_of_heard(ratings).union(popular).subtract(ratings[_PAIR]))
+
+    described = materialize(artists.drop("count").join(traits, "artist_no"))
+    score = sum(F.col("taste")[n].cast("double") * F.col("traits")[n] for n in range(FACTORS))
+    scored = balanced_lookup(unheard, described, ["artist_no"], ["user_no"]).join(
+        users.join(tastes, "user_no"), "user_no"
     )
-    best = top_rows(unheard, ["place"], count, ["user_id"], "rec_rank")
+    order = [F.desc("score"), "artist_id"]
+    best = top_rows(scored.withColumn("score", score), order, count, ["user_no"], "rec_rank")
     return best.select("user_id", "rec_rank", "artist_id", "score")
 
 
@@ -72,50 +72,39 @@ def recommend_artists(
     return artist_recommendations(listens.where(F.col("start_time") < midnight(cutoff)))
 
 
-def _numbered(heard: DataFrame, key: str, size: str, number: str) -> DataFrame:
-    sizes = heard.groupBy(key).agg(F.count("*").alias(size))
-    return materialize(with_row_number(sizes, [key], number))
+def _numbered(heard: DataFrame, kind: str) -> DataFrame:
+    """Users or artists with the ``count`` of the other kind, numbered from the highest count."""
+    sizes = heard.groupBy(f"{kind}_id").count()
+    return materialize(with_row_number(sizes, [F.desc("count"), f"{kind}_id"], f"{kind}_no"))
 
 
-def _taste_groups(plays: DataFrame, group_count: int, seed: int) -> DataFrame:
-    """The ``group`` of each ``user_no``, by the direction of their taste vector."""
-    # ALS needs a retried task to read the same rows in the same order, which a table ensures.
-    ratings = materialize(plays.select("user_no", "artist_no", F.log1p("plays").alias("rating")))
+def _factors(ratings: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The ``taste`` of each ``user_no`` and the ``traits`` of each ``artist_no``."""
     blocks = max(concurrent_tasks(ratings), math.ceil(ratings.count() / _RATINGS_PER_BLOCK))
-    als = ALS(
+    model = ALS(
         userCol="user_no",
         itemCol="artist_no",
         implicitPrefs=True,
-        rank=16,
+        rank=FACTORS,
         alpha=3.0,
         maxIter=6,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
+    ).fit(ratings)
+    tastes = materialize(model.userFactors.toDF("user_no", "taste"))
+    return tastes, materialize(model.itemFactors.toDF("artist_no", "traits"))
+
+
+def _neighbours_of_heard(ratings: DataFrame) -> DataFrame:
+    """Each user with the neighbours of all their artists."""
+    favourites = top_rows(ratings, [F.desc("rating"), "artist_no"], FAVOURITES, ["user_no"])
+    links = (
+        ratings.join(favourites.select("user_no", F.col("artist_no").alias("neighbour")), "user_no")
+        .where(F.col("artist_no") != F.col("neighbour"))
+        .groupBy("artist_no", "neighbour")
+        .count()
     )
-    factors = materialize(als.fit(ratings).userFactors.toDF("user_no", "taste"))
-    tastes = Normalizer(inputCol="taste", outputCol="features").transform(
-        factors.withColumn("taste", array_to_vector(F.col("taste")))
-    )
-    kmeans = KMeans(k=group_count, maxIter=10, seed=seed, solver="row", predictionCol="group")
-    return kmeans.fit(tastes).transform(tastes).select("user_no", "group")
-
-
-def _group_charts(
-    heard: DataFrame, members: DataFrame, artists: DataFrame, group_count: int, user_count: int
-) -> DataFrame:
-    """Every artist's ``score`` and ``place`` in every group."""
-    fans = (
-        heard.join(members, "user_id").groupBy("group", "artist_id").agg(F.count("*").alias("fans"))
-    )
-    # At most MAX_TASTE_GROUPS rows.
-    sizes = F.broadcast(members.groupBy("group").agg(F.count("*").alias("members")))
-    borrowed_fans = SMOOTHING_USERS * F.col("listeners") / user_count
-    score = (F.coalesce("fans", F.lit(0)) + borrowed_fans) / (F.col("members") + SMOOTHING_USERS)
-    scored = (
-        artists.withColumn("group", F.explode(F.lit(list(range(group_count)))))
-        .join(sizes, "group")
-        .join(fans, ["group", "artist_id"], "left")
-        .select("group", "artist_id", score.alias("score"))
-    )
-    return with_row_number(scored, [F.desc("score"), "artist_id"], "place", per=["group"])
+    nearest = top_rows(links, [F.desc("count"), "neighbour"], NEIGHBOURS, ["artist_no"])
+    reached = balanced_lookup(ratings, materialize(nearest), ["artist_no"], ["user_no"])
+    return reached.select("user_no", F.col("neighbour").alias("artist_no"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
-from playtrail.operators.communities import attachment, find_communities
+from playtrail.operators.communities import TOLERANCE, attachment, find_communities
 from playtrail.operators.joins import lookup
 from playtrail.operators.sequences import listening_steps
 from playtrail.operators.timelines import Timelines
@@ -36,7 +36,9 @@ def artist_links(listens: Timelines, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def artist_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
+def artist_communities(
+    spark: SparkSession, data_dir: str, *, resolution: float = 1.0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Every artist with their usual name, their plays and their scene.
 
     ``community_id`` is the id of the scene's most played artist and ``community_size`` its number
@@ -45,7 +47,7 @@ def artist_communities(spark: SparkSession, data_dir: str, *, resolution: float
     """
     listens = read_timelines(spark, data_dir, "artist_id", "artist_name")
     links = materialize(artist_links(listens))
-    members = attachment(links, materialize(find_communities(links, resolution)))
+    members = attachment(links, materialize(find_communities(links, resolution, tolerance)))
     artists = materialize(
         listens.union()
         .where(F.col("artist_id").isNotNull())

@@ -6,25 +6,41 @@ nodes of a smaller graph and the same is done again.
 
 from __future__ import annotations
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import sum_if
 from playtrail.operators.graphs import both_directions
-from playtrail.operators.joins import lookup
-from playtrail.storage.scratch import materialize
+from playtrail.operators.joins import balanced_lookup, lookup
+from playtrail.storage.scratch import materialize, release, supersede
+
+TOLERANCE = 1e-3
 
-# A level ends once at most this share of its nodes would still rather be elsewhere.
-_SETTLED_SHARE = 0.05
+
+class _Standing(NamedTuple):
+    """Each node's ``best`` community, the modularity, and what the nodes' moves promise to add.
+
+    Both figures are in units of edge weight, and the modularity is off by a constant.
+    """
+
+    choices: DataFrame
+    modularity: float
+    promised: float
 
 
 def find_communities(
-    edges: DataFrame, resolution: float = 1.0, max_levels: int = 4, max_sweeps: int = 6
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """The ``community`` of each ``node`` of undirected edges between numbers, with a ``weight``.
 
-    A higher ``resolution`` gives more and smaller communities.
+    A higher ``resolution`` gives more and smaller communities. The search has no limit on its steps
+    and ends when all moves together promise less than ``tolerance`` in modularity.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     graph = materialize(both_directions(edges))
     total_weight = graph.agg(F.sum("weight")).first()[0]
     members = graph.select(F.col("source").alias("node"), F.col("source").alias("community"))
@@ -32,16 +48,14 @@ def find_communities(
     if not total_weight:
         return members
 
-    for level in range(max_levels):
-        placement = _move_nodes(graph, resolution / total_weight, max_sweeps, seed=level)
+    for level in count():
+        placement = _move_nodes(graph, resolution / total_weight, tolerance * total_weight, level)
         if placement.where(F.col("node") != F.col("community")).isEmpty():
             break
-        members = _relabel(members, "community", placement)
-        graph = materialize(
-            _relabel(_relabel(graph, "source", placement), "target", placement)
-            .groupBy("source", "target")
-            .agg(F.sum("weight").alias("weight"))
-        )
+        members = supersede(_relabel(members, "community", placement), members)
+        merged = _relabel(_relabel(graph, "source", placement), "target", placement)
+        summed = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        graph = supersede(summed, graph, placement)
     return members.select("node", "community")
 
 
@@ -59,29 +73,40 @@ def attachment(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _move_nodes(graph: DataFrame, penalty: float, max_sweeps: int, seed: int) -> DataFrame:
-    """Start with each node alone and let all nodes move at once until few of them want to."""
-    placement = materialize(
+def _move_nodes(graph: DataFrame, penalty: float, least_gain: float, seed: int) -> DataFrame:
+    """Start with each node alone and let many nodes move at once, for as long as that pays.
+
+    A sweep is kept only if it raises modularity. If its moves spoil each other, half as many nodes
+    may move in the next.
+    """
+    alone = materialize(
         graph.groupBy(F.col("source").alias("node"))
         .agg(F.sum("weight").alias("degree"))
         .withColumn("community", F.col("node"))
     )
-    for sweep in range(max_sweeps):
-        # Neighbours that move at once could swap places for ever. Each sweep therefore allows
-        # moves in one direction of a shuffled order of communities, and the next in the other.
+    standing, one_in, sweep = _assess(graph, alone, penalty), 1, 0
+    release(alone)
+    while standing.promised > least_gain:
+        # Neighbours that move at once could swap places. Each sweep therefore allows moves in one
+        # direction of a shuffled order of communities, and the next in the other.
         here, there = (F.xxhash64(F.lit([seed, sweep // 2]), c) for c in ("community", "best"))
-        may_move = here < there if sweep % 2 else here > there
-        choices = materialize(_best_communities(graph, placement, penalty))
+        is_drawn = F.pmod(F.xxhash64(F.lit([seed, sweep]), "node"), one_in) == 0
+        may_move = is_drawn & (here < there if sweep % 2 else here > there)
         moved = F.when(may_move, F.col("best")).otherwise(F.col("community"))
-        placement = choices.withColumn("community", moved)
-        is_restless = (F.col("community") != F.col("best")).cast("int")
-        if choices.agg(F.avg(is_restless)).first()[0] <= _SETTLED_SHARE:
-            break
-    return placement.select("node", "community")
+        sweep += 1
+        if standing.choices.where(may_move).isEmpty():
+            one_in = max(one_in // 2, 1)
+            continue
+        trial = _assess(graph, standing.choices.withColumn("community", moved), penalty)
+        is_better = trial.modularity > standing.modularity
+        standing, discarded = (trial, standing) if is_better else (standing, trial)
+        one_in = max(one_in // 2, 1) if is_better else 2 * one_in
+        release(discarded.choices)
+    return standing.choices
 
 
-def _best_communities(graph: DataFrame, placement: DataFrame, penalty: float) -> DataFrame:
-    """``placement`` with the ``best`` community for each node; its own wins ties.
+def _assess(graph: DataFrame, placement: DataFrame, penalty: float) -> _Standing:
+    """Find the ``best`` community for each node; its own wins ties.
 
     Nodes that moved at once may turn out not to belong together, so a node can also found a new
     community.
@@ -102,15 +127,22 @@ def _best_communities(graph: DataFrame, placement: DataFrame, penalty: float) ->
     gain = F.col("weight") - penalty * F.col("degree") * others_volume
     choice = F.max(F.struct(gain.alias("gain"), is_own, "option"))
     best = F.when(choice["gain"] < 0, F.xxhash64("node", "community")).otherwise(choice["option"])
-    return (
-        lookup(options, volumes, ["option"])
-        .join(placement, "node")
+    choices = materialize(
+        balanced_lookup(lookup(options, volumes, ["option"]), placement, ["node"], ["option"])
         .groupBy("node", "degree", "community")
-        .agg(best.alias("best"))
+        .agg(
+            best.alias("best"),
+            F.sum(F.when(is_own, gain)).alias("own_gain"),
+            F.greatest(choice["gain"], F.lit(0)).alias("best_gain"),
+        )
     )
+    # A move changes an edge for both of its ends.
+    promised = 2 * F.sum(F.col("best_gain") - F.col("own_gain"))
+    return _Standing(choices, *choices.agg(F.sum("own_gain"), promised).first())
 
 
 def _relabel(rows: DataFrame, column: str, placement: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their communities."""
     labels = placement.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return rows.join(labels, column).withColumn(column, F.col("label")).drop("label")
+    labelled = balanced_lookup(rows, labels, [column], rows.columns)
+    return labelled.withColumn(column, F.col("label")).drop("label")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
+from playtrail.operators.partitions import shuffle_partitions
 from playtrail.storage.scratch import materialize, supersede
 
 _POOL = -1
@@ -58,14 +59,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int
 
     shares = _score_shares(numbered, node_count, edges, damping)
     scores = nodes.sparkSession.range(_POOL, _POOL + 1).withColumn("score", F.lit(1.0))
+    parts, stored = shuffle_partitions(nodes), scores
+    is_pool = F.col("id") == _POOL
+    from_ids = F.when(is_pool, F.sequence(F.lit(_POOL), F.lit(-parts))).otherwise(F.array("id"))
     for iteration in range(1, iterations + 1):
+        senders = scores.select(F.explode(from_ids).alias("from_id"), "score")
         scores = (
-            lookup(shares, scores.toDF("from_id", "score").hint("shuffle_hash"), ["from_id"])
+            lookup(shares, senders, ["from_id"])
             .groupBy("id")
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )
         if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
-            scores = materialize(scores)
+            scores = stored = supersede(scores, stored)
 
     pooled = scores.where(F.col("id") == _POOL).select("score").scalar()
     score = F.coalesce("score", F.lit(0.0)) + pooled / node_count
@@ -87,7 +92,9 @@ def _score_shares(
     of_nodes = materialize(along_edges.union(sources.select("from_id", F.lit(_POOL), rest)))
     # The pool's score belongs to all nodes alike, so it moves as their mean does.
     means = materialize(of_nodes.groupBy("id").agg((F.sum("share") / node_count).alias("share")))
-    return of_nodes.union(means.select(F.lit(_POOL), "id", "share"))
+    # The pool has a row for every node, so it sends under one negative id for each partition.
+    pool_part = _POOL - F.pmod(F.xxhash64("id"), shuffle_partitions(means))
+    return of_nodes.union(means.select(pool_part, "id", "share"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

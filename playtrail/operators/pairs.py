@@ -1,11 +1,12 @@
 """Pairs of items that share many baskets, counted exactly without a row for every pair.
 
-Items are put in an order, and the earlier item of a pair leads it. Leaders are dealt into shards
-of about equal work. A shard receives its leaders' baskets as arrays, once each, counts partners in
-memory and returns only the frequent ones. Two things could still overload a shard:
+Items are ordered from rare to common, and the earlier item of a pair leads it, so the items in most
+baskets have the fewest partners. Baskets with the same items are merged and carry a weight. Leaders
+are dealt into shards of about equal work. A shard receives its leaders' baskets as arrays, once
+each, counts partners in memory and returns only the frequent ones. Two things could overload it:
 
-* A popular leader. Its baskets are split over several shards, and their counts are added up.
-  Popular items come last in the order, so they lead only the few pairs among themselves.
+* A popular leader. Its baskets are split over several shards, which return all their counts to be
+  added up. Popular items come last in the order, so they lead only the pairs among themselves.
 * A giant basket. The ``min_together - 1`` largest are not searched at all, since a frequent pair
   also shares another one. Each item carries one bit for each of them, which completes the count.
 """
@@ -13,23 +14,24 @@ memory and returns only the frequent ones. Two things could still overload a sha
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.aggregates import content_digest
 from playtrail.operators.joins import lookup
 from playtrail.operators.partitions import shuffle_partitions, spread
-from playtrail.operators.ranking import top_rows
-from playtrail.storage.scratch import materialize
+from playtrail.operators.ranking import top_rows, with_row_number
+from playtrail.storage.scratch import materialize, supersede
 
 # The basket members that one shard looks at, on average, and that travel in one array.
 SHARD_WORK = 8_000_000
 ARRAY_SIZE = 4_096
 
-# An item's code holds, from the highest bit down: whether it is popular, its id, and the giants.
+# An item's code holds, from the highest bit down: whether it is popular, its rank, and the giants.
 _POPULAR = 1 << 62
 _MAX_GIANTS = 8
 _GIANT_BITS = (1 << _MAX_GIANTS) - 1
@@ -67,6 +69,7 @@ def frequent_pairs(
             F.pmod(F.xxhash64("code", part), shards).alias("shard"),
         )
     )
+    members = supersede(_of_distinct_baskets(members), members)
 
     pairs = _sightings(members.where(~is_popular), members, min_together)
     if has_popular:
@@ -95,8 +98,8 @@ def _is_searched() -> Column:
 def _items(placed: DataFrame, min_together: int, shard_work: int) -> DataFrame:
     """The items that can be in a frequent pair, with the ``work`` of leading and their ``code``."""
     popular = F.when(F.col("work") > shard_work, _POPULAR).otherwise(0)
-    code = popular + F.shiftleft(F.monotonically_increasing_id(), _MAX_GIANTS) + F.col("giants")
-    return materialize(
+    code = F.col("popular") + F.shiftleft("rank", _MAX_GIANTS) + F.col("giants")
+    items = (
         placed.groupBy("item")
         .agg(
             F.count("*").alias("baskets"),
@@ -104,33 +107,51 @@ def _items(placed: DataFrame, min_together: int, shard_work: int) -> DataFrame:
             F.bit_or("giant_bit").alias("giants"),
         )
         .where((F.col("baskets") >= min_together) & F.col("work").isNotNull())
-        .select("item", "baskets", "work", code.alias("code"))
+        .withColumn("popular", popular)
     )
+    ranked = with_row_number(items, ["popular", "baskets"], "rank")
+    return materialize(ranked.select("item", "baskets", "work", code.alias("code")))
+
+
+def _of_distinct_baskets(members: DataFrame) -> DataFrame:
+    """The members of one basket for each set of items, with the number of such as ``weight``."""
+    firsts = (
+        members.groupBy("basket")
+        .agg(content_digest(["code"]).alias("content"))
+        .groupBy("content")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    )
+    return lookup(members, firsts, ["basket"])
 
 
 def _sightings(leaders: DataFrame, members: DataFrame, min_together: int) -> DataFrame:
     """In how many baskets of a shard a ``leader`` meets each ``partner`` that it meets enough."""
 
-    def count_partners(shard: pd.DataFrame) -> pd.DataFrame:
-        baskets_of = defaultdict(list)
-        for codes, partners in zip(shard["leaders"], shard["partners"], strict=True):
-            for leader in codes.tolist():
-                baskets_of[leader].append(partners)
-
-        pairs = []
-        for leader, baskets in baskets_of.items():
-            seen = np.concatenate(baskets)
-            partners, sightings = np.unique(seen[seen > leader], return_counts=True)
-            shared_giants = np.bitwise_count(partners & (leader & _GIANT_BITS))
-            is_frequent = sightings + shared_giants >= min_together
-            partners, sightings = partners[is_frequent], sightings[is_frequent]
-            pairs.append(np.column_stack([np.full_like(partners, leader), partners, sightings]))
-        return pd.DataFrame(np.concatenate(pairs), columns=["leader", "partner", "sightings"])
+    def count_partners(shard: pa.Table) -> pa.Table:
+        def numbered(name: str) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(pc.list_flatten(shard[name]).to_numpy(), return_inverse=True)
+
+        (leader_codes, leader_nos), (codes, numbers) = numbered("leaders"), numbered("partners")
+        ends = np.cumsum(pc.list_value_length(shard["partners"]), dtype=np.int32)
+        arrays = pa.ListArray.from_arrays(np.insert(ends, 0, 0), numbers)
+        basket_of = pc.list_parent_indices(shard["leaders"]).to_numpy()
+        met = arrays.take(basket_of)
+        meetings = met.value_lengths().to_numpy()
+        keys = np.repeat(leader_nos * len(codes), meetings) + met.values.to_numpy()
+
+        # Most baskets weigh 1, so plain counts need only the surplus of the others.
+        pair_keys, sightings = np.unique(keys, return_counts=True)
+        surplus = np.repeat(shard["weight"].to_numpy()[basket_of] - 1, meetings)
+        np.add.at(sightings, np.searchsorted(pair_keys, keys[surplus > 0]), surplus[surplus > 0])
+        leader, partner = leader_codes[pair_keys // len(codes)], codes[pair_keys % len(codes)]
+        together = sightings + np.bitwise_count(leader & partner & _GIANT_BITS)
+        pairs = pa.table({"leader": leader, "partner": partner, "sightings": sightings})
+        return pairs.filter((leader < partner) & (together >= min_together))
 
     return (
         spread(_beside_their_baskets(leaders, members), "shard")
         .groupBy("shard")
-        .applyInPandas(count_partners, "leader long, partner long, sightings long")
+        .applyInArrow(count_partners, "leader long, partner long, sightings long")
     )
 
 
@@ -143,11 +164,11 @@ def _beside_their_baskets(leaders: DataFrame, members: DataFrame) -> DataFrame:
     first_needed = (F.array_position("partners", F.array_min("leaders")) + 1).cast("int")
     needed = F.slice("partners", first_needed, F.size("partners")).alias("partners")
     return (
-        leaders.groupBy("basket", "arrays", "shard")
+        leaders.groupBy("basket", "weight", "arrays", "shard")
         .agg(F.collect_list("code").alias("leaders"))
         .withColumn("array_no", F.explode(F.sequence(F.lit(0), F.col("arrays") - 1)))
         .join(partner_arrays.hint("merge"), ["basket", "array_no"])
-        .select("shard", "leaders", needed)
+        .select("shard", "weight", "leaders", needed)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import lookup
-from playtrail.storage.scratch import materialize
+from playtrail.storage.scratch import materialize, release
 
 Order = Sequence[Column | str]
 
@@ -46,6 +46,7 @@ def with_row_number(rows: DataFrame, order: Order, name: str, per: Sequence[str]
         .sortWithinPartitions(*whole_order)
         .withColumns({"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
+    release(stored)
     key = [*per, "range_no"]
     ranges = placed.groupBy(*key).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*per).orderBy("range_no"))

@@ -1,81 +1,106 @@
-"""Pairs of similar sets: MinHash proposes them and an exact count confirms them."""
+"""Pairs of similar sets, found exactly by joining on each set's rarest items.
 
-from __future__ import annotations
+With items ordered from rare to common, two similar sets share one early in both (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Identical sets are joined once.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup, tiled_join
-from playtrail.storage.scratch import materialize
+from playtrail.functions.aggregates import content_digest
+from playtrail.operators.joins import salted_lookup, tiled_join
+from playtrail.storage.scratch import materialize, supersede
 
-# Bands computed side by side; few enough for the aggregation to stay in generated code.
-_BANDS_PER_GROUP = 8
-_MIN_BAND_WIDTH = 4
+# Keeps rounding from ruling out a pair right at the threshold before it is counted.
+_SLACK = 1e-6
 
 
-def similar_sets(
-    memberships: DataFrame, min_jaccard: float, min_size: int, miss_rate: float = 0.02
-) -> DataFrame:
-    """Pairs ``set_a`` < ``set_b`` of sets with their exact ``shared`` items and ``jaccard``.
+def similar_sets(memberships: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
+    """All pairs ``set_a`` < ``set_b`` that reach ``min_jaccard``, with ``shared`` and ``jaccard``.
 
-    ``memberships`` holds distinct rows of ``set_id`` and ``item``. Every returned pair reaches
-    ``min_jaccard``. A pair right at that threshold is missed with probability ``miss_rate`` at
-    most, and more similar pairs far less often.
+    ``memberships`` holds distinct rows of ``set_id`` and ``item``. Sets with fewer than
+    ``min_size`` items take no part.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError("min_jaccard must lie between 0 and 1")
     memberships = materialize(memberships)
+    sets = _with_representatives(memberships, min_size)
+    representatives = sets.where(F.col("set_id") == F.col("like")).select("set_id", "size")
+    ordered = supersede(_rarest_first(memberships.join(representatives, "set_id")), memberships)
+
+    def items_of(side: str) -> DataFrame:
+        return ordered.select(F.col("set_id").alias(f"like_{side}"), "item")
+
+    candidates = materialize(_candidates(ordered, min_jaccard))
+    jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    unlike = (
+        salted_lookup(candidates, items_of("a"), ["like_a"], ["like_b"], weight=F.col("sizes"))
+        .join(items_of("b"), ["like_b", "item"])
+        .groupBy("like_a", "like_b", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .select("like_a", "like_b", "shared", jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+    return _of_members(supersede(unlike, ordered, candidates), sets)
+
+
+def _with_representatives(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each set's ``size``, the first set ``like`` it in every item, and their number, ``twins``."""
     sets = materialize(
         memberships.groupBy("set_id")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), content_digest(["item"]).alias("content"))
         .where(F.col("size") >= min_size)
     )
-    # Wider bands keep chance collisions in step with the number of sets, not with its square.
-    width = max(_MIN_BAND_WIDTH, math.floor(math.log10(max(sets.count(), 1))))
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**width)))
-    buckets = materialize(_band_buckets(lookup(memberships, sets, ["set_id"]), bands, width))
-
-    collisions = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    colliding = lookup(buckets, collisions, ["bucket"])
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    candidates = (
-        tiled_join(_side(colliding, "a"), _side(colliding, "b"), "bucket", "count")
-        .where((F.col("set_a") < F.col("set_b")) & (smaller / larger >= min_jaccard))
-        .drop("bucket")
-        .distinct()
-    )
+    firsts = sets.groupBy("content").agg(F.min("set_id").alias("like"), F.count("*").alias("twins"))
+    return supersede(salted_lookup(sets, firsts, ["content"], ["set_id"]).drop("content"), sets)
 
-    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    return (
-        materialize(candidates)
-        .join(_side(memberships, "a"), "set_a")
-        .join(_side(memberships, "b"), ["set_b", "item"])
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .select("set_a", "set_b", "shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-    )
 
+def _rarest_first(memberships: DataFrame) -> DataFrame:
+    """Add ``rest``: the items of the set from this one on. The catalog bounds each window."""
+    memberships = materialize(memberships)
+    counted = salted_lookup(memberships, memberships.groupBy("item").count(), ["item"], ["set_id"])
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "item")
+    return counted.withColumn("rest", F.row_number().over(commonest_first))
 
-def _band_buckets(memberships: DataFrame, bands: int, width: int) -> DataFrame:
-    """A ``bucket`` for each set and band: a hash of the band's ``width`` minimal item hashes."""
-    groups = math.ceil(bands / _BANDS_PER_GROUP)
 
-    def bucket(band: int) -> Column:
-        minima = (F.min(F.xxhash64("draw", F.lit(band * width + row))) for row in range(width))
-        return F.xxhash64(*minima)
+def _candidates(ordered: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each pair once that shares a rare item and has enough items left to become similar."""
 
+    def suffices(overlap: Column, sizes: Column) -> Column:
+        return overlap * (1 + min_jaccard) + _SLACK >= min_jaccard * sizes
+
+    prefixes = ordered.where(F.col("rest") + _SLACK >= min_jaccard * F.col("size"))
+    blocks = prefixes.groupBy("item").agg(F.count("*").alias("block")).where(F.col("block") > 1)
+    entries = salted_lookup(prefixes, blocks, ["item"], ["set_id"])
+    left, right = (
+        entries.select("item", "block", F.struct("size", "set_id", "rest").alias(side))
+        for side in "ab"
+    )
+    sizes, rest = F.col("a.size") + F.col("b.size"), F.least("a.rest", "b.rest")
     return (
-        memberships.withColumn("item", F.xxhash64("item"))
-        .withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(groups))))
-        .withColumn("draw", F.xxhash64("item", "group"))
-        .groupBy("set_id", "size", "group")
-        .agg(F.array(*(bucket(band) for band in range(_BANDS_PER_GROUP))).alias("buckets"))
-        .select("set_id", "size", F.explode("buckets").alias("bucket"))
+        tiled_join(left, right, "item", "block")
+        .where((F.col("a") < F.col("b")) & suffices(rest, sizes))
+        .groupBy(F.col("a.set_id").alias("like_a"), F.col("b.set_id").alias("like_b"))
+        .agg(F.max(sizes).alias("sizes"), (F.count("*") + F.min(rest) - 1).alias("at_most"))
+        .where(suffices(F.col("at_most"), F.col("sizes")))
     )
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.withColumnsRenamed({"set_id": f"set_{side}", "size": f"size_{side}"})
+def _of_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of representatives as pairs of all the sets like them, and those sets' own pairs."""
+
+    def members(side: str, *kept: str | Column) -> DataFrame:
+        return sets.select(F.col("set_id").alias(side), *kept)
+
+    for side in "ab":
+        like = members(side, F.col("like").alias(f"like_{side}"))
+        pairs = salted_lookup(pairs, like, [f"like_{side}"], pairs.columns)
+    left, right = members("a", "like", "twins", "size"), members("b", "like", "twins")
+    twins = tiled_join(left.where("twins > 1"), right.where("twins > 1"), "like", "twins")
+    return (
+        pairs.select(F.least("a", "b"), F.greatest("a", "b"), "shared", "jaccard")
+        .union(twins.where(F.col("a") < F.col("b")).select("a", "b", "size", F.lit(1.0)))
+        .toDF("set_a", "set_b", "shared", "jaccard")
+    )

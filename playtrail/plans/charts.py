@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest
 from playtrail.functions.times import month_start, week_start
-from playtrail.operators.joins import with_country
+from playtrail.operators.joins import balanced_lookup, with_country
 from playtrail.operators.longest import listens_of_longest, longest_by, longest_by_tracks
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.songs import song_audience, song_chart
@@ -23,7 +23,9 @@ from playtrail.storage.scratch import materialize
 
 def listens_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listen with a track id, once per profile row of its user and once if there is none."""
-    return with_country(read_listens(spark, data_dir), read_profiles(spark, data_dir))
+    profiles = read_profiles(spark, data_dir).where(F.col("user_id").isNotNull())
+    listens = read_listens(spark, data_dir)
+    return balanced_lookup(listens, profiles, ["user_id"], ["start_time", "track_id"], "left")
 
 
 def song_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,15 @@ from tests.support import assert_same_rows, frame, plain_sessions, rows, select
 
 
 def assert_finds_similar_sets(found, sets, min_jaccard, min_size):
-    """Every reported pair qualifies with exact figures, and nine in ten are reported."""
+    """Exactly the qualifying pairs are reported, with exact figures."""
     large = sorted((name, items) for name, items in sets.items() if len(items) >= min_size)
     qualifying = {
         (name_a, name_b, len(a & b), len(a & b) / len(a | b))
         for (name_a, a), (name_b, b) in combinations(large, 2)
         if len(a & b) / len(a | b) >= min_jaccard
     }
-    assert qualifying and len(set(found)) == len(found)
-    assert set(found) <= qualifying
-    assert len(found) >= 0.9 * len(qualifying)
+    assert qualifying
+    assert_same_rows(found, qualifying)
 
 
 @pytest.mark.parametrize(
@@ -35,6 +34,7 @@ def test_pairs_are_counted_exactly_even_in_giant_baskets(spark, min_together, li
     chance = random.Random(min_together)
     sizes = [60, 60, 55, 40, 30, *(chance.randint(1, 8) for _ in range(150))]
     baskets = [sorted(chance.sample(range(60), size)) for size in sizes]
+    baskets += baskets[3:40] * 2
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     support = Counter(item for _, item in members)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
@@ -74,6 +74,15 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_it_are_not(spark
     assert_finds_similar_sets(rows(found), sets, 0.5, 20)
 
 
+@pytest.mark.parametrize("min_jaccard", [0.3, 0.7])
+def test_all_similar_pairs_are_found_among_sets_of_the_same_few_items(spark, min_jaccard):
+    chance = random.Random(min_jaccard)
+    sets = {f"s{n}": set(chance.sample(range(11), chance.randint(1, 10))) for n in range(120)}
+    members = [(name, item) for name, items in sets.items() for item in items]
+    found = similar_sets(frame(spark, "set_id string, item int", members), min_jaccard, 2)
+    assert_finds_similar_sets(rows(found), sets, min_jaccard, 2)
+
+
 def test_mirrored_accounts_are_found(spark, sample_dir):
     tracks = defaultdict(set)
     for user, track in select(sample_dir, "SELECT user_id, track_id FROM history"):

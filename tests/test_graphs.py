@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
 from playtrail.models.scenes import artist_communities
-from playtrail.operators.graphs import connected_components, pagerank
+from playtrail.operators import communities
+from playtrail.operators.graphs import both_directions, connected_components, pagerank
 from playtrail.plans.flow import track_pagerank
 from tests.support import (
     assert_same_rows,
@@ -79,3 +81,24 @@ def test_planted_scenes_are_found_despite_an_account_that_loops_between_them(spa
     assert found == {"folk0": scenes[0], "jazz0": scenes[1], "punk0": scenes[2], "alone": {"alone"}}
     shares = {artist.artist_id: artist.inside_share for artist in artists}
     assert (shares["folk0"], shares["punk0"], shares["alone"]) == (pytest.approx(8 / 9), 1, None)
+
+
+def test_nodes_keep_moving_until_no_move_raises_modularity(spark):
+    chance = random.Random(3)
+    pairs = combinations(range(90), 2)
+    edges = [(a, b, 1) for a, b in pairs if chance.random() < (0.4 if a % 3 == b % 3 else 0.06)]
+    graph = both_directions(frame(spark, "source long, target long, weight long", edges))
+    penalty = 1 / (2 * len(edges))
+    with patch.object(communities, "_assess", wraps=communities._assess) as assess:
+        placement = communities._move_nodes(graph, penalty, least_gain=1e-6, seed=0)
+    assert assess.call_count > 7
+
+    found = rows(placement)
+    community_of, volumes, links = {row.node: row.community for row in found}, Counter(), Counter()
+    for source, target, _ in rows(graph):
+        volumes[community_of[source]] += 1
+        links[source, community_of[target]] += 1
+    for row in found:
+        others = volumes - Counter({row.community: row.degree})
+        gains = {c: links[row.node, c] - penalty * row.degree * others[c] for c in volumes}
+        assert gains[row.community] >= max(0, *gains.values()) - 1e-6

@@ -116,6 +116,13 @@ class TestRecommendations:
         listens = [raw_listen(u, 0, "t", artist=artist) for u in tastes for artist in tastes[u]]
         assert len(self.advice(spark, write_tables(tmp_path, listens=listens))) == 20
 
+    def test_even_a_few_users_are_advised_by_their_own_tastes(self, spark, tmp_path):
+        tastes = {"ann": "abc", "bo": "ab", "cy": "xyz", "dee": "xy", "ed": "xyz", "flo": "ax"}
+        listens = [raw_listen(u, 0, "t", artist=artist) for u in tastes for artist in tastes[u]]
+        found = rows(queries.recommend_artists(spark, write_tables(tmp_path, listens=listens)))
+        firsts = {row.user_id: row.artist_id for row in found if row.rec_rank == 1}
+        assert (firsts["bo"], firsts["dee"]) == ("c", "z")
+
     def test_beats_recommending_the_most_popular_artists(self, spark, large_dir):
         advice = self.advice(spark, large_dir)
         heard, later = (self.artists_by_user(large_dir, side) for side in (True, False))
