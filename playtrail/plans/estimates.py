@@ -134,7 +134,7 @@ def approx_similar_listeners(
 ) -> DataFrame:
     """Pairs of accounts with nearly the same tracks, such as mirrors. Times do not matter.
 
-    The figures are exact, but a few pairs close to the threshold may be missing.
+    The join is exact, so no pair is missing, whatever other users there are.
     """
     heard = read_listens(spark, data_dir, _USER_TRACK, having=_USER_TRACK).distinct()
     pairs = similar_sets(heard.toDF("set_id", "item"), min_jaccard, min_tracks)

@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.aggregates import heaviest
 from playtrail.operators.copies import count_copies
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, with_country
 from playtrail.operators.longest import length_order, listens_of_longest, longest_by_tracks
 from playtrail.operators.ranking import top_rows
 from playtrail.operators.songs import chart_order, ranked_track_ids, song_chart
-from playtrail.operators.spans import find_sessions, fuse_spans, join_sessions
+from playtrail.operators.spans import find_sessions, fuse_spans, join_sessions, of_users
 from playtrail.plans.audience import MAX_PLAYS_PER_HOUR, listening_rates
-from playtrail.schemas import SONG
+from playtrail.plans.longest import top_session_listens
+from playtrail.schemas import LISTENS, SONG
 from playtrail.settings import (
     DEFAULT_RULES,
     SESSION_GAP_SECONDS,
@@ -25,6 +25,8 @@ from playtrail.settings import (
     ChartRules,
 )
 from playtrail.sources.listens import read_complete_listens, read_timelines
+from playtrail.sources.profiles import read_profiles
+from playtrail.sources.tables import read_table
 from playtrail.storage.scratch import materialize
 
 
@@ -66,7 +68,11 @@ def top_songs_by_session_cutoff(
     gap_seconds: int = SESSION_GAP_SECONDS,
     top_songs: int = TOP_SONGS,
 ) -> DataFrame:
-    """One chart for each number of longest sessions, which ``top_sessions`` names."""
+    """One chart for each number of longest sessions, which ``top_sessions`` names.
+
+    As in the gap sweep, each listen with a user, a time and a track counts once. The chart for 50
+    can thus differ from the published one, which counts a listen once per profile row.
+    """
     listens = read_complete_listens(spark, data_dir, "track_name")
     listens_of = partial(join_sessions, listens)
     winners = longest_by_tracks(find_sessions(listens, gap_seconds), listens_of, max(cutoffs))
@@ -86,7 +92,11 @@ def top_songs_without_flagged_accounts(
     max_plays_per_hour: int = MAX_PLAYS_PER_HOUR,
     rules: ChartRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The main chart from those accounts alone that never listen faster than one person could."""
+    """The top songs of those accounts alone that never listen faster than one person could.
+
+    Each listen with a user, a time and a track counts once, whatever the profiles. The result can
+    thus differ from the published chart even if no account is flagged.
+    """
     rates = listening_rates(read_timelines(spark, data_dir), max_plays_per_hour)
     flagged = materialize(rates.where("is_flagged").select("user_id"))
     listens = read_complete_listens(spark, data_dir, "track_name")
@@ -97,21 +107,24 @@ def top_songs_without_flagged_accounts(
 def top_song_concentration(
     spark: SparkSession, data_dir: str, *, rules: ChartRules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each song of the main chart, its sessions and the share of its keenest listener.
+    """For each song of the published chart, its sessions and the share of its keenest listener.
 
-    A share near 1 means that the song charts because one account kept repeating it.
+    A share near 1 means that the song charts because one account kept repeating it. Plays count as
+    in the chart, once per profile row, and the listens without a user are one null listener.
     """
-    listens = read_complete_listens(spark, data_dir, "track_name")
+    listens = top_session_listens(read_table(spark, data_dir, LISTENS), rules)
+    heard = materialize(count_copies(listens.select(*SONG, "user_id", "session_id")))
+    keenest = F.min(F.struct(-F.col("user_plays"), "user_id"))["user_id"]
     songs = (
-        listens_of_longest(listens, find_sessions(listens, rules.gap_seconds), rules.top_sessions)
+        with_country(heard, of_users(read_profiles(spark, data_dir), heard))
         .groupBy(*SONG, "user_id")
-        .agg(F.count("*").alias("user_plays"), F.count_distinct("session_id").alias("sessions"))
+        .agg(F.sum("copies").alias("user_plays"), F.count_distinct("session_id").alias("sessions"))
         .groupBy(*SONG)
         .agg(
             F.sum("user_plays").alias("plays"),
             F.sum("sessions").alias("sessions"),
-            F.count("*").alias("distinct_users"),
-            heaviest("user_id", "user_plays").alias("top_user_id"),
+            F.count("user_id").alias("distinct_users"),
+            keenest.alias("top_user_id"),
             (F.max("user_plays") / F.sum("user_plays")).alias("top_user_share"),
         )
     )
