@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.partitions import spread
+from playtrail.storage.scratch import materialize
 
 # The most rows of ids and numbers that any operator sends to every executor.
 MAX_BROADCAST_ROWS = 500_000
@@ -70,12 +71,11 @@ def salted_lookup(
     load = F.count("*") if weight is None else F.sum(weight)
     counted = facts.groupBy(*keys).agg(F.ceil(load / limit).alias("salts"))
     hot = counted.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(_MAX_HOT_KEYS)
-    found = hot.toArrow()
-    if not found:
+    if hot.first() is None:
         return lookup(facts, dimension, keys, how)
+    salts = F.broadcast(materialize(hot))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        salts = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
         return lookup(side, salts, keys, "left").withColumn("salt", salt).drop("salts")
 
     salt_count = F.coalesce("salts", F.lit(1))
@@ -106,19 +106,26 @@ def with_country(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, group: str, size: str, tile_side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    group: str,
+    size: str,
+    tile_side: int = TILE_SIDE,
+    right_size: str | None = None,
 ) -> DataFrame:
     """Join on ``group``, whose number of members both sides give in their ``size`` column.
 
-    The matches of a large group are cut into square tiles, each made by a task of its own.
+    The matches of a large group are cut into square tiles, each made by a task of its own. If the
+    right side has another number of members, both sides give that as ``right_size``.
     """
-    stripes = F.ceil(F.col(size) / tile_side)
-    every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1))
-    tile = [group, "tile_row", "tile_column"]
+    sizes = {"tile_row": size, "tile_column": right_size or size}
+    stripes = {axis: F.ceil(F.col(name) / tile_side) for axis, name in sizes.items()}
+    tile = [group, *sizes]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), stripes))
-        return spread(placed.withColumn(other, every_stripe).drop(size), *tile)
+        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), stripes[own]))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), stripes[other] - 1)))
+        return spread(copied.drop(*sizes.values()), *tile)
 
     rows, columns = tiled(left, "tile_row", "tile_column"), tiled(right, "tile_column", "tile_row")
-    return rows.join(columns.hint("merge"), tile).drop("tile_row", "tile_column")
+    return rows.join(columns.hint("merge"), tile).drop(*sizes)
