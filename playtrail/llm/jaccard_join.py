@@ -31,6 +31,10 @@ from playtrail.storage.scratch import materialize, supersede
 
 BUNDLE_SHINGLES = 100_000
 
+_TILE_SIDE = 64
+# How many narrow rows a pair of bundles counts for when a hot key is split.
+_PAIR_WEIGHT = 50
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -96,10 +100,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     rows, sets = _distinct_sets(docs, similarity)
     bundles = _bundles(sets, similarity)
     candidates = _bundle_pairs(sets, bundles, similarity, within_clusters=True)
+    members = _bundle_members(candidates, sets, bundles)
     left, right = F.col("left"), F.col("right")
     overlap = F.size(F.array_intersect(left["shared"], right["shared"]))
     links = (
-        _with_members(candidates, sets, bundles)
+        _with_members(candidates, members)
         .withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
         .where(
@@ -112,10 +117,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
             (overlap / (left["size"] + right["size"] - overlap)).alias("jaccard"),
         )
     )
-    members = _with_first_key(rows, sets.select("set_key", "first")).select(
+    represented = _with_first_key(rows, sets.select("set_key", "first")).select(
         "row_key.doc_id", F.col("first_key.doc_id").alias("representative_id")
     )
-    return SimilarPairs(materialize(links), supersede(members, rows, sets, bundles, candidates))
+    pairs = supersede(links, bundles, candidates, members)
+    return SimilarPairs(pairs, supersede(represented, rows, sets))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,11 +129,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows, sets = _distinct_sets(docs, similarity)
     bundles = _bundles(sets, similarity)
     candidates = _bundle_pairs(sets, bundles, similarity, within_clusters=False)
+    members = _bundle_members(candidates, sets, bundles)
     any_link = F.exists(
         "lefts", lambda left: F.exists("rights", lambda right: _are_linked(left, right, similarity))
     )
     links = (
-        _with_members(candidates, sets, bundles)
+        _with_members(candidates, members)
         .where(any_link)
         .select(
             F.col("left_bundle.cluster").alias("source"),
@@ -139,7 +146,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = salted_lookup(clustered, roots, ["cluster"], ["set_key"], "left").select(
         "set_key", F.coalesce("root", "cluster").alias("first")
     )
-    return supersede(_with_first_key(rows, firsts), rows, sets, bundles, candidates)
+    return supersede(_with_first_key(rows, firsts), rows, sets, bundles, candidates, members)
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -230,8 +237,9 @@ def _bundle_pairs(
 ) -> DataFrame:
     """Each ``left_bundle`` and ``right_bundle`` of which some two groups may pass the filters.
 
-    Two prefixes that have the same shingle before a common one have met there already, so a pair
-    comes up about once and not once for each shingle that it shares.
+    The smaller set of a pair reaches at least its own size, so only such entries open pairs. Texts
+    that merely share a long passage have none. And two prefixes with the same shingle before a
+    common one have met there already, so a pair comes up about once, not once for each shingle.
     """
     groups = sets.join(bundles, "set_key").select("bundle", "size", "shared_count", "prefix")
     is_agreed = (F.count("previous") == F.count("*")) & (F.min("previous") == F.max("previous"))
@@ -244,52 +252,58 @@ def _bundle_pairs(
             F.when(is_agreed, F.min("previous")).alias("previous"),
         )
     )
-    blocks = postings.groupBy("shingle").agg(F.count("*").alias("block_size"))
-    blocks = blocks.where(F.col("block_size") > (0 if within_clusters else 1))
+    opens = F.col("reach") >= F.col("size")
+    blocks = (
+        postings.groupBy("shingle")
+        .agg(F.count_if(opens).alias("openers"), F.count("*").alias("entries"))
+        .where((F.col("openers") > 0) & (F.col("entries") > (0 if within_clusters else 1)))
+    )
     entries = salted_lookup(postings, blocks, ["shingle"], ["bundle"])
+    entry = F.struct("bundle", "size", "reach", "previous")
+    openers = entries.where(opens).select(*blocks.columns, entry.alias("one"))
+    partners = entries.select(*blocks.columns, entry.alias("other"))
 
-    def side(name: str) -> DataFrame:
-        entry = F.struct("bundle", "size", "reach", "previous")
-        return entries.select("shingle", "block_size", entry.alias(name))
-
-    left, right = F.col("left"), F.col("right")
-    in_order = left["bundle"]["cluster"] < right["bundle"]["cluster"]
+    one, other = F.col("one"), F.col("other")
+    both = one["bundle"], other["bundle"]
     pairs = (
-        tiled_join(side("left"), side("right"), "shingle", "block_size")
-        .where(left["bundle"] <= right["bundle"] if within_clusters else in_order)
-        .where((left["size"] <= right["reach"]) & (right["size"] <= left["reach"]))
-        .where(F.coalesce(left["previous"] != right["previous"], F.lit(True)))
-        .select(left["bundle"].alias("left_bundle"), right["bundle"].alias("right_bundle"))
+        tiled_join(openers, partners, "shingle", "openers", _TILE_SIDE, right_size="entries")
+        .where(F.lit(within_clusters) | (one["bundle"]["cluster"] != other["bundle"]["cluster"]))
+        .where((one["size"] <= other["reach"]) & (other["size"] <= one["reach"]))
+        .where(F.coalesce(one["previous"] != other["previous"], F.lit(True)))
+        .select(F.least(*both).alias("left_bundle"), F.greatest(*both).alias("right_bundle"))
         .distinct()
     )
     return supersede(pairs, postings)
 
 
-def _with_members(pairs: DataFrame, sets: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Pairs of bundles with their sets, as ``lefts`` and ``rights``.
-
-    The lighter bundle of a pair becomes its left one and travels to the heavier one, which is
-    shuffled once however many pairs it has.
-    """
+def _bundle_members(pairs: DataFrame, sets: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each ``bundle`` that is in a pair, with its ``members`` and their total ``size``."""
     wanted = pairs.select(F.explode(F.array("left_bundle", "right_bundle")).alias("bundle"))
-    members = materialize(
+    return materialize(
         sets.join(bundles.join(wanted.distinct(), "bundle", "left_semi"), "set_key")
         .groupBy("bundle")
         .agg(F.sum("size").alias("size"), F.collect_list(_member()).alias("members"))
     )
-    for side in ("left", "right"):
-        weighed = members.select(
-            F.col("bundle").alias(f"{side}_bundle"), F.struct("size", "bundle").alias(side)
-        )
-        pairs = lookup(pairs, weighed, [f"{side}_bundle"])
-    oriented = pairs.select(
-        F.least("left", "right")["bundle"].alias("left_bundle"),
-        F.greatest("left", "right")["bundle"].alias("right_bundle"),
+
+
+def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of bundles with their sets, as ``lefts`` and ``rights``.
+
+    The lighter bundle of a pair becomes its left one and travels to the heavier one, which is
+    shuffled once for each task that its pairs are split over.
+    """
+
+    def attach(rows: DataFrame, side: str, value: Column, name: str) -> DataFrame:
+        described = members.select(F.col("bundle").alias(side), value.alias(name))
+        return salted_lookup(rows, described, [side], pairs.columns, weight=F.lit(_PAIR_WEIGHT))
+
+    by_size, sets = F.struct("size", "bundle"), F.col("members")
+    weighed = attach(attach(pairs, "left_bundle", by_size, "one"), "right_bundle", by_size, "other")
+    oriented = weighed.select(
+        F.least("one", "other")["bundle"].alias("left_bundle"),
+        F.greatest("one", "other")["bundle"].alias("right_bundle"),
     )
-    lefts = members.select(F.col("bundle").alias("left_bundle"), F.col("members").alias("lefts"))
-    rights = lefts.toDF("right_bundle", "rights")
-    travelling = salted_lookup(oriented, lefts, ["left_bundle"], ["right_bundle"])
-    return salted_lookup(travelling, rights, ["right_bundle"], ["left_bundle"])
+    return attach(attach(oriented, "left_bundle", sets, "lefts"), "right_bundle", sets, "rights")
 
 
 def _with_first_key(rows: DataFrame, firsts: DataFrame) -> DataFrame:

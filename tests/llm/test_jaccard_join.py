@@ -17,6 +17,7 @@ from playtrail.llm.jaccard_join import (
 )
 from playtrail.llm.queries import near_duplicates
 from playtrail.llm.shingles import shingle_sets
+from playtrail.operators.joins import tiled_join
 from playtrail.session import configured
 from tests.llm.support import (
     AS_IF_HUGE,
@@ -121,6 +122,17 @@ def test_a_large_family_of_near_copies_is_never_paired_up(spark, monkeypatch):
     assert sum(pair_counts) < len(texts)
 
 
+def test_texts_that_only_share_a_long_passage_are_not_compared(spark, monkeypatch):
+    def checking(openers, partners, *arguments, **options):
+        assert openers.isEmpty() and partners.isEmpty()
+        return tiled_join(openers, partners, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "tiled_join", checking)
+    texts = [" ".join(words(89, "passage") + words(15, n)) for n in range(300)]
+    found = rows(near_duplicate_classes(numbered(spark, texts)))
+    assert all(row.component_id == row.doc_id for row in found)
+
+
 def test_odd_rows(spark):
     near_copies = [(8, LONG_TEXT[6:], "en", "a"), (9, "A text without an ID", "en", "a")]
     records = ODD_DOCUMENTS + near_copies
