@@ -136,9 +136,9 @@ def _share_out(children: DataFrame, parent: list[str], name: str) -> DataFrame:
     children in the order in which they run dry, each gives the rate that would hold if all before
     it were dry, and the true rate is the highest of those.
     """
-    siblings = Window.partitionBy(*parent)
-    driest_first = siblings.orderBy(F.col("supply") / F.col("weight"), name)
-    from_here = driest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    siblings, reserve = Window.partitionBy(*parent), F.col("supply") / F.col("weight")
+    driest_first = siblings.orderBy(reserve, name)
+    from_here = siblings.orderBy(F.desc(reserve), F.desc(name))
     rate = (F.col("budget") - _sum_before("supply", driest_first)) / F.sum("weight").over(from_here)
     share = F.least("supply", F.max("rate").over(siblings) * F.col("weight"))
     # Rounding running totals keeps the sum of the shares.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -29,6 +30,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 @cache
 def _ship(context: SparkContext) -> None:
+    # A library that is itself an archive came with the application.
     if not _LIBRARY.is_dir():
         return
     content = io.BytesIO()
@@ -37,6 +39,6 @@ def _ship(context: SparkContext) -> None:
             archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
     folder = folders.make_temporary_folder(spark, shared_folder(spark), "playtrail-source")
-    path = folders.child(folder.path, "playtrail-source.zip")
+    path = folders.child(folder.path, f"playtrail-{uuid.uuid4().hex}.zip")
     folders.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
