@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from playtrail.llm.text import Ragged, Words, chunks, letter_alphabet, scramble
+from playtrail.llm.text import Ragged, chunks, hash_words, letter_alphabet, scramble
 
 TABLE_ROWS = 1 << 19
 DIMENSIONS = 8
@@ -140,9 +140,10 @@ def _windows(words: np.ndarray) -> np.ndarray:
 
 def _table_rows(texts: pa.Array) -> Ragged:
     """The table rows of each word. Blanks before each text and at the end keep windows apart."""
-    words = Words(texts, letter_alphabet())
-    hashes = [scramble(words.hashes(stem) + salt) for salt, stem in enumerate(_STEMS)]
-    rows = np.stack([(each % TABLE_ROWS).astype(np.int32) for each in hashes], axis=1)
+    words = hash_words(texts, letter_alphabet(), _STEMS)
+    rows = np.empty(words.values.shape, np.int32)
+    for salt, hashes in enumerate(words.values.T):
+        rows[:, salt] = scramble(hashes + salt) & (TABLE_ROWS - 1)
     padded = np.insert(rows, np.repeat(words.offsets, _SPAN - 1), _BLANK, axis=0)
     return Ragged(padded, words.offsets + (_SPAN - 1) * np.arange(len(words.offsets)))
 

@@ -30,6 +30,7 @@ FEATURES = 1 << FEATURE_BITS
 
 _LETTER = r"\p{L}"
 _HASH_FACTOR = 0x9E3779B1
+_SYMBOLS_AT_ONCE = 1 << 19
 _MATCH_SCHEMA = "centroid long, lang_pred string, score double, rejected boolean"
 
 
@@ -143,13 +144,25 @@ def _least_cosines(examples: DataFrame, model: LanguageModel, share: float) -> n
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The distinct features of each text in a chunk, and how often each occurs there.
-
-    An n-gram lies within one word, which has a space at either end.
-    """
+    """The distinct features of each text in a chunk, and how often each occurs there."""
     symbols, starts = spell(texts, letter_alphabet())
     text_keys = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
     owners = np.repeat(text_keys, np.diff(starts, append=len(symbols)))
+    keys, counts = _count_keys(symbols, owners)
+    # A very long text takes several turns, which keeps the arrays short.
+    for start in range(_SYMBOLS_AT_ONCE, len(symbols), _SYMBOLS_AT_ONCE):
+        more_keys, more_counts = _count_keys(symbols[start:], owners[start:])
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+    return Ragged((keys % FEATURES).astype(np.intp), np.searchsorted(keys, text_keys)), counts
+
+
+def _count_keys(symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin in the first symbols, by a key of their text and their hash.
+
+    An n-gram lies within one word, which has a space at either end.
+    """
+    symbols = symbols[: _SYMBOLS_AT_ONCE + LONGEST_NGRAM]
     is_letter = symbols != SEPARATOR
     hashes, is_whole, keys = np.zeros_like(symbols), np.ones_like(is_letter), []
     for last in range(LONGEST_NGRAM):
@@ -159,9 +172,9 @@ def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
             is_ngram = is_letter[:count] | is_letter[last:]
         else:
             is_ngram = is_whole = is_whole[:count] & is_letter[last - 1 : -1]
-        keys.append((owners[:count] | hashes >> (32 - FEATURE_BITS)).compress(is_ngram))
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return Ragged((keys % FEATURES).astype(np.intp), np.searchsorted(keys, text_keys)), counts
+        keyed = owners[:count] | hashes >> (32 - FEATURE_BITS)
+        keys.append(keyed.compress(is_ngram[:_SYMBOLS_AT_ONCE]))
+    return np.unique(np.concatenate(keys), return_counts=True)
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[Vector]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, row_key, text_of
-from playtrail.llm.text import Ragged, Words, chunks, scramble, visible_alphabet
+from playtrail.llm.text import Ragged, chunks, hash_words, scramble, visible_alphabet
 from playtrail.llm.workers import prepare_workers
 from playtrail.operators.partitions import concurrent_tasks
 
@@ -74,10 +74,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """
     sets = []
     for chunk in chunks(texts):
-        words = Words(chunk, visible_alphabet())
+        words = hash_words(chunk, visible_alphabet())
         lengths = np.diff(words.offsets)
         # Zeros after each text fill up the shingle of a short one.
-        padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width), 0)
+        padded = np.insert(words.values, np.repeat(words.offsets[1:], width), 0)
         hashes = np.zeros(len(padded) - width + 1, np.uint64)
         for place in range(width):
             hashes = scramble(hashes + padded[place : place + len(hashes)])

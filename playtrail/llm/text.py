@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -80,7 +80,7 @@ def spell(texts: pa.Array, alphabet: np.ndarray) -> Ragged:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     decoded = [text.decode(errors="surrogateescape") for text in encoded]
     code_points = f" {' '.join(decoded)} ".encode("utf-32-le", errors="surrogatepass")
-    symbols = alphabet.take(np.frombuffer(code_points, "<u4"))
+    symbols = alphabet[np.frombuffer(code_points, "<u4")]
     return Ragged.of_lengths(symbols, [len(text) + 1 for text in decoded])
 
 
@@ -94,28 +94,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-class Words:
-    """The words of some texts. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``.
+def hash_words(
+    texts: pa.Array, alphabet: np.ndarray, stems: Sequence[int | None] = (None,)
+) -> Ragged:
+    """For each text's words, a 64-bit hash of their first so many symbols, or for None of all.
 
     A word's hash is the sum of a random number for each pair of symbol and place in the word, so
     one running sum yields the hashes of all words and of all their beginnings.
     """
-
-    def __init__(self, texts: pa.Array, alphabet: np.ndarray) -> None:
-        symbols, text_starts = spell(texts, alphabet)
-        in_word = symbols != SEPARATOR
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        self.offsets = np.searchsorted(edges[::2], text_starts)
-        self._lengths = edges[1::2] - edges[::2]
-        self._starts = offsets_of(self._lengths)[:-1]
-
-        letters = symbols.compress(in_word)
-        places = np.arange(len(letters)) - np.repeat(self._starts, self._lengths)
-        self._sums = np.zeros(len(letters) + 1, np.uint64)
-        placed = (places << _CODE_POINT_BITS | letters).view(np.uint64)
-        np.cumsum(scramble(placed), out=self._sums[1:])
-
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem`` symbols."""
-        lengths = self._lengths if stem is None else np.minimum(self._lengths, stem)
-        return self._sums[self._starts + lengths] - self._sums[self._starts]
+    symbols, text_starts = spell(texts, alphabet)
+    in_word = symbols != SEPARATOR
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty((len(starts), len(stems)), np.uint64)
+    # A very long text takes several turns, which keeps the wide arrays short.
+    for first, end in spans_of_size(ends - starts, CHUNK_BYTES):
+        span, lengths = slice(starts[first], ends[end - 1]), ends[first:end] - starts[first:end]
+        letters, firsts = symbols[span].compress(in_word[span]), offsets_of(lengths)[:-1]
+        places = np.arange(len(letters)) - np.repeat(firsts, lengths)
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(scramble((places << _CODE_POINT_BITS | letters).view(np.uint64)), out=sums[1:])
+        for column, stem in enumerate(stems):
+            taken = lengths if stem is None else np.minimum(lengths, stem)
+            hashes[first:end, column] = sums[firsts + taken] - sums[firsts]
+    return Ragged(hashes, np.searchsorted(starts, text_starts))

@@ -29,7 +29,9 @@ def model(spark):
     return fit_language_model(documents(spark, records + ignored))
 
 
-def test_ngrams_are_counted_within_words():
+@pytest.mark.parametrize("symbols_at_once", [1, 4, 100])
+def test_ngrams_are_counted_within_words(monkeypatch, symbols_at_once):
+    monkeypatch.setattr(language, "_SYMBOLS_AT_ONCE", symbols_at_once)
     texts = ["Aab, aAB-é", "", "x"]
     features, counts = language._ngram_counts(pa.array(texts))
     padded = [" aab ", " aab ", " é "]
