@@ -18,30 +18,28 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, row_key, text_of
 from playtrail.llm.text import Ragged, chunks, hash_words, scramble, visible_alphabet
 from playtrail.llm.workers import prepare_workers
-from playtrail.operators.partitions import concurrent_tasks
+from playtrail.operators.partitions import concurrent_tasks, shuffle_partitions
 
+# A worker needs some 20 times a shard's size. Beyond a terabyte, larger shards keep the lists long.
 SHARD_BYTES = 4 << 20
+SHARD_BYTES_SETTING = "spark.playtrail.shingleShardBytes"
+
 _BYTES_PER_ROW = 64
 _SHARDS_PER_BUCKET = 2
 
-_COUNTS_SCHEMA = "shard long, bucket long, tails array<int>, counts array<long>"
+_COUNTS_SCHEMA = "shard int, bucket int, tails array<int>, counts array<long>"
 _SETS_SCHEMA = (
     f"row_key {ROW_KEY_TYPE}, size long, set_key binary, commonness double, shared array<long>"
 )
 
 
-def ordered_sets(
-    docs: DataFrame,
-    width: int,
-    least_shared: Callable[[int], int],
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
+def ordered_sets(docs: DataFrame, width: int, least_shared: Callable[[int], int]) -> DataFrame:
     """The ``row_key`` of each row and the ``size`` of its set of shingles of ``width`` words.
 
     A set of which at least ``least_shared(size)`` shingles occur in other rows too is described
@@ -52,8 +50,12 @@ def ordered_sets(
     prepare_workers(docs.sparkSession)
     texts = docs.select(row_key(), text_of().alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    shard_count = max(math.ceil(total_bytes / shard_bytes), concurrent_tasks(docs))
-    buckets = math.ceil(shard_count / _SHARDS_PER_BUCKET)
+    shard_bytes = int(docs.sparkSession.conf.get(SHARD_BYTES_SETTING, str(SHARD_BYTES)))
+    needed = max(math.ceil(total_bytes / shard_bytes), concurrent_tasks(docs))
+    # Every task gets the same number of shards, and of buckets.
+    partitions = min(needed, shuffle_partitions(docs))
+    shard_count = partitions * math.ceil(needed / partitions)
+    buckets = partitions * math.ceil(needed / partitions / _SHARDS_PER_BUCKET)
 
     def count(shard: pa.Table) -> pa.Table:
         return _count_shard(shard, width, buckets)
@@ -61,10 +63,14 @@ def ordered_sets(
     def order(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _order_shard(shard, answers, width, buckets, least_shared)
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("row_key"), shard_count)).groupBy("shard")
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(partitions, number).groupBy(number)
+
+    shard = F.pmod(F.xxhash64("row_key"), shard_count).cast("int")
+    shards = dealt(texts.withColumn("shard", shard), "shard")
     counts = shards.applyInArrow(count, _COUNTS_SCHEMA)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS_SCHEMA)
-    return shards.cogroup(totals.groupBy("shard")).applyInArrow(order, _SETS_SCHEMA)
+    totals = dealt(counts, "bucket").applyInArrow(_total_bucket, _COUNTS_SCHEMA)
+    return shards.cogroup(dealt(totals, "shard")).applyInArrow(order, _SETS_SCHEMA)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -139,7 +145,7 @@ def _order_shard(
 def _frequencies(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The number of documents for each cell: what the buckets answered, or else 1."""
     bucket_of = np.repeat(answers["bucket"].to_numpy(), pc.list_value_length(answers["tails"]))
-    answered = bucket_of << 32 | _flat(answers["tails"]).view(np.uint32)
+    answered = bucket_of.astype(np.int64) << 32 | _flat(answers["tails"]).view(np.uint32)
     places = pc.index_in(cells, pa.array(answered))
     return pa.array(_flat(answers["counts"])).take(places).fill_null(1).to_numpy()
 
@@ -158,6 +164,7 @@ def _packed(
     counts: np.ndarray,
 ) -> pa.Table:
     tails, counts = (Ragged.of_lengths(values, lengths).to_arrow() for values in (tails, counts))
+    shards, buckets = shards.astype(np.int32), buckets.astype(np.int32)
     return pa.table({"shard": shards, "bucket": buckets, "tails": tails, "counts": counts})
 
 
