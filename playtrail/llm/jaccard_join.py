@@ -29,6 +29,8 @@ from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import lookup, salted_lookup, tiled_join
 from playtrail.storage.scratch import materialize, supersede
 
+# The most sets, and the most shingles, that a bundle holds on average.
+BUNDLE_SETS = 128
 BUNDLE_SHINGLES = 100_000
 
 _TILE_SIDE = 64
@@ -224,8 +226,9 @@ def _bundles(sets: DataFrame, similarity: Similarity) -> DataFrame:
         ),
         pairs,
     )
+    load = F.greatest(F.count("*") / BUNDLE_SETS, F.sum("size") / BUNDLE_SHINGLES)
     clusters = led.groupBy("leader_key").agg(
-        F.min("first").alias("cluster"), F.ceil(F.sum("size") / BUNDLE_SHINGLES).alias("stripes")
+        F.min("first").alias("cluster"), F.ceil(load).alias("stripes")
     )
     stripe = F.pmod(F.xxhash64("set_key"), F.col("stripes")).alias("stripe")
     placed = salted_lookup(led, clusters, ["leader_key"], ["set_key"])
