@@ -66,7 +66,7 @@ def timely_listens(deliveries: DataFrame) -> DataFrame:
 def drop_repeats(listens: DataFrame) -> DataFrame:
     """Each timely listen once. It is remembered for as long as a repeat could still be timely.
 
-    A stream's ``dropDuplicates`` combines nothing before its shuffle. A first round with a salt
+    A stream's ``dropDuplicates`` combines nothing before its shuffle. A first pass with a salt
     from the ``delivery_id`` keeps a flood of copies from landing in one task.
     """
     salted = listens.withColumn("salt", F.pmod(F.xxhash64("delivery_id"), _COPY_SALTS))

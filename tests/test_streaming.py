@@ -137,10 +137,10 @@ def test_a_flood_of_copies_is_spread_out_and_dropped_in_the_jvm(spark, tmp_path,
     job, deliveries = make_job(spark, str(tmp_path)), read_deliveries(spark, f"{tmp_path}/inbox")
     with feed._running(job, deliveries, None, availableNow=True) as (query, *_):
         query.awaitTermination()
-        *_, last_round, first_round = query.lastProgress.stateOperators
+        *_, last_pass, first_pass = query.lastProgress.stateOperators
         assert "Arrow" not in query._jsq.explainInternal(False)
-    assert first_round.numRowsUpdated == 256 and last_round.numRowsUpdated == 1
-    assert any(name.startswith("rocksdb") for name in last_round.customMetrics)
+    assert first_pass.numRowsUpdated == 256 and last_pass.numRowsUpdated == 1
+    assert any(name.startswith("rocksdb") for name in last_pass.customMetrics)
     assert job.result().select("track_id").distinct().count() == 1
 
 
