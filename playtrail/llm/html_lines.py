@@ -13,6 +13,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that can hold a whole article.
+CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 # Elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not text that a reader sees.
@@ -36,17 +39,26 @@ _FRAME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FRAME_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
+    comment commentlist comments consent cookie cookies disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# First words of class names that describe an element's content or layout, as in ``has-comments``.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Words with which a name says that it is about the article, as in ``entry-header``.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that holds the lines from ``first`` up to ``end``."""
+    """An element that holds the lines from ``first`` up to ``end``.
+
+    ``is_main`` tells that it says it is the main content, and ``has_control`` that a button or an
+    input field lies directly in it.
+    """
 
     tag: str
     classes: str
@@ -55,16 +67,26 @@ class Element:
     is_unseen: bool
     first: int
     end: int = 0
+    is_main: bool = False
+    has_control: bool = False
+
+    @property
+    def size(self) -> int:
+        return self.end - self.first
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, its links and their length, and the tags since the line before."""
+    """The text of one block, its links and their length, and the tags since the line before.
+
+    ``inline_tags`` names the elements that begin within the line.
+    """
 
     text: str
     links: int
     link_chars: int
     tags: int
+    inline_tags: tuple[str, ...]
     element: Element
 
 
@@ -86,6 +108,7 @@ class _LineParser(HTMLParser):
         self._open = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._inline_tags: set[str] = set()
         self._links = self._link_chars = self._tags = 0
         self._in_link = self._after_break = False
 
@@ -99,6 +122,10 @@ class _LineParser(HTMLParser):
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
             self._links += self._in_link
+        elif tag in ("button", "input"):
+            self._open.has_control = True
+        else:
+            self._inline_tags.add(tag)
         self._tags += 1
         if tag not in _VOID_TAGS and tag not in ("html", "body"):
             self._open_element(tag, {name: value or "" for name, value in attrs})
@@ -138,17 +165,15 @@ class _LineParser(HTMLParser):
             is_unseen = is_unseen or self._open.is_unseen
             classes = attributes.get("class", "")
             self._open = Element(tag, classes, self._open, is_frame, is_unseen, len(self.lines))
+            self._open.is_main = bool({tag, attributes.get("role")} & {"article", "main"})
             self._open_tags[tag] += 1
             self.elements.append(self._open)
 
     def _marks_frame(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = _FRAME_TAGS & {tag}
-        if attributes and tag != "a":
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            marks |= _FRAME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-            marks |= _FRAME_ROLES & {attributes.get("role")}
+        words = _name_words(tag, attributes) if attributes else set()
+        marks = _FRAME_TAGS & {tag} | _FRAME_WORDS & words | _FRAME_ROLES & {attributes.get("role")}
         # The header of an article holds its title, and the spans in code are its highlighting.
-        if self._open_tags["article"]:
+        if self._open_tags["article"] or self._open_tags["main"] or words & _ARTICLE_WORDS:
             marks -= {"header"}
         return bool(marks) and not self._open_tags["pre"]
 
@@ -166,9 +191,26 @@ class _LineParser(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._links, self._link_chars, self._tags, self._open))
+            markup = self._links, self._link_chars, self._tags, tuple(self._inline_tags)
+            self.lines.append(Line(text, *markup, self._open))
             self._tags = 0
-        self._parts, self._links, self._link_chars = [], 0, 0
+        self._parts, self._inline_tags, self._links, self._link_chars = [], set(), 0, 0
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words with which an element's classes and id say what it is.
+
+    A link is named after its target, and the id of a heading is made from its text.
+    """
+    if tag == "a":
+        return set()
+    own_id = "" if tag in HEADING_TAGS else attributes.get("id", "")
+    words = set()
+    for name in [*attributes.get("class", "").split(), own_id]:
+        parts = [part.lower() for part in _NAME_WORD.findall(name)]
+        if _DESCRIBING_WORDS.isdisjoint(parts[:1]):
+            words.update(parts)
+    return words
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

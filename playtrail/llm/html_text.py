@@ -2,8 +2,8 @@
 
 This follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line gets
 the ratio of its text to its tags, the ratios are smoothed along the page, and clustering them gives
-the threshold above which a line is content. Two things are added. Links, and whatever the page
-itself marks as menu, advert or comment, count as markup and not as text. And the dense lines are
+the threshold above which a line is content. Two things are added. Links, and whatever is marked
+or shaped as a menu, advert or comment, count as markup and not as text. And the dense lines are
 widened to the element that holds them, so that an article keeps its short lines and headings.
 """
 
@@ -18,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import text_of
-from playtrail.llm.html_lines import Element, Line, read_lines
-from playtrail.llm.text import offsets_of
+from playtrail.llm.html_frames import framed_lines
+from playtrail.llm.html_lines import CONTAINER_TAGS, HEADING_TAGS, Element, Line, read_lines
 from playtrail.llm.workers import prepare_workers
 
 SMOOTHING_LINES = 1.0
 
-# Elements that can hold a whole article, and those of them that say that they do.
-_CONTAINER_TAGS = frozenset("article body center div form main section td".split())
-_ARTICLE_TAGS = frozenset({"article", "main"})
 _SMALL_BOX = 0.2
+# A byline and a date may stand between a title and the first heading.
+_TITLE_REACH = 3
 
 
 def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -53,7 +52,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
     lines, elements = read_lines(html)
     unlinked = np.array([max(len(line.text) - line.link_chars, 0) for line in lines], np.int64)
-    in_frame = _framed_lines(elements, unlinked)
+    in_frame = framed_lines(lines, elements, unlinked)
     chars = np.where(in_frame, 0, unlinked)
     if not chars.any():
         return ""
@@ -66,24 +65,6 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     return "\n".join(lines[number].text for number in np.flatnonzero(is_content))
 
 
-def _framed_lines(elements: list[Element], chars: np.ndarray) -> np.ndarray:
-    """Whether each line lies in an element that is marked as surrounding the article.
-
-    A mark such as ``with-sidebar`` on a wrapper does not count. Wrappers are known by holding the
-    title or the main element together with most of the page's text.
-    """
-    chars_before = offsets_of(chars)
-    anchors = [each.first for each in elements if each.tag in ("h1", "main") and _size(each)]
-    depth_changes = np.zeros(len(chars) + 1, np.int64)
-    for frame in (element for element in elements if element.is_frame):
-        has_most = 2 * (chars_before[frame.end] - chars_before[frame.first]) > chars_before[-1]
-        may_wrap = has_most and frame.tag in _CONTAINER_TAGS
-        if not (may_wrap and any(frame.first <= anchor < frame.end for anchor in anchors)):
-            depth_changes[frame.first] += 1
-            depth_changes[frame.end] -= 1
-    return np.cumsum(depth_changes[:-1]) > 0
-
-
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
@@ -103,16 +84,17 @@ def _content_regions(
 ) -> np.ndarray:
     """Whether each line lies in the container with the most dense text, or in one made like it.
 
-    Containers that say they are the article, or else hold the title, come before the others. The
-    title counts as content also if it stands before them.
+    Containers that say they are the article or that have the title come before the others. The
+    title counts as content also if it stands before them, unless they open with a heading of their
+    own further down.
     """
     containers = _containers(elements)
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense_chars):
         votes[containers[lines[number].element]] += dense_chars[number]
     titles = [n for n, line in enumerate(lines) if line.element.tag == "h1" and has_text[n]]
-    titled = {containers[lines[title].element] for title in titles} - {elements[0]}
-    best = max(votes, key=lambda each: (each.tag in _ARTICLE_TAGS, each in titled, votes[each]))
+    titled = {_titled_container(lines[title : title + 2], containers) for title in titles}
+    best = max(votes, key=lambda each: (each.is_main + (each in titled), votes[each]))
 
     in_region = np.zeros(len(lines), bool)
     for region in (container for container in votes if _are_alike(container, best)):
@@ -120,19 +102,28 @@ def _content_regions(
     if best.parent is None:
         # Without a container of its own, the article is what the page's small boxes leave.
         in_region &= [votes[containers[line.element]] > _SMALL_BOX * votes[best] for line in lines]
-    if not in_region[titles].any():
-        in_region[[title for title in titles if title < in_region.argmax()][-1:]] = True
+    start = in_region.argmax()
+    earlier = [title for title in titles if title < start]
+    if earlier and not in_region[titles].any():
+        has_heading = lines[start].element.tag in HEADING_TAGS
+        in_region[earlier[-1]] = not has_heading or start - earlier[-1] <= _TITLE_REACH
     return in_region
 
 
+def _titled_container(opening: list[Line], containers: dict[Element, Element]) -> Element | None:
+    """The container of a title or, if it stands free on the page, that of the line after it."""
+    found = (containers[line.element] for line in opening)
+    return next((container for container in found if container.parent), None)
+
+
 def _containers(elements: list[Element]) -> dict[Element, Element]:
     """The container of each element: its article, or else the nearest one of several lines."""
     root, *others = elements
     containers = {root: root}
     for element in others:
         outer = containers[element.parent]
-        holds_lines = element.tag in _CONTAINER_TAGS and _size(element) > 1
-        is_own = outer.tag != "article" and (holds_lines or element.tag in _ARTICLE_TAGS)
+        holds_lines = element.tag in CONTAINER_TAGS and element.size > 1
+        is_own = outer.tag != "article" and (holds_lines or element.is_main)
         containers[element] = element if is_own else outer
     return containers
 
@@ -155,7 +146,3 @@ def _link_lists(lines: list[Line], unlinked: np.ndarray, is_content: np.ndarray)
     is_linked = is_content & (2 * unlinked < [line.link_chars for line in lines])
     has_neighbour = np.convolve(is_linked, [1, 0, 1])[1:-1] > 0
     return is_linked & (has_neighbour | [line.links > 2 for line in lines])
-
-
-def _size(element: Element) -> int:
-    return element.end - element.first

@@ -16,6 +16,16 @@ ONE, TWO, OTHER = prose(60, 1), prose(45, 2), prose(14, 3)
 ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Oh.</p><h2>Part</h2><p>{TWO}</p><p>End.</p>"
 TEXT = f"Title\n{ONE}\nOh.\nPart\n{TWO}\nEnd."
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
+BODY = ARTICLE.removeprefix("<h1>Title</h1>")
+UNTITLED = ARTICLE.replace("h1", "h2")
+TEASER = f'<article><h3><a href="/more">More</a></h3><p>{TWO}</p></article>'
+
+
+def posts(tag):
+    """Made-up reader comments that no class or id gives away."""
+    byline = '<div><a href="/ann">ann</a> <time>2 May</time></div>'
+    return "".join(f"<{tag}>{byline}<p>{text}</p></{tag}>" for text in (ONE, TWO, OTHER, ONE))
+
 
 PAGES = {
     "semantic tags": f"""<html><head><title>Site</title><style>p {{}}</style></head><body>
@@ -38,6 +48,21 @@ PAGES = {
     "sections": f"""<ul>{LINKS}</ul><h1>Title</h1><div class="part"><p>{ONE}</p><p>Oh.</p></div>
         <div>{OTHER}</div><div class="part"><h2>Part</h2><p>{TWO}</p><p>End.</p></div>""",
     "unclosed tags": f"<div><h1>Title</h1><p><b>{ONE}<br><p>Oh.<h2>Part</h2>{TWO}<br> <br>End.",
+    "comments in the article": f"<article>{ARTICLE}<h3>4 voices</h3>{posts('div')}</article>",
+    "comments as a list": f"<main>{ARTICLE}<div><h3>4 voices</h3><ol>{posts('li')}</ol></main>",
+    "comments as articles": f"<div>{ARTICLE}</div><div>{posts('article')}</div>",
+    "longer text after the article": f"<h1>Title</h1><div>{BODY}</div><div>{f'<p>{ONE}' * 5}</div>",
+    "one teaser": f"<div>{ARTICLE}</div>{TEASER}",
+    "teasers": f"<main>{ARTICLE}<div>{TEASER * 3}</div></main>",
+    "describing classes": f'<div class="has-sidebar"><div class="post tag-ads">{UNTITLED}</div>',
+    "a marked wrapper and long comments": f"""<div class="sidebar-left">{ARTICLE}</div>
+        <div class="comments"><p>{ONE} {ONE} {ONE}</p></div>""",
+    "a header in the main element": f"<main><header><h1>Title</h1></header>{BODY}</main>",
+    "a header of the entry": f'<div class="entry-header"><h1>Title</h1></div><div>{BODY}</div>',
+    "the site as title": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div>{UNTITLED}</div>",
+    "a main role": f'<div>{f"<p>{ONE}" * 3}</div><div role="main">{UNTITLED}</div>',
+    "a nameless notice": f"<main><div><p>{TWO}</p><button>OK</button></div>{ARTICLE}</main>",
+    "a heading's anchor": ARTICLE.replace("<h2>", '<h2 id="related-work">'),
 }
 
 
@@ -46,6 +71,28 @@ def test_the_article_is_found(style):
     assert main_text(PAGES[style]) == TEXT
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<li><p><b>{}</b></p><p>{}</p></li>",
+        "<div><p><b>{}</b></p><p>{}</p></div>",
+        '<section><h2><a href="#step">{}</a></h2><p>{}</p></section>',
+        "<div><p>{}</p><pre>{}</pre><button>Copy</button></div>",
+    ],
+)
+def test_repeated_parts_of_an_article_are_no_comments(part):
+    page = f"<article>{ARTICLE}{part.format('Step', OTHER) * 2}</article>"
+    assert main_text(page) == TEXT + f"\nStep\n{OTHER}" * 2
+
+
+def test_posts_that_an_article_quotes_stay():
+    assert OTHER in main_text(f"<article>{ARTICLE}{posts('div')}<p>{TWO}</p></article>")
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    assert OTHER in main_text(f"<article><h1>Title</h1>{posts('div')}</article>")
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A &amp;amp; B&nbsp;&#233;\n\t&lt;i&gt; in<i>li</i>ne<br><a href=x>link</a>. </p>"
     assert main_text(page) == "A &amp; B é <i> inline link."
