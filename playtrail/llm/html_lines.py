@@ -51,13 +51,18 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert a number of thousands of digits. Eight are beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
     """An element that holds the lines from ``first`` up to ``end``.
 
     ``is_main`` tells that it says it is the main content, and ``has_control`` that a button or an
-    input field lies directly in it.
+    input field lies directly in it. ``nesting`` is equal for elements that are reached through the
+    same tags and classes.
     """
 
     tag: str
@@ -67,6 +72,7 @@ class Element:
     is_unseen: bool
     first: int
     end: int = 0
+    nesting: int = 0
     is_main: bool = False
     has_control: bool = False
 
@@ -93,7 +99,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page and its elements, both in page order. Broken markup is no error."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.lines, parser.elements
 
@@ -107,6 +113,7 @@ class _LineParser(HTMLParser):
         self.elements = [Element("body", "", None, False, False, 0)]
         self._open = self.elements[0]
         self._open_tags: Counter[str] = Counter()
+        self._nestings: dict[tuple[int, str, str], int] = {}
         self._parts: list[str] = []
         self._inline_tags: set[str] = set()
         self._links = self._link_chars = self._tags = 0
@@ -152,6 +159,11 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Skip markup that never ends. The base class reads it as text, in quadratic time."""
+        while not self.cdata_elem and _OPEN_MARKUP.match(self.rawdata):
+            unfinished, self.rawdata = self.rawdata, ""
+            if not unfinished.startswith("<!--"):
+                self.feed(unfinished.partition(">")[2])
         super().close()
         self._end_line()
         while self._open:
@@ -164,7 +176,9 @@ class _LineParser(HTMLParser):
         if is_block or is_unseen or self._open_tags[tag]:
             is_unseen = is_unseen or self._open.is_unseen
             classes = attributes.get("class", "")
+            way = self._open.nesting, tag, classes
             self._open = Element(tag, classes, self._open, is_frame, is_unseen, len(self.lines))
+            self._open.nesting = self._nestings.setdefault(way, len(self._nestings) + 1)
             self._open.is_main = bool({tag, attributes.get("role")} & {"article", "main"})
             self._open_tags[tag] += 1
             self.elements.append(self._open)

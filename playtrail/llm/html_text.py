@@ -10,7 +10,7 @@ widened to the element that holds them, so that an article keeps its short lines
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,8 @@ def _content_regions(
     for number in np.flatnonzero(dense_chars):
         votes[containers[lines[number].element]] += dense_chars[number]
     titles = [n for n, line in enumerate(lines) if line.element.tag == "h1" and has_text[n]]
-    titled = {_titled_container(lines[title : title + 2], containers) for title in titles}
+    titled = _titled_containers(titles, lines, containers, dense_chars)
+    votes |= titled
     best = max(votes, key=lambda each: (each.is_main + (each in titled), votes[each]))
 
     in_region = np.zeros(len(lines), bool)
@@ -110,10 +111,28 @@ def _content_regions(
     return in_region
 
 
-def _titled_container(opening: list[Line], containers: dict[Element, Element]) -> Element | None:
-    """The container of a title or, if it stands free on the page, that of the line after it."""
-    found = (containers[line.element] for line in opening)
-    return next((container for container in found if container.parent), None)
+def _titled_containers(
+    titles: list[int],
+    lines: list[Line],
+    containers: dict[Element, Element],
+    dense_chars: np.ndarray,
+) -> Counter[Element]:
+    """The container of each title, with the dense text that follows it up to a menu or title.
+
+    A title that stands free on the page heads the container of the next line. One that heads fewer
+    lines than the menu after it has, with nothing after that, is the name of the site.
+    """
+    in_menu = _in_runs(np.array([2 * line.link_chars > len(line.text) for line in lines]))
+    titled: Counter[Element] = Counter()
+    for title, following in pairwise([*titles, len(lines)]):
+        nearest = (containers[line.element] for line in lines[title : title + 2])
+        if container := next((each for each in nearest if each.parent), None):
+            headed = slice(title, min(following, container.end))
+            is_opening = np.cumsum(in_menu[headed]) == 0
+            is_mostly_menu = in_menu[headed].sum() > is_opening.sum()
+            if not is_mostly_menu or dense_chars[headed][~is_opening].any():
+                titled[container] += dense_chars[headed][is_opening].sum()
+    return titled
 
 
 def _containers(elements: list[Element]) -> dict[Element, Element]:
@@ -130,19 +149,23 @@ def _containers(elements: list[Element]) -> dict[Element, Element]:
 
 def _are_alike(one: Element, other: Element) -> bool:
     """Whether two containers are sections or have classes, and are nested in the same way."""
-    if one is not other and one.tag != "section" and not one.classes:
-        return False
-    return list(_nesting(one)) == list(_nesting(other))
-
-
-def _nesting(element: Element | None) -> Iterator[tuple[str, str]]:
-    while element:
-        yield element.tag, element.classes
-        element = element.parent
+    is_named = one.tag == "section" or bool(one.classes)
+    return one is other or (is_named and one.nesting == other.nesting)
 
 
 def _link_lists(lines: list[Line], unlinked: np.ndarray, is_content: np.ndarray) -> np.ndarray:
-    """Lines of mostly links that hold several of them or stand next to another such line."""
+    """Menus and banners among the content.
+
+    A menu is a run of lines of mostly links, or one such line with several links. A banner is a
+    ``div`` of one line that is mostly a link or has a linked image.
+    """
     is_linked = is_content & (2 * unlinked < [line.link_chars for line in lines])
-    has_neighbour = np.convolve(is_linked, [1, 0, 1])[1:-1] > 0
-    return is_linked & (has_neighbour | [line.links > 2 for line in lines])
+    is_box = np.array([line.element.tag == "div" and line.element.size == 1 for line in lines])
+    links_image = [each.links > each.link_chars and "img" in each.inline_tags for each in lines]
+    is_menu = _in_runs(is_linked) | is_linked & [line.links > 2 for line in lines]
+    return is_menu | is_box & (is_linked | links_image)
+
+
+def _in_runs(marks: np.ndarray) -> np.ndarray:
+    """The marks that stand next to another."""
+    return marks & (np.convolve(marks, [1, 0, 1])[1:-1] > 0)

@@ -62,6 +62,10 @@ PAGES = {
     "the site as title": f"<div><h1>Site</h1><ul>{LINKS}</ul></div><div>{UNTITLED}</div>",
     "a main role": f'<div>{f"<p>{ONE}" * 3}</div><div role="main">{UNTITLED}</div>',
     "a nameless notice": f"<main><div><p>{TWO}</p><button>OK</button></div>{ARTICLE}</main>",
+    "a site name with a motto": f"""<div><h1>Site</h1><p>{OTHER}</p><ul>{LINKS}</ul></div>
+        <div><div><h1>Title</h1></div><div>{BODY}</div></div>""",
+    "nameless banners": f"""<div>{ARTICLE}<div><a href="/buy"><img src="x"></a>{OTHER}</div>
+        <div><a href="/buy">{OTHER}</a></div></div>""",
     "a heading's anchor": ARTICLE.replace("<h2>", '<h2 id="related-work">'),
 }
 
@@ -104,6 +108,20 @@ def test_a_page_of_menus_has_no_text():
 
 def test_deep_nesting_is_no_burden():
     assert main_text("<div><b>" * 20_000 + ONE) == ONE
+    assert set(main_text(f'<div class="a"><p>{OTHER}</p>' * 20_000).splitlines()) == {OTHER}
+
+
+@pytest.mark.parametrize("markup", ["<a ", '<a href="/cut', "<!--", "<!-- >", "</p", "<?"])
+def test_markup_that_never_ends_is_no_text(markup):
+    assert main_text(f"<p>{ONE}{markup * 50_000}") == ONE
+
+
+def test_text_goes_on_after_a_quote_that_is_never_closed():
+    assert main_text(f'<p>{ONE} <b class="x>{TWO}</b></p>') == f"{ONE} {TWO}"
+
+
+def test_references_of_any_length():
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};") == "A \ufffd \ufffd"
 
 
 PIECES = "<p> </p> <div> </div> </body> <nav> <td> </a> <br> <![x[ <!-- <svg> & < text".split()
