@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, salted_lookup
 from playtrail.operators.partitions import shuffle_partitions
 from playtrail.storage.scratch import materialize, supersede
 
@@ -32,6 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so the iterations grow with the logarithm of a chain's length.
+    The edges of a hub, such as the root of a huge component, are split over many tasks.
     """
     edges = materialize(
         links.where(F.col("source") != F.col("target"))
@@ -100,7 +101,7 @@ def _score_shares(
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's smallest neighbour, if it has a smaller one."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    moved = lookup(edges, lowest, ["low"], "left")
+    moved = salted_lookup(edges, lowest, ["low"], ["high"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -108,7 +109,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(edges, lowest, ["high"])
+    moved = salted_lookup(edges, lowest, ["high"], ["low"])
     return moved.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -13,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -174,6 +175,12 @@ def rows_shuffled(spark, action):
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def largest_task_share(table):
+    """The share of a table's rows that its largest partition holds."""
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def only_file_lines(folder):
     """The lines of the one data file in a folder."""
     (path,) = data_files(folder)

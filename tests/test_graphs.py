@@ -8,12 +8,16 @@ from unittest.mock import patch
 import pytest
 
 from playtrail.models.scenes import artist_communities
-from playtrail.operators import communities
+from playtrail.operators import communities, graphs
 from playtrail.operators.graphs import both_directions, connected_components, pagerank
+from playtrail.operators.joins import HOT_KEY_ROWS_SETTING, salted_lookup
 from playtrail.plans.flow import track_pagerank
+from playtrail.session import configured
 from tests.support import (
+    NO_BROADCASTS,
     assert_same_rows,
     frame,
+    largest_task_share,
     plain_sessions,
     raw_listen,
     rows,
@@ -44,6 +48,23 @@ def test_long_chains_stars_and_cycles_each_form_one_component(spark):
     assert_same_rows(rows(roots), [(node, group[0]) for group in groups for node in group[1:]])
 
 
+def test_the_edges_of_a_hub_are_moved_by_many_tasks(spark, monkeypatch):
+    shares = []
+
+    def measuring(*arguments):
+        moved = salted_lookup(*arguments)
+        shares.append(largest_task_share(moved))
+        return moved
+
+    monkeypatch.setattr(graphs, "salted_lookup", measuring)
+    star = spark.range(2000).selectExpr("1000L AS source", "id AS target")
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS_SETTING: "20"}
+    with configured(spark, NO_BROADCASTS | fixed_plan):
+        roots = rows(connected_components(star))
+    assert_same_rows(roots, [(node, 0) for node in range(1, 2000)])
+    assert max(shares) < 0.3
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_dead_ends_and_lone_nodes_spread_their_score_evenly(spark, iterations):
     names = ["source", "a", "b", "dead end", "lone"]

@@ -20,16 +20,19 @@ from playtrail.operators.sequences import with_latest, with_neighbours
 from playtrail.operators.sessions import with_session_no
 from playtrail.operators.timelines import HOT_ROWS_SETTING, Timelines
 from playtrail.session import configured
-from tests.support import NO_BROADCASTS, assert_same_rows, at, frame, rows, typed
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    at,
+    frame,
+    largest_task_share,
+    rows,
+    typed,
+)
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def largest_task_share(table):
-    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def users_in(table):
     return {row.user_id for row in rows(table.select("user_id").distinct())}
 
