@@ -14,6 +14,7 @@ import numpy as np
 from playtrail.llm.html_lines import CONTAINER_TAGS, HEADING_TAGS, Element, Line
 from playtrail.llm.text import offsets_of
 
+_BOX_TAGS = frozenset({"div", "section"})
 _POST_TAGS = frozenset("article div li section".split())
 _NAME_TAGS = frozenset("b cite em i small span strong".split())
 _SENTENCE_ENDS = tuple(".!?。！？")
@@ -28,6 +29,7 @@ def framed_lines(lines: list[Line], elements: list[Element], chars: np.ndarray)
     titled = _around_titles(elements)
     untitled = [element for element in elements[1:] if element not in titled]
     marked = _covered(((each.first, each.end) for each in untitled if each.is_frame), len(lines))
+    marked |= _covered(_link_boxes(lines, untitled, chars), len(lines))
     marked |= _covered(_threads(lines, untitled, np.where(marked, 0, chars)), len(lines))
 
     # What has most of the remaining text wraps the article, whatever its marks or buttons say.
@@ -46,13 +48,24 @@ def framed_lines(lines: list[Line], elements: list[Element], chars: np.ndarray)
 def _around_titles(elements: list[Element]) -> set[Element]:
     """The titles and the main element, with all that they lie in."""
     found = set()
-    for element in (each for each in elements if each.tag in ("h1", "main") and each.size):
+    for element in (each for each in elements if each.is_title or each.tag == "main"):
         while element and element not in found:
             found.add(element)
             element = element.parent
     return found
 
 
+def _link_boxes(lines: list[Line], elements: list[Element], chars: np.ndarray) -> Iterator[_Span]:
+    """Each box of several links that has a label besides at most, and no sentence."""
+    ends_sentence = np.array([line.text.endswith(_SENTENCE_ENDS) for line in lines], bool)
+    amounts = [line.links for line in lines], chars, ends_sentence & (chars > 0)
+    totals = [offsets_of(amount).tolist() for amount in amounts]
+    for box in (element for element in elements if element.tag in _BOX_TAGS):
+        links, unlinked, sentences = (before[box.end] - before[box.first] for before in totals)
+        if links > 1 and unlinked <= _LABEL_CHARS and not sentences:
+            yield box.first, box.end
+
+
 def _threads(lines: list[Line], elements: list[Element], chars: np.ndarray) -> Iterator[_Span]:
     """Each series of signed posts or linked teasers that follows the article, with its heading.
 
@@ -86,7 +99,7 @@ def _is_post(lines: list[Line], element: Element) -> bool:
 
 def _is_prompt(lines: list[Line], element: Element) -> bool:
     """Whether an element is a small box that asks for a click or an entry. Code is none."""
-    is_small_box = element.tag in ("div", "section") and element.size <= _PROMPT_LINES
+    is_small_box = element.tag in _BOX_TAGS and element.size <= _PROMPT_LINES
     if not (is_small_box and element.has_control):
         return False
     return all(line.element.tag != "pre" for line in lines[element.first : element.end])

@@ -60,9 +60,9 @@ _OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 class Element:
     """An element that holds the lines from ``first`` up to ``end``.
 
-    ``is_main`` tells that it says it is the main content, and ``has_control`` that a button or an
-    input field lies directly in it. ``nesting`` is equal for elements that are reached through the
-    same tags and classes.
+    ``is_main`` tells that it says it is the main content, ``is_title`` that it is a top heading or
+    one that the page is named after, and ``has_control`` that a form, a button or an input field
+    lies directly in it. ``nesting`` is equal for elements reached by the same tags and classes.
     """
 
     tag: str
@@ -74,6 +74,7 @@ class Element:
     end: int = 0
     nesting: int = 0
     is_main: bool = False
+    is_title: bool = False
     has_control: bool = False
 
     @property
@@ -114,6 +115,7 @@ class _LineParser(HTMLParser):
         self._open = self.elements[0]
         self._open_tags: Counter[str] = Counter()
         self._nestings: dict[tuple[int, str, str], int] = {}
+        self._page_name = ""
         self._parts: list[str] = []
         self._inline_tags: set[str] = set()
         self._links = self._link_chars = self._tags = 0
@@ -129,10 +131,9 @@ class _LineParser(HTMLParser):
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
             self._links += self._in_link
-        elif tag in ("button", "input"):
-            self._open.has_control = True
         else:
             self._inline_tags.add(tag)
+        self._open.has_control |= tag in ("button", "form", "input")
         self._tags += 1
         if tag not in _VOID_TAGS and tag not in ("html", "body"):
             self._open_element(tag, {name: value or "" for name, value in attrs})
@@ -147,6 +148,8 @@ class _LineParser(HTMLParser):
             self._close_element()
 
     def handle_data(self, data: str) -> None:
+        if self._open.tag == "title" and not self._page_name:
+            self._page_name = " ".join(data.split())
         if self._open.is_unseen:
             return
         self._parts.append(data)
@@ -207,9 +210,14 @@ class _LineParser(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             markup = self._links, self._link_chars, self._tags, tuple(self._inline_tags)
             self.lines.append(Line(text, *markup, self._open))
+            self._open.is_title |= self._is_title(text)
             self._tags = 0
         self._parts, self._inline_tags, self._links, self._link_chars = [], set(), 0, 0
 
+    def _is_title(self, text: str) -> bool:
+        tag, name = self._open.tag, self._page_name
+        return tag == "h1" or (tag in HEADING_TAGS and 3 * len(text) > len(name) and text in name)
+
 
 def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words with which an element's classes and id say what it is.

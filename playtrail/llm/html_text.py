@@ -27,6 +27,7 @@ SMOOTHING_LINES = 1.0
 _SMALL_BOX = 0.2
 # A byline and a date may stand between a title and the first heading.
 _TITLE_REACH = 3
+_MOTTO_CHARS = 120
 
 
 def extract_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -92,7 +93,7 @@ def _content_regions(
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense_chars):
         votes[containers[lines[number].element]] += dense_chars[number]
-    titles = [n for n, line in enumerate(lines) if line.element.tag == "h1" and has_text[n]]
+    titles = [n for n, line in enumerate(lines) if line.element.is_title and has_text[n]]
     titled = _titled_containers(titles, lines, containers, dense_chars)
     votes |= titled
     best = max(votes, key=lambda each: (each.is_main + (each in titled), votes[each]))
@@ -119,8 +120,8 @@ def _titled_containers(
 ) -> Counter[Element]:
     """The container of each title, with the dense text that follows it up to a menu or title.
 
-    A title that stands free on the page heads the container of the next line. One that heads fewer
-    lines than the menu after it has, with nothing after that, is the name of the site.
+    A title that stands free on the page heads the container of the next line. If the first heads
+    only a motto and a menu is the name of the site.
     """
     in_menu = _in_runs(np.array([2 * line.link_chars > len(line.text) for line in lines]))
     titled: Counter[Element] = Counter()
@@ -129,8 +130,8 @@ def _titled_containers(
         if container := next((each for each in nearest if each.parent), None):
             headed = slice(title, min(following, container.end))
             is_opening = np.cumsum(in_menu[headed]) == 0
-            is_mostly_menu = in_menu[headed].sum() > is_opening.sum()
-            if not is_mostly_menu or dense_chars[headed][~is_opening].any():
+            is_masthead = not is_opening.all() and dense_chars[headed].sum() <= _MOTTO_CHARS
+            if not is_masthead or title > titles[0]:
                 titled[container] += dense_chars[headed][is_opening].sum()
     return titled
 

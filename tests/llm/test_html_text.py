@@ -66,6 +66,11 @@ PAGES = {
         <div><div><h1>Title</h1></div><div>{BODY}</div></div>""",
     "nameless banners": f"""<div>{ARTICLE}<div><a href="/buy"><img src="x"></a>{OTHER}</div>
         <div><a href="/buy">{OTHER}</a></div></div>""",
+    "nameless inserts": f"""<div>{ARTICLE}<div><h3>Read on</h3><ul>{LINKS}</ul></div>
+        <div>Share this with friends: <a href="/a">Mail</a> <a href="/b">Chat</a></div>
+        <div><h4>Letter</h4><p>{OTHER}</p><form><input></form></div></div>""",
+    "a lower heading that names the page": f"""<title>Title | Site</title><div>{UNTITLED}</div>
+        <div>{f"<p>{ONE}" * 5}</div>""",
     "a heading's anchor": ARTICLE.replace("<h2>", '<h2 id="related-work">'),
 }
 
@@ -89,6 +94,11 @@ def test_repeated_parts_of_an_article_are_no_comments(part):
     assert main_text(page) == TEXT + f"\nStep\n{OTHER}" * 2
 
 
+def test_a_short_article_with_links_is_no_masthead():
+    page = f"<div><h1>Title</h1><p>{TWO}</p><ul>{LINKS}</ul></div><div><p>{ONE}<p>{ONE}</div>"
+    assert main_text(page) == f"Title\n{TWO}"
+
+
 def test_posts_that_an_article_quotes_stay():
     assert OTHER in main_text(f"<article>{ARTICLE}{posts('div')}<p>{TWO}</p></article>")
 
