@@ -1,10 +1,10 @@
 """Exact duplicates, found by sorting the texts and comparing neighbours.
 
 Spark samples splitters and cuts the corpus into ranges, and its external sort brings equal texts
-together in each. A splitter is not a whole text but its first bytes, its digest and its id: that
-keeps the sample small, spreads texts that begin alike, and lets a huge group of copies fill many
-ranges. Only the first and the last run of a range can go on in another, so only those are compared
-again.
+together in each. A splitter is not a whole text but its first bytes, its digest, its id and its
+input partition: that keeps the sample small, spreads texts that begin alike, and lets a huge group
+of copies fill many ranges, even under one id. Only the first and the last run of a range can go on
+in another, so only those are compared again.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, ascii_lower, keep_rows, row_key, text_of
+from playtrail.llm.repeats import origin
 from playtrail.llm.workers import prepare_workers
 from playtrail.storage.scratch import materialize
 
@@ -59,10 +60,11 @@ def _groups(docs: DataFrame, keep: Keep) -> DataFrame:
     ranges = (
         contents.withColumn("lead", F.substring("content", 1, _SPLITTER_BYTES))
         .withColumn("digest", F.unhex(F.sha2("content", 256)))
-        .repartitionByRange("lead", "digest", *by_id)
+        .select("*", origin())
+        .repartitionByRange("lead", "digest", *by_id, "origin")
         .sortWithinPartitions("lead", "digest", "content", *by_id)
     )
-    runs = materialize(ranges.drop("lead").mapInArrow(_mark_runs, _RUN_SCHEMA))
+    runs = materialize(ranges.drop("lead", "origin").mapInArrow(_mark_runs, _RUN_SCHEMA))
     # Two rows for each range at most.
     edges = F.broadcast(_join_edge_runs(runs))
     return runs.join(edges, "edge", "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import row_key, text_of
+from playtrail.llm.repeats import origin
 from playtrail.llm.text import Ragged, offsets_of, spans_of_size
 from playtrail.llm.tokens import Vocabulary
 from playtrail.llm.wavelet import WaveletMatrix
@@ -64,9 +65,10 @@ def write_token_store(
     """
     prepare_workers(docs.sparkSession)
     order = F.asc_nulls_last("doc_id"), "text_hash"
-    keyed = docs.select(row_key(), text_of().alias("text")).select("row_key.*", "text")
-    ranges = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
-    shards = ranges.mapInArrow(partial(_build_shards, vocabulary, shard_tokens), _SHARD_SCHEMA)
+    keyed = docs.select(row_key(), text_of().alias("text")).select("row_key.*", "text", origin())
+    ranges = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
+    build = partial(_build_shards, vocabulary, shard_tokens)
+    shards = ranges.select("doc_id", "text").mapInArrow(build, _SHARD_SCHEMA)
     shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(path)
     return TokenStore(docs.sparkSession, path)
 
