@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import keep_rows
+from playtrail.llm.repeats import expand_copies
 from playtrail.llm.shingles import ordered_sets
 from playtrail.operators.graphs import connected_components
 from playtrail.operators.joins import salted_lookup, tiled_join
@@ -79,7 +80,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLIC
     included. Links depend on texts alone, so rows with a repeated or null id are placed like any
     other; a component is null only if all its ids are. An empty table gives no rows.
     """
-    return _classes(docs, similarity).select(
+    return expand_copies(_classes(docs, similarity)).select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first_key.doc_id").alias("component_id"),
@@ -119,15 +120,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
             (overlap / (left["size"] + right["size"] - overlap)).alias("jaccard"),
         )
     )
-    represented = _with_first_key(rows, sets.select("set_key", "first")).select(
-        "row_key.doc_id", F.col("first_key.doc_id").alias("representative_id")
-    )
     pairs = supersede(links, bundles, candidates, members)
-    return SimilarPairs(pairs, supersede(represented, rows, sets))
+    represented = supersede(_with_first_key(rows, sets.select("set_key", "first")), rows, sets)
+    representative = F.col("first_key.doc_id").alias("representative_id")
+    return SimilarPairs(pairs, expand_copies(represented).select("row_key.doc_id", representative))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``row_key`` and ``size`` of each row, and the ``first_key`` of its class."""
+    """The ``row_key``, ``copies`` and ``size`` of each row, and its class's ``first_key``."""
     rows, sets = _distinct_sets(docs, similarity)
     bundles = _bundles(sets, similarity)
     candidates = _bundle_pairs(sets, bundles, similarity, within_clusters=False)
@@ -311,11 +311,12 @@ def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _with_first_key(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Give each row the ``first`` of its set as ``first_key``, or its own key if it is alone."""
-    rows = rows.select("row_key", "size", "set_key")
+    own = ("row_key", "copies", "size")
+    rows = rows.select(*own, "set_key")
     is_alone = F.col("set_key").isNull()
     placed = salted_lookup(rows.where(~is_alone), firsts, ["set_key"], ["row_key"])
-    return placed.select("row_key", "size", F.col("first.row_key").alias("first_key")).union(
-        rows.where(is_alone).select("row_key", "size", "row_key")
+    return placed.select(*own, F.col("first.row_key").alias("first_key")).union(
+        rows.where(is_alone).select(*own, "row_key")
     )
 
 

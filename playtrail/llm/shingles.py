@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playtrail.llm.frames import ROW_KEY_TYPE, row_key, text_of
+from playtrail.llm.repeats import collapse_floods
 from playtrail.llm.text import Ragged, chunks, hash_words, scramble, visible_alphabet
 from playtrail.llm.workers import prepare_workers
 from playtrail.operators.partitions import concurrent_tasks, shuffle_partitions
@@ -35,7 +36,8 @@ _SHARDS_PER_BUCKET = 2
 
 _COUNTS_SCHEMA = "shard int, bucket int, tails array<int>, counts array<long>"
 _SETS_SCHEMA = (
-    f"row_key {ROW_KEY_TYPE}, size long, set_key binary, commonness double, shared array<long>"
+    f"row_key {ROW_KEY_TYPE}, copies long, size long, "
+    "set_key binary, commonness double, shared array<long>"
 )
 
 
@@ -45,12 +47,14 @@ def ordered_sets(docs: DataFrame, width: int, least_shared: Callable[[int], int]
     A set of which at least ``least_shared(size)`` shingles occur in other rows too is described
     further: by a ``set_key`` that equal sets have in common, by the mean logarithm of its shingles'
     frequencies as ``commonness``, and by the hashes of those ``shared`` shingles, rarest first.
-    Of equal sets in one shard only the first lists them.
+    Of equal sets in one shard only the first lists them. A row whose repeats would overfill a shard
+    appears once, with the number of its ``copies``.
     """
     prepare_workers(docs.sparkSession)
-    texts = docs.select(row_key(), text_of().alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     shard_bytes = int(docs.sparkSession.conf.get(SHARD_BYTES_SETTING, str(SHARD_BYTES)))
+    keyed = docs.select(row_key(), text_of().alias("text"))
+    row_bytes = F.octet_length("text") + _BYTES_PER_ROW
+    texts, total_bytes = collapse_floods(keyed, row_bytes, shard_bytes)
     needed = max(math.ceil(total_bytes / shard_bytes), concurrent_tasks(docs))
     # Every task gets the same number of shards, and of buckets.
     partitions = min(needed, shuffle_partitions(docs))
@@ -134,6 +138,7 @@ def _order_shard(
     return pa.table(
         {
             "row_key": shard["row_key"],
+            "copies": shard["copies"],
             "size": np.diff(sets.offsets),
             "set_key": pa.array(keys, pa.binary()),
             "commonness": pa.array(commonness, pa.float64()),
