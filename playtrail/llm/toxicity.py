@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from playtrail.llm import convnet
 from playtrail.llm.frames import boxed, row_key, text_of, unboxed
+from playtrail.llm.repeats import origin
 from playtrail.llm.sampling import SampleBound, training_sample
 from playtrail.llm.workers import prepare_workers
-from playtrail.operators.joins import balanced_lookup, broadcast_if_small
+from playtrail.operators.joins import balanced_lookup
 from playtrail.storage.scratch import materialize, supersede
 
 DEFAULT_THRESHOLD = 0.5
@@ -51,7 +52,7 @@ def fit_toxicity_model(
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")
     marks = labels.groupBy("doc_id").agg(is_toxic).dropna()
     texts = docs.select("doc_id", _language(), text_of().alias("text"))
-    examples = materialize(texts.join(broadcast_if_small(marks), "doc_id"))
+    examples = materialize(balanced_lookup(texts, marks, ["doc_id"], [origin()]))
 
     drawn = training_sample(examples, sample, seed)
     trained = convnet.train(drawn["text"].combine_chunks(), drawn["label"].to_numpy(), steps, seed)

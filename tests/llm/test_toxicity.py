@@ -12,7 +12,9 @@ from playtrail.llm.queries import toxicity_scores
 from playtrail.llm.sampling import SampleBound, training_sample
 from playtrail.llm.text import Ragged
 from playtrail.llm.toxicity import calibrate, drop_toxic, fit_toxicity_model, score_toxicity
+from playtrail.session import configured
 from tests.llm.support import (
+    AS_IF_HUGE,
     LONG_TEXT,
     ODD_DOCUMENTS,
     documents,
@@ -87,6 +89,15 @@ def test_without_labels_nothing_is_rejected(spark, model):
     assert rows(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_labels_reach_a_hot_id_without_a_broadcast(spark):
+    docs = documents(spark, [(1, "a nincompoop")] * 200 + [(2, "a friend"), (None, "a guest")] * 30)
+    labels = frame(spark, LABELS, [(1, 1), (2, 0), (None, 1)])
+    usual = rows(score_toxicity(docs, fit_toxicity_model(docs, labels, steps=20)))
+    with configured(spark, AS_IF_HUGE):
+        salted = rows(score_toxicity(docs, fit_toxicity_model(docs, labels, steps=20)))
+    assert_same_rows(salted, usual)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_scores(spark):
     shifted = [("de", 0, 0.105), ("de", 1, 0.305), (None, 0, 0.705), (None, 1, 0.9)] * 20
     scored = [*shifted, ("en", 0, 0.0), ("en", 1, 1.0), ("fr", 1, 0.05)]
