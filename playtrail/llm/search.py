@@ -3,6 +3,7 @@
 Queries are dealt into blocks and candidates into shards, both of bounded size, and each task gets
 one block and one shard. It inverts the shard into postings, adds those of each of a query's terms
 into a dense array of scores, and keeps the best. The short lists of all shards are then merged.
+A repeated row is scored once, and takes as many places in a list as it has copies.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SHARD_ENTRIES = 1 << 19
 BLOCK_ENTRIES = 1 << 18
 
 _LONGS = np.iinfo(np.int64)
+_VECTOR = ("vec_id", "terms", "weights")
 _MATCH_SCHEMA = "query_id long, vec_id long, score long"
 _MATCHES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
@@ -70,11 +72,12 @@ def top_matches(
     prepare_workers(candidates.sparkSession)
     smallest = F.min(F.struct("terms", "weights")).alias("vector")
     asked = _vectors(queries).groupBy("vec_id").agg(smallest).select("vec_id", "vector.*")
-    asked, offered = materialize(asked), materialize(_vectors(candidates))
+    offered = _vectors(candidates).groupBy(*_VECTOR).agg(F.count("*").alias("copies"))
+    asked, offered = materialize(asked), materialize(offered)
     blocks, shards = _parts(asked, block_entries), _parts(offered, shard_entries)
 
     def tiles(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        placed = vectors.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), own[1]).cast("int"))
+        placed = vectors.withColumn(own[0], F.pmod(F.xxhash64(*_VECTOR), own[1]).cast("int"))
         copied = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
         return spread(copied, "block", "shard")
 
@@ -108,7 +111,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_same_id: bool) -
     if not block or not shard:
         return _MATCHES.empty_table()
     shard = shard.sort_by("vec_id")
-    ids = shard["vec_id"].to_numpy()
+    ids, copies = shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
     postings = _invert(shard)
     extremes = pc.min_max(pc.list_flatten(shard["weights"])).as_py().values()
     heaviest = max(abs(weight or 0) for weight in extremes)
@@ -127,6 +130,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_same_id: bool) -
 
         eligible = np.flatnonzero(ids != query["vec_id"]) if skip_same_id else np.arange(len(ids))
         best = eligible[_highest(scores[eligible], k)]
+        best = np.repeat(best, np.minimum(copies[best], k))
         found.append(np.stack([np.full(len(best), query["vec_id"]), ids[best], scores[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), schema=_MATCHES)
 
