@@ -1,49 +1,58 @@
 """Pairs of similar sets, found exactly by joining on each set's rarest items.
 
 With items ordered from rare to common, two similar sets share one early in both (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). Identical sets are joined once.
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). So do many unlike sets, by chance.
+In slightly longer prefixes, though, similar sets must share several items, which rules out nearly
+all the others (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
+
+The search runs on 64-bit hashes of the items, and the pairs that remain are counted on the items
+themselves. Identical sets are joined once.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import content_digest
-from playtrail.operators.joins import salted_lookup, tiled_join
-from playtrail.storage.scratch import materialize, supersede
+from playtrail.operators.joins import broadcast_if_small, salted_lookup, tiled_join
+from playtrail.storage.scratch import materialize, release, supersede
 
 # Keeps rounding from ruling out a pair right at the threshold before it is counted.
 _SLACK = 1e-6
 
+# The share of a pair's needed overlap that may lie beyond its prefixes. It affects the speed only.
+_BEYOND_PREFIX = 0.85
+
+# Steps that multiply rows run in passes, so that their shuffles grow no faster than the input. For
+# each membership, a pass looks at so many pairs of prefix entries, or at one item of a candidate.
+_MEETINGS_PER_MEMBERSHIP = 8
+MIN_PASS_ROWS = 1_000_000
+
 
 def similar_sets(memberships: DataFrame, min_jaccard: float, min_size: int) -> DataFrame:
     """All pairs ``set_a`` < ``set_b`` that reach ``min_jaccard``, with ``shared`` and ``jaccard``.
 
-    ``memberships`` holds distinct rows of ``set_id`` and ``item``. Sets with fewer than
-    ``min_size`` items take no part.
+    ``memberships`` holds rows of ``set_id`` and ``item``, which may repeat, and is read twice. Sets
+    with fewer than ``min_size`` items take no part.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError("min_jaccard must lie between 0 and 1")
-    memberships = materialize(memberships)
-    sets = _with_representatives(memberships, min_size)
+    hashed = materialize(memberships.select("set_id", F.xxhash64("item").alias("item")).distinct())
+    pass_rows = max(hashed.count(), MIN_PASS_ROWS)
+    sets = _with_representatives(hashed, min_size)
     representatives = sets.where(F.col("set_id") == F.col("like")).select("set_id", "size")
-    ordered = supersede(_rarest_first(memberships.join(representatives, "set_id")), memberships)
-
-    def items_of(side: str) -> DataFrame:
-        return ordered.select(F.col("set_id").alias(f"like_{side}"), "item")
-
-    candidates = materialize(_candidates(ordered, min_jaccard))
-    jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    unlike = (
-        salted_lookup(candidates, items_of("a"), ["like_a"], ["like_b"], weight=F.col("sizes"))
-        .join(items_of("b"), ["like_b", "item"])
-        .groupBy("like_a", "like_b", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .select("like_a", "like_b", "shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-    )
-    return _of_members(supersede(unlike, ordered, candidates), sets)
+    prefixes = supersede(_prefixes(hashed, representatives, min_jaccard), hashed)
+    entries = supersede(_in_blocks(prefixes), prefixes)
+    candidates = _candidates(entries, min_jaccard, pass_rows)
+    release(entries)
+    unlike = _similar_among(candidates, memberships, min_jaccard, pass_rows)
+    release(candidates)
+    return _of_members(unlike, sets)
 
 
 def _with_representatives(memberships: DataFrame, min_size: int) -> DataFrame:
@@ -57,35 +66,115 @@ def _with_representatives(memberships: DataFrame, min_size: int) -> DataFrame:
     return supersede(salted_lookup(sets, firsts, ["content"], ["set_id"]).drop("content"), sets)
 
 
-def _rarest_first(memberships: DataFrame) -> DataFrame:
-    """Add ``rest``: the items of the set from this one on. The catalog bounds each window."""
-    memberships = materialize(memberships)
+def _needed_overlap(sizes: Column, min_jaccard: float) -> Column:
+    """The items that two similar sets share at least, if their sizes add up to ``sizes``."""
+    return F.ceil(sizes * min_jaccard / (1 + min_jaccard) - _SLACK)
+
+
+def _unseen(overlap: Column) -> Column:
+    """How many of a set's last items are passed over in the search for that ``overlap``."""
+    return F.floor(overlap * _BEYOND_PREFIX)
+
+
+def _prefixes(memberships: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The rarest items of the ``sets``, each with ``rest``: the items of its set from this one on.
+
+    An item ``opens`` if it is early enough for a pair in which its set is the smaller one. The
+    catalog bounds each window.
+    """
     counted = salted_lookup(memberships, memberships.groupBy("item").count(), ["item"], ["set_id"])
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "item")
-    return counted.withColumn("rest", F.row_number().over(commonest_first))
+    size, rest = F.col("size"), F.col("rest")
+    opens = rest > _unseen(_needed_overlap(2 * size, min_jaccard))
+    return (
+        counted.join(sets, "set_id")
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where((rest > _unseen(F.ceil(min_jaccard * size - _SLACK))) & (F.col("count") > 1))
+        .select("item", "set_id", "size", "rest", opens.alias("opens"))
+    )
 
 
-def _candidates(ordered: DataFrame, min_jaccard: float) -> DataFrame:
-    """Each pair once that shares a rare item and has enough items left to become similar."""
+def _in_blocks(prefixes: DataFrame) -> DataFrame:
+    """The entries whose item can pair two sets, with the number of its entries as ``block``."""
+    blocks = (
+        prefixes.groupBy("item")
+        .agg(F.count("*").alias("block"), F.bool_or("opens").alias("is_open"))
+        .where((F.col("block") > 1) & F.col("is_open"))
+    )
+    return salted_lookup(prefixes, blocks.drop("is_open"), ["item"], ["set_id"])
 
-    def suffices(overlap: Column, sizes: Column) -> Column:
-        return overlap * (1 + min_jaccard) + _SLACK >= min_jaccard * sizes
 
-    prefixes = ordered.where(F.col("rest") + _SLACK >= min_jaccard * F.col("size"))
-    blocks = prefixes.groupBy("item").agg(F.count("*").alias("block")).where(F.col("block") > 1)
-    entries = salted_lookup(prefixes, blocks, ["item"], ["set_id"])
-    left, right = (
-        entries.select("item", "block", F.struct("size", "set_id", "rest").alias(side))
-        for side in "ab"
-    )
+def _candidates(entries: DataFrame, min_jaccard: float, pass_rows: int) -> DataFrame:
+    """A stored table with each pair once that shares enough rare items to become similar.
+
+    A shared item goes uncounted only if it is among the unseen ones of either set. All later shared
+    items then follow it in that set, so the uncounted ones are no more than the unseen.
+    """
     sizes, rest = F.col("a.size") + F.col("b.size"), F.least("a.rest", "b.rest")
-    return (
-        tiled_join(left, right, "item", "block")
-        .where((F.col("a") < F.col("b")) & suffices(rest, sizes))
-        .groupBy(F.col("a.set_id").alias("like_a"), F.col("b.set_id").alias("like_b"))
-        .agg(F.max(sizes).alias("sizes"), (F.count("*") + F.min(rest) - 1).alias("at_most"))
-        .where(suffices(F.col("at_most"), F.col("sizes")))
-    )
+    needed = _needed_overlap(F.col("sizes"), min_jaccard)
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("item", "block", F.struct("size", "set_id", "rest").alias(side))
+
+    def opened_by(some: DataFrame) -> DataFrame:
+        return (
+            tiled_join(as_side(some, "a"), as_side(entries, "b"), "item", "block")
+            .withColumn("sizes", sizes)
+            .where((rest > _unseen(needed)) & (F.col("a.size") >= needed))
+            .where(F.col("a") < F.col("b"))
+            .groupBy(F.col("a.set_id").alias("like_a"), F.col("b.set_id").alias("like_b"), "sizes")
+            .count()
+            .where(F.col("count") + _unseen(needed) >= needed)
+            .drop("count")
+        )
+
+    openers = entries.where("opens")
+    passes = _total(openers, "block") / (_MEETINGS_PER_MEMBERSHIP * pass_rows)
+    return _in_passes(opened_by, openers, ["set_id"], math.ceil(passes))
+
+
+def _similar_among(
+    candidates: DataFrame, memberships: DataFrame, min_jaccard: float, pass_rows: int
+) -> DataFrame:
+    """A stored table of the candidates that are similar, with ``shared`` and ``jaccard``."""
+    paired = candidates.select(F.explode(F.array("like_a", "like_b")).alias("set_id")).distinct()
+    theirs = memberships.join(broadcast_if_small(paired), "set_id", "left_semi")
+    items = materialize(theirs.select("set_id", "item").distinct())
+    jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
+
+    def items_of(side: str) -> DataFrame:
+        return items.withColumnRenamed("set_id", f"like_{side}")
+
+    def similar(some: DataFrame) -> DataFrame:
+        return (
+            salted_lookup(some, items_of("a"), ["like_a"], ["like_b"], weight=F.col("sizes"))
+            .join(items_of("b"), ["like_b", "item"])
+            .groupBy("like_a", "like_b", "sizes")
+            .agg(F.count("*").alias("shared"))
+            .select("like_a", "like_b", "shared", jaccard.alias("jaccard"))
+            .where(F.col("jaccard") >= min_jaccard)
+        )
+
+    # Only the items of each pair's smaller set are looked up.
+    passes = _total(candidates, "sizes") / 2 / pass_rows
+    pairs = _in_passes(similar, candidates, ["like_a", "like_b"], math.ceil(passes))
+    release(items)
+    return pairs
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _in_passes(
+    step: Callable[[DataFrame], DataFrame], rows: DataFrame, by: Sequence[str], passes: int
+) -> DataFrame:
+    """Store what ``step`` makes of all ``rows``, with the shuffles of one share on disk at once."""
+    if passes <= 1:
+        return materialize(step(rows))
+    share = F.pmod(F.xxhash64(*by), passes)
+    parts = [materialize(step(rows.where(share == number))) for number in range(passes)]
+    return supersede(reduce(DataFrame.union, parts), *parts)
 
 
 def _of_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:

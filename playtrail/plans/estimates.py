@@ -136,6 +136,6 @@ def approx_similar_listeners(
 
     The join is exact, so no pair is missing, whatever other users there are.
     """
-    heard = read_listens(spark, data_dir, _USER_TRACK, having=_USER_TRACK).distinct()
+    heard = read_listens(spark, data_dir, _USER_TRACK, having=_USER_TRACK)
     pairs = similar_sets(heard.toDF("set_id", "item"), min_jaccard, min_tracks)
     return pairs.toDF("user_a", "user_b", "shared_tracks", "jaccard")

@@ -3,14 +3,25 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
+from playtrail.operators import similarity
 from playtrail.operators.pairs import frequent_pairs
 from playtrail.operators.similarity import similar_sets
 from playtrail.plans.estimates import approx_similar_listeners
 from playtrail.plans.flow import frequent_artist_sets
-from tests.support import assert_same_rows, frame, plain_sessions, rows, select
+from playtrail.session import configured
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    frame,
+    plain_sessions,
+    rows,
+    rows_shuffled,
+    select,
+)
 
 
 def assert_finds_similar_sets(found, sets, min_jaccard, min_size):
@@ -83,6 +94,30 @@ def test_all_similar_pairs_are_found_among_sets_of_the_same_few_items(spark, min
     assert_finds_similar_sets(rows(found), sets, min_jaccard, 2)
 
 
+def test_sets_that_share_rare_items_by_chance_are_not_compared_item_by_item(spark):
+    chance = random.Random(0)
+    sets = {f"s{n}": set(chance.sample(range(2_000), 100)) for n in range(200)}
+    sets["mirror"] = set(sorted(sets["s0"])[:70])
+    members = [(name, item) for name, items in sets.items() for item in items]
+    table, found = frame(spark, "set_id string, item int", members), []
+    with configured(spark, NO_BROADCASTS):
+        shuffled = rows_shuffled(spark, lambda: found.extend(rows(similar_sets(table, 0.5, 20))))
+    assert_finds_similar_sets(found, sets, 0.5, 20)
+    assert shuffled < 20 * len(members)
+
+
+def test_crowded_sets_with_repeated_rows_lose_no_pair_in_several_passes(spark, monkeypatch):
+    chance = random.Random(0)
+    sets = {f"s{n}": set(chance.sample(range(60), chance.randint(12, 20))) for n in range(110)}
+    sets |= {f"near {n}": sets["s0"] | {100 + n} for n in range(12)}
+    members = [(name, item) for name, items in sets.items() for item in items]
+    monkeypatch.setattr(similarity, "MIN_PASS_ROWS", 1)
+    with patch.object(similarity, "_in_passes", wraps=similarity._in_passes) as in_passes:
+        found = similar_sets(frame(spark, "set_id string, item int", members * 2), 0.5, 2)
+    assert_finds_similar_sets(rows(found), sets, 0.5, 2)
+    assert [call.args[-1] > 1 for call in in_passes.call_args_list] == [True, True]
+
+
 def test_mirrored_accounts_are_found(spark, sample_dir):
     tracks = defaultdict(set)
     for user, track in select(sample_dir, "SELECT user_id, track_id FROM history"):
