@@ -12,6 +12,7 @@ from playtrail.functions.aggregates import content_digest
 from playtrail.functions.times import week_start
 from playtrail.operators.copies import collapse_repeats
 from playtrail.operators.longest import longest_by_tracks
+from playtrail.operators.partitions import spread_if_large
 from playtrail.operators.songs import song_chart
 from playtrail.operators.spans import cell_spans, find_sessions, fuse_spans, join_sessions
 from playtrail.schemas import LISTEN_COLUMNS, LISTEN_FEED, LISTENS
@@ -44,9 +45,10 @@ def edition_charts(
     def listens_of(sessions: DataFrame) -> DataFrame:
         return join_sessions(listens, sessions).where(is_known)
 
+    arrivals = cell_spans(delivered, gap, ["known_from"])
+    parts = find_sessions(history, gap).unionByName(arrivals, allowMissingColumns=True)
     spans = (
-        find_sessions(history, gap)
-        .unionByName(cell_spans(delivered, gap, ["known_from"]), allowMissingColumns=True)
+        spread_if_large(parts, "user_id")
         .withColumn("week_start", F.explode(F.lit(sorted(set(weeks)))))
         .where(is_known)
     )

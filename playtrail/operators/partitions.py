@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from playtrail.storage import folders
+
+# The bytes of input files whose rows one task sorts, on average. In memory, with the aggregations
+# that follow the sort, those rows take up to 20 times as much.
+SORT_TASK_BYTES = 16_000_000
+SORT_TASK_BYTES_SETTING = "spark.playtrail.sortTaskBytes"
+
+_MAX_MEASURED_FILES = 100
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
@@ -21,3 +33,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Naming the partition count keeps adaptive execution from merging them for being small.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def spread_if_large(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are about to be sorted per ``keys`` over tasks of a bounded size.
+
+    Left alone, a shuffle has a fixed number of partitions, which adaptive execution merges by their
+    compressed size, so a task's memory grows with the input. Here the number of tasks grows
+    instead, with the files that the rows come from. Rows of small files, or of none, are left as
+    they are. The sort needs no further shuffle.
+    """
+    task_bytes = int(rows.sparkSession.conf.get(SORT_TASK_BYTES_SETTING, str(SORT_TASK_BYTES)))
+    tasks = math.ceil(_input_bytes(rows) / task_bytes)
+    if tasks <= concurrent_tasks(rows):
+        return rows
+    return rows.repartition(max(tasks, shuffle_partitions(rows)), *keys)
+
+
+def _input_bytes(rows: DataFrame) -> float:
+    """The size of the files behind ``rows``; if they are many, as evenly spaced ones suggest."""
+    files = sorted(rows.inputFiles())
+    if not files:
+        return 0
+    measured = files[:: math.ceil(len(files) / _MAX_MEASURED_FILES)]
+    sizes = [folders.file_size(rows.sparkSession, unquote(file)) for file in measured]
+    return sum(sizes) * len(files) / len(measured)

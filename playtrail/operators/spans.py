@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.columns import is_one_of
 from playtrail.functions.times import HOUR, seconds_between, time_slice
 from playtrail.operators.joins import broadcast_if_small, lookup, max_broadcast_rows
+from playtrail.operators.partitions import spread_if_large
 from playtrail.settings import SESSION_GAP_SECONDS
 
 SPAN = ("user_id", "session_start", "session_end")
@@ -97,7 +98,7 @@ def fuse_spans(
 
 def find_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Bounds and plays of the sessions of timed events. The events themselves are not shuffled."""
-    return fuse_spans(cell_spans(events, gap_seconds), gap_seconds)
+    return fuse_spans(spread_if_large(cell_spans(events, gap_seconds), "user_id"), gap_seconds)
 
 
 def of_users(events: DataFrame, rows: DataFrame, scanned: str = "user_id") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.aggregates import heaviest, sum_if
 from playtrail.functions.times import DAY, HOUR, time_slice, utc_date, week_start
+from playtrail.operators.partitions import spread_if_large
 from playtrail.operators.spans import cell_spans, find_sessions, number_spans
 from playtrail.operators.timelines import Timelines
 from playtrail.settings import SESSION_GAP_SECONDS
@@ -145,10 +146,11 @@ def implausible_listening_rates(
 def _rhythms(listens: DataFrame, gap_seconds: int) -> DataFrame:
     """Each user's sessions and active days, both from cells that are also cut at midnight."""
     dated = listens.withColumn("day", time_slice("start_time", DAY))
+    cells = spread_if_large(cell_spans(dated, gap_seconds, ["day"]), "user_id")
     # Consecutive days keep the same distance from their rank.
     day_no = F.dense_rank().over(Window.partitionBy("user_id").orderBy("day"))
     return (
-        number_spans(cell_spans(dated, gap_seconds, ["day"]), gap_seconds)
+        number_spans(cells, gap_seconds)
         .withColumn("streak", F.col("day") - day_no)
         .groupBy("user_id", "streak")
         .agg(

@@ -39,6 +39,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct children; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
