@@ -19,6 +19,7 @@ from pyspark.sql.types import TimestampNTZType
 from playtrail.functions.times import seconds_between, wall_clock_as_utc
 from playtrail.operators.copies import count_copies, repeat_rows
 from playtrail.operators.joins import broadcast_if_small, lookup
+from playtrail.operators.partitions import spread_if_large
 from playtrail.operators.ranking import with_row_number
 from playtrail.operators.spans import (
     CELL_KEY,
@@ -157,7 +158,8 @@ def _number_in_order(events: DataFrame, gap_seconds: int, ties: Sequence[str] =
     timeline = Window.partitionBy("user_id").orderBy("start_time", *ties)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = F.when(seconds_between("prev_start", "start_time") <= gap_seconds, 0).otherwise(1)
-    followed = events.withColumn("prev_start", F.lag("start_time").over(timeline))
+    by_user = spread_if_large(events, "user_id")
+    followed = by_user.withColumn("prev_start", F.lag("start_time").over(timeline))
     return followed.withColumn("session_no", F.sum(opened).over(so_far))
 
 

@@ -40,3 +40,10 @@ def test_the_sessions_of_all_gaps_are_found_by_many_small_tasks(spark, crowd_dir
 def test_spans_sorted_by_many_tasks_make_the_same_sessions(spark, crowd_dir, name):
     with configured(spark, SMALL_SORTS):
         assert_as_defined(getattr(queries, name)(spark, crowd_dir), name, crowd_dir)
+
+
+def test_each_users_longest_sessions_are_ranked_by_many_small_tasks(spark, crowd_dir):
+    with configured(spark, SMALL_SORTS):
+        longest = queries.longest_sessions_per_user(spark, crowd_dir)
+        assert_as_defined(longest, "longest_sessions_per_user", crowd_dir)
+        assert largest_task_share(longest) < 0.1
